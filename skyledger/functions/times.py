@@ -52,9 +52,14 @@ def wall_clock_seconds(moment: Column) -> Column:
     return days * 86400 + F.hour(moment) * 3600 + F.minute(moment) * 60 + F.second(moment)
 
 
-def utc_date(instant: Column | str) -> Column:
+def utc_date_sql(instant: str) -> str:
+    """SQL for the UTC day of an instant, as a table's partitioning takes it."""
+    return f"date_from_unix_date(int(floor(unix_seconds({instant}) / 86400)))"
+
+
+def utc_date(instant: str) -> Column:
     """The UTC day of an instant."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86400).cast("int"))
+    return F.expr(utc_date_sql(instant))
 
 
 def utc_hour(instant: Column | str) -> Column:

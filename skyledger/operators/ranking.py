@@ -9,51 +9,49 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.operators.reshape import rows_per_label
 from skyledger.sources.workspace import materialize
 
 # Figures that agree to this many decimals are tied, so that the order of a sum decides no rank.
 RANK_DECIMALS = 6
 
 
-def number_distinct(rows: DataFrame, column: str, position: str) -> DataFrame:
-    """The distinct non-null values of a column, each with its `position` from 1 in ascending order."""
-    values = rows.select(F.col(column).alias("value")).dropna().distinct()
-    ranked = _rank_values(values.withColumns({"figure": F.lit(column), "count": F.lit(1)}), ["figure"])
-    return ranked.select(F.col("value").alias(column), F.col("rank").alias(position))
+def number_distinct(rows: DataFrame, position: str, within: Sequence[str] = ()) -> DataFrame:
+    """The distinct rows in ascending order, each with its `position` from 1.
+
+    The count starts anew for each combination of the non-null `within` columns.
+    """
+    order = [name for name in rows.columns if name not in within]
+    values = rows.distinct().withColumns({"figure": F.lit(position), "count": F.lit(1)})
+    return _rank_values(values, [*within, "figure"], order).select(*rows.columns, F.col("rank").alias(position))
 
 
 def add_ranks(rows: DataFrame, figures: Mapping[str, Column], within: Sequence[str] = ()) -> DataFrame:
-    """Add a column per figure: 1 plus the number of rows with a lower figure, or null for null.
+    """Add to distinct rows a column per figure: 1 plus the number of rows with a lower figure, or null for null.
 
     Negate a figure to rank its highest value first. Rows compete only with those that have the same
-    non-null `within` columns. All figures are ranked in one pass.
+    non-null `within` columns. All figures are ranked in one pass, and tied rows count as one value.
     """
-    rounded = {f"{name}_figure": F.round(value.cast("double"), RANK_DECIMALS) for name, value in figures.items()}
-    rows = materialize(rows.withColumns(rounded))
-    long_form = rows_per_label("figure", {name: [F.col(name).alias("value")] for name in rounded})
-    values = rows.select(*within, long_form).dropna().groupBy(*within, "figure", "value").count()
-    ranked = _rank_values(values, [*within, "figure"])
-
-    result = rows
-    for name, figure in zip(figures, rounded):
-        ranks = ranked.where(F.col("figure") == figure).select(
-            *within, F.col("value").alias(figure), F.col("rank").alias(name)
-        )
-        result = result.join(ranks, [*within, figure], "left")
-    return result.select(*(name for name in rows.columns if name not in rounded), *figures)
-
-
-def _rank_values(values: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Add `rank` to rows of a distinct `value` and its `count` per group."""
+    rounded = {name: F.round(value.cast("double"), RANK_DECIMALS) for name, value in figures.items()}
+    entries = materialize(rows.withColumns(rounded)).unpivot(rows.columns, list(figures), "figure", "value")
+    group = [*within, "figure"]
+    values = entries.where("value IS NOT NULL").groupBy(*group, "value").count()
+    return (
+        entries.join(_rank_values(values, group, ["value"]), [*group, "value"], "left")
+        .groupBy(*rows.columns)
+        .agg(*(F.expr(f"max(rank) FILTER (WHERE figure = '{name}') AS {name}") for name in figures))
+    )
+
+
+def _rank_values(values: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The `rank` of each distinct value of the `order` columns in its group, given the `count` of each."""
     # Range borders are sampled, so the slices are written down before two branches rely on them.
-    sliced = materialize(values.repartitionByRange(*group, "value").withColumn("slice", F.spark_partition_id()))
+    sliced = materialize(values.repartitionByRange(*group, *order).withColumn("slice", F.spark_partition_id()))
     count = F.col("count")
     slices = sliced.groupBy(*group, "slice").agg(F.sum(count).alias("count"))
     in_earlier_slices = F.sum(count).over(Window.partitionBy(*group).orderBy("slice")) - count
-    earlier_in_slice = F.sum(count).over(Window.partitionBy(*group, "slice").orderBy("value")) - count
+    earlier_in_slice = F.sum(count).over(Window.partitionBy(*group, "slice").orderBy(*order)) - count
     return (
         sliced.withColumn("ahead", earlier_in_slice)
-        .join(slices.select(*group, "slice", in_earlier_slices.alias("offset")), [*group, "slice"])
-        .select(*group, "value", (F.col("offset") + F.col("ahead") + 1).alias("rank"))
+        .join(slices.select(*group, "slice", in_earlier_slices.alias("slice_start")), [*group, "slice"])
+        .selectExpr(*group, *order, "slice_start + ahead + 1 AS rank")
     )

@@ -28,3 +28,12 @@ def with_column_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
     a text again for each field that is tested. It pushes no such filter through a generator.
     """
     return rows.select("*", F.explode_outer(F.array(costly)).alias(name))
+
+
+def spread(scan: DataFrame, *identity: str) -> DataFrame:
+    """Deal a small scan's rows out over all cores, by columns that tell them apart, before costly parsing.
+
+    A scan with more tasks than there are cores keeps them busy as it is, and is not shuffled.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, *identity) if scan.rdd.getNumPartitions() <= cores else scan

@@ -1,66 +1,70 @@
-"""Keyed changes to stored tables, the MERGE that plain Parquet lacks."""
+"""Keyed changes to stored tables, the MERGE that plain Parquet lacks.
 
+In all of them a batch has one row per key, and a key decides its row's partition, so only the
+batch's own partitions are searched. Each makes one commit and can be repeated.
+"""
+
+import logging
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from skyledger.operators.reshape import union_all
 from skyledger.session import cached
-from skyledger.sources.table import CHUNK, Marks, Table
-
+from skyledger.sources.table import Marks, Table
 
-@dataclass(frozen=True)
-class Changes:
-    """What became of a batch: rows with a new key, rows that replaced a stored one, and the rest."""
+log = logging.getLogger(__name__)
 
-    inserted: int = 0
-    updated: int = 0
-    ignored: int = 0
+# A stream's small writes are merged once there are this many.
+WRITES_PER_MERGE = 64
 
 
 def upsert(
-    table: Table,
-    batch: DataFrame,
-    keys: Sequence[str],
-    *,
-    replace_when: str = "true",
-    marks: Marks | None = None,
-) -> Changes:
-    """Insert the batch's new keys and replace the stored rows of the others, in one commit.
-
-    The batch has one row per key, and a key decides its row's partition. `replace_when` is a SQL
-    condition on the rows `new` and `stored`; unless it holds, the stored row stays.
-
-    Only the key columns of the batch's partitions are searched, and only chunks that hold a replaced
-    row are rewritten. A batch of new keys is a plain append.
+    table: Table, batch: DataFrame, keys: Sequence[str], *, within: Column | None = None, marks: Marks | None = None
+) -> None:
+    """Insert the batch's new keys and replace the stored rows of the others.
+
+    Only key columns are searched, and only chunks that hold a replaced row are rewritten; a batch
+    of new keys is a plain append. `within` is a filter that all the batch's keys pass, which lets
+    the search skip row groups.
     """
     if not table.chunks():
-        return Changes(inserted=table.append(batch, marks))
-
+        table.append(batch, marks)
+        return
     with cached(batch):
         sizes = table.partition_sizes(batch)
-        stored = table.read_chunks(table.chunks(sizes)).alias("stored")
-        replaced = F.coalesce(F.expr(replace_when), F.lit(False)).alias("replaced")
-        with cached(stored.join(batch.alias("new"), list(keys)).select(*keys, CHUNK, replaced)) as matches:
-            tally = matches.groupBy(CHUNK, "replaced").count().collect()
-            stale = {row[CHUNK]: row["count"] for row in tally if row.replaced}
-            ignored = sum(row["count"] for row in tally if not row.replaced)
+        if not sizes and not marks:
+            return
+        batch_keys = batch.select(*keys)
+        stored = table.read_chunks(table.chunks(sizes))
+        if within is not None:
+            stored = stored.where(within)
+        replaced = dict(stored.join(batch_keys, list(keys), "left_semi").groupBy("chunk").count().collect())
+        kept = table.read_chunks(replaced).drop("chunk").join(batch_keys, list(keys), "left_anti") if replaced else None
+        table.replace(replaced, batch, kept, marks)
+    updated = sum(replaced.values())
+    log.info("%s: %d rows inserted, %d updated.", table.path, sum(sizes.values()) - updated, updated)
 
-            rows = batch.join(matches.where("NOT replaced"), list(keys), "left_anti") if ignored else batch
-            if stale:
-                survivors = table.read_chunks(stale).join(matches.where("replaced"), list(keys), "left_anti")
-                rows = union_all([rows, survivors.drop(CHUNK)])
-            table.replace(stale, rows, marks)
 
-    updated = sum(stale.values())
-    return Changes(sum(sizes.values()) - updated - ignored, updated, ignored)
+def insert_new(table: Table, batch: DataFrame, keys: Sequence[str]) -> None:
+    """Add the batch's rows whose key the table lacks; stored rows are never touched."""
+    if table.chunks():
+        batch = batch.join(table.read(table.partition_sizes(batch)), list(keys), "left_anti")
+    table.append(batch)
 
 
 def replace_where(table: Table, partitions: Collection[str], outdated: Column, rows: DataFrame) -> None:
-    """Swap the `outdated` rows of some partitions for `rows`, in one commit; no other partition is read."""
+    """Swap the `outdated` rows of some partitions for `rows`; no other partition is read."""
     chunks = table.chunks(partitions)
-    if chunks:
-        rows = union_all([rows, table.read(partitions).where(~F.coalesce(outdated, F.lit(False)))])
-    table.replace(chunks, rows)
+    kept = table.read(partitions).where(~outdated.eqNullSafe(True)) if chunks else None
+    table.replace(chunks, rows, kept)
+
+
+def merge_small_writes(table: Table, every: int = WRITES_PER_MERGE) -> None:
+    """After `every` commits, rewrite what they added as one chunk per partition.
+
+    A table's first write, which may be a bulk load, and the results of earlier merges are left alone.
+    """
+    merged = table.marks.get("merged_through", 1)
+    if table.version - merged >= every:
+        small = table.chunks(after_version=merged)
+        table.replace(small, table.read_chunks(small).drop("chunk"), marks={"merged_through": table.version + 1})

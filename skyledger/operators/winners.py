@@ -4,9 +4,9 @@ These are aggregations, not windows: each task reduces its own rows to one per k
 shuffle, so a key with a third of all rows costs no more than any other. They also work on streams.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -15,19 +15,16 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
 
     Ties go to the greatest remaining columns, compared from left to right.
     """
-    return _one_per_key(rows, keys, order, F.max)
+    return _one_per_key(rows, keys, order, "max")
 
 
 def least_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's whole row with the least `order` columns; the mirror of `greatest_per_key`."""
-    return _one_per_key(rows, keys, order, F.min)
+    return _one_per_key(rows, keys, order, "min")
 
 
-def _one_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable[[Column], Column]
-) -> DataFrame:
+def _one_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: str) -> DataFrame:
     rest = [name for name in rows.columns if name not in (*keys, *order)]
-    # Structs are aggregated by sorting. With a hash in front, the sort compares longs, not names.
-    groups = rows.groupBy(F.xxhash64(*keys).alias("key_hash"), *keys)
-    winners = groups.agg(pick(F.struct(*order, *rest)).alias("winner"))
+    compared = ", ".join(f"`{name}`" for name in (*order, *rest))
+    winners = rows.groupBy(*keys).agg(F.expr(f"{pick}(struct({compared})) AS winner"))
     return winners.selectExpr(*(f"`{name}`" if name in keys else f"winner.`{name}`" for name in rows.columns))

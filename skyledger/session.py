@@ -3,14 +3,11 @@
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-
-Item = TypeVar("Item")
-Result = TypeVar("Result")
+from pyspark.sql.types import StructType
 
 # None of these settings changes a result; the jobs also run in a session made elsewhere.
 SETTINGS = {
@@ -18,8 +15,12 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # A hot join key is split even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A small batch that touches many partitions is still written by many tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # The default, INT96, has no statistics, so time filters could skip no row group.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Recording a Python call site for every column expression slows the planning of each micro-batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -28,13 +29,15 @@ def build_session(name: str = "skyledger", settings: Mapping[str, str] | None =
     return SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def concurrently(
-    spark: SparkSession, action: Callable[[Item], Result], items: Sequence[Item]
-) -> list[Result]:
-    """Submit independent jobs side by side, so that one's slow last tasks leave no cores idle."""
-    with ThreadPoolExecutor(max(len(items), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-        return [future.result() for future in futures]
+def concurrently(spark: SparkSession, *jobs: Callable[[], object]) -> None:
+    """Submit independent jobs side by side, so that one's slow last tasks leave no cores idle.
+
+    All jobs run to their end; after that the first error, if any, is raised.
+    """
+    with ThreadPoolExecutor(max(len(jobs), 1)) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    for future in futures:
+        future.result()
 
 
 @contextmanager
@@ -53,6 +56,6 @@ def text_table(spark: SparkSession, **columns: Sequence[str]) -> DataFrame:
     return spark.createDataFrame(pa.table(arrays))
 
 
-def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table that the optimizer knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)

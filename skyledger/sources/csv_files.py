@@ -1,17 +1,22 @@
-"""CSV files as rows of `file_name`, `line_no` and `line_text`, wherever they are kept."""
+"""CSV files as rows of `file_name`, `line_no` and `line_text`, wherever they are kept.
+
+Spark's own CSV reader cannot say on which line a bad record stands, so files are read as numbered
+lines first and parsed afterwards.
+"""
 
 from dataclasses import dataclass
 from typing import Protocol
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skyledger.session import text_table
+from skyledger.session import no_rows, text_table
 from skyledger.sources.filesystem import FileSystem, escape_glob
 from skyledger.sources.workspace import materialize
 
-LINE_COLUMNS = ("file_name", "line_no", "line_text")
+LINE_SCHEMA = "file_name string, line_no int, line_text string"
+# A file of up to this size is read by one task; a larger one is split.
+WHOLE_FILE_BYTES = 16 * 2**20
 
 
 class Files(Protocol):
@@ -21,7 +26,7 @@ class Files(Protocol):
         """One `file_name` per file, empty files included."""
 
     def lines(self, names: DataFrame) -> DataFrame:
-        """The `LINE_COLUMNS` of those files whose `file_name` is in `names`; lines count from 1."""
+        """The lines, counted from 1, of those files whose `file_name` is in `names`."""
 
 
 def is_csv() -> Column:
@@ -35,22 +40,31 @@ class FolderFiles:
 
     spark: SparkSession
     folder: str
+    whole_file_bytes: int = WHOLE_FILE_BYTES
 
     def names(self) -> DataFrame:
-        return self._listing().select("file_name")
+        return text_table(self.spark, file_name=list(self._sizes()))
 
     def lines(self, names: DataFrame) -> DataFrame:
         # Spark plans any file scan from a list of paths; naming them keeps old files out of it.
-        wanted = self._listing().join(names, "file_name", "left_semi").collect()
-        text = self.spark.read.text([escape_glob(file.path) for file in wanted])
+        sizes = self._sizes()
+        wanted = [row.file_name for row in self.names().join(names, "file_name", "left_semi").collect()]
+        small = [self._path(name) for name in wanted if sizes[name] <= self.whole_file_bytes]
+        large = [self._path(name) for name in wanted if sizes[name] > self.whole_file_bytes]
         name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-        return number_lines(text, name, first_line=F.lit(1))
+        lines = no_rows(self.spark, LINE_SCHEMA)
+        if small:
+            lines = lines.union(split_lines(self.spark.read.text(small, wholetext=True), name, F.lit(1), r"\r\n?|\n"))
+        if large:
+            lines = lines.union(_number_lines(self.spark.read.text(large), name))
+        return lines
+
+    def _path(self, name: str) -> str:
+        return escape_glob(f"{self.folder}/{name}")
 
-    def _listing(self) -> DataFrame:
-        exists = FileSystem(self.spark, self.folder).exists(self.folder)
-        uris = self.spark.read.text(escape_glob(self.folder)).inputFiles() if exists else []
-        paths = [unquote(uri) for uri in uris]
-        return text_table(self.spark, path=paths, file_name=[path.rpartition("/")[2] for path in paths])
+    def _sizes(self) -> dict[str, int]:
+        sizes = FileSystem(self.spark, self.folder).file_sizes(self.folder)
+        return {name: size for name, size in sizes.items() if not name.startswith(("_", "."))}
 
 
 @dataclass(frozen=True)
@@ -68,27 +82,41 @@ class ArchivedFiles:
         return self.listing.select("file_name").distinct()
 
     def lines(self, names: DataFrame) -> DataFrame:
-        files = self.listing.groupBy("file_name").agg(F.min("file_id").alias("file_id"))
-        return self.content.join(files.join(names, "file_name", "left_semi"), "file_id").select(*LINE_COLUMNS)
+        named = self.listing.join(names, "file_name", "left_semi")
+        files = named.groupBy("file_name").agg(F.min("file_id").alias("file_id"))
+        return self.content.join(files, "file_id").select("file_name", "line_no", "line_text")
+
+    def with_new(self, others: "ArchivedFiles") -> "ArchivedFiles":
+        """These files and those `others`, of the same archive, whose name is not taken."""
+        added = others.listing.join(self.names(), "file_name", "left_anti")
+        return ArchivedFiles(self.listing.unionByName(added), self.content)
+
+
+def split_lines(texts: DataFrame, file_name: Column, first_line: Column, line_end: str) -> DataFrame:
+    """The numbered lines of texts that were read whole; `line_end` is a regular expression."""
+    body = F.regexp_replace("value", rf"(?:{line_end})\z", "")
+    lines = texts.where("value != ''").select(
+        file_name.alias("file_name"), first_line.alias("first_line"), F.posexplode(F.split(body, line_end))
+    )
+    return lines.selectExpr("file_name", "first_line + pos AS line_no", "col AS line_text")
 
 
-def number_lines(text: DataFrame, file_name: Column, first_line: Column) -> DataFrame:
-    """Give the rows of a text scan their `LINE_COLUMNS`; each scanned file starts at `first_line`.
+def _number_lines(text: DataFrame, file_name: Column) -> DataFrame:
+    """Number the lines of files that Spark reads in many blocks.
 
-    Spark reads a large file in many blocks. A line's number is its place in its block plus the lines
-    in the blocks before, so no task has to see a whole file.
+    A line's number is its place in its block plus the lines in the blocks before, so no task has to
+    see a whole file. Block borders depend on the size of the cluster, so the scan is written down first.
     """
     scanned = materialize(
         text.select(
             file_name.alias("file_name"),
-            first_line.alias("first_line"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("row_id"),
             F.col("value").alias("line_text"),
         )
     )
-    block = ["file_name", "first_line", "block"]
+    block = ["file_name", "block"]
     sizes = scanned.groupBy(*block).agg(F.count("*").alias("size"), F.min("row_id").alias("first_id"))
-    before = F.sum("size").over(Window.partitionBy("file_name", "first_line").orderBy("block")) - F.col("size")
-    shifts = sizes.select(*block, (F.col("first_line") + before - F.col("first_id")).alias("shift"))
+    before = F.sum("size").over(Window.partitionBy("file_name").orderBy("block")) - F.col("size")
+    shifts = sizes.select(*block, (before + 1 - F.col("first_id")).alias("shift"))
     return scanned.join(shifts, block).selectExpr("file_name", "int(row_id + shift) AS line_no", "line_text")

@@ -11,6 +11,12 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def require_path(spark: SparkSession, path: str, what: str) -> None:
+    """Raise `FileNotFoundError`, naming `what` is missing, unless the path exists."""
+    if not FileSystem(spark, path).exists(path):
+        raise FileNotFoundError(f"The {what} does not exist: {path}")
+
+
 class FileSystem:
     """The file system on which `root` lies. All methods take full paths."""
 
@@ -28,9 +34,11 @@ class FileSystem:
 
     def names(self, folder: str) -> list[str]:
         """The names in a folder; none if it does not exist."""
-        if not self.exists(folder):
-            return []
-        return [status.getPath().getName() for status in self._client.listStatus(self._path(folder))]
+        return [entry.getPath().getName() for entry in self._entries(folder)]
+
+    def file_sizes(self, folder: str) -> dict[str, int]:
+        """The names of the files in a folder, with their bytes."""
+        return {entry.getPath().getName(): entry.getLen() for entry in self._entries(folder) if entry.isFile()}
 
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
@@ -55,3 +63,9 @@ class FileSystem:
     def remove(self, folder: str) -> None:
         """Remove a folder that the caller has made in this run."""
         self._client.delete(self._path(folder), True)
+
+    def _entries(self, folder: str) -> list:
+        if not self.exists(folder):
+            return []
+        entries = self._client.listStatus(self._path(folder))
+        return [entries[index] for index in range(len(entries))]

@@ -1,25 +1,12 @@
 """The list of places to poll, kept as JSON arrays of objects with `name`, `lat` and `lon`."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# An array cannot be split between tasks, so a long list is spread over files of at most this size.
-PLACES_PER_FILE = 10_000
 
 
 def read_place_list(spark: SparkSession, path: str) -> DataFrame:
-    """`place_name`, `lat` and `lon` from a JSON array file or a folder of such files."""
+    """`place_name`, `lat` and `lon` from a JSON array file or a folder of such files.
+
+    An array cannot be split between tasks, so a long list should be spread over several files.
+    """
     places = spark.read.schema("name string, lat double, lon double").json(path, multiLine=True)
     return places.withColumnRenamed("name", "place_name")
-
-
-def write_place_list(places: DataFrame, folder: str, places_per_file: int = PLACES_PER_FILE) -> None:
-    """Write places to a new folder in the form that `read_place_list` and the pollers read."""
-    entry = F.struct(F.col("place_name").alias("name"), "lat", "lon").alias("entry")
-    # Sorting first gives a repeated task the same file numbers as its lost predecessor.
-    numbered = places.select(entry).sortWithinPartitions("entry").withColumn(
-        "file_no", F.expr(f"monotonically_increasing_id() DIV {places_per_file}")
-    )
-    arrays = numbered.groupBy("file_no").agg(F.collect_list("entry").alias("entries"))
-    text = arrays.select(F.to_json("entries", {"ignoreNullFields": "false"}))
-    text.write.option("maxRecordsPerFile", 1).text(folder)

@@ -7,7 +7,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.sources.filesystem import FileSystem
+from skyledger.sources.filesystem import FileSystem, require_path
 
 MESSAGE_SCHEMA = (
     "kafka_offset bigint, kafka_partition int, msg_key string, msg_value string, appended_at timestamp"
@@ -124,12 +124,6 @@ def to_kafka(messages: DataFrame) -> DataFrame:
     )
 
 
-def require_path(spark: SparkSession, path: str, what: str) -> None:
-    """Raise `FileNotFoundError`, naming `what` is missing, unless the path exists."""
-    if not FileSystem(spark, path).exists(path):
-        raise FileNotFoundError(f"The {what} does not exist: {path}")
-
-
 def stream_parquet(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
     """A Parquet file, or the files that are and will be in a folder, as a stream."""
     if FileSystem(spark, path).is_file(path):

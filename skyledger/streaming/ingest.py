@@ -1,76 +1,30 @@
 """The ingest stream: from the topic into the store, and on into the tables that follow the store."""
 
 import logging
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from datetime import datetime, timedelta
-from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skyledger.functions.times import EPOCH
-from skyledger.operators.upsert import Changes, upsert
-from skyledger.session import cached, no_rows
+from skyledger.functions.times import utc_date_sql
+from skyledger.operators.reshape import spread
+from skyledger.operators.upsert import insert_new, merge_small_writes
+from skyledger.session import cached, concurrently, no_rows
 from skyledger.sources.table import Table
 from skyledger.sources.topics import MESSAGE_SCHEMA, Topic
-from skyledger.streaming.alerts import alerts_of
-from skyledger.streaming.messages import PAYLOAD, dead_letters_of, decode, readings_of
-from skyledger.streaming.rollups import HOURLY, rollup_table, with_bucket_date
+from skyledger.streaming.followers import Follower
+from skyledger.streaming.messages import PAYLOAD, POSITION, dead_letters_of, decode, readings_of
 from skyledger.streaming.runner import StreamRun
-from skyledger.streaming.store import KEY, ReadingStore, with_event_date
+from skyledger.streaming.store import Hours, ReadingStore
 
 log = logging.getLogger(__name__)
 
 
-class Follower(Protocol):
-    """Something that is kept in step with the store."""
-
-    def follow(self, readings: DataFrame, hours: Sequence[datetime]) -> None:
-        """Take over all stored `readings` of some hours. The same call may come twice."""
-
-
-@dataclass(frozen=True)
-class DerivedTable:
-    """A table whose rows for an hour of `time_column` follow from the readings of that hour.
-
-    Recomputing hours from the store, where each key is held once, makes repeats and replays harmless.
-    """
-
-    table: Table
-    time_column: str
-    derive: Callable[[DataFrame], DataFrame]
-
-    def follow(self, readings: DataFrame, hours: Sequence[datetime]) -> None:
-        rows = self.derive(readings)
-        self.table.create(rows.schema)
-        if hours:
-            replace_where(self.table, _days(hours), _within(self.time_column, hours), rows)
-
-    def read(self) -> DataFrame:
-        """The table without its partition column."""
-        return self.table.read().drop(self.table.partition_by)
-
-
-def hourly_statistics(spark: SparkSession, path: str) -> DerivedTable:
-    """Hourly statistics of the readings that reached the topic within three hours of their bucket's start."""
-
-    def derive(readings: DataFrame) -> DataFrame:
-        return with_bucket_date(HOURLY.summarise(readings.where(HOURLY.in_time("appended_at"))))
-
-    return DerivedTable(rollup_table(spark, path), "bucket", derive)
-
-
-def extreme_alerts(spark: SparkSession, path: str) -> DerivedTable:
-    """One alert per extreme reading, however late it came."""
-    table = Table(spark, path, "event_date", ("event_time",))
-    return DerivedTable(table, "event_time", lambda readings: with_event_date(alerts_of(readings)))
-
-
 def dead_letter_table(spark: SparkSession, path: str) -> Table:
     """A table for invalid messages, in one partition per day of arrival."""
-    return Table(spark, path, "appended_date", ("kafka_partition", "kafka_offset"))
+    return Table(spark, path, utc_date_sql("appended_at"), POSITION)
 
 
 @dataclass(frozen=True)
@@ -99,75 +53,31 @@ class Ingest:
             self.handle(no_rows(stream.sparkSession, MESSAGE_SCHEMA), batch_id=-1)
 
     def handle(self, messages: DataFrame, batch_id: int) -> None:
-        """Process one micro-batch. Every write is keyed, so handling a batch again changes nothing."""
-        invalid_text = F.when(F.col("reason").isNotNull(), F.col("msg_value"))
-        with cached(decode(messages, self.fields).withColumn("msg_value", invalid_text)) as decoded:
-            hour = F.when(F.col("reason").isNull(), F.floor(F.col("epoch_seconds") / 3600))
-            per_hour = dict(decoded.groupBy(hour).count().collect())
+        """Process one micro-batch, parsing each message once. Handling a batch again changes nothing."""
+        decoded = decode(spread(messages, *POSITION), self.fields)
+        with cached(decoded.withColumn("msg_value", F.expr("nvl2(reason, msg_value, NULL)"))) as batch:
+            hour = F.expr("IF(reason IS NULL, floor(epoch_seconds / 3600), NULL)")
+            per_hour = dict(batch.groupBy(hour).count().collect())
             invalid = per_hour.pop(None, 0)
-            if self.dead_letters:
-                self._set_aside(dead_letters_of(decoded), invalid)
-            hours = [EPOCH + timedelta(hours=number) for number in sorted(per_hour)]
-            changes = self._store(readings_of(decoded), hours) if self.store else Changes()
-        valid = sum(per_hour.values())
-        log.info("Batch %d: %d messages, %d new readings, %d invalid.", batch_id, valid + invalid, changes.inserted, invalid)
-
-    def _set_aside(self, letters: DataFrame, count: int) -> None:
-        self.dead_letters.create(letters.schema)
-        if count:
-            upsert(self.dead_letters, letters, ["kafka_partition", "kafka_offset"], replace_when="false")
-
-    def _store(self, readings: DataFrame, hours: Sequence[datetime]) -> Changes:
-        changes = self.store.add(readings) if hours or not self.store.table.exists else Changes()
-        if self.followers:
-            touched = self.store.table.read(_days(hours)).where(_within("event_time", hours))
-            for follower in self.followers:
-                follower.follow(touched, hours)
-        return changes
-
-
-def account_for_messages(messages: DataFrame, stored: DataFrame, dead_letters: DataFrame) -> DataFrame:
-    """Per partition of the topic: how many messages are in the store, were duplicates or are dead letters."""
-    fates = (
-        messages.selectExpr("kafka_partition", "kafka_offset", "'sent' AS fate")
-        .union(stored.selectExpr("topic_position.*", "'stored'").where("kafka_offset IS NOT NULL"))
-        .union(dead_letters.selectExpr("kafka_partition", "kafka_offset", "'dead'"))
-    )
-    sent, kept, dead = (F.count_if(F.col("fate") == fate) for fate in ("sent", "stored", "dead"))
-    return fates.groupBy("kafka_partition").agg(
-        sent.alias("messages"),
-        kept.alias("stored"),
-        (sent - kept - dead).alias("duplicates"),
-        dead.alias("dead_letters"),
-        F.max("kafka_offset").alias("last_offset"),
-    )
-
-
-def account_for_catch_up(messages: DataFrame, stored: DataFrame) -> DataFrame:
-    """Per governorate: imported rows, rows from the topic, and imported keys that the topic offered again."""
-    imported = F.col("topic_position").isNull()
-    offered = readings_of(decode(messages, fields=())).select(*KEY).distinct()
-    conflicts = (
-        stored.where(imported)
-        .join(offered, list(KEY), "left_semi")
-        .groupBy("governorate")
-        .agg(F.count_distinct("event_time").alias("conflicts"))
-    )
-    totals = stored.groupBy("governorate").agg(
-        F.count_if(imported).alias("rows_before"),
-        F.count_if(~imported).alias("rows_added"),
-        F.max("event_time").alias("last_event_time"),
-        F.avg("main_temp").alias("avg_temp"),
-    )
-    return totals.join(conflicts, "governorate", "left").selectExpr(
-        "governorate", "rows_before", "rows_added", "coalesce(conflicts, 0) AS conflicts", "last_event_time", "avg_temp"
-    )
-
-
-def _days(hours: Sequence[datetime]) -> set[str]:
-    return {str(hour.date()) for hour in hours}
-
-
-def _within(time_column: str, hours: Sequence[datetime]) -> Column:
-    starts = ", ".join(str(int((hour - EPOCH).total_seconds())) for hour in hours)
-    return F.expr(f"unix_seconds({time_column}) - pmod(unix_seconds({time_column}), 3600) IN ({starts or 'NULL'})")
+            concurrently(
+                batch.sparkSession, lambda: self._store(batch, Hours(per_hour)), lambda: self._set_aside(batch, invalid)
+            )
+        if per_hour or invalid:
+            log.info("Batch %d: %d valid and %d invalid messages.", batch_id, sum(per_hour.values()), invalid)
+
+    def _store(self, batch: DataFrame, hours: Hours) -> None:
+        if self.store is None:
+            return
+        self.store.add(readings_of(batch), hours)
+        for follower in self.followers:
+            follower.follow(self.store.read_hours(hours), hours)
+
+    def _set_aside(self, batch: DataFrame, invalid: int) -> None:
+        if self.dead_letters is None:
+            return
+        letters = dead_letters_of(batch)
+        if invalid:
+            insert_new(self.dead_letters, letters, POSITION)
+            merge_small_writes(self.dead_letters)
+        else:
+            self.dead_letters.create(letters.schema)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.json_text import parse_object, typed, whole_object
-from skyledger.functions.times import utc_date, wall_clock_at
+from skyledger.functions.times import wall_clock_at
 from skyledger.operators.reshape import with_column_once
 
 # The fields of a message's `data` object, in order, with their types.
@@ -44,8 +44,11 @@ PAYLOAD = {
 }
 # Payload fields whose column has another name.
 COLUMN_NAMES = {"id": "location_id", "name": "location_name"}
+PAYLOAD_COLUMNS = {COLUMN_NAMES.get(name, name): kind for name, kind in PAYLOAD.items()}
 # Payload fields that are stored to two decimals.
 ROUNDED = ("main_temp", "main_feels_like", "main_temp_min", "main_temp_max", "wind_speed")
+# The columns that identify a message. Of two messages with the same reading, the lower one counts.
+POSITION = ("kafka_partition", "kafka_offset")
 # Epoch seconds of the years 1 to 9999. Other numbers are no time and must not stop the stream.
 _EPOCH_RANGE = (-62_135_596_800, 253_402_300_799)
 
@@ -93,28 +96,19 @@ def decode(messages: DataFrame, fields: Collection[str] = PAYLOAD) -> DataFrame:
 
 def readings_of(decoded: DataFrame) -> DataFrame:
     """The valid messages as rows of the store, each with its `topic_position` and `appended_at`."""
-    columns = [COLUMN_NAMES.get(name, name) for name in PAYLOAD]
     return decoded.where("reason IS NULL").selectExpr(
         "governorate",
         "stated_partition AS kafka_partition",
         "timestamp_seconds(IF(reason IS NULL, epoch_seconds, NULL)) AS event_time",
-        *(f"{_stored_value(name)} AS `{name}`" for name in columns if name in decoded.columns),
+        *(f"{_stored_value(name)} AS `{name}`" for name in PAYLOAD_COLUMNS if name in decoded.columns),
         "struct(kafka_partition, kafka_offset) AS topic_position",
         "appended_at",
     )
 
 
 def dead_letters_of(decoded: DataFrame) -> DataFrame:
-    """The invalid messages, unchanged, with their `reason` and the day on which they arrived."""
-    return decoded.where("reason IS NOT NULL").select(
-        "kafka_partition",
-        "kafka_offset",
-        "msg_key",
-        "msg_value",
-        "reason",
-        "appended_at",
-        utc_date("appended_at").alias("appended_date"),
-    )
+    """The invalid messages, unchanged, with their `reason`."""
+    return decoded.where("reason IS NOT NULL").selectExpr(*POSITION, "msg_key", "msg_value", "reason", "appended_at")
 
 
 def _stored_value(column: str) -> str:

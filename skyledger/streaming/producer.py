@@ -7,13 +7,13 @@ each `place_name` its `kafka_partition`.
 
 import logging
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.json_text import Layout, from_variant, parse_object, typed, whole_object
-from skyledger.functions.times import seconds_between, wall_clock_at
-from skyledger.operators.reshape import with_column_once
-from skyledger.operators.upsert import upsert
+from skyledger.functions.times import seconds_between, utc_date_sql, wall_clock_at
+from skyledger.operators.reshape import spread, with_column_once
+from skyledger.operators.upsert import insert_new
 from skyledger.session import cached
 from skyledger.sources.table import Table
 from skyledger.sources.topics import Topic
@@ -33,6 +33,11 @@ OUTCOMES = {
 }
 
 
+def failed_answer_table(spark: SparkSession, path: str) -> Table:
+    """A table for answers that cannot be published, in one partition per day."""
+    return Table(spark, path, utc_date_sql("fetched_at"), ("response_id",))
+
+
 def publish(responses: DataFrame, assignments: DataFrame, topic: Topic, set_aside: Table) -> dict[str, int]:
     """Publish each usable answer under its place name to that place's partition.
 
@@ -55,7 +60,7 @@ def publish(responses: DataFrame, assignments: DataFrame, topic: Topic, set_asid
                 "fetched_at AS appended_at",
             )
         )
-        upsert(set_aside, judged.where(~is_published), ["response_id"], replace_when="false")
+        insert_new(set_aside, judged.where(~is_published), ["response_id"])
     log.info("Answers by outcome: %s", counts)
     return counts
 
@@ -113,7 +118,7 @@ def _judge(responses: DataFrame, assignments: DataFrame, layout: Layout) -> Data
         .when(F.col("kafka_partition").isNull(), "unknown_place")
         .otherwise("published")
     )
-    routed = responses.join(assignments, "place_name", "left")
+    routed = spread(responses, "response_id").join(assignments, "place_name", "left")
     parsed = with_column_once(routed, "answer", parse_object(F.when(status < 400, F.col("body")), layout))
     return parsed.withColumn("answer", whole_object(F.col("answer"))).withColumn("outcome", outcome)
 

@@ -4,20 +4,24 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.times import DAY, HOUR, bucket_start, floor_instant, utc_date
+from skyledger.functions.times import DAY, HOUR, MICROSECOND, bucket_start, floor_instant, utc_date_sql
 from skyledger.operators.upsert import replace_where
 from skyledger.sources.table import Table
-from skyledger.streaming.store import on_days
 
 GROUP = ("bucket", "governorate")
 
-# A statistic is a SQL aggregate function (count, avg, min or max) and the column it is taken over.
+# A statistic is a SQL aggregate function (count, sum, avg, min or max) and the column it is taken over.
 Statistics = Mapping[str, tuple[str, str]]
 
 
+def aggregates(statistics: Statistics) -> list[Column]:
+    """Statistics as named aggregate expressions."""
+    return [F.expr(f"{function}({column}) AS {name}") for name, (function, column) in statistics.items()]
+
+
 @dataclass(frozen=True)
 class Rollup:
     """Statistics over tumbling UTC buckets.
@@ -35,49 +39,48 @@ class Rollup:
         """The columns of a reading that the statistics need."""
         return [column for _, column in self.statistics.values() if column != "*"]
 
-    def aggregates(self) -> list[Column]:
-        """The statistics as aggregate expressions."""
-        return [F.expr(f"{function}({column}) AS {name}") for name, (function, column) in self.statistics.items()]
+    def table(self, spark: SparkSession, path: str) -> Table:
+        """A table for this rollup: buckets shorter than a day are partitioned by day, others by month."""
+        day = utc_date_sql("bucket")
+        return Table(spark, path, day if self.width < DAY else f"trunc({day}, 'month')", GROUP)
 
     def summarise(self, readings: DataFrame) -> DataFrame:
         """One row per bucket and governorate that has readings."""
-        return self._grouped(readings).agg(*self.aggregates())
+        return self._grouped(readings).agg(*aggregates(self.statistics))
 
     def in_time(self, arrival: str) -> Column:
         """Whether a reading's `arrival` column lies within reach of a refresh of its bucket."""
-        return F.col(arrival) <= F.timestamp_seconds(
-            F.unix_seconds(bucket_start("event_time", self.width)) + int((self.reach * self.width).total_seconds())
-        )
+        delay = F.unix_micros(arrival) - F.unix_micros(bucket_start("event_time", self.width))
+        return delay <= self.reach * self.width // MICROSECOND
 
-    def build(self, table: Table, readings: DataFrame) -> None:
-        """Write the table anew from the given readings."""
-        table.overwrite(with_bucket_date(self.summarise(readings)))
+    def refresh_range(self, now: datetime) -> tuple[datetime, datetime]:
+        """The start of the first bucket that a refresh at `now` replaces, and the end of the last."""
+        current = floor_instant(now, self.width)
+        return current - self.reach * self.width, current - self.held_back * self.width
 
     def refresh(self, table: Table, readings: DataFrame, now: datetime) -> None:
-        """Recompute the buckets within reach of `now`; a new table gets all older buckets as well.
+        """Recompute the buckets in the `refresh_range` from the readings stored by `now`.
 
-        Only those days of the store are read, and only those days of the table rewritten.
+        Only the partitions of those buckets are rewritten. A new table gets all older buckets as well.
         """
-        current = floor_instant(now, self.width)
-        start, end = current - self.reach * self.width, current - self.held_back * self.width
-        closed = readings.where(F.col("event_time") < end)
+        start, end = self.refresh_range(now)
+        closed = readings.where((F.col("event_time") < end) & (F.col("processed_at") <= now))
         if not table.exists:
-            self.build(table, closed)
+            table.overwrite(self.summarise(closed))
             return
-        recent = on_days(closed, start, end).where(F.col("event_time") >= start)
-        days = {str((start + step * self.width).date()) for step in range(self.reach - self.held_back)}
+        days = [(start + step * self.width).date() for step in range(self.reach - self.held_back)]
+        partitions = {str(day if self.width < DAY else day.replace(day=1)) for day in days}
         outdated = (F.col("bucket") >= start) & (F.col("bucket") < end)
-        replace_where(table, days, outdated, with_bucket_date(self.summarise(recent)))
+        replace_where(table, partitions, outdated, self.summarise(closed.where(F.col("event_time") >= start)))
 
     def totals(self, readings: DataFrame) -> DataFrame:
         """The statistics in a form that adds up: each mean is kept as a sum and a count."""
-        parts = self._parts().items()
-        return self._grouped(readings).agg(*(F.expr(f"{function}({column}) AS {name}") for name, (function, column) in parts))
+        return self._grouped(readings).agg(*aggregates(self._additive()))
 
     def add_up(self, totals: DataFrame) -> DataFrame:
         """Several rows of `totals` per bucket and governorate as one."""
-        merged = {name: "sum" if function == "count" else function for name, (function, _) in self._parts().items()}
-        return totals.groupBy(*GROUP).agg(*(F.expr(f"{function}({name}) AS {name}") for name, function in merged.items()))
+        merged = {name: ("sum" if how == "count" else how, name) for name, (how, _) in self._additive().items()}
+        return totals.groupBy(*GROUP).agg(*aggregates(merged))
 
     def finish(self, totals: DataFrame) -> DataFrame:
         """`totals` as the rows that `summarise` gives."""
@@ -87,10 +90,10 @@ class Rollup:
         ]
         return totals.selectExpr(*GROUP, *figures)
 
-    def _grouped(self, readings: DataFrame):
+    def _grouped(self, readings: DataFrame) -> GroupedData:
         return readings.groupBy(bucket_start("event_time", self.width).alias("bucket"), "governorate")
 
-    def _parts(self) -> Statistics:
+    def _additive(self) -> Statistics:
         parts = {}
         for name, (function, column) in self.statistics.items():
             if function == "avg":
@@ -111,13 +114,3 @@ _SHARED = {
 }
 HOURLY = Rollup(HOUR, {**_SHARED, "avg_visibility": ("avg", "visibility")})
 DAILY = Rollup(DAY, {**_SHARED, "max_cloudiness": ("max", "clouds_all")})
-
-
-def rollup_table(spark: SparkSession, path: str) -> Table:
-    """A table for a rollup, in one partition per day."""
-    return Table(spark, path, "bucket_date", GROUP)
-
-
-def with_bucket_date(rows: DataFrame) -> DataFrame:
-    """Add a rollup table's partition column."""
-    return rows.withColumn("bucket_date", utc_date("bucket"))

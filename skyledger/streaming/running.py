@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skyledger.operators.upsert import upsert
+from skyledger.operators.upsert import insert_new, upsert
 from skyledger.operators.winners import least_per_key
 from skyledger.session import cached
 from skyledger.sources.table import Table
 from skyledger.streaming.messages import decode, readings_of
-from skyledger.streaming.rollups import GROUP, Rollup, with_bucket_date
+from skyledger.streaming.rollups import GROUP, Rollup, aggregates
 from skyledger.streaming.runner import StreamRun
+from skyledger.streaming.store import KEY
 
 # What is shown of a governorate's newest reading, besides its name and time.
 LATEST_FIELDS = (
@@ -33,7 +34,7 @@ def keep_latest_weather(messages: DataFrame, table: Table, run: StreamRun) -> St
 
     The stream's state is that one row per governorate, so it needs no watermark.
     """
-    readings = readings_of(decode(messages, LATEST_FIELDS)).drop("kafka_partition", "appended_at")
+    readings = readings_of(decode(messages, LATEST_FIELDS)).selectExpr(*KEY, *LATEST_FIELDS, "topic_position")
     aged = readings.withColumn("age", -F.unix_seconds("event_time"))
     latest = least_per_key(aged, ["governorate"], ["age", "topic_position"]).drop("age", "topic_position")
     table.create(latest.schema)
@@ -61,7 +62,7 @@ def keep_running_totals(readings: DataFrame, rollup: Rollup, table: Table, run:
     """Add each batch of readings to a table of `rollup.totals`; read it with `rollup.finish`.
 
     Whether a reading is too late depends on its own `processed_at`, not on a watermark, so the order
-    of arrival does not matter. The table is the only state, and a batch rewrites only its own days.
+    of arrival does not matter. The table is the only state, and a batch rewrites only its partitions.
     The batch number is committed with the rows, so that a repeated batch is not counted twice.
     """
     timely = readings.where(rollup.in_time("processed_at")).select("governorate", "event_time", *rollup.measures)
@@ -72,12 +73,15 @@ def keep_running_totals(readings: DataFrame, rollup: Rollup, table: Table, run:
             raise ValueError(f"{table.path} was filled from another checkpoint; its readings would count twice.")
         if batch_id <= table.marks.get("batch_id", -1):
             return
-        with cached(with_bucket_date(rollup.totals(batch))) as added:
-            days = table.partition_sizes(added) if table.chunks() else {}
-            merged = with_bucket_date(rollup.add_up(added.unionByName(table.read(days))))
-            table.replace(table.chunks(days), merged, {"stream_id": stream_id, "batch_id": batch_id})
+        added, marks = rollup.totals(batch), {"stream_id": stream_id, "batch_id": batch_id}
+        if not table.chunks():
+            table.append(added, marks)
+            return
+        with cached(added):
+            touched = table.partition_sizes(added)
+            table.replace(table.chunks(touched), rollup.add_up(added.unionByName(table.read(touched))), marks=marks)
 
-    table.create(with_bucket_date(rollup.totals(timely)).schema)
+    table.create(rollup.totals(timely).schema)
     return run.start(timely, add)
 
 
@@ -87,12 +91,18 @@ def keep_closed_buckets(readings: DataFrame, rollup: Rollup, table: Table, run:
     Readings that come after that are dropped. This suits consumers that cannot take a correction.
     """
     seconds = int(rollup.width.total_seconds())
-    closed = with_bucket_date(
+    closed = (
         readings.select("governorate", "event_time", *rollup.measures)
         .withWatermark("event_time", f"{rollup.reach * seconds} seconds")
         .groupBy(F.window("event_time", f"{seconds} seconds"), "governorate")
-        .agg(*rollup.aggregates())
+        .agg(*aggregates(rollup.statistics))
         .select(F.col("window.start").alias("bucket"), "governorate", *rollup.statistics)
     )
+
+    def add(buckets: DataFrame, _batch_id: int) -> None:
+        with cached(buckets):
+            if buckets.count():
+                insert_new(table, buckets, GROUP)
+
     table.create(closed.schema)
-    return run.start(closed, lambda rows, _: upsert(table, rows, GROUP, replace_when="false"))
+    return run.start(closed, add)

@@ -1,88 +1,114 @@
 """The store of live readings: one row per governorate and event time, in one partition per UTC day."""
 
 import logging
-from collections import Counter
+from collections.abc import Collection
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.times import DAY, floor_instant, utc_date
-from skyledger.operators.upsert import Changes, upsert
+from skyledger.functions.times import DAY, EPOCH, HOUR, floor_instant, utc_date_sql
+from skyledger.operators.upsert import merge_small_writes, upsert
 from skyledger.operators.winners import least_per_key
-from skyledger.sources.table import Table, partition_of
+from skyledger.sources.table import Table
 
 log = logging.getLogger(__name__)
 
 KEY = ("governorate", "event_time")
 RETENTION = timedelta(days=90)
+# A reading's id holds its message's partition in this many low bits, and its offset above them.
+PARTITION_BITS = 16
+# More separate spans of hours than this are searched as one long span.
+MAX_SPANS = 64
 
 
-def with_event_date(readings: DataFrame) -> DataFrame:
-    """Add the store's partition column."""
-    return readings.withColumn("event_date", utc_date("event_time"))
+class Hours:
+    """The UTC hours, numbered from 1970, in which the readings of a batch lie."""
 
+    def __init__(self, numbers: Collection[int]):
+        self.numbers = sorted(numbers)
+        self.days = {str((EPOCH + number * HOUR).date()) for number in numbers}
 
-def on_days(readings: DataFrame, start: datetime, end: datetime | None = None) -> DataFrame:
-    """Skip the store's partitions outside a span of time. Other tables of readings pass unchanged."""
-    if "event_date" not in readings.columns:
-        return readings
-    readings = readings.where(F.col("event_date") >= floor_instant(start, DAY).date())
-    return readings.where(F.col("event_date") <= floor_instant(end, DAY).date()) if end else readings
+    def __bool__(self) -> bool:
+        return bool(self.numbers)
 
+    def spans(self) -> list[tuple[int, int]]:
+        """Ranges of whole hours, each without its end, that cover all these hours."""
+        present = set(self.numbers)
+        starts = [number for number in self.numbers if number - 1 not in present]
+        ends = [number + 1 for number in self.numbers if number + 1 not in present]
+        return list(zip(starts, ends)) if len(starts) <= MAX_SPANS else [(starts[0], ends[-1])]
 
-def later_than(readings: DataFrame, instant: datetime) -> DataFrame:
-    """The readings whose `event_time` is after an instant."""
-    return on_days(readings, instant).where(F.col("event_time") > instant)
+    def cover(self, instant: str) -> Column:
+        """Whether a column lies in one of the `spans`, in a form that reaches a Parquet scan."""
+        tests = (
+            f"{instant} >= timestamp_seconds({start * 3600}) AND {instant} < timestamp_seconds({end * 3600})"
+            for start, end in self.spans()
+        )
+        return F.expr(" OR ".join(tests) or "false")
 
 
 class ReadingStore:
     """The table of readings with the rules that keep its key unique and its size bounded."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = Table(spark, path, "event_date", ("event_time", "governorate"))
+        self.table = Table(spark, path, utc_date_sql("event_time"), ("event_time", "governorate"))
 
-    def read(self) -> DataFrame:
-        """All stored readings. Raises `FileNotFoundError` if there is no store."""
-        return self.table.read()
+    def read(self, since: datetime | None = None) -> DataFrame:
+        """All readings, or those from the start of the day of `since`; earlier days are not even listed.
+
+        Raises `FileNotFoundError` if there is no store.
+        """
+        if not self.table.exists:
+            raise FileNotFoundError(f"The store does not exist: {self.table.path}")
+        return self.table.read({day for day in self.table.partitions if not since or day >= _day_of(since)})
+
+    def read_hours(self, hours: Hours) -> DataFrame:
+        """The readings of some hours."""
+        return self.table.read(hours.days).where(hours.cover("event_time"))
 
     def import_readings(self, readings: DataFrame) -> None:
         """Start a new store from the readings of another. No message will ever replace them."""
         if self.table.chunks():
             raise FileExistsError(f"The store at {self.table.path} already holds readings.")
+        last_id = readings.agg(F.max("reading_id")).first()[0] or 0
         position = F.lit(None).cast("struct<kafka_partition: int, kafka_offset: bigint>")
-        self.table.append(with_event_date(readings).withColumn("topic_position", position))
+        self.table.append(readings.withColumn("topic_position", position), {"last_imported_id": last_id})
 
-    def add(self, readings: DataFrame) -> Changes:
-        """Store readings from the topic; per key, the one with the lowest `topic_position` counts.
+    def add(self, readings: DataFrame, hours: Hours) -> None:
+        """Store readings of some hours from the topic; per key, the one with the lowest `topic_position` counts.
 
         Keys are checked against the table, not against stream state. So no watermark limits how
         late a copy may come, and the outcome does not depend on batches, restarts or replays.
         """
-        return upsert(self.table, self.rows_for(readings), KEY, replace_when="new.topic_position < stored.topic_position")
-
-    @staticmethod
-    def rows_for(readings: DataFrame) -> DataFrame:
-        """What `add` writes for these readings if none of their keys is stored yet."""
-        firsts = least_per_key(readings, KEY, ["topic_position"])
-        return with_event_date(firsts.withColumn("processed_at", F.current_timestamp()))
+        rows = self._rows_for(readings)
+        if not hours:
+            self.table.create(rows.schema)
+            return
+        if self.table.chunks(hours.days):
+            stored = self.read_hours(hours).selectExpr("governorate AS place", "event_time AS time", "topic_position AS held")
+            outranks = "governorate = place AND event_time = time AND (held IS NULL OR held <= topic_position)"
+            upsert(self.table, rows.join(stored, F.expr(outranks), "left_anti"), KEY, within=hours.cover("event_time"))
+        else:
+            self.table.append(rows)
+        merge_small_writes(self.table)
 
     def expire(self, now: datetime, retention: timedelta = RETENTION) -> list[str]:
         """Drop the days that ended `retention` ago or earlier, and return them. No other day is touched."""
-        first_kept = str(floor_instant(now - retention, DAY).date())
-        expired = sorted(day for day in self._chunks_per_day() if day < first_kept)
-        self.table.drop(expired)
-        self.table.vacuum(grace=timedelta(0), partitions=expired)
+        first_kept = _day_of(now - retention)
+        expired = [day for day in self.table.partitions if day < first_kept]
+        self.table.drop(set(expired))
         log.info("Dropped %d days before %s from the store.", len(expired), first_kept)
         return expired
 
-    def compact(self, now: datetime, min_chunks: int = 16) -> list[str]:
-        """Rewrite each past day that micro-batches left in `min_chunks` or more, and return those days."""
-        today = str(floor_instant(now, DAY).date())
-        days = sorted(day for day, chunks in self._chunks_per_day().items() if day < today and chunks >= min_chunks)
-        if days:
-            self.table.replace(self.table.chunks(days), self.table.read(days))
-        return days
+    def _rows_for(self, readings: DataFrame) -> DataFrame:
+        """One row per key, with the time of processing and an id that rises within each topic partition."""
+        serial = f"shiftleft(topic_position.kafka_offset, {PARTITION_BITS}) | topic_position.kafka_partition"
+        first_id = self.table.marks.get("last_imported_id", 0) + 1
+        return least_per_key(readings, KEY, ["topic_position"]).selectExpr(
+            f"try_add({serial}, try_cast({first_id} AS bigint)) AS reading_id", "*", "current_timestamp() AS processed_at"
+        )
+
 
-    def _chunks_per_day(self) -> Counter[str]:
-        return Counter(partition_of(chunk) for chunk in self.table.chunks())
+def _day_of(instant: datetime) -> str:
+    return str(floor_instant(instant, DAY).date())

@@ -8,59 +8,60 @@ from pyspark.sql import functions as F
 from skyledger.functions.times import next_stamp, wall_clock
 from skyledger.operators.csv_lines import parse_lines
 from skyledger.operators.reshape import union_all
-from skyledger.session import cached
+from skyledger.session import cached, concurrently
 from skyledger.sources.csv_files import Files
 from skyledger.sources.table import Table
 from skyledger.warehouse.datasets import Dataset
-from skyledger.warehouse.layout import Warehouse
+from skyledger.warehouse.layout import Warehouse, loads_after
 
 log = logging.getLogger(__name__)
 
 
 def load_bronze(warehouse: Warehouse, dataset: Dataset, files: Files) -> int:
-    """Load the data set's files whose name was not loaded before, and return the rows added.
+    """Load the data set's files whose name was not loaded before, and return their number.
 
     Good lines go to bronze and bad ones to the quarantine, all with one `load_no` and
-    `load_timestamp`. The load history is committed last. A load that stops before that is repeated
-    under the same number and replaces what it had written, so no line is ever stored twice.
+    `load_timestamp`. The load history is committed last. What a load wrote without getting that far
+    is replaced by the next one, so no line is ever stored twice.
     """
-    history = warehouse.load_history[dataset]
+    bronze, history = warehouse.bronze[dataset], warehouse.load_history[dataset]
     pending = files.names().where(dataset.owns_file())
     if history.exists:
         pending = pending.join(history.read(), "file_name", "left_anti")
-    load_no = history.marks.get("load_no", 0) + 1
-    loaded_at = next_stamp(warehouse.bronze[dataset].marks.get("loaded_at"))
+    finished = history.marks
+    marks = {"load_no": finished.get("load_no", 0) + 1, "loaded_at": next_stamp(bronze.marks.get("loaded_at"))}
+    stamps = {"load_no": F.lit(marks["load_no"]), "load_timestamp": wall_clock(marks["loaded_at"])}
 
-    def commit(table: Table, rows: DataFrame) -> int:
-        stamped = rows.withColumns({"load_no": F.lit(load_no), "load_timestamp": wall_clock(loaded_at)})
-        return table.replace(table.chunks([str(load_no)]), stamped, {"load_no": load_no, "loaded_at": loaded_at})
+    def store(table: Table, rows: DataFrame) -> None:
+        unfinished = table.chunks(loads_after(table, finished.get("loaded_at")))
+        table.replace(unfinished, rows.withColumns(stamps), marks=marks)
 
     with cached(pending):
-        if pending.count() == 0 and history.exists:
+        file_count = pending.count()
+        if file_count == 0 and history.exists:
             return 0
         body = files.lines(pending).where("line_no != 1 AND line_text != ''")
         parsed = parse_lines(body, dataset.fields).withColumn("line_text", F.expr("nvl2(reason, line_text, NULL)"))
         with cached(parsed):
-            good = commit(warehouse.bronze[dataset], parsed.where("reason IS NULL").drop("reason", "line_text"))
-            bad = commit(warehouse.quarantine[dataset], parsed.where("reason IS NOT NULL").drop(*dataset.fields))
-            loaded = commit(history, _file_outcomes(pending, parsed))
-    log.info("Load %d of %s: %d files, %d rows, %d bad lines.", load_no, dataset.name, loaded, good, bad)
-    return good
+            good = parsed.where("reason IS NULL").drop("reason", "line_text")
+            bad = parsed.where("reason IS NOT NULL").select("file_name", "line_no", "reason", "line_text")
+            concurrently(warehouse.spark, lambda: store(bronze, good), lambda: store(warehouse.quarantine[dataset], bad))
+            history.append(_file_outcomes(pending, parsed).withColumns(stamps), marks)
+    log.info("Load %d of %s took %d files.", marks["load_no"], dataset.name, file_count)
+    return file_count
 
 
 def _file_outcomes(names: DataFrame, parsed: DataFrame) -> DataFrame:
     """Line counts and a status for every file, also for those without a line."""
-    status = (
-        F.when(F.col("lines_bad") == 0, "loaded").when(F.col("lines_loaded") == 0, "failed").otherwise("partial")
-    )
+    status = "CASE WHEN lines_bad = 0 THEN 'loaded' WHEN lines_loaded = 0 THEN 'failed' ELSE 'partial' END"
     return (
         union_all([names, parsed.select("file_name", "line_no", "reason")])
         .groupBy("file_name")
         .agg(
-            F.count("line_no").alias("lines_parsed"),
-            (F.count("line_no") - F.count("reason")).alias("lines_loaded"),
-            F.count("reason").alias("lines_bad"),
-            F.min(F.when(F.col("reason").isNotNull(), F.col("line_no"))).alias("first_bad_line"),
+            F.expr("count(line_no) AS lines_parsed"),
+            F.expr("count(line_no) - count(reason) AS lines_loaded"),
+            F.expr("count(reason) AS lines_bad"),
+            F.expr("min(line_no) FILTER (WHERE reason IS NOT NULL) AS first_bad_line"),
         )
-        .withColumn("load_status", status)
+        .withColumn("load_status", F.expr(status))
     )

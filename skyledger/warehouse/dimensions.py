@@ -65,13 +65,19 @@ def build_dim_governorate(
         table.overwrite(_members(_governorates(silver), regions, 0, stamp), {"updated_at": stamp})
 
 
-def extend_dim_governorate(table: Table, silver: Iterable[DataFrame], regions: DataFrame) -> int:
-    """Append the governorates that the dimension lacks, under the next keys, and return their number."""
+def extend_dim_governorate(table: Table, silver: Iterable[DataFrame], regions: DataFrame) -> None:
+    """Append the governorates that the dimension lacks, under the next keys. No existing key changes."""
     known = table.read().withColumnRenamed("governorate_name", "governorate")
     last_key = known.agg(F.max("governorate_key")).first()[0] or 0
     stamp = next_stamp(table.marks["updated_at"])
-    added = _members(_governorates(silver).distinct().join(known, "governorate", "left_anti"), regions, last_key, stamp)
-    return 0 if added.isEmpty() else table.append(added, {"updated_at": stamp})
+    added = _members(_governorates(silver).join(known, "governorate", "left_anti"), regions, last_key, stamp)
+    if not added.isEmpty():
+        table.append(added, {"updated_at": stamp})
+
+
+def with_rebuilt_keys(dimension: DataFrame) -> DataFrame:
+    """Add the `rebuilt_key` that a full refresh would give each governorate, to see which keys would shift."""
+    return dimension.join(number_distinct(dimension.select("governorate_name"), "rebuilt_key"), "governorate_name")
 
 
 def _governorates(silver: Iterable[DataFrame]) -> DataFrame:
@@ -79,7 +85,7 @@ def _governorates(silver: Iterable[DataFrame]) -> DataFrame:
 
 
 def _members(names: DataFrame, regions: DataFrame, last_key: int, stamp: str) -> DataFrame:
-    return with_region(number_distinct(names, "governorate", "position"), regions).select(
+    return with_region(number_distinct(names, "position"), regions).select(
         (F.col("position") + last_key).alias("governorate_key"),
         F.col("governorate").alias("governorate_name"),
         "region_name",

@@ -2,13 +2,12 @@
 
 import logging
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.keys import observation_key
 from skyledger.functions.times import DAY, next_stamp, wall_clock
-from skyledger.operators.upsert import Changes, upsert
-from skyledger.sources.table import Marks
+from skyledger.operators.upsert import upsert
 from skyledger.warehouse.datasets import Dataset
 from skyledger.warehouse.layout import Warehouse
 
@@ -18,14 +17,12 @@ log = logging.getLogger(__name__)
 def with_dimension_keys(
     silver: DataFrame, dataset: Dataset, dim_governorate: DataFrame, dim_date: DataFrame
 ) -> DataFrame:
-    """Add `governorate_key`, `governorate_updated_at` and `date_key`, null where a dimension lacks the row.
+    """Add `governorate_key` and `date_key`, null where a dimension lacks the row.
 
     The governorate dimension grows with the data, so no broadcast is forced. Spark broadcasts it
     while its stored size allows; beyond that it shuffles and splits the partitions of hot names.
     """
-    places = dim_governorate.selectExpr(
-        "governorate_name AS governorate", "governorate_key", "updated_at AS governorate_updated_at"
-    )
+    places = dim_governorate.selectExpr("governorate_name AS governorate", "governorate_key")
     return (
         silver.withColumn("date_value", F.col(dataset.time_column).cast("date"))
         .join(dim_date.select("date_value", "date_key"), "date_value", "left")
@@ -33,50 +30,48 @@ def with_dimension_keys(
     )
 
 
-def load_fact(warehouse: Warehouse, dataset: Dataset, *, full_refresh: bool = False) -> Changes:
-    """Upsert the facts of the silver rows that changed since the last run, or rebuild with `full_refresh`.
+def fact_rows(silver: DataFrame, dataset: Dataset, dim_governorate: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """The facts of some silver rows.
 
-    Rows whose governorate the dimension lacks are left out; they follow in the first run after it
-    was added. A date outside the date dimension gives a null `date_key`, which the tests report.
+    Rows whose governorate the dimension lacks are left out. A date outside the date dimension gives
+    a null `date_key`, which the table tests report.
     """
-    silver, fact = warehouse.silver[dataset], warehouse.facts[dataset]
-    rows = with_dimension_keys(silver.read(), dataset, warehouse.dim_governorate.read(), warehouse.dim_date.read())
-    marks = {
-        "transform_timestamp": silver.marks["transformed_at"],
-        "governorate_updated_at": warehouse.dim_governorate.marks["updated_at"],
-    }
-    if full_refresh or not fact.exists:
-        changes = Changes(inserted=fact.overwrite(_facts(rows, dataset), marks))
-    elif fact.marks == marks:
-        changes = Changes()
-    else:
-        changed = rows.where(_changed_since(fact.marks, marks))
-        changes = upsert(fact, _facts(changed, dataset), [dataset.fact_key], marks=marks)
-    log.info("Fact %s: %d rows inserted, %d updated.", dataset.name, changes.inserted, changes.updated)
-    return changes
-
-
-def _changed_since(seen: Marks, present: Marks) -> Column:
-    """Only stamps that moved are tested, so that the usual filter reaches the silver scan."""
-    changed = F.lit(False)
-    for column, stamp in seen.items():
-        if present[column] != stamp:
-            changed |= F.col(column) > wall_clock(stamp)
-    return changed
-
-
-def _facts(rows: DataFrame, dataset: Dataset) -> DataFrame:
     moment = F.col(dataset.time_column)
-    return rows.where("governorate_key IS NOT NULL").select(
+    keyed = with_dimension_keys(silver, dataset, dim_governorate, dim_date)
+    return keyed.where("governorate_key IS NOT NULL").select(
         observation_key(moment, F.col("governorate")).alias(dataset.fact_key),
         "governorate_key",
         "date_key",
         moment,
         *([F.hour(moment).alias("hour_of_day")] if dataset.step < DAY else []),
-        *(name for name in dataset.measures.values() if name in rows.columns),
+        *(name for name in dataset.measures.values() if name in silver.columns),
         *(rule(F.col(measure)).alias(name) for name, (rule, measure) in dataset.fact_categories.items()),
         "load_timestamp",
         "transform_timestamp",
         wall_clock(next_stamp(None)).alias("created_at"),
-        "obs_year",
     )
+
+
+def load_fact(warehouse: Warehouse, dataset: Dataset, *, full_refresh: bool = False) -> None:
+    """Upsert the facts of the silver rows that changed since the last run, or rebuild with `full_refresh`.
+
+    Rows that were left out for want of a governorate follow in the first run after it was added.
+    """
+    silver, fact, dimension = warehouse.silver[dataset], warehouse.facts[dataset], warehouse.dim_governorate
+    governorates, dates = dimension.read(), warehouse.dim_date.read()
+    seen = fact.marks
+    marks = {
+        "silver_version": silver.version,
+        "transformed_at": silver.marks["transformed_at"],
+        "dimension_updated_at": dimension.marks["updated_at"],
+    }
+    if full_refresh or not fact.exists:
+        fact.overwrite(fact_rows(silver.read(), dataset, governorates, dates), marks)
+    elif seen != marks:
+        is_new = F.col("transform_timestamp") > wall_clock(seen["transformed_at"])
+        due = silver.read(after_version=seen["silver_version"]).where(is_new)
+        if seen["dimension_updated_at"] != marks["dimension_updated_at"]:
+            added = governorates.where(F.col("updated_at") > wall_clock(seen["dimension_updated_at"]))
+            due = due.union(silver.read().where(~is_new).join(added, F.expr("governorate = governorate_name"), "left_semi"))
+        upsert(fact, fact_rows(due, dataset, governorates, dates), [dataset.fact_key], marks=marks)
+    log.info("Fact %s holds the silver rows transformed up to %s.", dataset.name, marks["transformed_at"])

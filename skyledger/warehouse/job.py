@@ -1,29 +1,26 @@
 """The batch job. Every step can tell from its own tables what is left to do, so to resume is to run again."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from skyledger.operators.reshape import union_all
-from skyledger.operators.upsert import Changes
-from skyledger.session import concurrently, text_table
+from skyledger.session import concurrently
 from skyledger.sources.csv_files import Files
 from skyledger.warehouse.bronze import load_bronze
 from skyledger.warehouse.datasets import DATASETS, Dataset
 from skyledger.warehouse.dimensions import build_dim_date, build_dim_governorate, extend_dim_governorate
 from skyledger.warehouse.facts import load_fact
 from skyledger.warehouse.lake import Lake, inventory
-from skyledger.warehouse.layout import Warehouse
+from skyledger.warehouse.layout import Warehouse, loads_after
 from skyledger.warehouse.quality import check_gold
-from skyledger.warehouse.silver import load_silver
+from skyledger.warehouse.silver import load_silver, loaded_through
+from skyledger.warehouse.summaries import run_report
 
 log = logging.getLogger(__name__)
 
-Bronze = Mapping[Dataset, DataFrame]
-
 
 @dataclass(frozen=True)
 class Lookups:
@@ -36,14 +33,6 @@ class Lookups:
     regions: DataFrame
 
 
-@dataclass(frozen=True)
-class RunChanges:
-    """What one run did to each data set's silver and fact table."""
-
-    silver: Mapping[Dataset, Changes]
-    facts: Mapping[Dataset, Changes]
-
-
 def run_batch(
     warehouse: Warehouse,
     inbox: Files,
@@ -59,90 +48,53 @@ def run_batch(
     get the later load time and their revisions win.
     """
 
-    def load_lake() -> None:
-        concurrently(warehouse.spark, lambda dataset: load_bronze(warehouse, dataset, lake), DATASETS)
+    def unprocessed(dataset: Dataset) -> DataFrame:
+        bronze = warehouse.bronze[dataset]
+        return bronze.read(loads_after(bronze, None if full_refresh else loaded_through(warehouse, dataset)))
 
-    load_lake()
+    load_files(warehouse, lake)
     lake.upload(inbox)
     log.info("CSV files in the lake: %s", dict(inventory(lake.names()).drop("total_files").collect()))
-    load_lake()
-    bronze = {dataset: table.read() for dataset, table in warehouse.bronze.items()}
+    load_files(warehouse, lake)
+    bronze = {dataset: unprocessed(dataset) for dataset in DATASETS}
     transform(warehouse, bronze, lookups, full_refresh=full_refresh, extend_dimension=extend_dimension)
-    return _run_report(warehouse, bronze, check_gold(warehouse))
+    return run_report(warehouse, check_gold(warehouse))
+
+
+def load_files(warehouse: Warehouse, files: Files) -> None:
+    """Load the files that are new into all three bronze tables."""
+    _side_by_side(warehouse, DATASETS, lambda dataset: load_bronze(warehouse, dataset, files))
 
 
 def transform(
     warehouse: Warehouse,
-    bronze: Bronze,
+    bronze: Mapping[Dataset, DataFrame],
     lookups: Lookups,
     *,
     full_refresh: bool = False,
     extend_dimension: bool = False,
-) -> RunChanges:
-    """Bring silver, dimensions and facts up to date with bronze, in this order.
+) -> None:
+    """Bring silver, dimensions and facts up to date with the given bronze tables, in this order.
 
     Existing dimensions stay as they are, unless `extend_dimension` appends new governorates or
     `full_refresh` rebuilds every table.
     """
 
-    def silver_step(dataset: Dataset) -> Changes:
-        return load_silver(warehouse, dataset, bronze[dataset], lookups.aliases, full_refresh=full_refresh)
-
-    def fact_step(dataset: Dataset) -> Changes:
-        return load_fact(warehouse, dataset, full_refresh=full_refresh)
-
-    silver_changes = concurrently(warehouse.spark, silver_step, DATASETS)
-    silver = (table.read() for table in warehouse.silver.values())
-    build_dim_date(warehouse.dim_date, full_refresh=full_refresh)
-    if extend_dimension and warehouse.dim_governorate.exists and not full_refresh:
-        extend_dim_governorate(warehouse.dim_governorate, silver, lookups.regions)
-    else:
-        build_dim_governorate(warehouse.dim_governorate, silver, lookups.regions, full_refresh=full_refresh)
-    fact_changes = concurrently(warehouse.spark, fact_step, DATASETS)
-    return RunChanges(dict(zip(DATASETS, silver_changes)), dict(zip(DATASETS, fact_changes)))
-
-
-def layer_summary(warehouse: Warehouse, bronze: Bronze) -> DataFrame:
-    """Each table's `row_count` and the `latest_time` that it holds an observation for."""
-    times = {"dim_date": "date_value", "dim_governorate": "NULL"}
-    for dataset in DATASETS:
-        times[f"bronze_{dataset.name}"] = dataset.time_sql
-        times[f"silver_{dataset.name}"] = times[f"fact_{dataset.name}"] = dataset.time_column
-    return table_summary(_tables(warehouse, bronze), times)
-
-
-def table_summary(tables: Mapping[str, DataFrame], time_sql: Mapping[str, str]) -> DataFrame:
-    """`row_count` and `latest_time` per named table, in one aggregation; empty tables have a row too."""
-    rows = [
-        table.selectExpr(f"'{name}' AS table_name", "true AS stored", f"CAST({time_sql[name]} AS timestamp_ntz) AS time")
-        for name, table in tables.items()
-    ]
-    return (
-        union_all([*rows, text_table(rows[0].sparkSession, table_name=list(tables))])
-        .groupBy("table_name")
-        .agg(F.count("stored").alias("row_count"), F.max("time").alias("latest_time"))
-    )
-
-
-def _tables(warehouse: Warehouse, bronze: Bronze) -> dict[str, DataFrame]:
-    return {
-        **{f"bronze_{dataset.name}": rows for dataset, rows in bronze.items()},
-        **{f"silver_{dataset.name}": table.read() for dataset, table in warehouse.silver.items()},
-        **warehouse.gold(),
-    }
-
-
-def _run_report(warehouse: Warehouse, bronze: Bronze, test_results: DataFrame) -> DataFrame:
-    def counted_as(figure: str, table_name: str, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(f"'{table_name}' AS table_name", f"'{figure}' AS figure")
-
-    tables = _tables(warehouse, bronze)
-    entries = [
-        *(counted_as("row_count", name, rows) for name, rows in tables.items()),
-        *(counted_as("rejected_rows", f"bronze_{d.name}", warehouse.quarantine[d].read()) for d in DATASETS),
-        *(counted_as("rejected_rows", f"silver_{d.name}", warehouse.rejects[d].read()) for d in DATASETS),
-        test_results.where("NOT passed").selectExpr("table_name", "'failed_tests' AS figure"),
-        text_table(warehouse.spark, table_name=list(tables)),
-    ]
-    figures = ("row_count", "rejected_rows", "failed_tests")
-    return union_all(entries).groupBy("table_name").agg(*(F.count_if(F.col("figure") == f).alias(f) for f in figures))
+    def update_silver(dataset: Dataset) -> None:
+        load_silver(warehouse, dataset, bronze[dataset], lookups.aliases, full_refresh=full_refresh)
+
+    def update_governorates() -> None:
+        silver = (table.read() for table in warehouse.silver.values() if table.exists)
+        if extend_dimension and warehouse.dim_governorate.exists and not full_refresh:
+            extend_dim_governorate(warehouse.dim_governorate, silver, lookups.regions)
+        else:
+            build_dim_governorate(warehouse.dim_governorate, silver, lookups.regions, full_refresh=full_refresh)
+
+    _side_by_side(warehouse, bronze, update_silver)
+    update_dates = partial(build_dim_date, warehouse.dim_date, full_refresh=full_refresh)
+    concurrently(warehouse.spark, update_governorates, update_dates)
+    _side_by_side(warehouse, bronze, partial(load_fact, warehouse, full_refresh=full_refresh))
+
+
+def _side_by_side(warehouse: Warehouse, datasets: Iterable[Dataset], step: Callable[[Dataset], object]) -> None:
+    concurrently(warehouse.spark, *(partial(step, dataset) for dataset in datasets))

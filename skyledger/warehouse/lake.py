@@ -2,34 +2,37 @@
 
 import logging
 import uuid
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skyledger.operators.reshape import rows_per_label
-from skyledger.session import cached
-from skyledger.sources.csv_files import Files, FolderFiles, is_csv, number_lines
+from skyledger.operators.reshape import rows_per_label, union_all
+from skyledger.sources.csv_files import Files, FolderFiles, is_csv, split_lines
 from skyledger.sources.table import Table
+from skyledger.sources.workspace import materialize
 from skyledger.warehouse.datasets import DATASETS
 
 log = logging.getLogger(__name__)
 
-# An uploaded file is stored in parts of this many lines, so that no task has to write all of a big one.
-LINES_PER_PART = 1_000_000
+# An uploaded file is stored in parts of this many lines, so that no task handles all of a big one.
+LINES_PER_PART = 50_000
 
 
 class Lake:
     """The files that lie in `folder` (or those given as `existing`), and all that were uploaded since.
 
-    An upload writes plain text to `_uploads/upload_id=<id>/file_name=<name>/first_line=<n>/` and
-    counts only once it is entered in the index, so a stopped upload leaves no half files to load.
+    An upload writes plain text to `_uploads/<id>/file_name=<name>/first_line=<n>/` and counts only
+    once it is entered in the index, so a stopped upload leaves no half files to load.
     """
 
     def __init__(self, spark: SparkSession, folder: str, existing: Files | None = None):
         self._spark = spark
+        self._folder = folder
         self._existing = existing or FolderFiles(spark, folder)
-        self._uploads = f"{folder}/_uploads"
         self._index = Table(spark, f"{folder}/_upload_index")
+        self._opened: dict[str, DataFrame] = {}
+        self._opening = Lock()
 
     def names(self) -> DataFrame:
         """One `file_name` per file in the lake."""
@@ -40,18 +43,13 @@ class Lake:
         """The lines of the named files. Uploads that hold none of them are not opened."""
         if not self._index.exists:
             return self._existing.lines(names)
-        uploaded = self._index.read().join(names, "file_name", "left_semi")
-        lines = self._existing.lines(names.join(self._index.read(), "file_name", "left_anti"))
-        uploads = uploaded.where("line_count > 0").select("upload_id").distinct().collect()
-        if not uploads:
-            return lines
-        text = (
-            self._spark.read.schema("value string, upload_id string, file_name string, first_line int")
-            .options(basePath=self._uploads, lineSep="\n")
-            .text([f"{self._uploads}/upload_id={upload.upload_id}" for upload in uploads])
-        )
-        numbered = number_lines(text, F.col("file_name"), F.col("first_line"))
-        return lines.unionByName(numbered.join(names, "file_name", "left_semi"))
+        index = self._index.read()
+        lines = [self._existing.lines(names.join(index, "file_name", "left_anti"))]
+        uploads = index.where("line_count > 0").join(names, "file_name", "left_semi").select("upload_id").distinct()
+        for (upload_id,) in uploads.collect():
+            parts = self._open(upload_id).join(names, "file_name", "left_semi")
+            lines.append(split_lines(parts, F.col("file_name"), F.col("first_line"), r"\n"))
+        return union_all(lines)
 
     def upload(self, inbox: Files, lines_per_part: int = LINES_PER_PART) -> DataFrame:
         """Copy the inbox's CSV files whose name the lake lacks.
@@ -61,12 +59,11 @@ class Lake:
         """
         known = self.names().withColumn("known", F.lit(True))
         outcome = F.when(~is_csv(), "ignored").when(F.col("known"), "skipped").otherwise("uploaded")
-        outcomes = inbox.names().join(known, "file_name", "left").select("file_name", outcome.alias("outcome"))
-        with cached(outcomes):
-            counts = dict(outcomes.groupBy("outcome").count().collect())
-            uploaded, skipped = counts.get("uploaded", 0), counts.get("skipped", 0)
-            if uploaded:
-                self._add(inbox, outcomes.where("outcome = 'uploaded'").select("file_name"), lines_per_part)
+        outcomes = materialize(inbox.names().join(known, "file_name", "left").select("file_name", outcome.alias("outcome")))
+        counts = dict(outcomes.groupBy("outcome").count().collect())
+        uploaded, skipped = counts.get("uploaded", 0), counts.get("skipped", 0)
+        if uploaded:
+            self._add(inbox, outcomes.where("outcome = 'uploaded'").select("file_name"), lines_per_part)
         log.info("Found %d CSV files in the inbox: %d uploaded, %d skipped.", uploaded + skipped, uploaded, skipped)
         return outcomes
 
@@ -78,6 +75,15 @@ class Lake:
         others = _line_counts(self._existing, names.join(index, "file_name", "left_anti"))
         return others.union(index.join(names, "file_name", "left_semi"))
 
+    def _open(self, upload_id: str) -> DataFrame:
+        """An upload's parts, one row each. It never changes, so the three loads share one listing of it."""
+        with self._opening:
+            if upload_id not in self._opened:
+                reader = self._spark.read.schema("value string, file_name string, first_line int")
+                parts = reader.text(f"{self._folder}/_uploads/{upload_id}", wholetext=True)
+                self._opened[upload_id] = parts.withColumn("file_name", F.url_decode("file_name"))
+            return self._opened[upload_id]
+
     def _add(self, inbox: Files, names: DataFrame, lines_per_part: int) -> None:
         upload_id = uuid.uuid4().hex
         line_no, first_line = F.col("line_no"), F.col("first_line")
@@ -86,12 +92,13 @@ class Lake:
         filler = F.repeat(F.lit("\n"), line_no - F.coalesce(previous + 1, first_line))
         (
             inbox.lines(names)
+            .withColumn("file_name", F.url_encode("file_name"))
             .withColumn("first_line", line_no - F.pmod(line_no - 1, lines_per_part))
             .withColumn("line_text", F.concat(filler, "line_text"))
             .sortWithinPartitions("file_name", "first_line", "line_no")
             .drop("line_no")
             .write.partitionBy("file_name", "first_line")
-            .text(f"{self._uploads}/upload_id={upload_id}")
+            .text(f"{self._folder}/_uploads/{upload_id}")
         )
         self._index.append(_line_counts(inbox, names).withColumn("upload_id", F.lit(upload_id)))
 
@@ -113,5 +120,5 @@ def inventory(names: DataFrame) -> DataFrame:
 
 
 def _line_counts(files: Files, names: DataFrame) -> DataFrame:
-    counts = files.lines(names).groupBy("file_name").agg(F.count("*").alias("line_count"))
-    return names.join(counts, "file_name", "left").fillna(0)
+    lines = union_all([names, files.lines(names).select("file_name", "line_no")])
+    return lines.groupBy("file_name").agg(F.count("line_no").alias("line_count"))

@@ -1,41 +1,44 @@
 """The tables of a warehouse and where they lie."""
 
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from skyledger.operators.reshape import union_all
 from skyledger.sources.table import Table
 from skyledger.warehouse.datasets import DATASETS, Dataset
 
+PERIODS = ("year", "quarter", "month", "week")
+
+_BY_LOAD = """date_format(load_timestamp, "yyyyMMdd'T'HHmmss.SSSSSS")"""
+
 
 class Warehouse:
     """All tables under one root, in the namespaces `bronze`, `silver`, `gold` and `audit`.
 
-    Bronze is partitioned by load, silver and facts by year. A year is not a unit of work: writes
-    split it over as many tasks and files as its size calls for.
+    Bronze is partitioned by load, silver and facts by the `period` of the observation. A period is
+    written by as many tasks as its size calls for, but it is the most that one revised row makes an
+    upsert rewrite, so a large warehouse takes a short one. It is fixed once the tables exist.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        def by_load(name: str) -> dict[Dataset, Table]:
-            return {each: Table(spark, f"{root}/{name}_{each.name}", "load_no") for each in DATASETS}
+    def __init__(self, spark: SparkSession, root: str, period: str = "year"):
+        if period not in PERIODS:
+            raise ValueError(f"The period has to be one of {PERIODS}, not {period!r}.")
 
-        def by_year(name: str, place: str) -> dict[Dataset, Table]:
-            return {
-                each: Table(spark, f"{root}/{name}_{each.name}", "obs_year", (each.time_column, place))
-                for each in DATASETS
-            }
+        def by_period(dataset: Dataset) -> str:
+            return f"trunc({dataset.time_column}, '{period}')"
 
         self.spark = spark
-        self.bronze = by_load("bronze/bronze")
-        self.quarantine = by_load("bronze/quarantine")
-        self.load_history = by_load("bronze/load_history")
-        self.silver = by_year("silver/silver", "governorate")
-        self.rejects = {each: Table(spark, f"{root}/silver/rejects_{each.name}") for each in DATASETS}
+        self.bronze = {d: Table(spark, f"{root}/bronze/bronze_{d.name}", _BY_LOAD) for d in DATASETS}
+        self.quarantine = {d: Table(spark, f"{root}/bronze/quarantine_{d.name}", _BY_LOAD) for d in DATASETS}
+        self.load_history = {d: Table(spark, f"{root}/bronze/load_history_{d.name}") for d in DATASETS}
+        self.silver = {d: Table(spark, f"{root}/silver/silver_{d.name}", by_period(d), d.key) for d in DATASETS}
+        self.rejects = {d: Table(spark, f"{root}/silver/rejects_{d.name}") for d in DATASETS}
         self.dim_date = Table(spark, f"{root}/gold/dim_date")
         self.dim_governorate = Table(spark, f"{root}/gold/dim_governorate")
-        self.facts = by_year("gold/fact", "governorate_key")
+        # Facts are made from silver file by file, so they inherit its layout without a shuffle.
+        self.facts = {d: Table(spark, f"{root}/gold/fact_{d.name}", by_period(d)) for d in DATASETS}
         self.test_failures = Table(spark, f"{root}/audit/test_failures")
         self.orphans = Table(spark, f"{root}/audit/orphans")
 
@@ -44,7 +47,25 @@ class Warehouse:
         facts = {f"fact_{dataset.name}": table.read() for dataset, table in self.facts.items()}
         return {"dim_date": self.dim_date.read(), "dim_governorate": self.dim_governorate.read(), **facts}
 
+    def tables(self) -> dict[str, Table]:
+        """Every table that has been written, by name."""
+        groups = (self.bronze, self.quarantine, self.load_history, self.silver, self.rejects, self.facts)
+        tables = [table for group in groups for table in group.values()]
+        tables += [self.dim_date, self.dim_governorate, self.test_failures, self.orphans]
+        return {table.path.rpartition("/")[2]: table for table in tables if table.exists}
+
+    def register_views(self) -> None:
+        """Make the tables, as they are now, available to `spark.sql` under their names."""
+        for name, table in self.tables().items():
+            table.read().createOrReplaceTempView(name)
+
+
+def loads_after(table: Table, stamp: str | None) -> list[str]:
+    """The partitions of a bronze or quarantine table that were loaded after a time; all for None."""
+    since = datetime.fromisoformat(stamp) if stamp else datetime.min
+    return [load for load in table.partitions if datetime.fromisoformat(load) > since]
+
 
 def over_datasets(rows_of: Callable[[Dataset], DataFrame]) -> DataFrame:
     """The rows of all three data sets, led by the column `dataset`."""
-    return union_all(rows_of(each).select(F.lit(each.name).alias("dataset"), "*") for each in DATASETS)
+    return union_all(rows_of(each).selectExpr(f"'{each.name}' AS dataset", "*") for each in DATASETS)

@@ -1,15 +1,11 @@
 """The tests that the star schema has to pass."""
 
-import logging
-
 from pyspark.sql import DataFrame
 
 from skyledger.operators.rules import Rule, failing_rows, not_null, relationship, rule_results, unique
 from skyledger.warehouse.datasets import DATASETS, Dataset
 from skyledger.warehouse.layout import Warehouse
 
-log = logging.getLogger(__name__)
-
 
 def _identifies(table: str, column: str) -> list[Rule]:
     return [unique(table, column), not_null(table, column)]
@@ -43,6 +39,5 @@ GOLD_RULES = (
 
 def check_gold(warehouse: Warehouse) -> DataFrame:
     """Evaluate all `GOLD_RULES`, store the failing rows, and return one result per rule."""
-    if failures := warehouse.test_failures.overwrite(failing_rows(warehouse.gold(), GOLD_RULES)):
-        log.warning("The table tests found %d failures; see %s.", failures, warehouse.test_failures.path)
+    warehouse.test_failures.overwrite(failing_rows(warehouse.gold(), GOLD_RULES))
     return rule_results(warehouse.test_failures.read(), GOLD_RULES)

@@ -1,15 +1,18 @@
 """Silver: one row per governorate and time, under readable names."""
 
 import logging
-from collections.abc import Collection
+from collections.abc import Callable, Collection
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.keys import clean_name
 from skyledger.functions.times import next_stamp, wall_clock
-from skyledger.operators.upsert import Changes, upsert
+from skyledger.operators.upsert import upsert
 from skyledger.operators.winners import greatest_per_key
+from skyledger.session import concurrently
+from skyledger.sources.table import Table
 from skyledger.warehouse.datasets import Dataset
 from skyledger.warehouse.layout import Warehouse
 
@@ -23,12 +26,14 @@ def with_governorate(rows: DataFrame, aliases: DataFrame, dataset: Dataset) -> D
     alias to null rejects the place.
     """
     own = aliases.where(F.col("dataset") == dataset.name).selectExpr("raw_name", "governorate AS alias")
-    aliased = F.col("raw_name").isNotNull()
-    governorate = F.when(aliased, F.col("alias")).otherwise(clean_name("city"))
     return (
-        rows.join(own, clean_name("city") == F.col("raw_name"), "left")
-        .withColumns({"governorate": governorate, "aliased": aliased})
-        .drop("raw_name", "alias")
+        rows.withColumn("cleaned", clean_name("city"))
+        .join(own, F.expr("cleaned = raw_name"), "left")
+        .selectExpr(
+            "* EXCEPT (cleaned, raw_name, alias)",
+            "IF(raw_name IS NULL, cleaned, alias) AS governorate",
+            "raw_name IS NOT NULL AS aliased",
+        )
     )
 
 
@@ -67,35 +72,43 @@ def current_rows(
 
 def load_silver(
     warehouse: Warehouse, dataset: Dataset, bronze: DataFrame, aliases: DataFrame, *, full_refresh: bool = False
-) -> Changes:
+) -> None:
     """Upsert the bronze loads that are newer than the table, or rebuild it with `full_refresh`.
 
-    Rows without a key go to the rejects table with their `reason`. Both tables commit the newest
-    load they have seen along with their rows, so a stopped run can simply be repeated.
+    Rows without a key go to the rejects table with their `reason`. Each of the two tables commits
+    the newest load it has seen along with its rows, so a stopped run can simply be repeated.
     """
     silver, rejects = warehouse.silver[dataset], warehouse.rejects[dataset]
-    fresh = bronze if full_refresh else _loaded_after(bronze, silver.marks.get("loaded_through"))
+    fresh = bronze if full_refresh else _loaded_after(bronze, loaded_through(warehouse, dataset))
     newest = fresh.agg(F.max("load_timestamp").cast("string")).first()[0]
-    if newest is None and silver.exists and not full_refresh:
-        return Changes()
-
     marks = {"loaded_through": newest, "transformed_at": next_stamp(silver.marks.get("transformed_at"))}
-    rows = current_rows(fresh, aliases, dataset).withColumns(
-        {"transform_timestamp": wall_clock(marks["transformed_at"]), "obs_year": F.year(dataset.time_column)}
-    )
-    rejected = (
-        keyed_rows(fresh, aliases, dataset)
-        .select(*bronze.columns, rejection(dataset).alias("reason"))
-        .where("reason IS NOT NULL")
+
+    def cleaned(rows: DataFrame) -> DataFrame:
+        return current_rows(rows, aliases, dataset).withColumn("transform_timestamp", wall_clock(marks["transformed_at"]))
+
+    def rejected(rows: DataFrame) -> DataFrame:
+        judged = keyed_rows(rows, aliases, dataset).withColumn("reason", rejection(dataset))
+        return judged.where("reason IS NOT NULL").selectExpr(*rows.columns, "reason")
+
+    def update(table: Table, derive: Callable[[DataFrame], DataFrame], add: Callable[..., None]) -> None:
+        seen = table.marks.get("loaded_through")
+        if full_refresh or not table.exists:
+            table.overwrite(derive(bronze), marks)
+        elif newest and newest > (seen or ""):
+            add(derive(_loaded_after(bronze, seen)), marks=marks)
+
+    concurrently(
+        warehouse.spark,
+        lambda: update(silver, cleaned, partial(upsert, silver, keys=dataset.key)),
+        lambda: update(rejects, rejected, rejects.append),
     )
-    if full_refresh:
-        rejects.overwrite(rejected, marks)
-        changes = Changes(inserted=silver.overwrite(rows, marks))
-    else:
-        rejects.append(_loaded_after(rejected, rejects.marks.get("loaded_through")), marks)
-        changes = upsert(silver, rows, dataset.key, marks=marks)
-    log.info("Silver %s: %d rows inserted, %d updated.", dataset.name, changes.inserted, changes.updated)
-    return changes
+    log.info("Silver %s holds the loads up to %s.", dataset.name, silver.marks["loaded_through"])
+
+
+def loaded_through(warehouse: Warehouse, dataset: Dataset) -> str | None:
+    """The time of the newest bronze load that silver is completely done with."""
+    tables = (warehouse.silver[dataset], warehouse.rejects[dataset])
+    return min(table.marks.get("loaded_through") or "" for table in tables) or None
 
 
 def _loaded_after(rows: DataFrame, stamp: str | None) -> DataFrame:
