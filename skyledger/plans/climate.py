@@ -1,0 +1,124 @@
+"""Climate reports and forecasts, straight from the bronze tables.
+
+Each plan cleans bronze on the fly and reads only the measures it needs. With a warehouse at hand,
+pass its silver tables to the functions in `skyledger.analytics` instead.
+"""
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from skyledger.analytics import air, climate, forecasts, profiles, solar, star
+from skyledger.analytics.observations import CLIMATE, SILVER_NAMES
+from skyledger.plans.inputs import Inputs
+from skyledger.sources.workspace import work_folder
+from skyledger.warehouse.datasets import AIR, SOLAR, WEATHER, Dataset
+from skyledger.warehouse.job import transform
+from skyledger.warehouse.layout import Warehouse
+from skyledger.warehouse.silver import current_rows
+
+
+def climate_performance_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Key figures of weather, air and sunlight side by side, per governorate and year."""
+    inputs = Inputs(spark, data_dir)
+    weather = _silver(inputs, WEATHER, "temperature", "highest", "lowest", "humidity", "precipitation")
+    return profiles.yearly_overview(weather, _silver(inputs, AIR, "aqi", "pm2_5"), _silver(inputs, SOLAR, "irradiance", "uv_index"))
+
+
+def seasonal_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each governorate's weather, air and sunlight by season."""
+    inputs = Inputs(spark, data_dir)
+    weather = _silver(inputs, WEATHER, "temperature", "humidity", "precipitation")
+    return profiles.seasonal_profile(weather, _silver(inputs, AIR, "pm2_5"), _silver(inputs, SOLAR, "irradiance"))
+
+
+def location_decision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The governorates ranked as sites by sunlight, clean air and comfortable temperature."""
+    inputs = Inputs(spark, data_dir)
+    weather = _silver(inputs, WEATHER, "temperature")
+    return profiles.site_ranking(weather, _silver(inputs, AIR, "pm2_5"), _silver(inputs, SOLAR, "irradiance"))
+
+
+def weather_air_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each governorate's daily fine dust goes with temperature, humidity and wind."""
+    inputs = Inputs(spark, data_dir)
+    weather = _silver(inputs, WEATHER, "temperature", "humidity", "wind_speed")
+    return profiles.dust_correlations(weather, _silver(inputs, AIR, "pm2_5"))
+
+
+def regional_climate_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each region's yearly climate beside that of the whole country."""
+    inputs = Inputs(spark, data_dir)
+    return climate.regional_comparison(_silver(inputs, WEATHER, *CLIMATE), inputs.table("governorate_regions"))
+
+
+def regional_season_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the weather star and join it: days per region, season and temperature category."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, work_folder(spark, "warehouse"))
+    transform(warehouse, {WEATHER: inputs.bronze(WEATHER)}, inputs.lookups())
+    facts = warehouse.facts[WEATHER].read()
+    return star.regional_seasons(facts, warehouse.dim_governorate.read(), warehouse.dim_date.read())
+
+
+def governorate_year_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The governorates ranked in every year by heat, rain and wind."""
+    return climate.yearly_ranking(_silver(Inputs(spark, data_dir), WEATHER, *CLIMATE))
+
+
+def year_over_year_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each governorate's monthly temperature and rain against the same month a year earlier."""
+    return climate.year_over_year(_silver(Inputs(spark, data_dir), WEATHER, "temperature", "precipitation"))
+
+
+def weather_category_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each governorate's days per year in every category of temperature, humidity and rain."""
+    return climate.category_days(_silver(Inputs(spark, data_dir), WEATHER, "temperature", "humidity", "precipitation"))
+
+
+def live_versus_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each live day's mean temperature against the governorate's normal for that month."""
+    inputs = Inputs(spark, data_dir)
+    history = _silver(inputs, WEATHER, "temperature")
+    return climate.live_anomalies(inputs.table("weather_readings"), history, inputs.table("city_aliases"))
+
+
+def climate_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each governorate's warming per decade, with the seasons taken out."""
+    return climate.warming_trend(_silver(Inputs(spark, data_dir), WEATHER, "temperature"))
+
+
+def climate_zone_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five zones of similar climate, to compare with the administrative regions."""
+    inputs = Inputs(spark, data_dir)
+    return climate.climate_zones(_silver(inputs, WEATHER, *CLIMATE), inputs.table("governorate_regions"))
+
+
+def air_quality_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours per air quality category, pollutant levels and the dust peak, per governorate and month."""
+    return air.monthly_air_quality(_silver(Inputs(spark, data_dir), AIR, "aqi", *air.MONITORED))
+
+
+def pollutant_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typical and peak concentrations of every pollutant, per governorate and year."""
+    return air.pollutant_percentiles(_silver(Inputs(spark, data_dir), AIR, *air.POLLUTANTS))
+
+
+def solar_potential_assessment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily solar energy, cloud losses and strong UV, per governorate and calendar month."""
+    hours = _silver(Inputs(spark, data_dir), SOLAR, "irradiance", "clear_sky_irradiance", "uv_index")
+    return solar.solar_potential(hours)
+
+
+def temperature_forecast(spark: SparkSession, data_dir: str, year: int = 2025) -> DataFrame:
+    """Each governorate's daily mean temperature for a year, forecast from its seasons and trend before."""
+    return forecasts.forecast_temperature(_silver(Inputs(spark, data_dir), WEATHER, "temperature"), year)
+
+
+def air_quality_forecast(spark: SparkSession, data_dir: str, learn_before: datetime = datetime(2025, 7, 1)) -> DataFrame:
+    """Fine dust forecast six hours ahead for every governorate, from what was learned before a cut-off."""
+    return forecasts.forecast_dust(_silver(Inputs(spark, data_dir), AIR, "pm2_5"), learn_before)
+
+
+def _silver(inputs: Inputs, dataset: Dataset, *measures: str) -> DataFrame:
+    needed = [SILVER_NAMES[name] for name in measures]
+    return current_rows(inputs.bronze(dataset), inputs.table("city_aliases"), dataset, needed)
