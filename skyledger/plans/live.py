@@ -193,5 +193,5 @@ def _after_two_refreshes(inputs: Inputs, rollup: Rollup, now: datetime) -> DataF
     table, readings = _new_table(inputs.spark, rollup), inputs.table("weather_readings")
     due = floor_instant(now, rollup.width)
     for moment in (due - rollup.width, due):
-        rollup.refresh(table, readings, moment)
+        rollup.refresh(table, readings.where(F.col("processed_at") <= moment), moment)
     return table.read()

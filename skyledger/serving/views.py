@@ -125,9 +125,8 @@ def latency_percentiles(readings: DataFrame) -> DataFrame:
 
 
 def register_views(readings: DataFrame) -> None:
-    """Make the readings, their main views and `kelvin_to_celsius` available to `spark.sql`."""
+    """Make the main views of the readings and `kelvin_to_celsius` available to `spark.sql`."""
     views = {
-        "weather_readings": readings,
         "readings_celsius": in_celsius(readings),
         "latest_weather": latest_weather(readings),
         "partition_stats": partition_stats(readings),

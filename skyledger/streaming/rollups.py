@@ -59,12 +59,12 @@ class Rollup:
         return current - self.reach * self.width, current - self.held_back * self.width
 
     def refresh(self, table: Table, readings: DataFrame, now: datetime) -> None:
-        """Recompute the buckets in the `refresh_range` from the readings stored by `now`.
+        """Recompute the buckets in the `refresh_range`, which picks up the late readings among them.
 
         Only the partitions of those buckets are rewritten. A new table gets all older buckets as well.
         """
         start, end = self.refresh_range(now)
-        closed = readings.where((F.col("event_time") < end) & (F.col("processed_at") <= now))
+        closed = readings.where(F.col("event_time") < end)
         if not table.exists:
             table.overwrite(self.summarise(closed))
             return

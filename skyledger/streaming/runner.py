@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+TRIGGER_INTERVAL = "30 seconds"
+
 BatchHandler = Callable[[DataFrame, int], None]
 
 
@@ -18,7 +20,7 @@ class StreamRun:
     """
 
     checkpoint: str
-    interval: str | None = "30 seconds"
+    interval: str | None = TRIGGER_INTERVAL
 
     def start(self, stream: DataFrame, handle: BatchHandler, output_mode: str = "append") -> StreamingQuery:
         """Start handing the stream's micro-batches to `handle`, which has to tolerate a repeated one."""

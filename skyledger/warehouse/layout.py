@@ -52,12 +52,7 @@ class Warehouse:
         groups = (self.bronze, self.quarantine, self.load_history, self.silver, self.rejects, self.facts)
         tables = [table for group in groups for table in group.values()]
         tables += [self.dim_date, self.dim_governorate, self.test_failures, self.orphans]
-        return {table.path.rpartition("/")[2]: table for table in tables if table.exists}
-
-    def register_views(self) -> None:
-        """Make the tables, as they are now, available to `spark.sql` under their names."""
-        for name, table in self.tables().items():
-            table.read().createOrReplaceTempView(name)
+        return {table.name: table for table in tables if table.exists}
 
 
 def loads_after(table: Table, stamp: str | None) -> list[str]:

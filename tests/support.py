@@ -2,17 +2,22 @@
 
 import math
 import os
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from skyledger.plans.inputs import SCHEMAS
+from skyledger.sources.filesystem import FileSystem
 
 # Two engines may round a figure that lies halfway at the sixth decimal in different directions.
 TOLERANCE = 1.5e-6
@@ -28,6 +33,14 @@ def utc(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
 
 
+def write_files(folder: Path, texts: Mapping[str, str]) -> str:
+    """Write text files into a folder and return its path."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, text in texts.items():
+        (folder / name).write_bytes(text.encode())
+    return str(folder)
+
+
 def arrow_table(schema: str, rows: Iterable[Sequence | Mapping]) -> pa.Table:
     """Rows, given as tuples or as dicts whose missing columns are null, with a Spark schema."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
@@ -53,6 +66,24 @@ def tuples(rows: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     return sorted(values, key=_sort_key)
 
 
+class Stopped(Exception):
+    """Stands for a job that dies."""
+
+
+@contextmanager
+def dying_at_commit_of(table_name: str) -> Iterator[None]:
+    """Expects the enclosed job to fail, which it does when it has written a table's files but not yet committed them."""
+    create_text = FileSystem.create_text
+
+    def create_or_die(files: FileSystem, path: str, text: str) -> None:
+        if f"/{table_name}/versions/" in path:
+            raise Stopped(table_name)
+        create_text(files, path, text)
+
+    with patch.object(FileSystem, "create_text", create_or_die), pytest.raises(Exception, match=table_name):
+        yield
+
+
 def assert_same_rows(actual: Sequence[tuple], expected: Sequence[tuple]) -> None:
     """Both hold the same rows in any order, with floats compared up to rounding."""
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
@@ -60,6 +91,19 @@ def assert_same_rows(actual: Sequence[tuple], expected: Sequence[tuple]) -> None
         assert all(_same(left, right) for left, right in zip(got, wanted, strict=True)), f"{got}, expected {wanted}"
 
 
+def assert_stable_grouping(rows: Sequence[Mapping], features: Sequence[str], label: str, groups: int) -> None:
+    """The rows form `groups` groups, each `distance` is right, and no standardised point has a nearer centre."""
+    points = np.array([[row[name] for name in features] for row in rows])
+    points = (points - points.mean(axis=0)) / np.where(points.std(axis=0) > 0, points.std(axis=0), 1)
+    labels = np.array([row[label] for row in rows])
+    assert set(labels) == set(range(1, groups + 1))
+    centres = np.array([points[labels == number].mean(axis=0) for number in range(1, groups + 1)])
+    distances = np.linalg.norm(points[:, None] - centres, axis=2)
+    own = distances[np.arange(len(rows)), labels - 1]
+    assert np.allclose(own, [row["distance"] for row in rows], rtol=0, atol=1e-7)
+    assert (own <= distances.min(axis=1) + 1e-7).all()
+
+
 def run_sql(folder: str, statement: str) -> pa.Table:
     """The result of a DuckDB statement over the input tables in a folder."""
     with duckdb.connect(config={"threads": 2}) as database:
