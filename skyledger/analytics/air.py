@@ -32,7 +32,9 @@ def monthly_air_quality(air: DataFrame) -> DataFrame:
 def pollutant_percentiles(air: DataFrame) -> DataFrame:
     """Per governorate, year and pollutant: the exact count and maximum, and estimated percentiles."""
     figures = (
-        F.struct(F.count(name).alias("value_count"), F.max(name).alias("max_value"), percentiles(name).alias("at")).alias(name)
+        F.struct(
+            F.count(name).alias("value_count"), F.max(name).alias("max_value"), percentiles(name).alias("at")
+        ).alias(name)
         for name in POLLUTANTS
     )
     return (

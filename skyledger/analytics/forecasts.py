@@ -48,7 +48,7 @@ def forecast_temperature(weather: DataFrame, year: int) -> DataFrame:
         past.groupBy("governorate", F.month("moment").alias("month"))
         .agg(F.count("*").alias("days"), F.avg("temperature").alias("normal"))
         .groupBy("governorate")
-        .agg(F.sum("days").alias("days"), F.map_from_entries(F.collect_list(F.struct("month", "normal"))).alias("normals"))
+        .agg(F.sum("days").alias("days"), F.expr("map_from_entries(collect_list(struct(month, normal))) AS normals"))
         .where(F.col("days") >= MIN_TRAINING_DAYS)
         .withColumn("moment", F.explode(F.sequence(F.lit(new_year), F.lit(year_end))))
         .selectExpr("governorate", "moment", "normals[month(moment)] AS baseline")

@@ -50,7 +50,7 @@ def seasonal_profile(weather: DataFrame, air: DataFrame, solar: DataFrame) -> Da
 
 
 def site_ranking(weather: DataFrame, air: DataFrame, solar: DataFrame) -> DataFrame:
-    """Rank the governorates that have all three histories by sun, clean air and comfort, and by the sum of those ranks."""
+    """Rank the governorates that have all three histories by sun, clean air, comfort and the sum of those ranks."""
     rows = _stacked(observed(weather, "temperature"), observed(air, "pm2_5"), observed(solar, "irradiance"))
     comfortable_days = F.count_if(categories.temperature(F.col("temperature")).isin(*COMFORTABLE))
     sites = rows.groupBy("governorate").agg(

@@ -1,146 +1,34 @@
-"""The command line: one command per job that a scheduler or a person starts."""
+"""Load, stream and query weather, air and sunlight data with Spark."""
 
 import argparse
-import inspect
 import logging
-import os
-import signal
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime, timedelta
-from threading import Event
+from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from skyledger.plans import audits, climate, live, loads, panels
-from skyledger.plans.inputs import SCHEMAS
-from skyledger.serving import monitoring, views
+from skyledger import commands
 from skyledger.session import build_session
-from skyledger.sources.csv_files import FolderFiles
-from skyledger.sources.jdbc import JdbcTable
-from skyledger.sources.place_list import read_place_list
-from skyledger.sources.table import Table
-from skyledger.sources.topics import FileTopic, KafkaTopic, Topic
-from skyledger.sources.workspace import materialize
-from skyledger.streaming import producer
-from skyledger.streaming.followers import DatabaseCopy
-from skyledger.streaming.ingest import Ingest
-from skyledger.streaming.layout import LiveTables
-from skyledger.streaming.runner import TRIGGER_INTERVAL, StreamRun
+from skyledger.streaming.runner import TRIGGER_INTERVAL
 from skyledger.streaming.store import RETENTION
-from skyledger.warehouse.job import Lookups, run_batch
-from skyledger.warehouse.lake import Lake
-from skyledger.warehouse.layout import PERIODS, Warehouse
-
-# The database login is taken from these variables, so that it shows in no process list.
-JDBC_LOGIN = {"user": "SKYLEDGER_JDBC_USER", "password": "SKYLEDGER_JDBC_PASSWORD"}
+from skyledger.warehouse.layout import PERIODS
 
 Command = Callable[[SparkSession, argparse.Namespace], int | None]
 
 
-def batch(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Load new CSV files into the warehouse and test it. Exits with 1 if a table test fails."""
-    report = run_batch(
-        Warehouse(spark, args.warehouse, args.period),
-        FolderFiles(spark, args.inbox),
-        Lake(spark, args.lake),
-        Lookups(_read(spark, args.aliases, "city_aliases"), _read(spark, args.regions, "governorate_regions")),
-        full_refresh=args.full_refresh,
-        extend_dimension=args.extend_dimension,
-    )
-    report = materialize(report)
-    report.orderBy("table_name").show(truncate=False)
-    return 0 if report.where("failed_tests > 0").isEmpty() else 1
-
-
-def places(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Check the list of places to poll."""
-    assignments = _read(spark, args.partitions, "place_partitions")
-    _deliver(producer.check_places(read_place_list(spark, args.list), assignments), args)
-
-
-def publish(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Publish saved answers of the weather service to the topic."""
-    answers = _read(spark, args.answers, "provider_responses")
-    assignments = _read(spark, args.partitions, "place_partitions")
-    print(producer.publish(answers, assignments, _topic(spark, args), LiveTables(spark, args.live).failed_answers))
-
-
-def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Stream the topic into the store, until terminated or with --once until it is worked off."""
-    tables, topic = LiveTables(spark, args.live), _topic(spark, args, args.batch_size)
-    followers = [tables.followers[name] for name in args.follow]
-    if args.jdbc_url:
-        login = {name: os.environ[variable] for name, variable in JDBC_LOGIN.items() if variable in os.environ}
-        followers.append(DatabaseCopy(JdbcTable(spark, args.jdbc_url, args.jdbc_table, login)))
-    job = Ingest(tables.store, tables.dead_letters, followers)
-    if args.once:
-        job.drain(topic, args.checkpoint)
-        return
-    terminated = Event()
-    signal.signal(signal.SIGTERM, lambda *_: terminated.set())
-    query = job.start(topic, StreamRun(args.checkpoint, args.trigger))
-    while not query.awaitTermination(1):
-        if terminated.is_set() and not query.status["isTriggerActive"]:
-            query.stop()
-
-
-def maintain(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Refresh the hourly and daily rollups and expire old readings."""
-    LiveTables(spark, args.live).maintain(args.now, timedelta(days=args.retention_days))
-
-
-def monitor(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Report on the health of topic and store and on the quality of the last hours."""
-    readings = LiveTables(spark, args.live).store.read(since=args.now - timedelta(hours=monitoring.CHECKED_HOURS))
-    monitoring.health(_topic(spark, args).read(), readings, args.now).show(vertical=True)
-    monitoring.check_quality(readings, args.now).show(vertical=True)
-
-
-def sql(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run Spark SQL on the tables of a warehouse and of the live path."""
-    tables = _tables(spark, args)
-    for name, table in tables.items():
-        table.read().createOrReplaceTempView(name)
-    if "weather_readings" in tables:
-        views.register_views(spark.table("weather_readings"))
-    _deliver(spark.sql(args.query), args)
-
-
-def unused(spark: SparkSession, args: argparse.Namespace) -> None:
-    """List the folders that no table uses any more. Run it while no job is writing."""
-    for table in _tables(spark, args).values():
-        for folder in table.unused_folders():
-            print(folder)
-
-
-def plan(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run one of the ready-made plans on a folder of input tables."""
-    _deliver(all_plans()[args.name](spark, args.data_dir), args)
-
-
-def all_plans() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The public functions of the plan modules, by name."""
-    return {
-        name: function
-        for module in (loads, audits, live, panels, climate)
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
-
-
 def build_parser() -> argparse.ArgumentParser:
     """The commands and their options."""
     parser = argparse.ArgumentParser(prog="skyledger", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="command")
+    subparsers = parser.add_subparsers(required=True, metavar="command")
 
     def command(function: Command, *shared: Callable[[argparse.ArgumentParser], None]) -> Callable[..., object]:
-        options = commands.add_parser(function.__name__, help=function.__doc__, description=function.__doc__)
+        options = subparsers.add_parser(function.__name__, help=function.__doc__, description=function.__doc__)
         options.set_defaults(command=function)
         for add_options in shared:
             add_options(options)
         return options.add_argument
 
-    option = command(batch, _period_option)
+    option = command(commands.batch, _period_option)
     option("--inbox", required=True, help="folder with new CSV files")
     option("--lake", required=True, help="folder that keeps all CSV files")
     option("--warehouse", required=True, help="root folder of the warehouse")
@@ -149,33 +37,47 @@ def build_parser() -> argparse.ArgumentParser:
     option("--full-refresh", action="store_true", help="rebuild silver, dimensions and facts from all of bronze")
     option("--extend-dimension", action="store_true", help="add new governorates to the existing dimension")
 
-    option = command(places, _partitions_option, _output_options)
+    option = command(commands.check, _period_option, _output_options)
+    option("--warehouse", required=True, help="root folder of the warehouse")
+
+    option = command(commands.report, _period_option, _now_option, _output_options)
+    option("name", choices=sorted(commands.REPORTS), metavar="name", help="one of: %(choices)s")
+    option("--warehouse", required=True, help="root folder of the warehouse")
+
+    option = command(commands.places, _partitions_option, _output_options)
     option("--list", required=True, help="JSON array of objects with name, lat, lon")
 
-    option = command(publish, _topic_options, _live_option, _partitions_option)
+    option = command(commands.publish, _topic_options, _live_option, _partitions_option)
     option("--answers", required=True, help="Parquet with the saved answers")
 
-    option = command(ingest, _topic_options, _live_option)
+    login = " and ".join(f"${variable}" for variable in commands.JDBC_LOGIN.values())
+    option = command(commands.ingest, _topic_options, _live_option)
     option("--checkpoint", required=True, help="shared folder in which the stream keeps its progress")
     option("--batch-size", type=int, help="most messages (Kafka) or files per batch; default: no limit")
     option("--trigger", default=TRIGGER_INTERVAL, help="time between batches; default: %(default)s")
     option("--once", action="store_true", help="work off what is there and stop")
     option("--follow", nargs="*", default=[], choices=("alerts", "hourly"), help="tables to keep up with each batch")
-    option("--jdbc-url", help=f"also copy readings to this database; login from {', '.join(JDBC_LOGIN.values())}")
+    option("--jdbc-url", help=f"also copy readings to this database, logging in with {login}")
     option("--jdbc-table", default="weather_readings", help="default: %(default)s")
 
-    option = command(maintain, _live_option, _now_option)
+    option = command(commands.maintain, _live_option, _now_option)
     option("--retention-days", type=int, default=RETENTION.days, help="default: %(default)s")
 
-    command(monitor, _topic_options, _live_option, _now_option)
+    command(commands.monitor, _topic_options, _live_option, _now_option)
+
+    option = command(commands.panel, _live_option, _now_option, _output_options)
+    option("name", choices=sorted(commands.PANELS), metavar="name", help="one of: %(choices)s")
+    option("--hours", type=float, default=6, help="length of the range that ends now; default: %(default)s")
+    option("--governorates", help="regular expression that has to match a whole name")
+    option("--only-partitions", help="comma-separated partitions for the throughput panel")
 
-    option = command(sql, _table_options, _output_options)
+    option = command(commands.sql, _table_options, _output_options)
     option("query")
 
-    command(unused, _table_options)
+    command(commands.unused, _table_options)
 
-    option = command(plan, _output_options)
-    option("name", choices=sorted(all_plans()), metavar="name", help="one of: %(choices)s")
+    option = command(commands.plan, _output_options)
+    option("name", choices=sorted(commands.PLANS), metavar="name", help="one of: %(choices)s")
     option("data_dir", help="folder with the input tables")
     return parser
 
@@ -189,7 +91,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _topic_options(options: argparse.ArgumentParser) -> None:
-    options.add_argument("--topic", required=True, help="a Kafka topic, or without --kafka a folder of Parquet messages")
+    options.add_argument("--topic", required=True, help="a Kafka topic or, without --kafka, a Parquet folder")
     options.add_argument("--kafka", metavar="SERVERS", help="Kafka's bootstrap servers")
 
 
@@ -223,26 +125,3 @@ def _output_options(options: argparse.ArgumentParser) -> None:
 def _instant(text: str) -> datetime:
     moment = datetime.fromisoformat(text)
     return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
-
-
-def _read(spark: SparkSession, path: str, table: str) -> DataFrame:
-    reader = spark.read.schema(SCHEMAS[table])
-    return reader.csv(path, header=True, mode="FAILFAST") if path.endswith(".csv") else reader.parquet(path)
-
-
-def _topic(spark: SparkSession, args: argparse.Namespace, batch_size: int | None = None) -> Topic:
-    if args.kafka:
-        return KafkaTopic(spark, args.kafka, args.topic, batch_size)
-    return FileTopic(spark, args.topic, batch_size)
-
-
-def _tables(spark: SparkSession, args: argparse.Namespace) -> dict[str, Table]:
-    in_warehouse = Warehouse(spark, args.warehouse, args.period).tables() if args.warehouse else {}
-    return in_warehouse | (LiveTables(spark, args.live).tables() if args.live else {})
-
-
-def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
-    if args.output:
-        rows.write.parquet(args.output)
-    else:
-        rows.show(args.show, truncate=False)

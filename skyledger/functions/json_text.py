@@ -2,10 +2,11 @@
 
 Left to itself, `from_json` reads any value as text, accepts single quotes and ignores whatever
 follows the first value. Here a wrongly typed field is null and leaves its neighbours intact, and a
-text that is not exactly one object is null as a whole.
+text that is not exactly one object can be told from one that is.
 """
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,38 +15,46 @@ from pyspark.sql import functions as F
 Layout = Mapping[str, "str | Layout"]
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_JSON_TYPES = {"string": "STRING", "int": "BIGINT", "bigint": "BIGINT"}
+# What `from_json` makes of an array, object, boolean or number that stands where text should be.
+_MAYBE_NO_TEXT = r'\A(?:[\[{]|(?:true|false|-?\d[\d.eE+-]*+|"-?Infinity")\z)'
+_VARIANT_TYPES = {"string": "STRING", "int": "BIGINT", "bigint": "BIGINT"}
 
 
 def parse_object(text: Column, layout: Layout) -> Column:
-    """Parse a text once, giving a struct of `document` and `complete`; pass it on to `whole_object`.
+    """Parse a text once, for `is_whole_object` and `field_sql` to look into.
 
     The text is parsed as the first member of a wrapper whose second member the parser reaches only
-    if the text was one whole value. Text fields are left as variants; read them with `typed`.
+    if the text was one whole value.
     """
     wrapped = F.concat(F.lit('{"document":'), text, F.lit(',"complete":true}'))
     return F.from_json(wrapped, _struct_type({"document": layout, "complete": "boolean"}), _STRICT)
 
 
-def whole_object(parsed: Column) -> Column:
-    """The fields of a parsed text, or null unless the text was one complete object."""
-    return F.when(parsed["complete"], parsed["document"])
+def is_whole_object(parsed: str) -> Column:
+    """Whether the text behind the column `parsed` was exactly one complete object."""
+    return F.expr(f"{parsed}.complete IS TRUE AND {parsed}.document IS NOT NULL")
 
 
-def typed(field: Column, spark_type: str) -> Column:
-    """A field of a parsed object as the type that its layout names."""
-    return from_variant(field, spark_type) if spark_type == "string" else field
+def field_sql(text: str, parsed: str, path: str, spark_type: str) -> str:
+    """SQL for the field at a dotted `path` in the column `text`, of which `parsed` is the parsed form.
 
+    Only a text field that could have been something else, such as "12", is looked up a second time.
+    """
+    value = f"{parsed}.document.{path}"
+    if spark_type != "string":
+        return value
+    as_variant = reduce(lambda inner, name: {name: inner}, reversed(path.split(".")), "variant")
+    found = f"schema_of_variant(from_json({text}, '{_struct_type(as_variant)}').{path})"
+    return f"IF({value} RLIKE r'{_MAYBE_NO_TEXT}', IF({found} = 'STRING', {value}, NULL), {value})"
 
-def from_variant(value: Column, spark_type: str) -> Column:
-    """A variant as text or integer; null if it holds any other kind of value."""
-    return F.when(F.schema_of_variant(value) == _JSON_TYPES[spark_type], value.try_cast(spark_type))
 
+def variant_field_sql(variant: str, json_path: str, spark_type: str) -> str:
+    """SQL for a text or integer inside a variant; null if any other kind of value stands there."""
+    found = f"schema_of_variant(try_variant_get({variant}, '{json_path}'))"
+    value = f"try_variant_get({variant}, '{json_path}', '{spark_type}')"
+    return f"IF({found} = '{_VARIANT_TYPES[spark_type]}', {value}, NULL)"
 
-def _struct_type(layout: Layout) -> str:
-    def field_type(kind: str | Layout) -> str:
-        if isinstance(kind, str):
-            return "variant" if kind == "string" else kind
-        return _struct_type(kind)
 
-    return "struct<" + ", ".join(f"`{name}`: {field_type(kind)}" for name, kind in layout.items()) + ">"
+def _struct_type(layout: Layout) -> str:
+    fields = (f"`{name}`: {kind if isinstance(kind, str) else _struct_type(kind)}" for name, kind in layout.items())
+    return f"struct<{', '.join(fields)}>"

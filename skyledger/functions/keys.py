@@ -20,4 +20,4 @@ def observation_key(moment: Column, place: Column) -> Column:
 
 def matches_whole(text: Column, pattern: str) -> Column:
     """Whether a regular expression matches all of a text, not just a part of it."""
-    return text.rlike(rf"\A(?:{pattern})\z")
+    return text.rlike(rf"(?d)\A(?:{pattern})\z")

@@ -45,11 +45,9 @@ def wall_clock_at(epoch_seconds: Column) -> Column:
     return F.timestamp_add("SECOND", epoch_seconds, wall_clock("1970-01-01"))
 
 
-def wall_clock_seconds(moment: Column) -> Column:
-    """The inverse of `wall_clock_at`; a date counts as its midnight."""
-    moment = moment.cast("timestamp_ntz")
-    days = F.unix_date(moment.cast("date")).cast("bigint")
-    return days * 86400 + F.hour(moment) * 3600 + F.minute(moment) * 60 + F.second(moment)
+def hour_number(moment: Column | str) -> Column:
+    """The full hours from the start of 1970 to a wall-clock time."""
+    return F.unix_date(F.to_date(moment)).cast("bigint") * 24 + F.hour(moment)
 
 
 def utc_date_sql(instant: str) -> str:

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.times import wall_clock_seconds
+from skyledger.functions.times import hour_number
 
 # A series is cut into blocks this many times as long as the longest lag.
 LAGS_PER_BLOCK = 30
@@ -24,7 +24,7 @@ def with_hourly_lags(rows: DataFrame, key: str, moment: str, value: str, lags: M
     own_block = F.floor(hour / block_hours)
     timed = rows.withColumns(
         {
-            "series_hour": F.floor(wall_clock_seconds(F.col(moment)) / 3600),
+            "series_hour": hour_number(moment),
             "past_the_hour": F.expr(f"minute({moment}) * 60 + extract(SECOND FROM {moment})"),
         }
     )

@@ -30,10 +30,12 @@ def with_column_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
     return rows.select("*", F.explode_outer(F.array(costly)).alias(name))
 
 
-def spread(scan: DataFrame, *identity: str) -> DataFrame:
-    """Deal a small scan's rows out over all cores, by columns that tell them apart, before costly parsing.
+def spread(rows: DataFrame, *identity: str, scan: DataFrame | None = None) -> DataFrame:
+    """Deal the rows of a small scan out over all cores, by columns that tell them apart, before costly parsing.
 
-    A scan with more tasks than there are cores keeps them busy as it is, and is not shuffled.
+    A scan with more tasks than there are cores keeps them busy as it is, and is not shuffled. If
+    the rows are not a scan themselves, `scan` is the one they come from.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *identity) if scan.rdd.getNumPartitions() <= cores else scan
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = (rows if scan is None else scan).rdd.getNumPartitions()
+    return rows.repartition(cores, *identity) if tasks <= cores else rows

@@ -84,8 +84,8 @@ def _broken_rows(rows: DataFrame, rules: Sequence[Rule], tables: Mapping[str, Da
             broken = value.isNotNull() & F.col(match).isNull()
         verdicts.append(F.when(broken, F.struct(*rule.labels())))
     return (
-        rows.withColumn("broken_rule", F.explode(F.array(*verdicts)))
-        .where("broken_rule IS NOT NULL")
+        rows.where(F.coalesce(*verdicts).isNotNull())
+        .withColumn("broken_rule", F.explode(F.array_compact(F.array(*verdicts))))
         .select("broken_rule.*", evidence)
     )
 

@@ -1,5 +1,5 @@
 """Ready-to-run jobs and reports over a folder of input tables.
 
-Every public function of the modules `loads`, `audits`, `live`, `panels` and `climate` takes
+Every public function of the modules `loads`, `audits`, `live`, `panels` and `reports` takes
 `(spark, data_dir)` and returns a DataFrame. Those that write tables do so in a new working folder.
 """

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.analytics import star
 from skyledger.plans.inputs import FIRST_RUN_BEFORE, Inputs
-from skyledger.sources.workspace import work_folder
+from skyledger.sources.workspace import materialize, work_folder
 from skyledger.warehouse import audits
-from skyledger.warehouse.datasets import AIR, DATASETS, Dataset
-from skyledger.warehouse.dimensions import build_dim_governorate, calendar
+from skyledger.warehouse.datasets import AIR, Dataset
+from skyledger.warehouse.dimensions import calendar
 from skyledger.warehouse.layout import Warehouse, over_datasets
 from skyledger.warehouse.summaries import bronze_summary
 
@@ -61,16 +61,18 @@ def series_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def calendar_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days of the date dimension that have history, with the number of governorates that reported."""
     inputs = Inputs(spark, data_dir)
-    days = over_datasets(lambda each: inputs.keyed(each).selectExpr("governorate", f"date({each.time_column}) AS date_value"))
-    return star.calendar_coverage(days, calendar(spark))
+
+    def days(dataset: Dataset) -> DataFrame:
+        return inputs.keyed(dataset).selectExpr("governorate", f"date({dataset.time_column}) AS date_value")
+
+    return star.calendar_coverage(over_datasets(days), calendar(spark))
 
 
 def fact_orphan_rows(spark: SparkSession, data_dir: str, dimension_built: datetime = FIRST_RUN_BEFORE) -> DataFrame:
     """Store the silver keys that a stale governorate dimension or the date dimension lacks; their counts and spans."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, work_folder(spark, "warehouse"))
-    early = (inputs.keyed(dataset, dimension_built) for dataset in DATASETS)
-    build_dim_governorate(warehouse.dim_governorate, early, inputs.table("governorate_regions"))
-    governorates, dates = warehouse.dim_governorate.read(), calendar(spark)
+    early = over_datasets(lambda dataset: inputs.keyed(dataset, dimension_built).select("governorate"))
+    governorates, dates = materialize(early.selectExpr("governorate AS governorate_name").distinct()), calendar(spark)
 
     def orphans(dataset: Dataset) -> DataFrame:
         return audits.orphan_rows(inputs.keyed(dataset), dataset, governorates, dates)

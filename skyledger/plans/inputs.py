@@ -26,6 +26,7 @@ def _ddl(columns: dict[str, str]) -> str:
 
 
 _READING_KEYS = {"reading_id": "bigint", "governorate": "string", "kafka_partition": "int", "event_time": "timestamp"}
+_READING_CLOCKS = {"recorded_at": "timestamp", "processed_at": "timestamp"}
 
 SCHEMAS = {
     "landing_files": "file_id bigint, folder string, file_name string, modified_at timestamp",
@@ -39,7 +40,7 @@ SCHEMAS = {
         "response_id bigint, cycle_id bigint, place_name string, fetched_at timestamp, http_status int, body string"
     ),
     "topic_messages": MESSAGE_SCHEMA,
-    "weather_readings": _ddl(_READING_KEYS | PAYLOAD_COLUMNS | {"recorded_at": "timestamp", "processed_at": "timestamp"}),
+    "weather_readings": _ddl(_READING_KEYS | PAYLOAD_COLUMNS | _READING_CLOCKS),
 }
 
 

@@ -127,7 +127,7 @@ def gold_quality_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_incremental_run(spark: SparkSession, data_dir: str, split: datetime = FIRST_RUN_BEFORE) -> DataFrame:
-    """Build a warehouse from the loads before `split` and run a regular update; what that inserted, updated and skipped."""
+    """Build a warehouse from the loads before `split`, then update it; what that inserted, updated and skipped."""
     inputs, warehouse = Inputs(spark, data_dir), _new_warehouse(spark)
     transform(warehouse, inputs.all_bronze(split), inputs.lookups())
     before = Snapshot.of(warehouse)
@@ -164,10 +164,14 @@ def _bronze_after_two_loads(inputs: Inputs, dataset: Dataset) -> DataFrame:
     return warehouse.bronze[dataset].read().selectExpr("file_name", "line_no", "load_no", *dataset.fields)
 
 
+def _run_silver(warehouse: Warehouse, inputs: Inputs, dataset: Dataset, loaded_before: datetime | None = None) -> None:
+    load_silver(warehouse, dataset, inputs.bronze(dataset, loaded_before), inputs.table("city_aliases"))
+
+
 def _silver_after_two_runs(inputs: Inputs, dataset: Dataset, split: datetime) -> DataFrame:
     warehouse = _new_warehouse(inputs.spark)
-    for loaded_before in (split, None):
-        load_silver(warehouse, dataset, inputs.bronze(dataset, loaded_before), inputs.table("city_aliases"))
+    _run_silver(warehouse, inputs, dataset, split)
+    _run_silver(warehouse, inputs, dataset)
     return warehouse.silver[dataset].read().drop("transform_timestamp")
 
 
@@ -179,9 +183,12 @@ def _build_governorates(warehouse: Warehouse, inputs: Inputs, loaded_before: dat
 def _facts_after_two_runs(inputs: Inputs, dataset: Dataset, split: datetime) -> DataFrame:
     warehouse = _new_warehouse(inputs.spark)
     concurrently(
-        inputs.spark, lambda: _build_governorates(warehouse, inputs), lambda: dimensions.build_dim_date(warehouse.dim_date)
+        inputs.spark,
+        lambda: _build_governorates(warehouse, inputs),
+        lambda: dimensions.build_dim_date(warehouse.dim_date),
+        lambda: _run_silver(warehouse, inputs, dataset, split),
     )
-    for loaded_before in (split, None):
-        load_silver(warehouse, dataset, inputs.bronze(dataset, loaded_before), inputs.table("city_aliases"))
-        load_fact(warehouse, dataset)
+    load_fact(warehouse, dataset)
+    _run_silver(warehouse, inputs, dataset)
+    load_fact(warehouse, dataset)
     return warehouse.facts[dataset].read().drop("transform_timestamp", "created_at")

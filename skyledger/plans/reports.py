@@ -8,7 +8,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.analytics import air, climate, forecasts, profiles, solar, star
+from skyledger.analytics import air, anomalies, climate, forecasts, profiles, solar, star
 from skyledger.analytics.observations import CLIMATE, SILVER_NAMES
 from skyledger.plans.inputs import Inputs
 from skyledger.sources.workspace import work_folder
@@ -22,7 +22,8 @@ def climate_performance_overview(spark: SparkSession, data_dir: str) -> DataFram
     """Key figures of weather, air and sunlight side by side, per governorate and year."""
     inputs = Inputs(spark, data_dir)
     weather = _silver(inputs, WEATHER, "temperature", "highest", "lowest", "humidity", "precipitation")
-    return profiles.yearly_overview(weather, _silver(inputs, AIR, "aqi", "pm2_5"), _silver(inputs, SOLAR, "irradiance", "uv_index"))
+    pollution, sunlight = _silver(inputs, AIR, "aqi", "pm2_5"), _silver(inputs, SOLAR, "irradiance", "uv_index")
+    return profiles.yearly_overview(weather, pollution, sunlight)
 
 
 def seasonal_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +80,7 @@ def live_versus_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each live day's mean temperature against the governorate's normal for that month."""
     inputs = Inputs(spark, data_dir)
     history = _silver(inputs, WEATHER, "temperature")
-    return climate.live_anomalies(inputs.table("weather_readings"), history, inputs.table("city_aliases"))
+    return anomalies.live_anomalies(inputs.table("weather_readings"), history, inputs.table("city_aliases"))
 
 
 def climate_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +115,9 @@ def temperature_forecast(spark: SparkSession, data_dir: str, year: int = 2025) -
     return forecasts.forecast_temperature(_silver(Inputs(spark, data_dir), WEATHER, "temperature"), year)
 
 
-def air_quality_forecast(spark: SparkSession, data_dir: str, learn_before: datetime = datetime(2025, 7, 1)) -> DataFrame:
+def air_quality_forecast(
+    spark: SparkSession, data_dir: str, learn_before: datetime = datetime(2025, 7, 1)
+) -> DataFrame:
     """Fine dust forecast six hours ahead for every governorate, from what was learned before a cut-off."""
     return forecasts.forecast_dust(_silver(Inputs(spark, data_dir), AIR, "pm2_5"), learn_before)
 

@@ -7,13 +7,15 @@ WITH lines AS (
 ), flagged AS (
     SELECT *, reason IS NULL AS good, good AND governorate IS NOT NULL AND obs_time IS NOT NULL AS valid FROM lines
 ), counts AS (
-    SELECT dataset, count(*) FILTER (good) AS loaded, count(reason) AS bad, count(*) FILTER (good AND NOT valid) AS dropped,
+    SELECT dataset, count(*) FILTER (good) AS loaded, count(reason) AS bad,
+           count(*) FILTER (good AND NOT valid) AS dropped,
            count(DISTINCT (governorate, obs_time)) FILTER (valid) AS keys,
            count(*) FILTER (valid AND year(obs_time) NOT BETWEEN 1981 AND 2030) AS undated
     FROM dataset_names LEFT JOIN flagged USING (dataset)
     GROUP BY dataset
 )
-SELECT 'bronze_' || dataset AS table_name, loaded AS row_count, bad AS rejected_rows, 0::BIGINT AS failed_tests FROM counts
+SELECT 'bronze_' || dataset AS table_name, loaded AS row_count, bad AS rejected_rows, 0::BIGINT AS failed_tests
+FROM counts
 UNION ALL SELECT 'silver_' || dataset, keys, dropped, 0 FROM counts
 UNION ALL SELECT 'fact_' || dataset, keys, 0, least(undated, 1) FROM counts
 UNION ALL SELECT 'dim_date', DATE '2031-01-01' - DATE '1981-01-01', 0, 0

@@ -2,7 +2,8 @@ WITH sites AS (
     SELECT *
     FROM (SELECT governorate, avg(allsky_sfc_sw_dwn) AS avg_irradiance FROM measured_solar GROUP BY ALL)
     JOIN (SELECT governorate, avg(pm2_5) AS avg_pm2_5 FROM measured_air GROUP BY ALL) USING (governorate)
-    JOIN (SELECT governorate, avg((t2m >= 10 AND t2m < 30)::INT) AS comfortable_share FROM measured_weather GROUP BY ALL)
+    JOIN (SELECT governorate, avg((t2m >= 10 AND t2m < 30)::INT) AS comfortable_share
+          FROM measured_weather GROUP BY ALL)
          USING (governorate)
     WHERE COLUMNS(*) IS NOT NULL
 ), ranked AS (

@@ -1,5 +1,6 @@
 WITH days AS (
-    SELECT governorate, obs_time::DATE AS obs_date, sum(allsky_sfc_sw_dwn) AS received, sum(clrsky_sfc_sw_dwn) AS possible,
+    SELECT governorate, obs_time::DATE AS obs_date,
+           sum(allsky_sfc_sw_dwn) AS received, sum(clrsky_sfc_sw_dwn) AS possible,
            count(*) FILTER (allsky_sfc_uv_index > 7) AS strong
     FROM measured_solar
     WHERE allsky_sfc_sw_dwn IS NOT NULL AND clrsky_sfc_sw_dwn IS NOT NULL

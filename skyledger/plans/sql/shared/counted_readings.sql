@@ -14,11 +14,13 @@ WITH entries AS (
     FROM entries
 )
 SELECT governorate,
-       CASE WHEN json_type(doc, '$.partition') LIKE '%BIGINT' THEN try_cast(doc ->> '$.partition' AS INT) END AS kafka_partition,
+       CASE WHEN json_type(doc, '$.partition') LIKE '%BIGINT'
+            THEN try_cast(doc ->> '$.partition' AS INT) END AS kafka_partition,
        to_timestamp(seconds) AS event_time,
        numbers['coord_lon']::DOUBLE AS coord_lon, numbers['coord_lat']::DOUBLE AS coord_lat,
        ints['weather_id'] AS weather_id, texts['weather_main'] AS weather_main,
-       texts['weather_description'] AS weather_description, texts['weather_icon'] AS weather_icon, texts['base'] AS base,
+       texts['weather_description'] AS weather_description, texts['weather_icon'] AS weather_icon,
+       texts['base'] AS base,
        round(numbers['main_temp']::DECIMAL(30, 10), 2)::DOUBLE AS main_temp,
        round(numbers['main_feels_like']::DECIMAL(30, 10), 2)::DOUBLE AS main_feels_like,
        round(numbers['main_temp_min']::DECIMAL(30, 10), 2)::DOUBLE AS main_temp_min,

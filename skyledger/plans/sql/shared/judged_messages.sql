@@ -1,5 +1,6 @@
 -- Every message with the reason why it is invalid, if it is, and its number among the copies of its reading.
-SELECT *, row_number() OVER (PARTITION BY reason, governorate, seconds ORDER BY kafka_partition, kafka_offset) AS copy_no
+SELECT *,
+       row_number() OVER (PARTITION BY reason, governorate, seconds ORDER BY kafka_partition, kafka_offset) AS copy_no
 FROM (
     SELECT *, doc ->> '$.governorate' AS governorate, try_cast(doc ->> '$.timestamp' AS BIGINT) AS seconds,
            CASE WHEN msg_value IS NULL OR regexp_full_match(msg_value, '\s*') THEN 'empty'

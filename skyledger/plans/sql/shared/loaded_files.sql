@@ -3,4 +3,5 @@ SELECT dataset, kinds, file_id, file_name, CASE folder WHEN 'lake' THEN 1 ELSE 2
 FROM landing_files
 JOIN dataset_names ON contains(file_name, file_word)
 WHERE ends_with(file_name, '.csv')
-  AND (folder = 'lake' OR folder = 'inbox' AND file_name NOT IN (SELECT file_name FROM landing_files WHERE folder = 'lake'))
+  AND (folder = 'lake'
+       OR folder = 'inbox' AND file_name NOT IN (SELECT file_name FROM landing_files WHERE folder = 'lake'))

@@ -195,8 +195,8 @@ def recent_summary(readings: DataFrame, selection: Selection, age: timedelta = 3
 
 def recent_wind(readings: DataFrame, selection: Selection, age: timedelta = HOUR) -> DataFrame:
     """The wind speeds of all readings younger than `age`, with their gauge colours."""
-    colour = band(F.col("wind_speed"), colours.GAUGES["wind_speed"])
-    return selection.younger_than(readings, age).select("governorate", "event_time", "wind_speed", colour.alias("colour"))
+    colour = band(F.col("wind_speed"), colours.GAUGES["wind_speed"]).alias("colour")
+    return selection.younger_than(readings, age).select("governorate", "event_time", "wind_speed", colour)
 
 
 def partition_throughput(readings: DataFrame, selection: Selection) -> DataFrame:
@@ -210,7 +210,10 @@ def partition_throughput(readings: DataFrame, selection: Selection) -> DataFrame
     # A partition's window holds one row per minute of the range at most.
     partition = Window.partitionBy("kafka_partition")
     return minutes.withColumns(
-        {"partition_total": F.sum("reading_count").over(partition), "partition_mean": F.avg("reading_count").over(partition)}
+        {
+            "partition_total": F.sum("reading_count").over(partition),
+            "partition_mean": F.avg("reading_count").over(partition),
+        }
     )
 
 

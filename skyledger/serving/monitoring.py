@@ -3,7 +3,7 @@
 import logging
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.statistics import pooled_mean
@@ -61,25 +61,36 @@ def check_quality(readings: DataFrame, now: datetime) -> DataFrame:
 def quality_history(readings: DataFrame) -> DataFrame:
     """What the quality check would have found at every full hour that has readings in reach.
 
-    The readings are first reduced to one row per hour and governorate; only those rows are repeated
-    for each check that sees them.
+    Each reading lies in six checks, but only hourly totals are repeated for them. To keep the
+    distinct count exact, a check counts a governorate in just the last of its hours that it sees.
     """
-    hours = readings.groupBy(bucket_end("event_time", HOUR).alias("hour_end"), "governorate").agg(
+    hour = F.unix_seconds(bucket_end("event_time", HOUR))
+    reported = readings.groupBy(hour.alias("hour_end"), "governorate").agg(
         F.count("*").alias("records"),
         F.sum("main_temp").alias("temp_sum"),
         F.count("main_temp").alias("temp_count"),
         F.min("main_temp").alias("min_temp"),
         F.max("main_temp").alias("max_temp"),
     )
+    next_report = F.lead("hour_end").over(Window.partitionBy("governorate").orderBy("hour_end"))
+    extremes = (F.min("min_temp").alias("min_temp"), F.max("max_temp").alias("max_temp"))
+    hours = (
+        reported.withColumn("last_for", F.least((next_report - F.col("hour_end")) / 3600, F.lit(CHECKED_HOURS)))
+        .groupBy("hour_end", "last_for")
+        .agg(
+            F.count("*").alias("governorates"),
+            *(F.sum(name).alias(name) for name in ("records", "temp_sum", "temp_count")),
+            *extremes,
+        )
+    )
     figures = (
         hours.withColumn("hours_later", F.explode(F.lit(list(range(CHECKED_HOURS)))))
-        .groupBy(F.expr("timestamp_seconds(unix_seconds(hour_end) + hours_later * 3600) AS check_time"))
+        .groupBy(F.expr("timestamp_seconds(hour_end + hours_later * 3600) AS check_time"))
         .agg(
-            F.count_distinct("governorate").alias("governorate_count"),
+            F.expr("sum(governorates) FILTER (WHERE hours_later < last_for) AS governorate_count"),
             F.sum("records").alias("total_records"),
             pooled_mean("temp_sum", "temp_count").alias("avg_temp"),
-            F.min("min_temp").alias("min_temp"),
-            F.max("max_temp").alias("max_temp"),
+            *extremes,
         )
     )
     return _with_issues(figures)

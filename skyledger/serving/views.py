@@ -24,7 +24,8 @@ _CELSIUS_NAMES = {
 
 def latest_weather(readings: DataFrame) -> DataFrame:
     """Each governorate's newest reading, whole: its nulls are not filled from older ones."""
-    return greatest_per_key(readings.select("governorate", "event_time", *LATEST_FIELDS), ["governorate"], ["event_time"])
+    shown = readings.select("governorate", "event_time", *LATEST_FIELDS)
+    return greatest_per_key(shown, ["governorate"], ["event_time"])
 
 
 def partition_stats(readings: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from skyledger.operators.reshape import spread
 from skyledger.session import no_rows, text_table
 from skyledger.sources.filesystem import FileSystem, escape_glob
 from skyledger.sources.workspace import materialize
@@ -48,7 +49,8 @@ class FolderFiles:
     def lines(self, names: DataFrame) -> DataFrame:
         # Spark plans any file scan from a list of paths; naming them keeps old files out of it.
         sizes = self._sizes()
-        wanted = [row.file_name for row in self.names().join(names, "file_name", "left_semi").collect()]
+        listed = text_table(self.spark, file_name=list(sizes))
+        wanted = [row.file_name for row in listed.join(names, "file_name", "left_semi").collect()]
         small = [self._path(name) for name in wanted if sizes[name] <= self.whole_file_bytes]
         large = [self._path(name) for name in wanted if sizes[name] > self.whole_file_bytes]
         name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
@@ -84,7 +86,8 @@ class ArchivedFiles:
     def lines(self, names: DataFrame) -> DataFrame:
         named = self.listing.join(names, "file_name", "left_semi")
         files = named.groupBy("file_name").agg(F.min("file_id").alias("file_id"))
-        return self.content.join(files, "file_id").select("file_name", "line_no", "line_text")
+        lines = self.content.join(files, "file_id").select("file_name", "line_no", "line_text")
+        return spread(lines, "file_name", "line_no", scan=self.content)
 
     def with_new(self, others: "ArchivedFiles") -> "ArchivedFiles":
         """These files and those `others`, of the same archive, whose name is not taken."""

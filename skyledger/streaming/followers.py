@@ -39,7 +39,7 @@ class DerivedTable:
         if hours:
             replace_where(self.table, hours.days, hours.cover(self.time_column), rows)
         else:
-            self.table.create(rows.schema)
+            self.table.declare(rows.schema)
 
 
 @dataclass(frozen=True)

@@ -80,4 +80,4 @@ class Ingest:
             insert_new(self.dead_letters, letters, POSITION)
             merge_small_writes(self.dead_letters)
         else:
-            self.dead_letters.create(letters.schema)
+            self.dead_letters.declare(letters.schema)

@@ -5,7 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.json_text import parse_object, typed, whole_object
+from skyledger.functions.json_text import field_sql, is_whole_object, parse_object
 from skyledger.functions.times import wall_clock_at
 from skyledger.operators.reshape import with_column_once
 
@@ -75,23 +75,25 @@ def decode(messages: DataFrame, fields: Collection[str] = PAYLOAD) -> DataFrame:
     layout = {"governorate": "string", "timestamp": "bigint", "partition": "int"}
     if fields:
         layout["data"] = {name: PAYLOAD[name] for name in fields}
-    parsed = with_column_once(messages, "parsed", parse_object(F.col("msg_value"), layout))
-    flat = parsed.withColumn("body", whole_object(F.col("parsed"))).select(
-        *messages.columns,
-        F.col("body").isNull().alias("malformed"),
-        typed(F.col("body.governorate"), "string").alias("governorate"),
-        F.col("body.timestamp").alias("epoch_seconds"),
-        F.col("body.partition").alias("stated_partition"),
-        *(typed(F.col(f"body.data.{name}"), PAYLOAD[name]).alias(COLUMN_NAMES.get(name, name)) for name in fields),
+
+    def field(path: str, kind: str, name: str) -> str:
+        return f"{field_sql('msg_value', 'parsed', path, kind)} AS `{name}`"
+
+    flat = with_column_once(messages, "parsed", parse_object(F.col("msg_value"), layout)).selectExpr(
+        "*",
+        field("governorate", "string", "governorate"),
+        field("timestamp", "bigint", "epoch_seconds"),
+        field("partition", "int", "stated_partition"),
+        *(field(f"data.{name}", PAYLOAD[name], COLUMN_NAMES.get(name, name)) for name in fields),
     )
+    unreadable = F.when(F.col("msg_value").rlike(r"\S"), "malformed").otherwise("empty")
     reason = (
-        F.when(F.col("msg_value").isNull() | ~F.col("msg_value").rlike(r"\S"), "empty")
-        .when(F.col("malformed"), "malformed")
+        F.when(~is_whole_object("parsed"), unreadable)
         .when(F.col("governorate").isNull(), "no_governorate")
         .when(F.col("epoch_seconds").between(*_EPOCH_RANGE), None)
         .otherwise("no_timestamp")
     )
-    return flat.withColumn("reason", reason).drop("malformed")
+    return flat.withColumn("reason", reason).drop("parsed")
 
 
 def readings_of(decoded: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.json_text import Layout, from_variant, parse_object, typed, whole_object
+from skyledger.functions.json_text import Layout, field_sql, is_whole_object, parse_object, variant_field_sql
 from skyledger.functions.times import seconds_between, utc_date_sql, wall_clock_at
 from skyledger.operators.reshape import spread, with_column_once
 from skyledger.operators.upsert import insert_new
@@ -68,7 +68,7 @@ def publish(responses: DataFrame, assignments: DataFrame, topic: Topic, set_asid
 def cycle_metrics(responses: DataFrame, assignments: DataFrame) -> DataFrame:
     """Per polling cycle: its answers by outcome, its start and its duration."""
     return (
-        _judge(responses, assignments, {"cod": "variant"})
+        _judge(responses, assignments, {"cod": "int"})
         .groupBy("cycle_id")
         .agg(
             F.count("*").alias("polled"),
@@ -114,13 +114,13 @@ def _judge(responses: DataFrame, assignments: DataFrame, layout: Layout) -> Data
     outcome = (
         F.when(status.isNull(), "timeout")
         .when(status >= 400, "http_error")
-        .when(F.col("answer").isNull() | F.col("body").rlike(r"\A\s*+\{\s*+\}"), "bad_body")
+        .when(~is_whole_object("answer") | F.col("body").rlike(r"\A\s*+\{\s*+\}"), "bad_body")
         .when(F.col("kafka_partition").isNull(), "unknown_place")
         .otherwise("published")
     )
     routed = spread(responses, "response_id").join(assignments, "place_name", "left")
     parsed = with_column_once(routed, "answer", parse_object(F.when(status < 400, F.col("body")), layout))
-    return parsed.withColumn("answer", whole_object(F.col("answer"))).withColumn("outcome", outcome)
+    return parsed.withColumn("outcome", outcome)
 
 
 def _answer_layout() -> Layout:
@@ -141,7 +141,7 @@ def _payload(epoch_seconds: Column) -> Column:
         if name == "recorded_at":
             return wall_clock_at(epoch_seconds).cast("string")
         if holder == "weather":
-            return from_variant(F.try_variant_get("answer.weather", f"$[0].{field}", "variant"), kind)
-        return typed(F.col(f"answer.{holder}.{field}" if field else f"answer.{name}"), kind)
+            return F.expr(variant_field_sql(field_sql("body", "answer", holder, "variant"), f"$[0].{field}", kind))
+        return F.expr(field_sql("body", "answer", f"{holder}.{field}" if field else name, kind))
 
     return F.struct(*(value(name, kind).alias(name) for name, kind in PAYLOAD.items()))

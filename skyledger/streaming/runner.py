@@ -26,7 +26,7 @@ class StreamRun:
         """Start handing the stream's micro-batches to `handle`, which has to tolerate a repeated one."""
 
         def handle_adaptively(batch: DataFrame, batch_id: int) -> None:
-            # A stream's own session has adaptive execution off, but the handlers need it to split
+            # A stateful stream's session has adaptive execution off, but the handlers need it to split
             # hot partitions. It is switched on only while they run, after the stream was planned.
             settings = batch.sparkSession.conf
             before = settings.get("spark.sql.adaptive.enabled")

@@ -37,7 +37,7 @@ def keep_latest_weather(messages: DataFrame, table: Table, run: StreamRun) -> St
     readings = readings_of(decode(messages, LATEST_FIELDS)).selectExpr(*KEY, *LATEST_FIELDS, "topic_position")
     aged = readings.withColumn("age", -F.unix_seconds("event_time"))
     latest = least_per_key(aged, ["governorate"], ["age", "topic_position"]).drop("age", "topic_position")
-    table.create(latest.schema)
+    table.declare(latest.schema)
     return run.start(latest, lambda changed, _: upsert(table, changed, ["governorate"]), "update")
 
 
@@ -54,7 +54,7 @@ def keep_partition_statistics(readings: DataFrame, table: Table, run: StreamRun)
         F.max("event_time").alias("last_reading"),
         F.avg("main_temp").alias("avg_temperature"),
     )
-    table.create(statistics.schema)
+    table.declare(statistics.schema)
     return run.start(statistics, lambda rows, _: table.overwrite(rows), "complete")
 
 
@@ -81,7 +81,7 @@ def keep_running_totals(readings: DataFrame, rollup: Rollup, table: Table, run:
             touched = table.partition_sizes(added)
             table.replace(table.chunks(touched), rollup.add_up(added.unionByName(table.read(touched))), marks=marks)
 
-    table.create(rollup.totals(timely).schema)
+    table.declare(rollup.totals(timely).schema)
     return run.start(timely, add)
 
 
@@ -104,5 +104,5 @@ def keep_closed_buckets(readings: DataFrame, rollup: Rollup, table: Table, run:
             if buckets.count():
                 insert_new(table, buckets, GROUP)
 
-    table.create(closed.schema)
+    table.declare(closed.schema)
     return run.start(closed, add)

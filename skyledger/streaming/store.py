@@ -83,10 +83,12 @@ class ReadingStore:
         """
         rows = self._rows_for(readings)
         if not hours:
-            self.table.create(rows.schema)
+            self.table.declare(rows.schema)
             return
         if self.table.chunks(hours.days):
-            stored = self.read_hours(hours).selectExpr("governorate AS place", "event_time AS time", "topic_position AS held")
+            stored = self.read_hours(hours).selectExpr(
+                "governorate AS place", "event_time AS time", "topic_position AS held"
+            )
             outranks = "governorate = place AND event_time = time AND (held IS NULL OR held <= topic_position)"
             upsert(self.table, rows.join(stored, F.expr(outranks), "left_anti"), KEY, within=hours.cover("event_time"))
         else:
@@ -106,7 +108,9 @@ class ReadingStore:
         serial = f"shiftleft(topic_position.kafka_offset, {PARTITION_BITS}) | topic_position.kafka_partition"
         first_id = self.table.marks.get("last_imported_id", 0) + 1
         return least_per_key(readings, KEY, ["topic_position"]).selectExpr(
-            f"try_add({serial}, try_cast({first_id} AS bigint)) AS reading_id", "*", "current_timestamp() AS processed_at"
+            f"try_add({serial}, try_cast({first_id} AS bigint)) AS reading_id",
+            "*",
+            "current_timestamp() AS processed_at",
         )
 
 

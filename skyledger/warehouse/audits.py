@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.measures import FILL_VALUE
-from skyledger.functions.times import wall_clock, wall_clock_at, wall_clock_seconds
+from skyledger.functions.times import DAY, hour_number, wall_clock, wall_clock_at
 from skyledger.operators.gaps import find_gaps
-from skyledger.operators.reshape import rows_per_label, union_all
+from skyledger.operators.reshape import union_all
+from skyledger.sources.workspace import materialize
 from skyledger.warehouse.datasets import Dataset
 from skyledger.warehouse.dimensions import with_region
-from skyledger.warehouse.facts import with_dimension_keys
 from skyledger.warehouse.silver import keyed_rows, rejection, valid_rows, with_governorate
 
 
@@ -74,10 +74,11 @@ def key_collisions(bronze: DataFrame, aliases: DataFrame, dataset: Dataset) -> D
     """Keys that several rows share, with their distinct loads, spellings and sets of measures.
 
     Three distinct counts triple the rows they look at, so a narrow first pass finds the shared keys
-    and only their rows are counted.
+    and only their rows are counted. With the size of those keys known, Spark broadcasts them if they
+    are few, and otherwise splits the partition of a hot one.
     """
     rows = valid_rows(bronze, aliases, dataset)
-    shared = rows.groupBy(*dataset.key).agg(F.count("*").alias("row_count")).where("row_count > 1")
+    shared = materialize(rows.groupBy(*dataset.key).agg(F.count("*").alias("row_count")).where("row_count > 1"))
     return (
         rows.join(shared, dataset.key)
         .groupBy("governorate", F.col(dataset.time_column).cast("timestamp_ntz").alias("obs_time"), "row_count")
@@ -92,7 +93,7 @@ def key_collisions(bronze: DataFrame, aliases: DataFrame, dataset: Dataset) -> D
 def series_gaps(rows: DataFrame, dataset: Dataset) -> DataFrame:
     """Each governorate's runs of missing hours or days, from rows with a silver key."""
     seconds = int(dataset.step.total_seconds())
-    step = F.floor(wall_clock_seconds(F.col(dataset.time_column)) / seconds)
+    step = F.unix_date(dataset.time_column) if dataset.step == DAY else hour_number(dataset.time_column)
     first, last = F.col("first_missing"), F.col("last_missing")
     return find_gaps(rows, ["governorate"], step).select(
         "governorate",
@@ -103,18 +104,21 @@ def series_gaps(rows: DataFrame, dataset: Dataset) -> DataFrame:
 
 
 def orphan_rows(silver: DataFrame, dataset: Dataset, dim_governorate: DataFrame, dim_date: DataFrame) -> DataFrame:
-    """The keys of silver rows that a dimension has no match for, once per `missing_dimension`."""
-    checks = {name: [F.col(f"{name}_key").isNull().alias("unmatched")] for name in ("governorate", "date")}
+    """The keys of silver rows that a dimension has no match for, once per `missing_dimension`.
+
+    Of the dimensions, only `governorate_name` and `date_value` are needed.
+    """
+    missing = "array(nvl2(governorate_name, NULL, 'governorate'), nvl2(date_value, NULL, 'date'))"
     return (
-        with_dimension_keys(silver, dataset, dim_governorate, dim_date)
-        .where("governorate_key IS NULL OR date_key IS NULL")
-        .select(
+        silver.join(dim_governorate.select("governorate_name"), F.expr("governorate = governorate_name"), "left")
+        .join(dim_date.select("date_value"), F.expr(f"date({dataset.time_column}) = date_value"), "left")
+        .where("governorate_name IS NULL OR date_value IS NULL")
+        .selectExpr(
             "governorate",
-            F.col(dataset.time_column).cast("timestamp_ntz").alias("obs_time"),
-            rows_per_label("missing_dimension", checks),
+            f"CAST({dataset.time_column} AS timestamp_ntz) AS obs_time",
+            f"explode({missing}) AS missing_dimension",
         )
-        .where("unmatched")
-        .drop("unmatched")
+        .where("missing_dimension IS NOT NULL")
     )
 
 

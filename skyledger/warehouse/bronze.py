@@ -24,7 +24,8 @@ def load_bronze(warehouse: Warehouse, dataset: Dataset, files: Files) -> int:
     `load_timestamp`. The load history is committed last. What a load wrote without getting that far
     is replaced by the next one, so no line is ever stored twice.
     """
-    bronze, history = warehouse.bronze[dataset], warehouse.load_history[dataset]
+    bronze, quarantine = warehouse.bronze[dataset], warehouse.quarantine[dataset]
+    history = warehouse.load_history[dataset]
     pending = files.names().where(dataset.owns_file())
     if history.exists:
         pending = pending.join(history.read(), "file_name", "left_anti")
@@ -45,7 +46,7 @@ def load_bronze(warehouse: Warehouse, dataset: Dataset, files: Files) -> int:
         with cached(parsed):
             good = parsed.where("reason IS NULL").drop("reason", "line_text")
             bad = parsed.where("reason IS NOT NULL").select("file_name", "line_no", "reason", "line_text")
-            concurrently(warehouse.spark, lambda: store(bronze, good), lambda: store(warehouse.quarantine[dataset], bad))
+            concurrently(warehouse.spark, lambda: store(bronze, good), lambda: store(quarantine, bad))
             history.append(_file_outcomes(pending, parsed).withColumns(stamps), marks)
     log.info("Load %d of %s took %d files.", marks["load_no"], dataset.name, file_count)
     return file_count

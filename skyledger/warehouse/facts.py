@@ -72,6 +72,7 @@ def load_fact(warehouse: Warehouse, dataset: Dataset, *, full_refresh: bool = Fa
         due = silver.read(after_version=seen["silver_version"]).where(is_new)
         if seen["dimension_updated_at"] != marks["dimension_updated_at"]:
             added = governorates.where(F.col("updated_at") > wall_clock(seen["dimension_updated_at"]))
-            due = due.union(silver.read().where(~is_new).join(added, F.expr("governorate = governorate_name"), "left_semi"))
+            waiting = silver.read().where(~is_new).join(added, F.expr("governorate = governorate_name"), "left_semi")
+            due = due.union(waiting)
         upsert(fact, fact_rows(due, dataset, governorates, dates), [dataset.fact_key], marks=marks)
     log.info("Fact %s holds the silver rows transformed up to %s.", dataset.name, marks["transformed_at"])

@@ -59,7 +59,8 @@ class Lake:
         """
         known = self.names().withColumn("known", F.lit(True))
         outcome = F.when(~is_csv(), "ignored").when(F.col("known"), "skipped").otherwise("uploaded")
-        outcomes = materialize(inbox.names().join(known, "file_name", "left").select("file_name", outcome.alias("outcome")))
+        compared = inbox.names().join(known, "file_name", "left")
+        outcomes = materialize(compared.select("file_name", outcome.alias("outcome")))
         counts = dict(outcomes.groupBy("outcome").count().collect())
         uploaded, skipped = counts.get("uploaded", 0), counts.get("skipped", 0)
         if uploaded:

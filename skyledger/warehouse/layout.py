@@ -56,7 +56,7 @@ class Warehouse:
 
 
 def loads_after(table: Table, stamp: str | None) -> list[str]:
-    """The partitions of a bronze or quarantine table that were loaded after a time; all for None."""
+    """The partitions of a bronze or quarantine table that were loaded after a time, if one is given."""
     since = datetime.fromisoformat(stamp) if stamp else datetime.min
     return [load for load in table.partitions if datetime.fromisoformat(load) > since]
 

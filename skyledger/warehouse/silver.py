@@ -70,46 +70,49 @@ def current_rows(
     return greatest_per_key(renamed, dataset.key, ["load_timestamp"])
 
 
+def rejected_rows(bronze: DataFrame, aliases: DataFrame, dataset: Dataset) -> DataFrame:
+    """The bronze rows that have no silver key, unchanged, with their `reason`."""
+    judged = keyed_rows(bronze, aliases, dataset).withColumn("reason", rejection(dataset))
+    return judged.where("reason IS NOT NULL").selectExpr(*bronze.columns, "reason")
+
+
 def load_silver(
     warehouse: Warehouse, dataset: Dataset, bronze: DataFrame, aliases: DataFrame, *, full_refresh: bool = False
 ) -> None:
     """Upsert the bronze loads that are newer than the table, or rebuild it with `full_refresh`.
 
-    Rows without a key go to the rejects table with their `reason`. Each of the two tables commits
-    the newest load it has seen along with its rows, so a stopped run can simply be repeated.
+    Rows without a key go to the rejects table. Each of the two tables commits the newest load it
+    has seen along with its rows, so a stopped run can simply be repeated.
     """
     silver, rejects = warehouse.silver[dataset], warehouse.rejects[dataset]
     fresh = bronze if full_refresh else _loaded_after(bronze, loaded_through(warehouse, dataset))
-    newest = fresh.agg(F.max("load_timestamp").cast("string")).first()[0]
-    marks = {"loaded_through": newest, "transformed_at": next_stamp(silver.marks.get("transformed_at"))}
-
-    def cleaned(rows: DataFrame) -> DataFrame:
-        return current_rows(rows, aliases, dataset).withColumn("transform_timestamp", wall_clock(marks["transformed_at"]))
-
-    def rejected(rows: DataFrame) -> DataFrame:
-        judged = keyed_rows(rows, aliases, dataset).withColumn("reason", rejection(dataset))
-        return judged.where("reason IS NOT NULL").selectExpr(*rows.columns, "reason")
+    newest = fresh.agg(F.max("load_timestamp").cast("string")).first()[0] or ""
+    now = next_stamp(silver.marks.get("transformed_at"))
+    marks = {"loaded_through": newest, "transformed_at": now}
 
-    def update(table: Table, derive: Callable[[DataFrame], DataFrame], add: Callable[..., None]) -> None:
-        seen = table.marks.get("loaded_through")
+    def update(table: Table, derive: Callable[..., DataFrame], add: Callable[..., None]) -> None:
+        seen = "" if full_refresh else table.marks.get("loaded_through", "")
+        rows = derive(_loaded_after(bronze, seen), aliases, dataset).withColumn("transform_timestamp", wall_clock(now))
         if full_refresh or not table.exists:
-            table.overwrite(derive(bronze), marks)
-        elif newest and newest > (seen or ""):
-            add(derive(_loaded_after(bronze, seen)), marks=marks)
+            table.overwrite(rows, marks)
+        elif newest > seen:
+            add(rows, marks=marks)
+        else:
+            table.declare(rows.schema)
 
     concurrently(
         warehouse.spark,
-        lambda: update(silver, cleaned, partial(upsert, silver, keys=dataset.key)),
-        lambda: update(rejects, rejected, rejects.append),
+        lambda: update(silver, current_rows, partial(upsert, silver, keys=dataset.key)),
+        lambda: update(rejects, rejected_rows, rejects.append),
     )
     log.info("Silver %s holds the loads up to %s.", dataset.name, silver.marks["loaded_through"])
 
 
-def loaded_through(warehouse: Warehouse, dataset: Dataset) -> str | None:
-    """The time of the newest bronze load that silver is completely done with."""
+def loaded_through(warehouse: Warehouse, dataset: Dataset) -> str:
+    """The time of the newest bronze load that silver is completely done with, as ISO text; empty if there is none."""
     tables = (warehouse.silver[dataset], warehouse.rejects[dataset])
-    return min(table.marks.get("loaded_through") or "" for table in tables) or None
+    return min(table.marks.get("loaded_through", "") for table in tables)
 
 
-def _loaded_after(rows: DataFrame, stamp: str | None) -> DataFrame:
+def _loaded_after(rows: DataFrame, stamp: str) -> DataFrame:
     return rows.where(F.col("load_timestamp") > wall_clock(stamp)) if stamp else rows

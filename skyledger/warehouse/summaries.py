@@ -37,14 +37,13 @@ def run_report(warehouse: Warehouse, test_results: DataFrame) -> DataFrame:
         stored[f"silver_{dataset.name}"] = warehouse.silver[dataset].read()
         rejected[f"bronze_{dataset.name}"] = warehouse.quarantine[dataset].read()
         rejected[f"silver_{dataset.name}"] = warehouse.rejects[dataset].read()
-    entries = union_all(
-        [
-            *(rows.selectExpr(f"'{name}' AS table_name", "'row_count' AS figure") for name, rows in stored.items()),
-            *(rows.selectExpr(f"'{name}' AS table_name", "'rejected_rows' AS figure") for name, rows in rejected.items()),
-            test_results.where("NOT passed").selectExpr("table_name", "'failed_tests' AS figure"),
-            text_table(warehouse.spark, table_name=list(stored)),
-        ]
-    )
+    counted = [
+        rows.selectExpr(f"'{name}' AS table_name", f"'{figure}' AS figure")
+        for figure, tables in (("row_count", stored), ("rejected_rows", rejected))
+        for name, rows in tables.items()
+    ]
+    failed = test_results.where("NOT passed").selectExpr("table_name", "'failed_tests' AS figure")
+    entries = union_all([*counted, failed, text_table(warehouse.spark, table_name=list(stored))])
     figures = ("row_count", "rejected_rows", "failed_tests")
     return entries.groupBy("table_name").agg(*(F.expr(f"count_if(figure = '{name}') AS {name}") for name in figures))
 

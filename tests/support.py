@@ -72,7 +72,7 @@ class Stopped(Exception):
 
 @contextmanager
 def dying_at_commit_of(table_name: str) -> Iterator[None]:
-    """Expects the enclosed job to fail, which it does when it has written a table's files but not yet committed them."""
+    """Makes the enclosed job fail once it has written a table's files but has not yet committed them."""
     create_text = FileSystem.create_text
 
     def create_or_die(files: FileSystem, path: str, text: str) -> None:

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from skyledger.analytics import climate, forecasts
 from skyledger.functions.statistics import PERCENTILES
-from skyledger.plans import climate as climate_plans
-from skyledger.plans import panels
+from skyledger.plans import panels, reports
 from skyledger.plans.sql import with_shared_steps
 from tests.support import assert_matches_sql, assert_stable_grouping, data_dir, frame, records, run_sql, tuples
 
@@ -39,7 +38,10 @@ def error_against_baseline(rows):
 
 def seasonal_days(place, first, count, warming_per_day=0.0):
     days = (first + timedelta(number) for number in range(count))
-    return [(place, day, 20 - 8 * math.cos(day.toordinal() * math.tau / 365.25) + warming_per_day * n) for n, day in enumerate(days)]
+    return [
+        (place, day, 20 - 8 * math.cos(day.toordinal() * math.tau / 365.25) + warming_per_day * number)
+        for number, day in enumerate(days)
+    ]
 
 
 def test_pollutant_percentiles_are_close_to_the_exact_ones(spark):
@@ -49,7 +51,7 @@ def test_pollutant_percentiles_are_close_to_the_exact_ones(spark):
         """SELECT governorate, year(obs_time), pollutant, level
            FROM measured_air UNPIVOT (level FOR pollutant IN (co, no1, no2, o3, so2, pm2_5, pm10, nh3))""",
     )
-    for row in records(climate_plans.pollutant_percentiles_approx(spark, folder)):
+    for row in records(reports.pollutant_percentiles_approx(spark, folder)):
         values = exact.pop((row["governorate"], row["obs_year"], row["pollutant"]))
         assert (row["value_count"], row["max_value"]) == (len(values), max(values))
         assert_percentiles_within_one_percent(row, values)
@@ -73,7 +75,7 @@ def test_latency_percentiles_are_close_to_the_exact_ones(spark):
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.1"])
 def test_the_temperature_forecast_beats_monthly_means_on_a_held_out_year(spark, scale):
-    result = climate_plans.temperature_forecast(spark, data_dir(scale))
+    result = reports.temperature_forecast(spark, data_dir(scale))
     fixed_part = """
         WITH past AS (SELECT * FROM measured_weather WHERE t2m IS NOT NULL AND year(obs_date) BETWEEN 1981 AND 2024),
         days AS (
@@ -81,8 +83,8 @@ def test_the_temperature_forecast_beats_monthly_means_on_a_held_out_year(spark,
             FROM past GROUP BY governorate HAVING count(*) >= 30
         )
         SELECT governorate, obs_date,
-               (SELECT avg(t2m) FROM past WHERE governorate = days.governorate AND month(obs_date) = month(days.obs_date))
-                   AS baseline,
+               (SELECT avg(t2m) FROM past
+                WHERE governorate = days.governorate AND month(obs_date) = month(days.obs_date)) AS baseline,
                t2m AS actual
         FROM days LEFT JOIN measured_weather USING (governorate, obs_date)
     """
@@ -93,11 +95,12 @@ def test_the_temperature_forecast_beats_monthly_means_on_a_held_out_year(spark,
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.1"])
 def test_the_dust_forecast_beats_persistence_on_held_out_months(spark, scale):
-    result = climate_plans.air_quality_forecast(spark, data_dir(scale))
+    result = reports.air_quality_forecast(spark, data_dir(scale))
     fixed_part = """
         SELECT a.governorate, a.obs_time, earlier.pm2_5 AS baseline, a.pm2_5 AS actual
         FROM measured_air a
-        JOIN measured_air earlier ON earlier.governorate = a.governorate AND earlier.obs_time = a.obs_time - INTERVAL 6 HOUR
+        JOIN measured_air earlier
+          ON earlier.governorate = a.governorate AND earlier.obs_time = a.obs_time - INTERVAL 6 HOUR
         WHERE a.obs_time >= TIMESTAMP '2025-07-01' AND baseline IS NOT NULL AND actual IS NOT NULL
     """
     assert_matches_sql(result.drop("forecast"), data_dir(scale), with_shared_steps(fixed_part))
@@ -110,7 +113,7 @@ def test_the_forecast_year_has_no_say_in_its_forecast(spark):
     past += seasonal_days("TOO BRIEF", date(2024, 1, 1), 29) + [("TOO BRIEF", date(2023, 1, 1), -999.0)]
     ignored = [("ABER", date(2025, 1, 1), 500.0), ("ABER", date(1980, 1, 1), 500.0), ("ABER", date(2023, 1, 1), None)]
     plain, disturbed = (
-        tuples(forecasts.forecast_temperature(frame(spark, WEATHER_SCHEMA, rows), 2025), "governorate", "obs_date", "forecast")
+        tuples(forecasts.forecast_temperature(frame(spark, WEATHER_SCHEMA, rows), 2025).drop("baseline", "actual"))
         for rows in (past, past + ignored)
     )
     assert plain == disturbed
@@ -125,7 +128,8 @@ def test_dust_younger_than_six_hours_has_no_say_in_a_forecast(spark):
     rows = frame(spark, AIR_SCHEMA, hours)
     spiked = frame(spark, AIR_SCHEMA, [(place, at, 900.0 if at == spike else value) for place, at, value in hours])
     plain, disturbed = (
-        dict(tuples(forecasts.forecast_dust(air, datetime(2025, 7, 1)), "obs_time", "forecast")) for air in (rows, spiked)
+        dict(tuples(forecasts.forecast_dust(air, datetime(2025, 7, 1)), "obs_time", "forecast"))
+        for air in (rows, spiked)
     )
     assert min(at for at in plain if plain[at] != disturbed[at]) == spike + timedelta(hours=6)
     assert min(plain.values()) >= 0
@@ -137,7 +141,8 @@ def test_without_training_rows_dust_is_forecast_to_stay(spark):
 
 
 def test_the_trend_finds_steady_warming_whatever_the_level(spark):
-    days = seasonal_days("ABER", date(1990, 1, 1), 30 * 365, 0.3 / 3652.5) + seasonal_days("BRIEF", date(2020, 1, 1), 730)
+    days = seasonal_days("ABER", date(1990, 1, 1), 30 * 365, 0.3 / 3652.5)
+    days += seasonal_days("BRIEF", date(2020, 1, 1), 730)
     rows = frame(spark, WEATHER_SCHEMA, days)
     for weather in (rows, rows.withColumn("temperature_2m_mean", F.col("temperature_2m_mean") + 100)):
         trends = tuples(climate.warming_trend(weather), "governorate", "trend_per_decade")
@@ -146,7 +151,7 @@ def test_the_trend_finds_steady_warming_whatever_the_level(spark):
 
 def test_climate_zones_are_a_stable_grouping_of_the_mean_climates(spark):
     folder = data_dir("sf0.1")
-    result = climate_plans.climate_zone_clustering(spark, folder)
+    result = reports.climate_zone_clustering(spark, folder)
     fixed_part = """
         SELECT governorate, coalesce(region_name, 'Other') AS region_name, avg(t2m) AS avg_temperature,
                avg(rh2m) AS avg_humidity, avg(prectotcorr) AS avg_precipitation, avg(ws10m) AS avg_wind_speed
@@ -155,4 +160,5 @@ def test_climate_zones_are_a_stable_grouping_of_the_mean_climates(spark):
         GROUP BY ALL HAVING count(*) >= 30
     """
     assert_matches_sql(result.drop("zone", "distance"), folder, with_shared_steps(fixed_part))
-    assert_stable_grouping(records(result), [name for name in result.columns if name.startswith("avg_")], "zone", groups=5)
+    means = [name for name in result.columns if name.startswith("avg_")]
+    assert_stable_grouping(records(result), means, "zone", groups=5)

@@ -38,7 +38,8 @@ def test_batch_runs_pick_up_new_files_and_report_failed_tests(tmp_path, batch, q
         return "header\n" + "".join(f"{line}{',' * 13}\n" for line in lines)
 
     warehouse = f"--warehouse={tmp_path}/warehouse"
-    star = "SELECT region_name, date_key, temperature_2m_mean FROM fact_weather JOIN dim_governorate USING (governorate_key)"
+    star = """SELECT region_name, date_key, temperature_2m_mean
+              FROM fact_weather JOIN dim_governorate USING (governorate_key)"""
     write_files(tmp_path / "lake", {"weather_1.csv": weather("Aber,2024-05-01,30", "Open Sea,2024-05-01,9", "junk,")})
     write_files(tmp_path / "inbox", {"weather_2.csv": weather("old aber,2024-05-01,20")})
     assert main(batch) == 0
@@ -51,7 +52,10 @@ def test_batch_runs_pick_up_new_files_and_report_failed_tests(tmp_path, batch, q
     ((rule, evidence),) = query("SELECT rule_name, failing_row FROM test_failures", warehouse)
     assert (rule, json.loads(evidence)["obs_date"]) == ("not_null", "2031-01-01")
 
+    assert main(["check", warehouse]) == 1
     capsys.readouterr()
+    assert main(["report", "regional_comparison", warehouse]) == 0
+    assert "North" in capsys.readouterr().out
     main(["unused", warehouse])
     assert "silver_weather/data/write=1-" in capsys.readouterr().out
 
@@ -64,7 +68,8 @@ def test_a_batch_without_any_csv_file_fails(batch):
 def test_the_live_commands_work_together(spark, tmp_path, query, capsys, caplog):
     answers = [(1, 1, "Aber", utc("2025-11-15 10:30"), 200, '{"main": {"temp": 301.48}}')]
     frame(spark, "provider_responses", answers).write.parquet(f"{tmp_path}/answers")
-    write_files(tmp_path, {"partitions.csv": "place_name,kafka_partition\nAber,1\n", "places.json": '[{"name": "Aber"}]'})
+    write_files(tmp_path, {"partitions.csv": "place_name,kafka_partition\nAber,1\n"})
+    write_files(tmp_path, {"places.json": '[{"name": "Aber"}]'})
     topic, live, now = f"--topic={tmp_path}/topic", f"--live={tmp_path}/live", "--now=2025-11-15T12:00"
     partitions = f"--partitions={tmp_path}/partitions.csv"
     with caplog.at_level(logging.WARNING):
@@ -74,10 +79,12 @@ def test_the_live_commands_work_together(spark, tmp_path, query, capsys, caplog)
             ["ingest", topic, live, f"--checkpoint={tmp_path}/progress", "--once", "--follow", "alerts"],
             ["maintain", live, now],
             ["monitor", topic, live, now],
+            ["panel", "temperature_map", live, now, "--governorates=A.*"],
         ):
             assert main(command) == 0
 
-    assert "incomplete" in capsys.readouterr().out
+    printed = capsys.readouterr().out
+    assert "incomplete" in printed and "|red" in printed
     assert all(issue in caplog.text for issue in ("low_coverage", "low_volume", "suspicious_temperature"))
     assert query("SELECT governorate, kelvin_to_celsius(main_temp) AS c FROM latest_weather", live) == [("Aber", 28.33)]
     assert query("SELECT bucket, reasons FROM weather_hourly JOIN extreme_alerts USING (governorate)", live) == [

@@ -25,9 +25,13 @@ def applied(spark, kind, function, values):
     [
         (
             categories.air_quality,
-            {-999: "Good", 1: "Good", 1.01: "Fair", 2: "Fair", 3: "Moderate", 4: "Poor", 5: "Very Poor", 5.01: "Unknown"},
+            {-999: "Good", 1: "Good", 1.01: "Fair", 2: "Fair", 3: "Moderate"}
+            | {4: "Poor", 5: "Very Poor", 5.01: "Unknown"},
+        ),
+        (
+            categories.uv_index,
+            {2: "Low", 2.01: "Moderate", 5: "Moderate", 7: "High", 10: "Very High", 10.01: "Extreme"},
         ),
-        (categories.uv_index, {2: "Low", 2.01: "Moderate", 5: "Moderate", 7: "High", 10: "Very High", 10.01: "Extreme"}),
         (categories.temperature, {-999: "Cold", 9.99: "Cold", 10: "Mild", 19.99: "Mild", 20: "Warm", 30: "Hot"}),
         (categories.humidity, {29.9: "Dry", 30: "Comfortable", 59.9: "Comfortable", 60: "Humid"}),
         (
@@ -90,11 +94,11 @@ def test_time_arithmetic_ignores_the_session_zone(spark, configure, zone):
         "day": times.utc_date("at"),
         "hour": times.utc_hour("at"),
         "clock": clock,
-        "seconds": times.wall_clock_seconds(clock),
+        "hours": times.hour_number(clock),
     }
     assert tuples(instants.withColumns(results), *results) == [
         (utc("1969-12-31 23:00"), utc("1970-01-01"), date(1969, 12, 31), 23, datetime(1969, 12, 31, 23, 59, 59), -1),
-        (utc("2025-03-09 02:00"), utc("2025-03-09 02:00"), date(2025, 3, 9), 2, datetime(2025, 3, 9, 2), 1741485600),
+        (utc("2025-03-09 02:00"), utc("2025-03-09 02:00"), date(2025, 3, 9), 2, datetime(2025, 3, 9, 2), 483746),
     ]
 
 

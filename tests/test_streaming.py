@@ -41,7 +41,8 @@ def text(place="Aber", seconds=NOON_SECONDS, **data):
 
 
 def messages(spark, *texts, partition=0):
-    return frame(spark, "topic_messages", [(offset, partition, None, value, NOON) for offset, value in enumerate(texts)])
+    rows = [(offset, partition, None, value, NOON) for offset, value in enumerate(texts)]
+    return frame(spark, "topic_messages", rows)
 
 
 def reading(number, event_time, main_temp=None):
@@ -63,12 +64,13 @@ def test_invalid_messages_get_the_first_reason_that_applies(spark):
     # These broken messages are made up for this test.
     whole = text(main_temp=1)
     cut_off = [whole[:length] for length in range(1, len(whole))]
+    single_quoted, without_data = whole.replace('"', "'"), '{"governorate":"A","timestamp":0}'
     by_reason = {
         "empty": [None, "", " \t\n"],
-        "malformed": [*cut_off, "ping", "null", "7", '"x"', f"[{whole}]", whole + "x", whole * 2, whole.replace('"', "'")],
+        "malformed": [*cut_off, "ping", "null", "7", '"x"', f"[{whole}]", whole + "x", whole * 2, single_quoted],
         "no_governorate": ["{}", text(place=None), text(place=5), text(place=["Aber"]), text(place=True, seconds=None)],
         "no_timestamp": [text(seconds=value) for value in (None, "1700000000", 1700000000.0, 10**15, 10**30, {})],
-        None: [whole, f" {whole}\n", text(place=""), text(place="5"), text(seconds=-1), '{"governorate":"A","timestamp":0}'],
+        None: [whole, f" {whole}\n", text(place=""), text(place="5"), text(seconds=-1), without_data],
     }
     expected = {value: reason for reason, values in by_reason.items() for value in values}
     for fields in (PAYLOAD, ()):
@@ -101,7 +103,8 @@ def flattened(body, fetched_at):
     payload = {}
     for name, kind in PAYLOAD.items():
         holder, _, field = name.partition("_")
-        value = (holders[holder].get(field) if isinstance(holders.get(holder), dict) else None) if field else body.get(name)
+        source = holders.get(holder) if field else body
+        value = source.get(field or name) if isinstance(source, dict) else None
         fits = type(value) in {"string": (str,), "double": (int, float)}.get(kind, (int,))
         payload[name] = value if fits else None
     return payload | {"recorded_at": f"{fetched_at:%Y-%m-%d %H:%M:%S}"}
@@ -117,8 +120,14 @@ def usable_body(answer):
 
 def test_published_messages_equal_a_plain_python_flattening(spark, tmp_path):
     # These odd answers are made up for this test.
-    odd = ['{"other":1}', "{ }", "[{}]", '{"weather":{"main":"Rain"},"main":5,"name":7}', '{"weather":[3,{"id":1}],"cod":"200"}']
-    odd += ['{"weather":[{"id":1.0,"main":"Rain","icon":4},null],"wind":{"speed":"3","deg":9}}']
+    odd = [
+        '{"other":1}',
+        "{ }",
+        "[{}]",
+        '{"weather":{"main":"Rain"},"main":5,"name":7}',
+        '{"weather":[3,{"id":1}],"cod":"200"}',
+        '{"weather":[{"id":1.0,"main":"Rain","icon":4},null],"wind":{"speed":"3","deg":9}}',
+    ]
     inputs = Inputs(spark, data_dir("sf0.01"))
     partitions = dict(tuples(inputs.table("place_partitions")))
     added = [(-number, 0, min(partitions), NOON, 399, body) for number, body in enumerate(odd, 1)]
@@ -144,11 +153,13 @@ def test_published_messages_equal_a_plain_python_flattening(spark, tmp_path):
 
 
 def test_failed_answers_are_counted_and_set_aside_once(spark, tmp_path, tables):
-    cases = [("Aber", None, None), ("Aber", 500, "{}"), ("Aber", 200, "{}"), ("aber", 200, '{"a":1}'), ("Aber", 200, '{"a":1}')]
+    cases = [("Aber", None, None), ("Aber", 500, "{}"), ("Aber", 200, "{}")]
+    cases += [("aber", 200, '{"a":1}'), ("Aber", 200, '{"a":1}')]
     answers = frame(spark, "provider_responses", [(n, 1, place, NOON, *rest) for n, (place, *rest) in enumerate(cases)])
     assignments, topic = frame(spark, "place_partitions", [("Aber", 2)]), FileTopic(spark, f"{tmp_path}/topic")
     for _ in range(2):
-        assert producer.publish(answers, assignments, topic, tables.failed_answers) == dict.fromkeys(producer.OUTCOMES, 1)
+        counts = producer.publish(answers, assignments, topic, tables.failed_answers)
+        assert counts == dict.fromkeys(producer.OUTCOMES, 1)
     outcomes = tuples(tables.failed_answers.read(), "response_id", "outcome")
     assert outcomes == list(enumerate(["timeout", "http_error", "bad_body", "unknown_place"]))
     assert set(tuples(topic.read(), "msg_key", "kafka_partition")) == {("Aber", 2)}
@@ -159,7 +170,8 @@ def test_ingest_does_not_depend_on_batches_order_or_stops(spark, tmp_path, table
     folder = data_dir("sf0.001")
     topic = FileTopic(spark, f"{tmp_path}/topic")
     ingest = Ingest(tables.store, tables.dead_letters, list(tables.followers.values()))
-    feed_in_thirds(Inputs(spark, folder).topic().read(), topic.path, lambda: ingest.drain(topic, run.checkpoint), stop_at)
+    sent = Inputs(spark, folder).topic().read()
+    feed_in_thirds(sent, topic.path, lambda: ingest.drain(topic, run.checkpoint), stop_at)
 
     stored = tables.store.read().select("governorate", "kafka_partition", "event_time", *PAYLOAD_COLUMNS)
     assert_matches_sql(stored, folder, statement("stream_ingest_readings"))
@@ -171,7 +183,8 @@ def test_ingest_does_not_depend_on_batches_order_or_stops(spark, tmp_path, table
 def test_a_copy_with_a_lower_position_replaces_the_reading_and_its_alert(spark, tables):
     alerts = tables.followers["alerts"]
     ingest = Ingest(tables.store, tables.dead_letters, [alerts])
-    sent = [messages(spark, text(main_temp=degrees), "", partition=number) for degrees, number in ((45, 1), (20, 0), (50, 2))]
+    copies = ((45, 1), (20, 0), (50, 2))
+    sent = [messages(spark, text(main_temp=degrees), "", partition=number) for degrees, number in copies]
     seen = []
     for batch_id, batch in enumerate(sent):
         ingest.handle(batch, batch_id)
@@ -307,7 +320,12 @@ def test_the_database_copy_inserts_no_key_twice(spark, tmp_path, tables):
 
 def test_kafka_records_and_options(spark):
     topic = KafkaTopic(spark, "broker.invalid:9092", "weather", batch_size=100)
-    wanted = {"subscribe": "weather", "startingOffsets": "latest", "failOnDataLoss": "false", "maxOffsetsPerTrigger": "100"}
+    wanted = {
+        "subscribe": "weather",
+        "startingOffsets": "latest",
+        "failOnDataLoss": "false",
+        "maxOffsetsPerTrigger": "100",
+    }
     assert wanted.items() <= topic.stream_options().items()
     assert {"topic": "weather", "kafka.acks": "all"}.items() <= topic.write_options().items()
 

@@ -45,7 +45,11 @@ def versions(warehouse):
 def test_each_file_is_loaded_once_even_after_a_stop(spark, tmp_path, warehouse, stop_at):
     files = FolderFiles(spark, write_files(tmp_path / "in", {"weather_1.csv": weather_file("Aber,2024-05-01,1")}))
     assert load_bronze(warehouse, WEATHER, files) == 1
-    later = {"weather_2.csv": weather_file("Aber,2024-05-01,2", "Aber,soon,3"), "weather_3.csv": "", "other.csv": "x\ny"}
+    later = {
+        "weather_2.csv": weather_file("Aber,2024-05-01,2", "Aber,soon,3"),
+        "weather_3.csv": "",
+        "other.csv": "x\ny",
+    }
     write_files(tmp_path / "in", later)
     with dying_at_commit_of(stop_at):
         load_bronze(warehouse, WEATHER, files)
