@@ -10,7 +10,7 @@ def regional_seasons(fact_weather: DataFrame, dim_governorate: DataFrame, dim_da
     """Per region, season and temperature category: its days, those on a weekend, and their mean temperature."""
     return (
         fact_weather.join(dim_governorate, "governorate_key")
-        .join(dim_date, "date_key")
+        .join(F.broadcast(dim_date), "date_key")
         .groupBy("region_name", "season", "temperature_category")
         .agg(
             F.count("*").alias("day_count"),

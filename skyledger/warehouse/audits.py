@@ -111,7 +111,7 @@ def orphan_rows(silver: DataFrame, dataset: Dataset, dim_governorate: DataFrame,
     missing = "array(nvl2(governorate_name, NULL, 'governorate'), nvl2(date_value, NULL, 'date'))"
     return (
         silver.join(dim_governorate.select("governorate_name"), F.expr("governorate = governorate_name"), "left")
-        .join(dim_date.select("date_value"), F.expr(f"date({dataset.time_column}) = date_value"), "left")
+        .join(F.broadcast(dim_date.select("date_value")), F.expr(f"date({dataset.time_column}) = date_value"), "left")
         .where("governorate_name IS NULL OR date_value IS NULL")
         .selectExpr(
             "governorate",

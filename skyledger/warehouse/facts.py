@@ -19,13 +19,13 @@ def with_dimension_keys(
 ) -> DataFrame:
     """Add `governorate_key` and `date_key`, null where a dimension lacks the row.
 
-    The governorate dimension grows with the data, so no broadcast is forced. Spark broadcasts it
-    while its stored size allows; beyond that it shuffles and splits the partitions of hot names.
+    The calendar has a fixed size and is always broadcast. The governorate dimension grows with the
+    data: Spark broadcasts it while its stored size allows, and beyond that splits the partitions of hot names.
     """
     places = dim_governorate.selectExpr("governorate_name AS governorate", "governorate_key")
     return (
         silver.withColumn("date_value", F.col(dataset.time_column).cast("date"))
-        .join(dim_date.select("date_value", "date_key"), "date_value", "left")
+        .join(F.broadcast(dim_date.select("date_value", "date_key")), "date_value", "left")
         .join(places, "governorate", "left")
     )
 
