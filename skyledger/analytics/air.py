@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.analytics.observations import observed
-from skyledger.functions.statistics import percentiles
+from skyledger.functions.statistics import percentile_columns, percentiles
 from skyledger.warehouse import categories
 from skyledger.warehouse.datasets import AIR
 
@@ -31,17 +31,15 @@ def monthly_air_quality(air: DataFrame) -> DataFrame:
 
 def pollutant_percentiles(air: DataFrame) -> DataFrame:
     """Per governorate, year and pollutant: the exact count and maximum, and estimated percentiles."""
-    figures = (
-        F.struct(
-            F.count(name).alias("value_count"), F.max(name).alias("max_value"), percentiles(name).alias("at")
-        ).alias(name)
-        for name in POLLUTANTS
-    )
+    figures = (F.struct(F.count(name), F.max(name), percentiles(name)).alias(name) for name in POLLUTANTS)
+    keys = ["governorate", "obs_year"]
     return (
         observed(air, *POLLUTANTS)
         .groupBy("governorate", F.year("moment").alias("obs_year"))
         .agg(*figures)
-        .unpivot(["governorate", "obs_year"], None, "pollutant", "figures")
-        .selectExpr("governorate", "obs_year", "pollutant", "figures.value_count", "figures.max_value", "figures.at.*")
+        .unpivot(keys, None, "pollutant", "figures")
+        .select(*keys, "pollutant", "figures.*")
+        .toDF(*keys, "pollutant", "value_count", "max_value", "percentiles")
         .where("value_count > 0")
+        .selectExpr("* EXCEPT (percentiles)", *percentile_columns("percentiles"))
     )

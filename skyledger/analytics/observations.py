@@ -25,5 +25,5 @@ CLIMATE = ("temperature", "humidity", "precipitation", "wind_speed")
 def observed(silver: DataFrame, *measures: str) -> DataFrame:
     """A silver table's `governorate`, its date or time as `moment`, and some measures by their short names."""
     moment = "obs_date" if "obs_date" in silver.columns else "obs_time"
-    values = (without_fill(F.col(SILVER_NAMES[name])).alias(name) for name in measures)
+    values = (without_fill(SILVER_NAMES[name]).alias(name) for name in measures)
     return silver.select("governorate", F.col(moment).alias("moment"), *values)

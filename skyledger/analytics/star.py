@@ -15,7 +15,7 @@ def regional_seasons(fact_weather: DataFrame, dim_governorate: DataFrame, dim_da
         .agg(
             F.count("*").alias("day_count"),
             F.count_if("is_weekend").alias("weekend_days"),
-            F.avg(without_fill(F.col("temperature_2m_mean"))).alias("avg_temperature"),
+            F.avg(without_fill("temperature_2m_mean")).alias("avg_temperature"),
         )
     )
 

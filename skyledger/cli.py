@@ -34,6 +34,7 @@ def build_parser() -> argparse.ArgumentParser:
     option("--warehouse", required=True, help="root folder of the warehouse")
     option("--aliases", required=True, help="CSV or Parquet with dataset, raw_name, governorate")
     option("--regions", required=True, help="CSV or Parquet with governorate, region_name")
+    option("--pack", action="store_true", help="upload the files packed into Parquet; for many small files")
     option("--full-refresh", action="store_true", help="rebuild silver, dimensions and facts from all of bronze")
     option("--extend-dimension", action="store_true", help="add new governorates to the existing dimension")
 

@@ -3,10 +3,8 @@
 import argparse
 import inspect
 import os
-import signal
 from collections.abc import Callable
 from datetime import timedelta
-from threading import Event
 from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +23,7 @@ from skyledger.streaming import producer
 from skyledger.streaming.followers import DatabaseCopy
 from skyledger.streaming.ingest import Ingest
 from skyledger.streaming.layout import LiveTables
-from skyledger.streaming.runner import StreamRun
+from skyledger.streaming.runner import StreamRun, run_until_terminated
 from skyledger.warehouse.datasets import AIR, SOLAR, WEATHER
 from skyledger.warehouse.job import Lookups, run_batch
 from skyledger.warehouse.lake import Lake
@@ -55,7 +53,7 @@ def batch(spark: SparkSession, args: argparse.Namespace) -> int:
     outcome = run_batch(
         Warehouse(spark, args.warehouse, args.period),
         FolderFiles(spark, args.inbox),
-        Lake(spark, args.lake),
+        Lake(spark, args.lake, packed=args.pack),
         Lookups(_read(spark, args.aliases, "city_aliases"), _read(spark, args.regions, "governorate_regions")),
         full_refresh=args.full_refresh,
         extend_dimension=args.extend_dimension,
@@ -110,13 +108,8 @@ def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     job = Ingest(tables.store, tables.dead_letters, followers)
     if args.once:
         job.drain(topic, args.checkpoint)
-        return
-    terminated = Event()
-    signal.signal(signal.SIGTERM, lambda *_: terminated.set())
-    query = job.start(topic, StreamRun(args.checkpoint, args.trigger))
-    while not query.awaitTermination(1):
-        if terminated.is_set() and not query.status["isTriggerActive"]:
-            query.stop()
+    else:
+        run_until_terminated(job.start(topic, StreamRun(args.checkpoint, args.trigger)))
 
 
 def maintain(spark: SparkSession, args: argparse.Namespace) -> None:

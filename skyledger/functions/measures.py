@@ -11,9 +11,9 @@ ZERO_CELSIUS_IN_KELVIN = 273.15
 KELVIN_ABOVE = 150
 
 
-def without_fill(value: Column) -> Column:
+def without_fill(value: Column | str) -> Column:
     """The value, or null where it is the providers' fill value."""
-    return F.when(value != FILL_VALUE, value)
+    return F.nullif(value, F.lit(FILL_VALUE))
 
 
 def is_kelvin(temperature: Column) -> Column:

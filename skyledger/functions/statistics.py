@@ -15,9 +15,13 @@ def correlation(left: str, right: str) -> Column:
 
 
 def percentiles(value: Column | str) -> Column:
-    """A struct of the `PERCENTILES`, from one mergeable sketch per group."""
-    estimates = F.percentile_approx(value, list(PERCENTILES.values()), PERCENTILE_ACCURACY)
-    return F.struct(*(estimates[position].alias(name) for position, name in enumerate(PERCENTILES)))
+    """An array of the `PERCENTILES`, from one mergeable sketch per group."""
+    return F.percentile_approx(value, list(PERCENTILES.values()), PERCENTILE_ACCURACY)
+
+
+def percentile_columns(estimates: str) -> list[str]:
+    """SQL that gives each element of a `percentiles` array its own named column."""
+    return [f"{estimates}[{position}] AS {name}" for position, name in enumerate(PERCENTILES)]
 
 
 def pooled_mean(total: str, count: str) -> Column:

@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.reshape import union_all
@@ -21,9 +21,10 @@ class Rule:
     rule_name: str
     parent: str | None = None
 
-    def labels(self) -> list[Column]:
-        """The rule's `RULE_COLUMNS` as literals."""
-        return [F.lit(getattr(self, name)).alias(name) for name in RULE_COLUMNS]
+    @property
+    def labels(self) -> list[str]:
+        """The rule's `RULE_COLUMNS` as SQL literals."""
+        return [f"'{getattr(self, name)}' AS {name}" for name in RULE_COLUMNS]
 
 
 def unique(table: str, column: str) -> Rule:
@@ -67,28 +68,26 @@ def rule_results(failures: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 
 def _repeated_values(rows: DataFrame, rule: Rule) -> DataFrame:
-    counts = rows.select(rule.column_name).dropna().groupBy(rule.column_name).count()
-    return counts.where("count > 1").select(*rule.labels(), _as_json(counts.columns))
+    repeated = rows.groupBy(rule.column_name).count().where(f"count > 1 AND `{rule.column_name}` IS NOT NULL")
+    return repeated.selectExpr(*rule.labels, _as_json([rule.column_name, "count"]))
 
 
 def _broken_rows(rows: DataFrame, rules: Sequence[Rule], tables: Mapping[str, DataFrame]) -> DataFrame:
     evidence = _as_json(rows.columns)
     verdicts = []
     for number, rule in enumerate(rules):
-        value = F.col(rule.column_name)
-        broken = value.isNull()
+        value, match = f"`{rule.column_name}`", f"parent_{number}"
+        broken = f"{value} IS NULL"
         if rule.parent:
-            match = f"parent_{number}"
-            known = tables[rule.parent].select(value.alias(match)).distinct()
-            rows = rows.join(known, value == F.col(match), "left")
-            broken = value.isNotNull() & F.col(match).isNull()
-        verdicts.append(F.when(broken, F.struct(*rule.labels())))
-    return (
-        rows.where(F.coalesce(*verdicts).isNotNull())
-        .withColumn("broken_rule", F.explode(F.array_compact(F.array(*verdicts))))
-        .select("broken_rule.*", evidence)
-    )
-
-
-def _as_json(columns: Sequence[str]) -> Column:
-    return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}).alias("failing_row")
+            known = tables[rule.parent].selectExpr(f"{value} AS {match}").distinct()
+            rows = rows.join(known, F.expr(f"{value} = {match}"), "left")
+            broken = f"{value} IS NOT NULL AND {match} IS NULL"
+        verdicts.append(f"IF({broken}, struct({', '.join(rule.labels)}), NULL)")
+    broken_rules = ", ".join(verdicts)
+    failing = rows.where(f"coalesce({broken_rules}) IS NOT NULL")
+    return failing.selectExpr(f"inline(array_compact(array({broken_rules})))", evidence)
+
+
+def _as_json(columns: Sequence[str]) -> str:
+    quoted = ", ".join(f"`{name}`" for name in columns)
+    return f"to_json(struct({quoted}), map('ignoreNullFields', 'false')) AS failing_row"

@@ -52,11 +52,13 @@ def insert_new(table: Table, batch: DataFrame, keys: Sequence[str]) -> None:
     table.append(batch)
 
 
-def replace_where(table: Table, partitions: Collection[str], outdated: Column, rows: DataFrame) -> None:
+def replace_where(
+    table: Table, partitions: Collection[str], outdated: Column, rows: DataFrame, marks: Marks | None = None
+) -> None:
     """Swap the `outdated` rows of some partitions for `rows`; no other partition is read."""
     chunks = table.chunks(partitions)
     kept = table.read(partitions).where(~outdated.eqNullSafe(True)) if chunks else None
-    table.replace(chunks, rows, kept)
+    table.replace(chunks, rows, kept, marks)
 
 
 def merge_small_writes(table: Table, every: int = WRITES_PER_MERGE) -> None:

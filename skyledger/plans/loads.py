@@ -24,7 +24,7 @@ from skyledger.warehouse.summaries import Snapshot, changes_between, layer_summa
 def batch_warehouse_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole batch job from CSV files to tested star tables; rows, rejects and failed tests per table."""
     inputs = Inputs(spark, data_dir)
-    return run_batch(_new_warehouse(spark), inputs.files("inbox"), _new_lake(inputs), inputs.lookups())
+    return run_batch(_new_warehouse(spark), inputs.files("inbox"), _new_lake(inputs, packed=True), inputs.lookups())
 
 
 def landing_upload_sync(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,8 +147,8 @@ def _new_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, work_folder(spark, "warehouse"))
 
 
-def _new_lake(inputs: Inputs) -> Lake:
-    return Lake(inputs.spark, work_folder(inputs.spark, "lake"), existing=inputs.files("lake"))
+def _new_lake(inputs: Inputs, packed: bool = False) -> Lake:
+    return Lake(inputs.spark, work_folder(inputs.spark, "lake"), inputs.files("lake"), packed)
 
 
 def _warehouse_with_all_files(inputs: Inputs) -> Warehouse:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.measures import ZERO_CELSIUS_IN_KELVIN, as_celsius, is_kelvin
-from skyledger.functions.statistics import percentiles
+from skyledger.functions.statistics import percentile_columns, percentiles
 from skyledger.functions.times import MINUTE, bucket_start, seconds_between, utc_date, utc_hour
 from skyledger.operators.ranking import add_ranks
 from skyledger.operators.winners import greatest_per_key
@@ -121,7 +121,7 @@ def latency_percentiles(readings: DataFrame) -> DataFrame:
             (F.count_if(latency < FRESHNESS_GOAL_SECONDS) / F.count("*")).alias(share),
             percentiles(latency).alias("percentiles"),
         )
-        .selectExpr("* EXCEPT (percentiles)", "percentiles.*")
+        .selectExpr("* EXCEPT (percentiles)", *percentile_columns("percentiles"))
     )
 
 

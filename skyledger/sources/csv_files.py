@@ -18,6 +18,8 @@ from skyledger.sources.workspace import materialize
 LINE_SCHEMA = "file_name string, line_no int, line_text string"
 # A file of up to this size is read by one task; a larger one is split.
 WHOLE_FILE_BYTES = 16 * 2**20
+# A file is written in parts of this many lines, so that no task handles all of a big one.
+LINES_PER_PART = 50_000
 
 
 class Files(Protocol):
@@ -56,7 +58,8 @@ class FolderFiles:
         name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
         lines = no_rows(self.spark, LINE_SCHEMA)
         if small:
-            lines = lines.union(split_lines(self.spark.read.text(small, wholetext=True), name, F.lit(1), r"\r\n?|\n"))
+            texts = self.spark.read.text(small, wholetext=True)
+            lines = lines.union(_split_lines(texts, name, F.lit(1), r"\r\n?|\n"))
         if large:
             lines = lines.union(_number_lines(self.spark.read.text(large), name))
         return lines
@@ -95,7 +98,31 @@ class ArchivedFiles:
         return ArchivedFiles(self.listing.unionByName(added), self.content)
 
 
-def split_lines(texts: DataFrame, file_name: Column, first_line: Column, line_end: str) -> DataFrame:
+def write_text_parts(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> None:
+    """Write lines in order as plain text, to `file_name=<name>/first_line=<n>/` in a new folder."""
+    line_no, first_line = F.col("line_no"), F.col("first_line")
+    previous = F.lag(line_no).over(Window.partitionBy("file_name", "first_line").orderBy(line_no))
+    # A line that the source lacks becomes an empty one, so that all others keep their numbers.
+    filler = F.repeat(F.lit("\n"), line_no - F.coalesce(previous + 1, first_line))
+    (
+        lines.withColumn("file_name", F.url_encode("file_name"))
+        .withColumn("first_line", line_no - F.pmod(line_no - 1, lines_per_part))
+        .withColumn("line_text", F.concat(filler, "line_text"))
+        .sortWithinPartitions("file_name", "first_line", "line_no")
+        .drop("line_no")
+        .write.partitionBy("file_name", "first_line")
+        .text(folder)
+    )
+
+
+def read_text_parts(folder: str, names: DataFrame) -> DataFrame:
+    """The lines of the named files, from a folder that `write_text_parts` has filled."""
+    reader = names.sparkSession.read.schema("value string, file_name string, first_line int")
+    parts = reader.text(folder, wholetext=True).withColumn("file_name", F.url_decode("file_name"))
+    return _split_lines(parts.join(names, "file_name", "left_semi"), F.col("file_name"), F.col("first_line"), r"\n")
+
+
+def _split_lines(texts: DataFrame, file_name: Column, first_line: Column, line_end: str) -> DataFrame:
     """The numbered lines of texts that were read whole; `line_end` is a regular expression."""
     body = F.regexp_replace("value", rf"(?:{line_end})\z", "")
     lines = texts.where("value != ''").select(

@@ -1,7 +1,8 @@
 """Tables that the ingest stream keeps in step with the store.
 
 After each batch a follower is handed the stored readings of the hours that the batch touched. The
-store holds each key once, so resent messages and repeated batches cannot count twice.
+store holds each key once, so resent messages and repeated batches cannot count twice. Hours that the
+store has expired are not handed over, so a follower keeps what it has for them.
 """
 
 from collections.abc import Callable

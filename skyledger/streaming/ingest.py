@@ -69,8 +69,9 @@ class Ingest:
         if self.store is None:
             return
         self.store.add(readings_of(batch), hours)
+        whole_hours = self.store.retained(hours)
         for follower in self.followers:
-            follower.follow(self.store.read_hours(hours), hours)
+            follower.follow(self.store.read_hours(whole_hours), whole_hours)
 
     def _set_aside(self, batch: DataFrame, invalid: int) -> None:
         if self.dead_letters is None:

@@ -32,8 +32,7 @@ class LiveTables:
         The rollups outlive the readings: expired days keep their buckets.
         """
         for rollup, table in ((HOURLY, self.hourly), (DAILY, self.daily)):
-            start, _ = rollup.refresh_range(now)
-            rollup.refresh(table, self.store.read(since=start if table.exists else None), now)
+            rollup.refresh(table, self.store.read(since=rollup.refresh_start(table, now)), now)
         self.store.expire(now, retention)
 
     def tables(self) -> dict[str, Table]:

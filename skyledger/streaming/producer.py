@@ -44,15 +44,15 @@ def publish(responses: DataFrame, assignments: DataFrame, topic: Topic, set_asid
     All other answers go to the table `set_aside` with their `outcome`. Returns the answers per
     outcome. Publishing an answer twice is harmless, as consumers keep one message per place and second.
     """
-    judged = _judge(responses, assignments, _answer_layout())
+    answers = _with_outcome(responses, assignments, _answer_layout())
     is_published = F.col("outcome") == "published"
     second = F.unix_seconds("fetched_at")
     text = encode(F.col("place_name"), second, F.col("kafka_partition"), _payload(second))
-    judged = judged.withColumn("body", F.when(is_published, text).otherwise(F.col("body"))).drop("answer")
-    with cached(judged):
-        counts = dict.fromkeys(OUTCOMES, 0) | dict(judged.groupBy("outcome").count().collect())
+    answers = answers.withColumn("body", F.when(is_published, text).otherwise(F.col("body"))).drop("answer")
+    with cached(answers):
+        counts = dict.fromkeys(OUTCOMES, 0) | dict(answers.groupBy("outcome").count().collect())
         topic.publish(
-            judged.where(is_published).selectExpr(
+            answers.where(is_published).selectExpr(
                 "response_id AS kafka_offset",
                 "kafka_partition",
                 "place_name AS msg_key",
@@ -60,7 +60,7 @@ def publish(responses: DataFrame, assignments: DataFrame, topic: Topic, set_asid
                 "fetched_at AS appended_at",
             )
         )
-        insert_new(set_aside, judged.where(~is_published), ["response_id"])
+        insert_new(set_aside, answers.where(~is_published), ["response_id"])
     log.info("Answers by outcome: %s", counts)
     return counts
 
@@ -68,7 +68,7 @@ def publish(responses: DataFrame, assignments: DataFrame, topic: Topic, set_asid
 def cycle_metrics(responses: DataFrame, assignments: DataFrame) -> DataFrame:
     """Per polling cycle: its answers by outcome, its start and its duration."""
     return (
-        _judge(responses, assignments, {"cod": "int"})
+        _with_outcome(responses, assignments, {"cod": "int"})
         .groupBy("cycle_id")
         .agg(
             F.count("*").alias("polled"),
@@ -108,7 +108,7 @@ def members_by_partition(assignments: DataFrame) -> DataFrame:
     return members.withColumn("totals", totals.scalar()).select(*members.columns, "totals.*")
 
 
-def _judge(responses: DataFrame, assignments: DataFrame, layout: Layout) -> DataFrame:
+def _with_outcome(responses: DataFrame, assignments: DataFrame, layout: Layout) -> DataFrame:
     """Add the parsed `answer`, the `kafka_partition` and the first of the `OUTCOMES` that applies."""
     status = F.col("http_status")
     outcome = (

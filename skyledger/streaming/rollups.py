@@ -53,25 +53,27 @@ class Rollup:
         delay = F.unix_micros(arrival) - F.unix_micros(bucket_start("event_time", self.width))
         return delay <= self.reach * self.width // MICROSECOND
 
-    def refresh_range(self, now: datetime) -> tuple[datetime, datetime]:
-        """The start of the first bucket that a refresh at `now` replaces, and the end of the last."""
-        current = floor_instant(now, self.width)
-        return current - self.reach * self.width, current - self.held_back * self.width
+    def refresh_start(self, table: Table, now: datetime) -> datetime | None:
+        """The first bucket that a refresh at `now` recomputes; None for a new table, which gets all.
 
-    def refresh(self, table: Table, readings: DataFrame, now: datetime) -> None:
-        """Recompute the buckets in the `refresh_range`, which picks up the late readings among them.
-
-        Only the partitions of those buckets are rewritten. A new table gets all older buckets as well.
+        If refreshes were missed, this is where the last one ended, so that no bucket is left out.
         """
-        start, end = self.refresh_range(now)
-        closed = readings.where(F.col("event_time") < end)
         if not table.exists:
-            table.overwrite(self.summarise(closed))
+            return None
+        start = floor_instant(now, self.width) - self.reach * self.width
+        return min(start, datetime.fromisoformat(table.marks.get("refreshed_until", str(start))))
+
+    def refresh(self, table: Table, readings: DataFrame, now: datetime) -> None:
+        """Recompute the recent buckets, which picks up their late readings. Only their partitions are rewritten."""
+        start, end = self.refresh_start(table, now), floor_instant(now, self.width) - self.held_back * self.width
+        closed, marks = readings.where(F.col("event_time") < end), {"refreshed_until": str(end)}
+        if start is None:
+            table.overwrite(self.summarise(closed), marks)
             return
-        days = [(start + step * self.width).date() for step in range(self.reach - self.held_back)]
+        days = ((start + step * self.width).date() for step in range((end - start) // self.width))
         partitions = {str(day if self.width < DAY else day.replace(day=1)) for day in days}
         outdated = (F.col("bucket") >= start) & (F.col("bucket") < end)
-        replace_where(table, partitions, outdated, self.summarise(closed.where(F.col("event_time") >= start)))
+        replace_where(table, partitions, outdated, self.summarise(closed.where(F.col("event_time") >= start)), marks)
 
     def totals(self, readings: DataFrame) -> DataFrame:
         """The statistics in a form that adds up: each mean is kept as a sum and a count."""

@@ -1,7 +1,9 @@
-"""How streams are started."""
+"""How streams are started and stopped."""
 
+import signal
 from collections.abc import Callable
 from dataclasses import dataclass
+from threading import Event
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -44,3 +46,21 @@ class StreamRun:
             .trigger(**trigger)
             .start()
         )
+
+
+def run_until_terminated(query: StreamingQuery) -> None:
+    """Wait for a stream. On SIGTERM, let the batch that is running finish, and then stop."""
+    terminated = Event()
+    signal.signal(signal.SIGTERM, lambda *_: terminated.set())
+    while query.isActive and not terminated.wait(1):
+        pass
+    finished = _last_batch(query)
+    while query.isActive and query.status["isTriggerActive"] and _last_batch(query) == finished:
+        query.awaitTermination(1)
+    query.stop()
+    query.awaitTermination()
+
+
+def _last_batch(query: StreamingQuery) -> int | None:
+    progress = query.lastProgress
+    return progress.batchId if progress else None

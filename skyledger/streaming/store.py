@@ -27,7 +27,7 @@ class Hours:
 
     def __init__(self, numbers: Collection[int]):
         self.numbers = sorted(numbers)
-        self.days = {str((EPOCH + number * HOUR).date()) for number in numbers}
+        self.days = {_day_of(EPOCH + number * HOUR) for number in numbers}
 
     def __bool__(self) -> bool:
         return bool(self.numbers)
@@ -67,6 +67,11 @@ class ReadingStore:
         """The readings of some hours."""
         return self.table.read(hours.days).where(hours.cover("event_time"))
 
+    def retained(self, hours: Hours) -> Hours:
+        """Those of some hours whose readings have not been expired, so that the store holds all of them."""
+        kept_from = self.table.marks.get("kept_from", "")
+        return Hours([number for number in hours.numbers if _day_of(EPOCH + number * HOUR) >= kept_from])
+
     def import_readings(self, readings: DataFrame) -> None:
         """Start a new store from the readings of another. No message will ever replace them."""
         if self.table.chunks():
@@ -99,7 +104,7 @@ class ReadingStore:
         """Drop the days that ended `retention` ago or earlier, and return them. No other day is touched."""
         first_kept = _day_of(now - retention)
         expired = [day for day in self.table.partitions if day < first_kept]
-        self.table.drop(set(expired))
+        self.table.drop(set(expired), {"kept_from": max(first_kept, self.table.marks.get("kept_from", ""))})
         log.info("Dropped %d days before %s from the store.", len(expired), first_kept)
         return expired
 

@@ -22,23 +22,20 @@ def calendar(
     spark: SparkSession, first: date = FIRST_DAY, last: date = LAST_DAY, weekend: Collection[int] = WEEKEND
 ) -> DataFrame:
     """The rows of the date dimension, one per day from `first` to `last`. Weeks are ISO weeks."""
-    day = F.col("date_value")
-    day_of_week = F.dayofweek(day) - 1
     offsets = spark.range((last - first).days + 1, numPartitions=1)
-    return offsets.select(F.date_add(F.lit(first), F.col("id").cast("int")).alias("date_value")).select(
-        (F.year(day) * 10000 + F.month(day) * 100 + F.day(day)).alias("date_key"),
-        day,
-        F.year(day).alias("year"),
-        F.quarter(day).alias("quarter"),
-        F.month(day).alias("month"),
-        F.monthname(day).alias("month_name"),
-        F.day(day).alias("day"),
-        day_of_week.alias("day_of_week"),
-        F.dayname(day).alias("day_name"),
-        F.weekofyear(day).alias("week_of_year"),
-        day_of_week.isin(*weekend).alias("is_weekend"),
-        season(day).alias("season"),
+    days = offsets.selectExpr(f"date_add(DATE '{first}', int(id)) AS date_value").selectExpr(
+        "year(date_value) * 10000 + month(date_value) * 100 + day(date_value) AS date_key",
+        "date_value",
+        "year(date_value) AS year",
+        "quarter(date_value) AS quarter",
+        "month(date_value) AS month",
+        "monthname(date_value) AS month_name",
+        "day(date_value) AS day",
+        "dayofweek(date_value) - 1 AS day_of_week",
+        "dayname(date_value) AS day_name",
+        "weekofyear(date_value) AS week_of_year",
     )
+    return days.withColumns({"is_weekend": F.col("day_of_week").isin(*weekend), "season": season("date_value")})
 
 
 def build_dim_date(table: Table, *, full_refresh: bool = False) -> None:
@@ -81,7 +78,7 @@ def with_rebuilt_keys(dimension: DataFrame) -> DataFrame:
 
 
 def _governorates(silver: Iterable[DataFrame]) -> DataFrame:
-    return union_all(rows.select("governorate") for rows in silver)
+    return union_all(rows.select("governorate") for rows in silver).distinct()
 
 
 def _members(names: DataFrame, regions: DataFrame, last_key: int, stamp: str) -> DataFrame:

@@ -2,37 +2,34 @@
 
 import logging
 import uuid
-from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators.reshape import rows_per_label, union_all
-from skyledger.sources.csv_files import Files, FolderFiles, is_csv, split_lines
+from skyledger.sources.csv_files import LINE_SCHEMA, Files, FolderFiles, is_csv, read_text_parts, write_text_parts
 from skyledger.sources.table import Table
 from skyledger.sources.workspace import materialize
 from skyledger.warehouse.datasets import DATASETS
 
 log = logging.getLogger(__name__)
 
-# An uploaded file is stored in parts of this many lines, so that no task handles all of a big one.
-LINES_PER_PART = 50_000
-
 
 class Lake:
     """The files that lie in `folder` (or those given as `existing`), and all that were uploaded since.
 
-    An upload writes plain text to `_uploads/<id>/file_name=<name>/first_line=<n>/` and counts only
-    once it is entered in the index, so a stopped upload leaves no half files to load.
+    An upload writes plain text to `_uploads/<id>/file_name=<name>/first_line=<n>/`. With `packed` it
+    writes the numbered lines of all its files as Parquet instead, so that its cost depends on the
+    bytes and not on the number of files. Either kind counts only once it is entered in the index,
+    so a stopped upload leaves no half files to load.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, existing: Files | None = None):
+    def __init__(self, spark: SparkSession, folder: str, existing: Files | None = None, packed: bool = False):
         self._spark = spark
-        self._folder = folder
+        self._uploads = f"{folder}/_uploads"
         self._existing = existing or FolderFiles(spark, folder)
+        self._packed = packed
         self._index = Table(spark, f"{folder}/_upload_index")
-        self._opened: dict[str, DataFrame] = {}
-        self._opening = Lock()
 
     def names(self) -> DataFrame:
         """One `file_name` per file in the lake."""
@@ -45,13 +42,16 @@ class Lake:
             return self._existing.lines(names)
         index = self._index.read()
         lines = [self._existing.lines(names.join(index, "file_name", "left_anti"))]
-        uploads = index.where("line_count > 0").join(names, "file_name", "left_semi").select("upload_id").distinct()
-        for (upload_id,) in uploads.collect():
-            parts = self._open(upload_id).join(names, "file_name", "left_semi")
-            lines.append(split_lines(parts, F.col("file_name"), F.col("first_line"), r"\n"))
+        wanted = index.where("line_count > 0").join(names, "file_name", "left_semi")
+        for upload_id, packed in wanted.select("upload_id", "packed").distinct().collect():
+            folder = f"{self._uploads}/{upload_id}"
+            if packed:
+                lines.append(self._spark.read.schema(LINE_SCHEMA).parquet(folder).join(names, "file_name", "left_semi"))
+            else:
+                lines.append(read_text_parts(folder, names))
         return union_all(lines)
 
-    def upload(self, inbox: Files, lines_per_part: int = LINES_PER_PART) -> DataFrame:
+    def upload(self, inbox: Files) -> DataFrame:
         """Copy the inbox's CSV files whose name the lake lacks.
 
         Returns each inbox `file_name` with its `outcome`: 'uploaded', 'skipped' (the lake has the
@@ -64,7 +64,7 @@ class Lake:
         counts = dict(outcomes.groupBy("outcome").count().collect())
         uploaded, skipped = counts.get("uploaded", 0), counts.get("skipped", 0)
         if uploaded:
-            self._add(inbox, outcomes.where("outcome = 'uploaded'").select("file_name"), lines_per_part)
+            self._add(inbox, outcomes.where("outcome = 'uploaded'").select("file_name"))
         log.info("Found %d CSV files in the inbox: %d uploaded, %d skipped.", uploaded + skipped, uploaded, skipped)
         return outcomes
 
@@ -76,32 +76,15 @@ class Lake:
         others = _line_counts(self._existing, names.join(index, "file_name", "left_anti"))
         return others.union(index.join(names, "file_name", "left_semi"))
 
-    def _open(self, upload_id: str) -> DataFrame:
-        """An upload's parts, one row each. It never changes, so the three loads share one listing of it."""
-        with self._opening:
-            if upload_id not in self._opened:
-                reader = self._spark.read.schema("value string, file_name string, first_line int")
-                parts = reader.text(f"{self._folder}/_uploads/{upload_id}", wholetext=True)
-                self._opened[upload_id] = parts.withColumn("file_name", F.url_decode("file_name"))
-            return self._opened[upload_id]
-
-    def _add(self, inbox: Files, names: DataFrame, lines_per_part: int) -> None:
+    def _add(self, inbox: Files, names: DataFrame) -> None:
         upload_id = uuid.uuid4().hex
-        line_no, first_line = F.col("line_no"), F.col("first_line")
-        previous = F.lag(line_no).over(Window.partitionBy("file_name", "first_line").orderBy(line_no))
-        # A line that the source lacks becomes an empty one, so that all others keep their numbers.
-        filler = F.repeat(F.lit("\n"), line_no - F.coalesce(previous + 1, first_line))
-        (
-            inbox.lines(names)
-            .withColumn("file_name", F.url_encode("file_name"))
-            .withColumn("first_line", line_no - F.pmod(line_no - 1, lines_per_part))
-            .withColumn("line_text", F.concat(filler, "line_text"))
-            .sortWithinPartitions("file_name", "first_line", "line_no")
-            .drop("line_no")
-            .write.partitionBy("file_name", "first_line")
-            .text(f"{self._folder}/_uploads/{upload_id}")
-        )
-        self._index.append(_line_counts(inbox, names).withColumn("upload_id", F.lit(upload_id)))
+        lines, folder = inbox.lines(names), f"{self._uploads}/{upload_id}"
+        if self._packed:
+            lines.sortWithinPartitions("file_name", "line_no").write.parquet(folder)
+        else:
+            write_text_parts(lines, folder)
+        upload = {"upload_id": F.lit(upload_id), "packed": F.lit(self._packed)}
+        self._index.append(_line_counts(inbox, names).withColumns(upload))
 
 
 def inventory(names: DataFrame) -> DataFrame:

@@ -11,7 +11,8 @@ from skyledger.warehouse.datasets import DATASETS, Dataset
 
 PERIODS = ("year", "quarter", "month", "week")
 
-_BY_LOAD = """date_format(load_timestamp, "yyyyMMdd'T'HHmmss.SSSSSS")"""
+# A load's time in ISO's compact form, such as 20250131T235959.5.
+_BY_LOAD = "translate(string(load_timestamp), ' -:', 'T')"
 
 
 class Warehouse:

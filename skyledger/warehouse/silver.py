@@ -72,8 +72,8 @@ def current_rows(
 
 def rejected_rows(bronze: DataFrame, aliases: DataFrame, dataset: Dataset) -> DataFrame:
     """The bronze rows that have no silver key, unchanged, with their `reason`."""
-    judged = keyed_rows(bronze, aliases, dataset).withColumn("reason", rejection(dataset))
-    return judged.where("reason IS NOT NULL").selectExpr(*bronze.columns, "reason")
+    keyed = keyed_rows(bronze, aliases, dataset).withColumn("reason", rejection(dataset))
+    return keyed.where("reason IS NOT NULL").selectExpr(*bronze.columns, "reason")
 
 
 def load_silver(

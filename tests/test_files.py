@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from skyledger.sources.csv_files import ArchivedFiles, FolderFiles
+from skyledger.sources.csv_files import LINE_SCHEMA, ArchivedFiles, FolderFiles, read_text_parts, write_text_parts
 from skyledger.sources.place_list import read_place_list
 from skyledger.streaming.producer import check_places
 from skyledger.warehouse.lake import Lake, inventory
@@ -31,11 +31,12 @@ def test_lines_are_numbered_whether_or_not_a_file_is_split(spark, configure, tmp
     )
 
 
-def test_an_upload_adds_new_csv_files_and_overwrites_none(spark, tmp_path):
+@pytest.mark.parametrize("packed", [False, True])
+def test_an_upload_adds_new_csv_files_and_overwrites_none(spark, tmp_path, packed):
     folder = write_files(tmp_path / "lake", {"old.csv": "kept\n"})
     texts = {"old.csv": "other\ncontent\n", "new +1.csv": "a\n\n\nd\n\n", "none.csv": "", "notes.CSV": "x\n"}
     inbox = FolderFiles(spark, write_files(tmp_path / "inbox", texts))
-    outcomes = dict(tuples(Lake(spark, folder).upload(inbox, lines_per_part=2)))
+    outcomes = dict(tuples(Lake(spark, folder, packed=packed).upload(inbox)))
     assert outcomes == {"old.csv": "skipped", "new +1.csv": "uploaded", "none.csv": "uploaded", "notes.CSV": "ignored"}
 
     lake = Lake(spark, folder)
@@ -45,6 +46,15 @@ def test_an_upload_adds_new_csv_files_and_overwrites_none(spark, tmp_path):
     assert dict(tuples(lake.line_counts(lake.names()))) == {"old.csv": 1, "new +1.csv": 5, "none.csv": 0}
 
 
+def test_a_long_file_is_written_in_ordered_parts(spark, tmp_path):
+    rows = [("long.csv", number, line) for number, line in enumerate(["a", "", "", "d", ""], 1)]
+    lines = frame(spark, LINE_SCHEMA, reversed(rows))
+    write_text_parts(lines, f"{tmp_path}/out", lines_per_part=2)
+    parts = sorted(tmp_path.glob("out/file_name=long.csv/*/part-*"))
+    assert [part.read_text() for part in parts] == ["a\n\n", "\nd\n", "\n"]
+    assert tuples(read_text_parts(f"{tmp_path}/out", lines.select("file_name"))) == rows
+
+
 def test_uploaded_lines_keep_their_numbers_and_names(spark, tmp_path):
     listing = frame(spark, "file_id bigint, file_name string", [(1, "Écluse/2024=%.csv")])
     inbox = ArchivedFiles(listing, frame(spark, "landing_lines", [(1, 4, "fourth"), (1, 2, "second")]))

@@ -13,6 +13,7 @@ from skyledger.sources.table import Table
 from skyledger.sources.topics import FileTopic, KafkaTopic, from_kafka, stream_parquet, to_kafka
 from skyledger.streaming import producer, running
 from skyledger.streaming.accounting import message_fates
+from skyledger.streaming.alerts import ALERT_MEASURES
 from skyledger.streaming.followers import DatabaseCopy
 from skyledger.streaming.ingest import Ingest
 from skyledger.streaming.layout import LiveTables
@@ -296,6 +297,22 @@ def test_upkeep_refreshes_recent_buckets_and_expires_whole_days(spark, tables):
     assert tuples(tables.store.read(), "event_time") == [(kept,), (too_late,), (late,), (still_filling,)]
 
 
+def test_a_refresh_catches_up_on_missed_ones(spark, tables):
+    readings = frame(spark, "weather_readings", [reading(1, NOON)])
+    for now in (NOON, NOON + timedelta(days=2)):
+        HOURLY.refresh(tables.hourly, readings, now)
+    assert tuples(tables.hourly.read(), "bucket", "reading_count") == [(NOON, 1)]
+
+
+def test_a_message_for_an_expired_day_leaves_its_alerts_alone(spark, tables):
+    alerts = tables.followers["alerts"]
+    ingest = Ingest(tables.store, followers=[alerts], fields=ALERT_MEASURES)
+    ingest.handle(messages(spark, text("Aber", main_temp=45)), 0)
+    assert tables.store.expire(NOON + timedelta(days=91)) == ["2025-11-15"]
+    ingest.handle(messages(spark, text("Dune"), partition=1), 1)
+    assert tuples(alerts.table.read(), "governorate") == [("Aber",)]
+
+
 def test_hours_are_merged_into_few_spans():
     assert Hours([5, -1, 0, 4, 9]).spans() == [(-1, 1), (4, 6), (9, 10)]
     assert Hours(range(0, 4 * MAX_SPANS, 2)).spans() == [(0, 4 * MAX_SPANS - 1)]
