@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 # Field names with their Spark type, or with the layout of a nested object.
 Layout = Mapping[str, "str | Layout"]
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "flawed"}
 # What `from_json` makes of an array, object, boolean or number that stands where text should be.
 _MAYBE_NO_TEXT = r'\A(?:[\[{]|(?:true|false|-?\d[\d.eE+-]*+|"-?Infinity")\z)'
 _VARIANT_TYPES = {"string": "STRING", "int": "BIGINT", "bigint": "BIGINT"}
@@ -23,16 +23,23 @@ _VARIANT_TYPES = {"string": "STRING", "int": "BIGINT", "bigint": "BIGINT"}
 def parse_object(text: Column, layout: Layout) -> Column:
     """Parse a text once, for `is_whole_object` and `field_sql` to look into.
 
-    The text is parsed as the first member of a wrapper whose second member the parser reaches only
-    if the text was one whole value.
+    The text is parsed as the first element of an array. The end mark behind it is the second
+    element only if the text was exactly one value.
     """
-    wrapped = F.concat(F.lit('{"document":'), text, F.lit(',"complete":true}'))
-    return F.from_json(wrapped, _struct_type({"document": layout, "complete": "boolean"}), _STRICT)
+    wrapped = F.concat(F.lit('{"elements":['), text, F.lit(',{"end_of_text":true}]}'))
+    element = _struct_type({**layout, "end_of_text": "boolean"})
+    return F.from_json(wrapped, f"elements array<{element}>, flawed string", _OPTIONS)
 
 
-def is_whole_object(parsed: str) -> Column:
-    """Whether the text behind the column `parsed` was exactly one complete object."""
-    return F.expr(f"{parsed}.complete IS TRUE AND {parsed}.document IS NOT NULL")
+def is_whole_object(text: str, parsed: str) -> Column:
+    """Whether the column `text`, of which `parsed` is the parsed form, is exactly one complete object.
+
+    The parser skips over wrong types and broken syntax alike. Where it skipped anything, a second
+    pass that reads no values tells the two apart.
+    """
+    intact = f"IF({parsed}.flawed IS NULL, true, json_object_keys({text}) IS NOT NULL)"
+    one_object = f"get({parsed}.elements, 0) IS NOT NULL AND get({parsed}.elements, 1).end_of_text IS TRUE"
+    return F.expr(f"{one_object} AND {intact}")
 
 
 def field_sql(text: str, parsed: str, path: str, spark_type: str) -> str:
@@ -40,7 +47,7 @@ def field_sql(text: str, parsed: str, path: str, spark_type: str) -> str:
 
     Only a text field that could have been something else, such as "12", is looked up a second time.
     """
-    value = f"{parsed}.document.{path}"
+    value = f"get({parsed}.elements, 0).{path}"
     if spark_type != "string":
         return value
     as_variant = reduce(lambda inner, name: {name: inner}, reversed(path.split(".")), "variant")

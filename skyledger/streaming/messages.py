@@ -88,7 +88,7 @@ def decode(messages: DataFrame, fields: Collection[str] = PAYLOAD) -> DataFrame:
     )
     unreadable = F.when(F.col("msg_value").rlike(r"\S"), "malformed").otherwise("empty")
     reason = (
-        F.when(~is_whole_object("parsed"), unreadable)
+        F.when(~is_whole_object("msg_value", "parsed"), unreadable)
         .when(F.col("governorate").isNull(), "no_governorate")
         .when(F.col("epoch_seconds").between(*_EPOCH_RANGE), None)
         .otherwise("no_timestamp")

@@ -114,7 +114,7 @@ def _with_outcome(responses: DataFrame, assignments: DataFrame, layout: Layout)
     outcome = (
         F.when(status.isNull(), "timeout")
         .when(status >= 400, "http_error")
-        .when(~is_whole_object("answer") | F.col("body").rlike(r"\A\s*+\{\s*+\}"), "bad_body")
+        .when(~is_whole_object("body", "answer") | F.col("body").rlike(r"\A\s*+\{\s*+\}"), "bad_body")
         .when(F.col("kafka_partition").isNull(), "unknown_place")
         .otherwise("published")
     )

@@ -63,7 +63,7 @@ def feed_in_thirds(rows, folder, drain, stop_at):
 
 def test_invalid_messages_get_the_first_reason_that_applies(spark):
     # These broken messages are made up for this test.
-    whole = text(main_temp=1)
+    whole = text(main_temp=-1.5, base=None)
     cut_off = [whole[:length] for length in range(1, len(whole))]
     single_quoted, without_data = whole.replace('"', "'"), '{"governorate":"A","timestamp":0}'
     by_reason = {
