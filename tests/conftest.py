@@ -1,4 +1,4 @@
-"""The Spark session that all tests share."""
+"""The Spark session and the tables that all tests share."""
 
 from collections.abc import Callable, Iterator
 
@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from skyledger.session import build_session
+from tests.rough_tables import write_rough_copy
+from tests.support import data_dir
 
 # The tests run thousands of tiny jobs, which suit a quick compiler and a small young generation.
 JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms1500m -Xmn400m"
@@ -30,6 +32,18 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def rough_tables(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """The folder of a copy of the sample tables with added nulls, repeats and border cases."""
+    return write_rough_copy(data_dir("sf0.01"), tmp_path_factory.mktemp("rough"))
+
+
+@pytest.fixture
+def folder(request: pytest.FixtureRequest) -> str:
+    """The tables that an indirect parameter names: a scale, or 'rough'."""
+    return request.getfixturevalue("rough_tables") if request.param == "rough" else data_dir(request.param)
+
+
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
     """Sets session settings for the length of one test."""

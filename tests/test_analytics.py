@@ -11,7 +11,7 @@ from skyledger.analytics import climate, forecasts
 from skyledger.functions.statistics import PERCENTILES
 from skyledger.plans import panels, reports
 from skyledger.plans.sql import with_shared_steps
-from tests.support import assert_matches_sql, assert_stable_grouping, data_dir, frame, records, run_sql, tuples
+from tests.support import assert_matches_sql, assert_stable_grouping, frame, records, run_sql, tuples
 
 WEATHER_SCHEMA = "governorate string, obs_date date, temperature_2m_mean double"
 AIR_SCHEMA = "governorate string, obs_time timestamp_ntz, particulate_matter_2_5 double"
@@ -44,8 +44,8 @@ def seasonal_days(place, first, count, warming_per_day=0.0):
     ]
 
 
-def test_pollutant_percentiles_are_close_to_the_exact_ones(spark):
-    folder = data_dir("sf0.01")
+@pytest.mark.parametrize("folder", ["sf0.01", "rough"], indirect=True)
+def test_pollutant_percentiles_are_close_to_the_exact_ones(spark, folder):
     exact = values_by_group(
         folder,
         """SELECT governorate, year(obs_time), pollutant, level
@@ -58,8 +58,8 @@ def test_pollutant_percentiles_are_close_to_the_exact_ones(spark):
     assert not exact
 
 
-def test_latency_percentiles_are_close_to_the_exact_ones(spark):
-    folder = data_dir("sf0.1")
+@pytest.mark.parametrize("folder", ["sf0.1", "rough"], indirect=True)
+def test_latency_percentiles_are_close_to_the_exact_ones(spark, folder):
     exact = values_by_group(
         folder,
         """SELECT processed_at::DATE, kafka_partition, (epoch_us(processed_at) - epoch_us(recorded_at)) / 1e6
@@ -73,9 +73,9 @@ def test_latency_percentiles_are_close_to_the_exact_ones(spark):
     assert not exact
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.1"])
-def test_the_temperature_forecast_beats_monthly_means_on_a_held_out_year(spark, scale):
-    result = reports.temperature_forecast(spark, data_dir(scale))
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.1", "rough"], indirect=True)
+def test_the_temperature_forecast_beats_monthly_means_on_a_held_out_year(spark, folder):
+    result = reports.temperature_forecast(spark, folder)
     fixed_part = """
         WITH past AS (SELECT * FROM measured_weather WHERE t2m IS NOT NULL AND year(obs_date) BETWEEN 1981 AND 2024),
         days AS (
@@ -88,14 +88,14 @@ def test_the_temperature_forecast_beats_monthly_means_on_a_held_out_year(spark,
                t2m AS actual
         FROM days LEFT JOIN measured_weather USING (governorate, obs_date)
     """
-    assert_matches_sql(result.drop("forecast"), data_dir(scale), with_shared_steps(fixed_part))
+    assert_matches_sql(result.drop("forecast"), folder, with_shared_steps(fixed_part))
     assert result.where("forecast IS NULL OR forecast NOT BETWEEN -30 AND 60").isEmpty()
     assert error_against_baseline(result) < 1
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.1"])
-def test_the_dust_forecast_beats_persistence_on_held_out_months(spark, scale):
-    result = reports.air_quality_forecast(spark, data_dir(scale))
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.1", "rough"], indirect=True)
+def test_the_dust_forecast_beats_persistence_on_held_out_months(spark, folder):
+    result = reports.air_quality_forecast(spark, folder)
     fixed_part = """
         SELECT a.governorate, a.obs_time, earlier.pm2_5 AS baseline, a.pm2_5 AS actual
         FROM measured_air a
@@ -103,7 +103,7 @@ def test_the_dust_forecast_beats_persistence_on_held_out_months(spark, scale):
           ON earlier.governorate = a.governorate AND earlier.obs_time = a.obs_time - INTERVAL 6 HOUR
         WHERE a.obs_time >= TIMESTAMP '2025-07-01' AND baseline IS NOT NULL AND actual IS NOT NULL
     """
-    assert_matches_sql(result.drop("forecast"), data_dir(scale), with_shared_steps(fixed_part))
+    assert_matches_sql(result.drop("forecast"), folder, with_shared_steps(fixed_part))
     assert result.where("forecast IS NULL OR forecast NOT BETWEEN 0 AND 10000").isEmpty()
     assert error_against_baseline(result) < 0.7
 
@@ -149,8 +149,8 @@ def test_the_trend_finds_steady_warming_whatever_the_level(spark):
         assert trends == [("ABER", pytest.approx(0.3, abs=0.002)), ("BRIEF", None)]
 
 
-def test_climate_zones_are_a_stable_grouping_of_the_mean_climates(spark):
-    folder = data_dir("sf0.1")
+@pytest.mark.parametrize("folder", ["sf0.1", "rough"], indirect=True)
+def test_climate_zones_are_a_stable_grouping_of_the_mean_climates(spark, folder):
     result = reports.climate_zone_clustering(spark, folder)
     fixed_part = """
         SELECT governorate, coalesce(region_name, 'Other') AS region_name, avg(t2m) AS avg_temperature,

@@ -156,6 +156,23 @@ def test_csv_lines_are_typed_or_given_a_reason(spark):
     assert {row[0]: row[1:] for row in tuples(parsed.where("reason IS NULL"), "line_text", *fields)} == good
 
 
+def test_any_fields_survive_quoting_and_parsing(spark):
+    draw = random.Random(6)
+
+    def written(field):
+        quoted = draw.random() < 0.3 or "," in field or '"' in field
+        return '"' + field.replace('"', '""') + '"' if quoted else field
+
+    expected = {}
+    for _ in range(5000):
+        fields = ["".join(draw.choices("a é,\"\\'#\t;", k=draw.randrange(4))) for _ in range(draw.choice([2, 3, 3, 4]))]
+        expected[",".join(map(written, fields))] = [field or None for field in fields] if len(fields) == 3 else None
+    lines = frame(spark, "line_text string", [(line,) for line in expected])
+    parsed = parse_lines(lines, dict.fromkeys("abc", "string"))
+    found = tuples(parsed.selectExpr("line_text", "IF(reason IS NULL, array(a, b, c), NULL) AS fields"))
+    assert [(line, fields) for line, fields in found if fields != expected[line]] == []
+
+
 def test_every_rule_is_evaluated_and_keeps_its_failing_rows(spark):
     tables = {
         "parent": frame(spark, "id int", [(1,), (1,), (1,), (2,), (None,), (None,)]),

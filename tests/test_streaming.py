@@ -2,6 +2,7 @@
 
 import json
 from datetime import timedelta
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -97,6 +98,13 @@ def test_a_wrongly_typed_field_is_null_and_spoils_no_other(spark):
     assert (row["governorate"], row["kafka_partition"], row["event_time"]) == ("Aber", 1, NOON)
 
 
+def test_every_third_decimal_is_rounded_as_it_is_written(spark):
+    halves = [Decimal(thousandths) / 1000 for thousandths in range(-60_005, 330_000, 10)]
+    sent = messages(spark, *(text(seconds=n, main_temp=float(value)) for n, value in enumerate(halves)))
+    stored = tuples(readings_of(decode(sent, ["main_temp"])), "event_time", "main_temp")
+    assert [row[1] for row in stored] == [float(value.quantize(Decimal("0.01"), ROUND_HALF_UP)) for value in halves]
+
+
 def flattened(body, fetched_at):
     """The payload of an answer, worked out in plain Python."""
     conditions = body.get("weather")
