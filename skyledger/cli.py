@@ -8,6 +8,7 @@ from datetime import UTC, datetime
 from pyspark.sql import SparkSession
 
 from skyledger import commands
+from skyledger.plans.inputs import NOW
 from skyledger.session import build_session
 from skyledger.streaming.runner import TRIGGER_INTERVAL
 from skyledger.streaming.store import RETENTION
@@ -80,6 +81,7 @@ def build_parser() -> argparse.ArgumentParser:
     option = command(commands.plan, _output_options)
     option("name", choices=sorted(commands.PLANS), metavar="name", help="one of: %(choices)s")
     option("data_dir", help="folder with the input tables")
+    option("--now", type=_instant, default=NOW, help="ISO time at which the tables were taken; default: %(default)s")
     return parser
 
 

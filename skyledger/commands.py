@@ -4,6 +4,7 @@ import argparse
 import inspect
 import os
 from collections.abc import Callable
+from dataclasses import replace
 from datetime import timedelta
 from types import ModuleType
 
@@ -149,7 +150,13 @@ def unused(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def plan(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one of the ready-made plans on a folder of input tables."""
-    _deliver(PLANS[args.name](spark, args.data_dir), args)
+    function, options = PLANS[args.name], {}
+    parameters = inspect.signature(function).parameters
+    if "now" in parameters:
+        options["now"] = args.now
+    if "selection" in parameters:
+        options["selection"] = replace(parameters["selection"].default, now=args.now)
+    _deliver(function(spark, args.data_dir, **options), args)
 
 
 def _read(spark: SparkSession, path: str, table: str) -> DataFrame:

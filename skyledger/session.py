@@ -22,6 +22,15 @@ SETTINGS = {
     # Recording a Python call site for every column expression slows the planning of each micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# For many small jobs on one machine, where setting a job up costs more than its rows do.
+SMALL_DATA_SETTINGS = {
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.shuffle.partitions": "8",
+    "spark.buffer.pageSize": "2m",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+}
 
 
 def build_session(name: str = "skyledger", settings: Mapping[str, str] | None = None) -> SparkSession:

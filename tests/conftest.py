@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from skyledger.session import build_session
+from skyledger.session import SMALL_DATA_SETTINGS, build_session
 from tests.rough_tables import write_rough_copy
 from tests.support import data_dir
 
@@ -15,18 +15,15 @@ JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UsePa
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    folder = tmp_path_factory.mktemp("spark")
+    root = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.master": "local[*]",
-        "spark.sql.shuffle.partitions": "8",
-        "spark.checkpoint.dir": str(folder / "shared"),
-        "spark.sql.warehouse.dir": str(folder / "warehouse"),
-        "spark.ui.showConsoleProgress": "false",
+        "spark.checkpoint.dir": str(root / "shared"),
+        "spark.sql.warehouse.dir": str(root / "warehouse"),
         "spark.driver.memory": "3g",
         "spark.driver.extraJavaOptions": JVM_OPTIONS,
-        "spark.sql.codegen.cache.maxEntries": "2000",
     }
-    session = build_session("skyledger-tests", settings)
+    session = build_session("skyledger-tests", SMALL_DATA_SETTINGS | settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

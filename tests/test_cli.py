@@ -95,3 +95,10 @@ def test_the_live_commands_work_together(spark, tmp_path, query, capsys, caplog)
 def test_a_plan_runs_by_name(spark, capsys):
     assert main(["plan", "store_metrics", data_dir("sf0.001")]) == 0
     assert "unique_governorates" in capsys.readouterr().out
+
+
+def test_a_plan_can_be_given_another_present(spark, tmp_path):
+    for name in ("partition_row_counts", "stream_health_monitor"):
+        assert main(["plan", name, data_dir("sf0.001"), "--now=2030-01-01", f"--output={tmp_path}/{name}"]) == 0
+    assert spark.read.parquet(f"{tmp_path}/partition_row_counts").isEmpty()
+    assert tuples(spark.read.parquet(f"{tmp_path}/stream_health_monitor"), "producer_ok", "recent_rows") == [(False, 0)]
