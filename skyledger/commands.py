@@ -142,10 +142,10 @@ def sql(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def unused(spark: SparkSession, args: argparse.Namespace) -> None:
-    """List the folders that no table uses any more. Run it while no job is writing."""
+    """List the files and folders that no table uses any more. Run it while no job is writing."""
     for table in _tables(spark, args).values():
-        for folder in table.unused_folders():
-            print(folder)
+        for path in table.unused_paths():
+            print(path)
 
 
 def plan(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -23,7 +23,7 @@ class FileSystem:
     def __init__(self, spark: SparkSession, root: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._client = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
-        self._own_folders: set[str] = set()
+        self._made: set[str] = set()
 
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at the path."""
@@ -60,21 +60,18 @@ class FileSystem:
         if self.exists(path) or not self._client.rename(draft, self._path(path)):
             self._client.delete(draft, False)
             raise FileExistsError(path)
+        self._made.add(path)
 
     def new_folder(self, prefix: str) -> str:
-        """A path that starts with `prefix` and that nothing has used yet. What is written there, this object `owns`."""
+        """A path that starts with `prefix` and that nothing has used yet, for the caller to write to."""
         folder = f"{prefix}{uuid.uuid4().hex}"
-        self._own_folders.add(folder)
+        self._made.add(folder)
         return folder
 
-    def owns(self, folder: str) -> bool:
-        """Whether a folder is one that `new_folder` gave out, or lies directly in one."""
-        return folder in self._own_folders or folder.rpartition("/")[0] in self._own_folders
-
-    def remove_own(self, folder: str) -> None:
-        """Remove a folder if this object `owns` it. Any other is left where it is."""
-        if self.owns(folder):
-            self._client.delete(self._path(folder), True)
+    def remove_own(self, path: str) -> None:
+        """Remove a file or folder that this very object made, or a folder directly in one. Any other path stays."""
+        if path in self._made or path.rpartition("/")[0] in self._made:
+            self._client.delete(self._path(path), True)
 
     def _entries(self, folder: str) -> list:
         if not self.exists(folder):

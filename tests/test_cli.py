@@ -40,6 +40,7 @@ def test_batch_runs_pick_up_new_files_and_report_failed_tests(tmp_path, batch, q
     warehouse = f"--warehouse={tmp_path}/warehouse"
     star = """SELECT region_name, date_key, temperature_2m_mean
               FROM fact_weather JOIN dim_governorate USING (governorate_key)"""
+    # The junk line is made up for this test.
     write_files(tmp_path / "lake", {"weather_1.csv": weather("Aber,2024-05-01,30", "Open Sea,2024-05-01,9", "junk,")})
     write_files(tmp_path / "inbox", {"weather_2.csv": weather("old aber,2024-05-01,20")})
     assert main(batch) == 0

@@ -80,6 +80,7 @@ def test_invalid_messages_get_the_first_reason_that_applies(spark):
 
 
 def test_a_wrongly_typed_field_is_null_and_spoils_no_other(spark):
+    # This message is made up for the test.
     wrong = {"weather_main": 5, "base": {"a": 1}, "sys_country": True, "main_pressure": 1011.0, "visibility": [1]}
     wrong |= {"main_humidity": "50", "main_temp_min": "NaN", "cod": 2**40, "recorded_at": "2025-02-30 10:00:00"}
     right = {"main_temp": 21.345, "wind_speed": -1.005, "coord_lon": 1.23456, "main_temp_max": 30, "id": 7}
@@ -162,6 +163,7 @@ def test_published_messages_equal_a_plain_python_flattening(spark, tmp_path):
 
 
 def test_failed_answers_are_counted_and_set_aside_once(spark, tmp_path, tables):
+    # These answers are made up for this test.
     cases = [("Aber", None, None), ("Aber", 500, "{}"), ("Aber", 200, "{}")]
     cases += [("aber", 200, '{"a":1}'), ("Aber", 200, '{"a":1}')]
     answers = frame(spark, "provider_responses", [(n, 1, place, NOON, *rest) for n, (place, *rest) in enumerate(cases)])

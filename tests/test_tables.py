@@ -1,5 +1,6 @@
 """Stored tables and the keyed changes to them."""
 
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -50,7 +51,7 @@ def test_a_stopped_write_changes_nothing_and_its_folder_is_listed(spark, tmp_pat
         upsert(table, frame(spark, SCHEMA, [(1, "lost")]), ["id"], marks={"step": 2})
     reopened = open_table(spark, tmp_path)
     assert (tuples(reopened.read()), reopened.marks) == (FIRST_ROWS, {"step": 1})
-    assert len(reopened.unused_folders()) == 1
+    assert len(reopened.unused_paths()) == 1
 
 
 def test_columns_can_be_added_but_not_retyped(spark, table):
@@ -86,7 +87,16 @@ def test_dropping_frees_only_what_the_same_run_wrote(spark, tmp_path, table):
     later_run.drop(["1"])
     assert later_run.read().isEmpty()
     assert not own.exists()
-    assert later_run.unused_folders() == [str(foreign)]
+    assert later_run.unused_paths() == [f"{table.path}/versions/1.json", f"{table.path}/versions/2.json", str(foreign)]
+
+
+def test_a_long_run_frees_its_replaced_files_without_confusing_an_idle_reader(spark, tmp_path, table, monkeypatch):
+    monkeypatch.setattr("skyledger.sources.table.READER_GRACE", timedelta(0))
+    idle = open_table(spark, tmp_path)
+    assert idle.version == 1
+    for value in "xy":
+        table.overwrite(frame(spark, SCHEMA, [(1, value)]))
+    assert (table.unused_paths(), tuples(idle.read())) == ([], [(1, "y")])
 
 
 def test_a_table_cannot_be_opened_with_another_partitioning(spark, table):

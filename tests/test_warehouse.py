@@ -45,6 +45,7 @@ def versions(warehouse):
 def test_each_file_is_loaded_once_even_after_a_stop(spark, tmp_path, warehouse, stop_at):
     files = FolderFiles(spark, write_files(tmp_path / "in", {"weather_1.csv": weather_file("Aber,2024-05-01,1")}))
     assert load_bronze(warehouse, WEATHER, files) == 1
+    # The bad line is made up for this test.
     later = {
         "weather_2.csv": weather_file("Aber,2024-05-01,2", "Aber,soon,3"),
         "weather_3.csv": "",
