@@ -2,7 +2,7 @@
 
 import argparse
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
@@ -15,6 +15,7 @@ from skyledger.streaming.store import RETENTION
 from skyledger.warehouse.layout import PERIODS
 
 Command = Callable[[SparkSession, argparse.Namespace], int | None]
+AddOptions = Callable[[argparse.ArgumentParser], None]
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -22,7 +23,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="skyledger", description=__doc__)
     subparsers = parser.add_subparsers(required=True, metavar="command")
 
-    def command(function: Command, *shared: Callable[[argparse.ArgumentParser], None]) -> Callable[..., object]:
+    def command(function: Command, *shared: AddOptions) -> Callable[..., object]:
         options = subparsers.add_parser(function.__name__, help=function.__doc__, description=function.__doc__)
         options.set_defaults(command=function)
         for add_options in shared:
@@ -42,8 +43,7 @@ def build_parser() -> argparse.ArgumentParser:
     option = command(commands.check, _period_option, _output_options)
     option("--warehouse", required=True, help="root folder of the warehouse")
 
-    option = command(commands.report, _period_option, _now_option, _output_options)
-    option("name", choices=sorted(commands.REPORTS), metavar="name", help="one of: %(choices)s")
+    option = command(commands.report, _one_of(commands.REPORTS), _period_option, _now_option, _output_options)
     option("--warehouse", required=True, help="root folder of the warehouse")
 
     option = command(commands.places, _partitions_option, _output_options)
@@ -67,8 +67,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     command(commands.monitor, _topic_options, _live_option, _now_option)
 
-    option = command(commands.panel, _live_option, _now_option, _output_options)
-    option("name", choices=sorted(commands.PANELS), metavar="name", help="one of: %(choices)s")
+    option = command(commands.panel, _one_of(commands.PANELS), _live_option, _now_option, _output_options)
     option("--hours", type=float, default=6, help="length of the range that ends now; default: %(default)s")
     option("--governorates", help="regular expression that has to match a whole name")
     option("--only-partitions", help="comma-separated partitions for the throughput panel")
@@ -78,8 +77,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     command(commands.unused, _table_options)
 
-    option = command(commands.plan, _output_options)
-    option("name", choices=sorted(commands.PLANS), metavar="name", help="one of: %(choices)s")
+    option = command(commands.plan, _one_of(commands.PLANS), _output_options)
     option("data_dir", help="folder with the input tables")
     option("--now", type=_instant, default=NOW, help="ISO time at which the tables were taken; default: %(default)s")
     return parser
@@ -93,6 +91,17 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return args.command(SparkSession.getActiveSession() or build_session(), args) or 0
 
 
+def _one_of(functions: Mapping[str, Callable]) -> AddOptions:
+    """The argument that names one of some functions; the command's help says what each does."""
+
+    def add_name(options: argparse.ArgumentParser) -> None:
+        options.add_argument("name", choices=functions, metavar="name", help="one of those listed below")
+        options.formatter_class = argparse.RawDescriptionHelpFormatter
+        options.epilog = "\n".join(f"{name}\n    {each.__doc__.splitlines()[0]}" for name, each in functions.items())
+
+    return add_name
+
+
 def _topic_options(options: argparse.ArgumentParser) -> None:
     options.add_argument("--topic", required=True, help="a Kafka topic or, without --kafka, a Parquet folder")
     options.add_argument("--kafka", metavar="SERVERS", help="Kafka's bootstrap servers")

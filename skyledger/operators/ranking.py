@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from skyledger.sources.workspace import materialize
 
-# Figures that agree to this many decimals are tied, so that the order of a sum decides no rank.
+# Figures that agree to this many decimals are tied.
 RANK_DECIMALS = 6
+# Digits beyond these depend on the order of a sum. They go first, lest they tip a figure that lies halfway.
+_RELIABLE_DECIMALS = 9
 
 
 def number_distinct(rows: DataFrame, position: str, within: Sequence[str] = ()) -> DataFrame:
@@ -31,7 +33,10 @@ def add_ranks(rows: DataFrame, figures: Mapping[str, Column], within: Sequence[s
     Negate a figure to rank its highest value first. Rows compete only with those that have the same
     non-null `within` columns. All figures are ranked in one pass, and tied rows count as one value.
     """
-    rounded = {name: F.round(value.cast("double"), RANK_DECIMALS) for name, value in figures.items()}
+    rounded = {
+        name: F.round(F.round(value.cast("double"), _RELIABLE_DECIMALS), RANK_DECIMALS)
+        for name, value in figures.items()
+    }
     entries = materialize(rows.withColumns(rounded)).unpivot(rows.columns, list(figures), "figure", "value")
     group = [*within, "figure"]
     values = entries.where("value IS NOT NULL").groupBy(*group, "value").count()

@@ -6,6 +6,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# `spread` splits one task's rows over at most this many, so that a tiny batch does not wake a whole cluster.
+MAX_FAN_OUT = 16
+
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """The rows of all parts, matched by column name; a column that a part lacks is null there."""
@@ -38,4 +41,4 @@ def spread(rows: DataFrame, *identity: str, scan: DataFrame | None = None) -> Da
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = (rows if scan is None else scan).rdd.getNumPartitions()
-    return rows.repartition(cores, *identity) if tasks <= cores else rows
+    return rows.repartition(min(cores, tasks * MAX_FAN_OUT), *identity) if 0 < tasks <= cores else rows

@@ -5,9 +5,12 @@ WITH years AS (
 )
 SELECT *,
        CASE WHEN avg_temperature IS NOT NULL
-            THEN rank() OVER (PARTITION BY obs_year ORDER BY round(avg_temperature, 6) DESC) END AS heat_rank,
+            THEN rank() OVER (PARTITION BY obs_year ORDER BY round(avg_temperature::DECIMAL(30, 9), 6) DESC)
+       END AS heat_rank,
        CASE WHEN total_precipitation IS NOT NULL
-            THEN rank() OVER (PARTITION BY obs_year ORDER BY round(total_precipitation, 6) DESC) END AS rain_rank,
+            THEN rank() OVER (PARTITION BY obs_year ORDER BY round(total_precipitation::DECIMAL(30, 9), 6) DESC)
+       END AS rain_rank,
        CASE WHEN avg_wind_speed IS NOT NULL
-            THEN rank() OVER (PARTITION BY obs_year ORDER BY round(avg_wind_speed, 6) DESC) END AS wind_rank
+            THEN rank() OVER (PARTITION BY obs_year ORDER BY round(avg_wind_speed::DECIMAL(30, 9), 6) DESC)
+       END AS wind_rank
 FROM years

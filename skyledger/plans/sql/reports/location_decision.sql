@@ -7,9 +7,9 @@ WITH sites AS (
          USING (governorate)
     WHERE COLUMNS(*) IS NOT NULL
 ), ranked AS (
-    SELECT *, rank() OVER (ORDER BY round(avg_irradiance, 6) DESC) AS sun_rank,
-           rank() OVER (ORDER BY round(avg_pm2_5, 6)) AS air_rank,
-           rank() OVER (ORDER BY round(comfortable_share, 6) DESC) AS comfort_rank
+    SELECT *, rank() OVER (ORDER BY round(avg_irradiance::DECIMAL(30, 9), 6) DESC) AS sun_rank,
+           rank() OVER (ORDER BY round(avg_pm2_5::DECIMAL(30, 9), 6)) AS air_rank,
+           rank() OVER (ORDER BY round(comfortable_share::DECIMAL(30, 9), 6) DESC) AS comfort_rank
     FROM sites
 )
 SELECT *, rank() OVER (ORDER BY sun_rank + air_rank + comfort_rank) AS overall_rank FROM ranked

@@ -51,12 +51,12 @@ class KafkaTopic:
         to_kafka(messages).write.format("kafka").options(**self.write_options()).save()
 
     def read_options(self) -> dict[str, str]:
-        """Expired offsets are skipped, and a partition's backlog is split over all cores."""
+        """Expired offsets are skipped, and a partition's backlog is split into two tasks per core."""
         return {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "failOnDataLoss": "false",
-            "minPartitions": str(self.spark.sparkContext.defaultParallelism),
+            "minPartitions": str(2 * self.spark.sparkContext.defaultParallelism),
             **self.options,
         }
 

@@ -46,8 +46,8 @@ def test_ranks_across_slices_equal_a_brute_force_count(spark, many_slices):
 
 
 def test_figures_that_agree_to_six_decimals_share_a_rank(spark):
-    rows = frame(spark, "x double", [(0.1 + 0.2,), (0.3,), (0.300001,)])
-    assert tuples(add_ranks(rows, {"place": F.col("x")}), "place") == [(1,), (1,), (3,)]
+    rows = frame(spark, "x double", [(0.1 + 0.2,), (0.3,), (0.300001,), (3.5434374999999996,), (3.5434375,)])
+    assert tuples(add_ranks(rows, {"place": F.col("x")}), "place") == [(1,), (1,), (3,), (4,), (4,)]
 
 
 def test_positions_follow_code_points_without_gaps(spark, many_slices):
