@@ -17,6 +17,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A small batch that touches many partitions is still written by many tasks.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # Cached batches get as many partitions as their size calls for.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # The default, INT96, has no statistics, so time filters could skip no row group.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording a Python call site for every column expression slows the planning of each micro-batch.

@@ -31,6 +31,7 @@ OUTCOMES = {
     "bad_body": "bad_bodies",
     "unknown_place": "unknown_places",
 }
+_EMPTY_OBJECT = r"\A\s*+\{\s*+\}"
 
 
 def failed_answer_table(spark: SparkSession, path: str) -> Table:
@@ -111,16 +112,16 @@ def members_by_partition(assignments: DataFrame) -> DataFrame:
 def _with_outcome(responses: DataFrame, assignments: DataFrame, layout: Layout) -> DataFrame:
     """Add the parsed `answer`, the `kafka_partition` and the first of the `OUTCOMES` that applies."""
     status = F.col("http_status")
-    outcome = (
+    failure = (
         F.when(status.isNull(), "timeout")
         .when(status >= 400, "http_error")
-        .when(~is_whole_object("body", "answer") | F.col("body").rlike(r"\A\s*+\{\s*+\}"), "bad_body")
-        .when(F.col("kafka_partition").isNull(), "unknown_place")
-        .otherwise("published")
+        .when(~is_whole_object("body", "answer") | F.col("body").rlike(_EMPTY_OBJECT), "bad_body")
     )
-    routed = spread(responses, "response_id").join(assignments, "place_name", "left")
-    parsed = with_column_once(routed, "answer", parse_object(F.when(status < 400, F.col("body")), layout))
-    return parsed.withColumn("outcome", outcome)
+    answer = parse_object(F.when(status < 400, F.col("body")), layout)
+    # Parsing comes before the join, so that its cost does not fall on the tasks of a hot place.
+    parsed = with_column_once(spread(responses, "response_id"), "answer", answer).withColumn("outcome", failure)
+    routing = F.when(F.col("kafka_partition").isNull(), "unknown_place").otherwise("published")
+    return parsed.join(assignments, "place_name", "left").withColumn("outcome", F.coalesce("outcome", routing))
 
 
 def _answer_layout() -> Layout:

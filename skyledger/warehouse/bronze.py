@@ -11,6 +11,7 @@ from skyledger.operators.reshape import union_all
 from skyledger.session import cached, concurrently
 from skyledger.sources.csv_files import Files
 from skyledger.sources.table import Table
+from skyledger.sources.workspace import materialize
 from skyledger.warehouse.datasets import Dataset
 from skyledger.warehouse.layout import Warehouse, loads_after
 
@@ -29,6 +30,11 @@ def load_bronze(warehouse: Warehouse, dataset: Dataset, files: Files) -> int:
     pending = files.names().where(dataset.owns_file())
     if history.exists:
         pending = pending.join(history.read(), "file_name", "left_anti")
+    pending = materialize(pending)
+    file_count = pending.count()
+    if file_count == 0 and history.exists:
+        return 0
+
     finished = history.marks
     marks = {"load_no": finished.get("load_no", 0) + 1, "loaded_at": next_stamp(bronze.marks.get("loaded_at"))}
     stamps = {"load_no": F.lit(marks["load_no"]), "load_timestamp": wall_clock(marks["loaded_at"])}
@@ -37,17 +43,13 @@ def load_bronze(warehouse: Warehouse, dataset: Dataset, files: Files) -> int:
         unfinished = table.chunks(loads_after(table, finished.get("loaded_at")))
         table.replace(unfinished, rows.withColumns(stamps), marks=marks)
 
-    with cached(pending):
-        file_count = pending.count()
-        if file_count == 0 and history.exists:
-            return 0
-        body = files.lines(pending).where("line_no != 1 AND line_text != ''")
-        parsed = parse_lines(body, dataset.fields).withColumn("line_text", F.expr("nvl2(reason, line_text, NULL)"))
-        with cached(parsed):
-            good = parsed.where("reason IS NULL").drop("reason", "line_text")
-            bad = parsed.where("reason IS NOT NULL").select("file_name", "line_no", "reason", "line_text")
-            concurrently(warehouse.spark, lambda: store(bronze, good), lambda: store(quarantine, bad))
-            history.append(_file_outcomes(pending, parsed).withColumns(stamps), marks)
+    parsed = parse_lines(files.lines(pending).where("line_no != 1 AND line_text != ''"), dataset.fields)
+    # Only bad lines need their text, so the others are cached without it.
+    with cached(parsed.withColumn("line_text", F.expr("nvl2(reason, line_text, NULL)"))) as lines:
+        good = lines.where("reason IS NULL").drop("reason", "line_text")
+        bad = lines.where("reason IS NOT NULL").select("file_name", "line_no", "reason", "line_text")
+        concurrently(warehouse.spark, lambda: store(bronze, good), lambda: store(quarantine, bad))
+        history.append(_file_outcomes(pending, lines).withColumns(stamps), marks)
     log.info("Load %d of %s took %d files.", marks["load_no"], dataset.name, file_count)
     return file_count
 
