@@ -43,18 +43,26 @@ class FileSystem:
 
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
+        return self.read_bytes(path).decode()
+
+    def read_bytes(self, path: str) -> bytes:
+        """The content of a small file."""
         stream = self._client.open(self._path(path))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
     def create_text(self, path: str, text: str) -> None:
+        """Make a new UTF-8 file, as `create_bytes` does."""
+        self.create_bytes(path, text.encode())
+
+    def create_bytes(self, path: str, content: bytes) -> None:
         """Make a new file appear whole or not at all; raise `FileExistsError` if the name is taken."""
         draft = self._path(f"{path}.{uuid.uuid4().hex}.draft")
         stream = self._client.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists(path) or not self._client.rename(draft, self._path(path)):
