@@ -5,13 +5,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm import byte_bpe
+from skyledger.llm import byte_bpe, language_model
 from skyledger.llm.decontamination import find_contamination
+from skyledger.llm.language_id import LanguageIdentifier
+from skyledger.llm.licenses import scan_licenses
+from skyledger.llm.minhash import find_near_duplicates
+from skyledger.llm.nn_descent import Descent, find_similar_vectors
 from skyledger.llm.secrets import BASE_KINDS, find_secrets, secrets_by_document
 from skyledger.llm.token_counts import count_tokens
+from skyledger.llm.toxicity import ToxicityModel
+from skyledger.sources.workspace import work_folder
 
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
 PIECE_MODEL = "piece_bpe_32k.model"
+TOXIC_FROM = 0.3
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -24,11 +31,70 @@ def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
     return f"{tokenizer_dir or 'file://' + os.path.abspath(os.environ['TOKENIZER_DIR'])}/{name}"
 
 
+def held_out(folds: int) -> Column:
+    """Whether a document belongs to the one of `folds` folds that models do not learn from, so as to be tested on it."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(2).alias("held_out")
+
+
 def secrets_of_sources(docs: DataFrame) -> DataFrame:
     """The findings of `find_secrets`, where `source` is a repository named `owner/name`, or its own owner."""
     return find_secrets(docs, repository=F.col("source"), owner=F.substring_index("source", "/", 1))
 
 
+def license_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document quotes, with the span and the coverage of each match."""
+    licenses = F.array_sort(F.array_distinct("matches.license"))
+    spans = F.transform("matches", lambda match: F.concat_ws(":", *(match[name] for name in ("license", "start", "end"))))
+    return scan_licenses(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        F.size("matches").cast("long").alias("n_matches"),
+        F.array_join(licenses, ",").alias("licenses"),
+        F.array_max("matches.coverage").alias("best_coverage"),
+        F.array_join(spans, ",").alias("spans"),
+        F.array_join(F.col("matches.coverage").cast("array<string>"), ",").alias("coverages"),
+    )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, as learned from three quarters of the documents."""
+    docs = read_table(spark, data_dir, "documents")
+    predictions = LanguageIdentifier.fit(docs.where(~held_out(4))).predict(docs)
+    return predictions.select("doc_id", held_out(4), "lang_pred", "score", "family")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, as learned from three quarters of the labels, and its nearest example."""
+    docs = read_table(spark, data_dir, "documents")
+    scores = ToxicityModel.fit(docs, read_table(spark, data_dir, "labels").where(~held_out(4))).score(docs)
+    nearest = F.get("evidence", 0)
+    return scores.select(
+        "doc_id",
+        held_out(4),
+        "score",
+        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
+        *(nearest[name].alias(f"nearest_{name}") for name in ("doc_id", "cosine", "toxic")),
+    )
+
+
+def trigram_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a trigram model of six sevenths of the documents."""
+    docs = read_table(spark, data_dir, "documents")
+    model, scores = language_model.train(docs, ~held_out(7), work_folder(spark, "trigrams"))
+    train_tokens = F.lit(model.shards.unigrams.n_tokens).cast("long").alias("train_tokens")
+    return scores.select("doc_id", held_out(7), "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, at a similarity of 0.85 over five-word shingles."""
+    return find_near_duplicates(read_table(spark, data_dir, "documents"), threshold=0.85)
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links at a cosine of 0.9 and its group, with the recall that the audit measured."""
+    found = find_similar_vectors(read_table(spark, data_dir, "embeddings"), Descent(threshold=0.9))
+    return found.groups.withColumn("audited_recall", F.lit(found.recall))
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in a ten-word window of a benchmark item, and of which items."""
     found = find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))

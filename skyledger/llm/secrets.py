@@ -109,10 +109,12 @@ def secrets_by_document(docs: DataFrame, findings: DataFrame) -> DataFrame:
     return keys.join(spans, same, "left").select("doc_id", F.coalesce("spans", F.array()).alias("spans"))
 
 
-def redact(docs: DataFrame, findings: DataFrame, mask: str = "[REDACTED]") -> DataFrame:
+def redact(
+    docs: DataFrame, findings: DataFrame, mask: str = "[REDACTED]", length_column: str | None = None
+) -> DataFrame:
     """All rows and columns of `docs`, with a mask in place of each reported finding; overlapping ones share one.
 
-    Texts without findings, null ones included, stay as they are.
+    `length_column` is set to the length of each changed text. Rows without findings stay as they are.
     """
     earlier = Window.partitionBy(*_DOCUMENT).orderBy("start", "kind_order").rowsBetween(Window.unboundedPreceding, -1)
     kept_stretch = F.when(F.col("start") >= F.col("covered"), F.struct("covered", "start"))
@@ -137,11 +139,13 @@ def redact(docs: DataFrame, findings: DataFrame, mask: str = "[REDACTED]") -> Da
     masked = F.concat_ws(mask, stretches, F.substr(text, F.col("cut.tail") + 1))
     same = F.col("doc.doc_id").eqNullSafe(F.col("cut.doc_id"))
     same &= _text_key(F.col("doc.doc_id").cast("long"), text) == F.col("cut.text_key")
-    cleaned = F.when(F.col("cut.tail").isNull(), text).otherwise(masked).alias("text")
-    named = docs.alias("doc")
-    return named.join(cuts.alias("cut"), same, "left").select(
-        *(cleaned if name == "text" else F.col(f"doc.`{name}`") for name in docs.columns)
-    )
+    changes = {"text": masked, length_column: F.length(masked)}
+
+    def column(name: str) -> Column:
+        old = F.col(f"doc.`{name}`")
+        return F.when(F.col("cut.tail").isNull(), old).otherwise(changes[name]).alias(name) if name in changes else old
+
+    return docs.alias("doc").join(cuts.alias("cut"), same, "left").select(*map(column, docs.columns))
 
 
 def _text_key(doc_id: Column, text: Column) -> Column:
