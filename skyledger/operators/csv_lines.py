@@ -14,28 +14,30 @@ _SPELLINGS = {
     "date": r"\d{4}-\d\d-\d\d",
     "timestamp_ntz": r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d",
 }
-# Spark's tokenizer fails the task, even in permissive mode, on a line of more fields than this.
-_TOKENIZER_FIELDS = 20480
-_DIALECT = {"sep": ",", "quote": '"', "escape": '"', "columnNameOfCorruptRecord": "misshapen"}
+# A quote opens only at the start of a field, and counts only if it closes at the field's end.
+_QUOTED = r'"(?:[^"]++|"")*+"'
+_FIELD = rf"\G({_QUOTED}|[^,]*+),"
 
 
 def parse_lines(lines: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     """Add to each `line_text` its typed `fields`, by position, and the `reason` why it is bad, if any.
 
     An empty field is null. The reason is 'field_count', or else 'bad_value' if a field does not
-    fit its type.
+    fit its type. One pattern splits lines of any length, as Spark's own tokenizer fails on very many fields.
     """
-    line = F.col("line_text")
-    schema = ", ".join(f"`{name}` string" for name in (*fields, "misshapen"))
-    separators = F.regexp_count(F.regexp_replace(line, '"[^"]*+"', ""), F.lit(","))
-    fits_tokenizer = (F.octet_length(line) < _TOKENIZER_FIELDS) | (separators < len(fields))
-    split = with_column_once(lines, "raw", F.when(fits_tokenizer, F.from_csv(line, schema, _DIALECT)))
-
-    values = [f"{_typed_value(f'raw.`{name}`', kind)} AS `{name}`" for name, kind in fields.items()]
-    unfit = " OR ".join(f"(raw.`{name}` IS NOT NULL AND `{name}` IS NULL)" for name in fields)
-    misshapen = F.expr("raw IS NULL OR raw.misshapen IS NOT NULL")
-    reason = F.when(misshapen, "field_count").when(F.expr(unfit), "bad_value")
-    return split.selectExpr("*", *values).withColumn("reason", reason).drop("raw")
+    split = with_column_once(lines, "raw", F.expr(f"regexp_extract_all(line_text || ',', r'{_FIELD}')"))
+    texts = {name: f"`{name} as written`" for name in fields}
+    written = (f"{_unquoted(f'get(raw, {position})')} AS {text}" for position, text in enumerate(texts.values()))
+    values = (f"{_typed_value(texts[name], kind)} AS `{name}`" for name, kind in fields.items())
+    unfit = " OR ".join(f"({text} IS NOT NULL AND `{name}` IS NULL)" for name, text in texts.items())
+    reason = F.when(~F.array_size("raw").eqNullSafe(len(fields)), "field_count").when(F.expr(unfit), "bad_value")
+    typed = split.selectExpr("*", *written).selectExpr("*", *values)
+    return typed.select(*lines.columns, *fields, reason.alias("reason"))
+
+
+def _unquoted(field: str) -> str:
+    quoted = rf"""startswith({field}, '"') AND {field} RLIKE r'\A{_QUOTED}\z'"""
+    return f"""nullif(IF({quoted}, replace(substr({field}, 2, length({field}) - 2), '""', '"'), {field}), '')"""
 
 
 def _typed_value(text: str, kind: str) -> str:

@@ -156,6 +156,23 @@ def test_csv_lines_are_typed_or_given_a_reason(spark):
     assert {row[0]: row[1:] for row in tuples(parsed.where("reason IS NULL"), "line_text", *fields)} == good
 
 
+@pytest.mark.parametrize("length", [3, 100, 21_000, 300_000])
+def test_a_line_is_judged_by_one_rule_at_every_length(spark, length):
+    # The lines with stray quotes are made up for this test.
+    name = "a" * length
+    expected = {
+        'x"' + "," * length + '"y': ("field_count", None),
+        f'1,"{name},b': ("field_count", None),
+        f'1,"{name},b"': (None, f"{name},b"),
+        '1,"' + '""' * length + '"': (None, '"' * length),
+        f'1,{name}"b': (None, f'{name}"b'),
+    }
+    lines = frame(spark, "line_text string", [(line,) for line in expected])
+    parsed = parse_lines(lines, {"n": "int", "city": "string"})
+    found = tuples(parsed.selectExpr("line_text", "reason", "IF(reason IS NULL, city, NULL)"))
+    assert {row[0]: row[1:] for row in found} == expected
+
+
 def test_any_fields_survive_quoting_and_parsing(spark):
     draw = random.Random(6)
 
