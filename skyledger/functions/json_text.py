@@ -18,28 +18,32 @@ _OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "co
 # What `from_json` makes of an array, object, boolean or number that stands where text should be.
 _MAYBE_NO_TEXT = r'\A(?:[\[{]|(?:true|false|-?\d[\d.eE+-]*+|"-?Infinity")\z)'
 _VARIANT_TYPES = {"string": "STRING", "int": "BIGINT", "bigint": "BIGINT"}
+_BLANKS = " \t\n\r"
+_NO_BRACE = r'[^{}"]++|"(?:[^"\\]++|\\.)*+"'
+# Braces that close at the end of the text, with up to two more levels within.
+_CLOSES_LAST = reduce(lambda inner, _: rf"\{{(?:{_NO_BRACE}|{inner})*+\}}", range(3), "(?!)")
 
 
 def parse_object(text: Column, layout: Layout) -> Column:
-    """Parse a text once, for `is_whole_object` and `field_sql` to look into.
-
-    The text is parsed as the first element of an array. The end mark behind it is the second
-    element only if the text was exactly one value.
-    """
-    wrapped = F.concat(F.lit('{"elements":['), text, F.lit(',{"end_of_text":true}]}'))
-    element = _struct_type({**layout, "end_of_text": "boolean"})
-    return F.from_json(wrapped, f"elements array<{element}>, flawed string", _OPTIONS)
+    """Parse a text once, for `is_whole_object` and `field_sql` to look into."""
+    return F.from_json(text, _struct_type({**layout, "flawed": "string"}), _OPTIONS)
 
 
 def is_whole_object(text: str, parsed: str) -> Column:
     """Whether the column `text`, of which `parsed` is the parsed form, is exactly one complete object.
 
-    The parser skips over wrong types and broken syntax alike. Where it skipped anything, a second
-    pass that reads no values tells the two apart.
+    The parser flags wrong types and broken syntax alike; a pass that reads no values tells the two apart.
+    Nothing follows the object if it is incomplete without the text's last character. A failing parse is
+    slow, so matching braces settle that for the usual shallow objects.
     """
-    intact = f"IF({parsed}.flawed IS NULL, true, json_object_keys({text}) IS NOT NULL)"
-    one_object = f"get({parsed}.elements, 0) IS NOT NULL AND get({parsed}.elements, 1).end_of_text IS TRUE"
-    return F.expr(f"{one_object} AND {intact}")
+
+    def starts_with_object(candidate: Column) -> Column:
+        return parse_object(candidate, {})["flawed"].isNull()
+
+    trimmed = F.btrim(F.col(text), F.lit(_BLANKS))
+    intact = F.col(f"{parsed}.flawed").isNull() | starts_with_object(trimmed)
+    ends_there = trimmed.rlike(rf"\A{_CLOSES_LAST}\z") | ~starts_with_object(F.left(trimmed, F.length(trimmed) - 1))
+    return F.when(trimmed.startswith("{") & intact, ends_there).otherwise(False)
 
 
 def field_sql(text: str, parsed: str, path: str, spark_type: str) -> str:
@@ -47,7 +51,7 @@ def field_sql(text: str, parsed: str, path: str, spark_type: str) -> str:
 
     Only a text field that could have been something else, such as "12", is looked up a second time.
     """
-    value = f"get({parsed}.elements, 0).{path}"
+    value = f"{parsed}.{path}"
     if spark_type != "string":
         return value
     as_variant = reduce(lambda inner, name: {name: inner}, reversed(path.split(".")), "variant")

@@ -85,6 +85,7 @@ def _messages() -> list[dict]:
     ]
     texts += [" ", "null", "{}", texts[0] + "}"]
     texts += ['{"governorate": 1, "timestamp": 1}', '{"governorate": "A", "timestamp": 1.0}']
+    texts += ['{"x":1}],"elements":[' + texts[0], texts[0] + ',{"end_of_text":true}']
     return [
         {
             "kafka_offset": -number,
@@ -100,7 +101,7 @@ def _landed_files() -> dict[str, list[tuple]]:
     # These odd and broken lines are made up for the tests.
     measures = ",1" * 14
     keys = ('"The ""Old"", Port",2031-01-01', '"",2024-02-29', "A,2023-02-29")
-    lines = ["header", *(key + measures for key in keys), " "]
+    lines = ["header", *(key + measures for key in keys), " ", 'x"' + "," * 21_000 + '"y']
     return {
         "landing_files": [
             (-1, "inbox", "weather Écluse 100%.csv", NOW),

@@ -21,7 +21,9 @@ def damaged_texts():
         at = draw.randrange(len(SAMPLE) + 1)
         changed = SAMPLE[:at] + draw.choice(["", *"{}[]\",:.-e1x'\\ "]) + SAMPLE[at + draw.randrange(2) :]
         texts |= {changed, changed[: draw.randrange(len(changed))]}
-    return texts
+    deep = '{"name":"}","list":[{"a":{"b":{"c":{}}}}]}'
+    tails = ("", " \n", "}", "{}", ',{"end_of_text":true}', '],"elements":[{"name":"A"}')
+    return texts | {whole + tail for whole in (SAMPLE, deep, '{"flawed":"x"}') for tail in tails}
 
 
 def expected_fields(text):
