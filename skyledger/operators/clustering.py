@@ -45,8 +45,11 @@ def _stable_centres(points: DataFrame, groups: int) -> list[Point]:
     """Lloyd's iteration from the overall mean; a missing centre is put on the worst served point."""
     axes = points.columns
     means = [F.avg(F.col(axis).cast(_FIXED_POINT)).cast("double") for axis in axes]
-    centres = [(0.0,) * len(axes)]
+    centres, visited = [(0.0,) * len(axes)], set()
     while centres:
+        if tuple(centres) in visited:
+            raise ArithmeticError("Rounding makes the centres move in a circle, so no grouping is stable.")
+        visited.add(tuple(centres))
         assigned = _assign(points, axes, centres)
         if len(centres) < groups:
             farthest = assigned.where("distance > 0").orderBy(F.desc("distance"), *axes).select(*axes).first()

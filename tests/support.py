@@ -25,6 +25,8 @@ TOLERANCE = 1.5e-6
 
 def data_dir(scale: str) -> str:
     """The folder with the sample tables of one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
