@@ -42,16 +42,19 @@ def relationship(table: str, column: str, parent: str) -> Rule:
     return Rule(table, column, "relationships", parent)
 
 
-def failing_rows(tables: Mapping[str, DataFrame], rules: Sequence[Rule]) -> DataFrame:
-    """One row per failure: the rule, and as JSON the `failing_row` or the repeated value.
+def failing_rows(
+    tables: Mapping[str, DataFrame], rules: Sequence[Rule], traces: Mapping[str, Sequence[str]] | None = None
+) -> DataFrame:
+    """One row per failure: the rule, the `failing_value`, its `occurrences`, and as JSON the `failing_row`.
 
+    `traces` gives, by table, SQL for further columns that help to find a failing row.
     All not-null and relationship rules of a table share one scan of it.
     """
     parts = [_repeated_values(tables[rule.table_name], rule) for rule in rules if rule.rule_name == "unique"]
     for name in tables:
         row_rules = [rule for rule in rules if rule.table_name == name and rule.rule_name != "unique"]
         if row_rules:
-            parts.append(_broken_rows(tables[name], row_rules, tables))
+            parts.append(_broken_rows(tables[name], row_rules, tables, (traces or {}).get(name, ())))
     return union_all(parts)
 
 
@@ -69,10 +72,13 @@ def rule_results(failures: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 def _repeated_values(rows: DataFrame, rule: Rule) -> DataFrame:
     repeated = rows.groupBy(rule.column_name).count().where(f"count > 1 AND `{rule.column_name}` IS NOT NULL")
-    return repeated.selectExpr(*rule.labels, _as_json([rule.column_name, "count"]))
+    value = f"string(`{rule.column_name}`) AS failing_value"
+    return repeated.selectExpr(*rule.labels, value, "count AS occurrences", _as_json([rule.column_name, "count"]))
 
 
-def _broken_rows(rows: DataFrame, rules: Sequence[Rule], tables: Mapping[str, DataFrame]) -> DataFrame:
+def _broken_rows(
+    rows: DataFrame, rules: Sequence[Rule], tables: Mapping[str, DataFrame], trace: Sequence[str]
+) -> DataFrame:
     evidence = _as_json(rows.columns)
     verdicts = []
     for number, rule in enumerate(rules):
@@ -82,10 +88,10 @@ def _broken_rows(rows: DataFrame, rules: Sequence[Rule], tables: Mapping[str, Da
             known = tables[rule.parent].selectExpr(f"{value} AS {match}").distinct()
             rows = rows.join(known, F.expr(f"{value} = {match}"), "left")
             broken = f"{value} IS NOT NULL AND {match} IS NULL"
-        verdicts.append(f"IF({broken}, struct({', '.join(rule.labels)}), NULL)")
+        verdicts.append(f"IF({broken}, struct({', '.join(rule.labels)}, string({value}) AS failing_value), NULL)")
     broken_rules = ", ".join(verdicts)
     failing = rows.where(f"coalesce({broken_rules}) IS NOT NULL")
-    return failing.selectExpr(f"inline(array_compact(array({broken_rules})))", evidence)
+    return failing.selectExpr(f"inline(array_compact(array({broken_rules})))", "1L AS occurrences", *trace, evidence)
 
 
 def _as_json(columns: Sequence[str]) -> str:

@@ -8,7 +8,9 @@ import logging
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from skyledger.operators.reshape import union_all
 from skyledger.session import cached
 from skyledger.sources.table import Marks, Table
 
@@ -18,14 +20,11 @@ log = logging.getLogger(__name__)
 WRITES_PER_MERGE = 64
 
 
-def upsert(
-    table: Table, batch: DataFrame, keys: Sequence[str], *, within: Column | None = None, marks: Marks | None = None
-) -> None:
+def upsert(table: Table, batch: DataFrame, keys: Sequence[str], *, marks: Marks | None = None) -> None:
     """Insert the batch's new keys and replace the stored rows of the others.
 
-    Only key columns are searched, and only chunks that hold a replaced row are rewritten; a batch
-    of new keys is a plain append. `within` is a filter that all the batch's keys pass, which lets
-    the search skip row groups.
+    Only key columns are searched, and only files that hold a replaced row are rewritten; a batch
+    of new keys is a plain append.
     """
     if not table.chunks():
         table.append(batch, marks)
@@ -34,17 +33,37 @@ def upsert(
         sizes = table.partition_sizes(batch)
         if not sizes and not marks:
             return
-        batch_keys = batch.select(*keys)
-        stored = table.read_chunks(table.chunks(sizes))
-        if within is not None:
-            stored = stored.where(within)
-        replaced = dict(stored.join(batch_keys, list(keys), "left_semi").groupBy("chunk").count().collect())
-        kept = table.read_chunks(replaced).drop("chunk").join(batch_keys, list(keys), "left_anti") if replaced else None
-        table.replace(replaced, batch, kept, marks)
+        matched = table.read_chunks(table.chunks(sizes)).join(batch.select(*keys), list(keys), "left_semi")
+        replaced = dict(matched.groupBy("file").count().collect())
+        rewrite_files(table, replaced, batch.select(*keys), batch, marks)
     updated = sum(replaced.values())
     log.info("%s: %d rows inserted, %d updated.", table.path, sum(sizes.values()) - updated, updated)
 
 
+def rewrite_files(
+    table: Table, files: Collection[str], outdated: DataFrame, rows: DataFrame, marks: Marks | None = None
+) -> None:
+    """Add `rows`, and take the rows with an `outdated` key out of the files that hold them."""
+    kept = [table.read_chunks(files).drop("file").join(outdated, outdated.columns, "left_anti")] if files else []
+    table.replace(files, union_all([rows, *kept]), marks)
+
+
+def synchronise(table: Table, partitions: Collection[str], keys: DataFrame, rows: DataFrame) -> None:
+    """Make `rows` all that some partitions hold under some `keys`. A row that is stored already stays where it is."""
+    if not table.chunks(partitions):
+        table.append(rows)
+        return
+    whole = F.struct(*rows.columns)
+    stored = table.read_chunks(table.chunks(partitions)).join(keys, keys.columns, "left_semi")
+    compared = rows.select(*keys.columns, whole.alias("wanted")).join(
+        stored.select(*keys.columns, whole.alias("held"), "file"), keys.columns, "full"
+    )
+    with cached(compared.where("NOT wanted <=> held")) as changes:
+        if files := {row.file for row in changes.select("file").distinct().collect()}:
+            wanted = changes.where("wanted IS NOT NULL").select("wanted.*")
+            rewrite_files(table, files - {None}, changes.select(*keys.columns), wanted)
+
+
 def insert_new(table: Table, batch: DataFrame, keys: Sequence[str]) -> None:
     """Add the batch's rows whose key the table lacks; stored rows are never touched."""
     if table.chunks():
@@ -57,8 +76,8 @@ def replace_where(
 ) -> None:
     """Swap the `outdated` rows of some partitions for `rows`; no other partition is read."""
     chunks = table.chunks(partitions)
-    kept = table.read(partitions).where(~outdated.eqNullSafe(True)) if chunks else None
-    table.replace(chunks, rows, kept, marks)
+    kept = [table.read(partitions).where(~outdated.eqNullSafe(True))] if chunks else []
+    table.replace(chunks, union_all([rows, *kept]), marks)
 
 
 def merge_small_writes(table: Table, every: int = WRITES_PER_MERGE) -> None:
@@ -66,7 +85,7 @@ def merge_small_writes(table: Table, every: int = WRITES_PER_MERGE) -> None:
 
     A table's first write, which may be a bulk load, and the results of earlier merges are left alone.
     """
-    merged = table.marks.get("merged_through", 1)
+    merged = table.marks.get("merged_through", table.first_write)
     if table.version - merged >= every:
         small = table.chunks(after_version=merged)
-        table.replace(small, table.read_chunks(small).drop("chunk"), marks={"merged_through": table.version + 1})
+        table.replace(small, table.read_chunks(small).drop("file"), marks={"merged_through": table.version + 1})

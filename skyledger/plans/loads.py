@@ -13,18 +13,18 @@ from skyledger.warehouse import dimensions
 from skyledger.warehouse.bronze import load_bronze
 from skyledger.warehouse.datasets import AIR, DATASETS, SOLAR, WEATHER, Dataset
 from skyledger.warehouse.facts import load_fact
-from skyledger.warehouse.job import load_files, run_batch, transform
+from skyledger.warehouse.job import load_files, rebuild_dimensions, run_batch, transform
 from skyledger.warehouse.lake import Lake, inventory
 from skyledger.warehouse.layout import Warehouse, over_datasets
-from skyledger.warehouse.quality import check_gold
+from skyledger.warehouse.quality import check_gold, stored_failures
 from skyledger.warehouse.silver import load_silver
-from skyledger.warehouse.summaries import Snapshot, changes_between, layer_summary
+from skyledger.warehouse.summaries import Snapshot, changes_between, key_changes_between, layer_summary
 
 
 def batch_warehouse_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole batch job from CSV files to tested star tables; rows, rejects and failed tests per table."""
     inputs = Inputs(spark, data_dir)
-    return run_batch(_new_warehouse(spark), inputs.files("inbox"), _new_lake(inputs, packed=True), inputs.lookups())
+    return run_batch(_new_warehouse(spark), inputs.files("inbox"), _new_lake(inputs), inputs.lookups())
 
 
 def landing_upload_sync(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,6 +126,14 @@ def gold_quality_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_gold(warehouse)
 
 
+def gold_test_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the star schema and run its 32 tests; the stored failures, each with the key of its row."""
+    inputs, warehouse = Inputs(spark, data_dir), _new_warehouse(spark)
+    transform(warehouse, inputs.all_bronze(), inputs.lookups())
+    check_gold(warehouse)
+    return stored_failures(warehouse)
+
+
 def warehouse_incremental_run(spark: SparkSession, data_dir: str, split: datetime = FIRST_RUN_BEFORE) -> DataFrame:
     """Build a warehouse from the loads before `split`, then update it; what that inserted, updated and skipped."""
     inputs, warehouse = Inputs(spark, data_dir), _new_warehouse(spark)
@@ -135,6 +143,16 @@ def warehouse_incremental_run(spark: SparkSession, data_dir: str, split: datetim
     return changes_between(before, Snapshot.of(warehouse))
 
 
+def warehouse_dimension_rebuild(spark: SparkSession, data_dir: str, split: datetime = FIRST_RUN_BEFORE) -> DataFrame:
+    """After two regular runs, rebuild the dimensions and mend the facts; keys and facts per governorate."""
+    inputs, warehouse = Inputs(spark, data_dir), _new_warehouse(spark)
+    for loaded_before in (split, None):
+        transform(warehouse, inputs.all_bronze(loaded_before), inputs.lookups())
+    before = Snapshot.of(warehouse)
+    rebuild_dimensions(warehouse, inputs.table("governorate_regions"))
+    return key_changes_between(before, Snapshot.of(warehouse))
+
+
 def warehouse_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild silver and gold from all of bronze; the size and newest observation of every table."""
     inputs, warehouse = Inputs(spark, data_dir), _new_warehouse(spark)
@@ -147,8 +165,8 @@ def _new_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, work_folder(spark, "warehouse"))
 
 
-def _new_lake(inputs: Inputs, packed: bool = False) -> Lake:
-    return Lake(inputs.spark, work_folder(inputs.spark, "lake"), inputs.files("lake"), packed)
+def _new_lake(inputs: Inputs) -> Lake:
+    return Lake(inputs.spark, work_folder(inputs.spark, "lake"), inputs.files("lake"))
 
 
 def _warehouse_with_all_files(inputs: Inputs) -> Warehouse:

@@ -5,21 +5,20 @@ lines first and parsed afterwards.
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skyledger.operators.reshape import spread
-from skyledger.session import no_rows, text_table
-from skyledger.sources.filesystem import FileSystem, escape_glob
+from skyledger.operators.reshape import spread, union_all
+from skyledger.sources.file_tasks import copy_files, write_lines
+from skyledger.sources.filesystem import FileSystem, list_files, read_lines
 from skyledger.sources.workspace import materialize
 
-LINE_SCHEMA = "file_name string, line_no int, line_text string"
-# A file of up to this size is read by one task; a larger one is split.
-WHOLE_FILE_BYTES = 16 * 2**20
-# A file is written in parts of this many lines, so that no task handles all of a big one.
-LINES_PER_PART = 50_000
+# A name that no file can have, or that Spark would hide, is stored URL-encoded behind this mark.
+_ESCAPED = "%%"
+_UNFIT_NAME = rf"\A(?:[._]|{_ESCAPED})|[/:\x00]"
 
 
 class Files(Protocol):
@@ -32,44 +31,52 @@ class Files(Protocol):
         """The lines, counted from 1, of those files whose `file_name` is in `names`."""
 
 
+class Inbox(Files, Protocol):
+    """Files that can be uploaded."""
+
+    def copy_to(self, folder: str, names: DataFrame) -> None:
+        """Store the named files in a folder, each as one plain file. A file that is there already stays."""
+
+
 def is_csv() -> Column:
     """Whether `file_name` ends in '.csv', in lower case."""
     return F.col("file_name").endswith(".csv")
 
 
-@dataclass(frozen=True)
+def path_in(spark: SparkSession, folder: str) -> Column:
+    """Where the file of each `file_name` is stored in a folder."""
+    name = F.col("file_name")
+    stored = F.when(name.rlike(_UNFIT_NAME), F.concat(F.lit(_ESCAPED), F.url_encode(name))).otherwise(name)
+    return F.concat(F.lit(f"{FileSystem(spark, folder).absolute(folder)}/"), stored)
+
+
 class FolderFiles:
-    """The files that lie directly in a folder. As everywhere in Spark, '_' and '.' hide a name."""
+    """The files that lie directly in a folder. It is listed once, when it is first needed."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
+        self._folder = folder
 
-    spark: SparkSession
-    folder: str
-    whole_file_bytes: int = WHOLE_FILE_BYTES
+    @cached_property
+    def listing(self) -> DataFrame:
+        """Each file's `file_name` and `path`."""
+        stored = F.substring_index("path", "/", -1)
+        return list_files(self._spark, self._folder).select(_own_name(stored).alias("file_name"), "path")
+
+    def note_added(self, names: DataFrame) -> None:
+        """Take files that were stored since into the listing."""
+        added = names.select("file_name", path_in(self._spark, self._folder))
+        self.listing = self.listing.join(names, "file_name", "left_anti").union(added)
 
     def names(self) -> DataFrame:
-        return text_table(self.spark, file_name=list(self._sizes()))
+        return self.listing.select("file_name")
 
     def lines(self, names: DataFrame) -> DataFrame:
-        # Spark plans any file scan from a list of paths; naming them keeps old files out of it.
-        sizes = self._sizes()
-        listed = text_table(self.spark, file_name=list(sizes))
-        wanted = [row.file_name for row in listed.join(names, "file_name", "left_semi").collect()]
-        small = [self._path(name) for name in wanted if sizes[name] <= self.whole_file_bytes]
-        large = [self._path(name) for name in wanted if sizes[name] > self.whole_file_bytes]
-        name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-        lines = no_rows(self.spark, LINE_SCHEMA)
-        if small:
-            texts = self.spark.read.text(small, wholetext=True)
-            lines = lines.union(_split_lines(texts, name, F.lit(1), r"\r\n?|\n"))
-        if large:
-            lines = lines.union(_number_lines(self.spark.read.text(large), name))
-        return lines
-
-    def _path(self, name: str) -> str:
-        return escape_glob(f"{self.folder}/{name}")
-
-    def _sizes(self) -> dict[str, int]:
-        sizes = FileSystem(self.spark, self.folder).file_sizes(self.folder)
-        return {name: size for name, size in sizes.items() if not name.startswith(("_", "."))}
+        return _number_lines(read_lines(self.listing.join(names, "file_name", "left_semi")))
+
+    def copy_to(self, folder: str, names: DataFrame) -> None:
+        named = self.listing.join(names, "file_name", "left_semi")
+        copy_files(named.withColumn("target", path_in(self._spark, folder)))
 
 
 @dataclass(frozen=True)
@@ -92,57 +99,34 @@ class ArchivedFiles:
         lines = self.content.join(files, "file_id").select("file_name", "line_no", "line_text")
         return spread(lines, "file_name", "line_no", scan=self.content)
 
+    def copy_to(self, folder: str, names: DataFrame) -> None:
+        lines = union_all([self.lines(names), self.names().join(names, "file_name", "left_semi")])
+        write_lines(lines.withColumn("target", path_in(names.sparkSession, folder)))
+
     def with_new(self, others: "ArchivedFiles") -> "ArchivedFiles":
         """These files and those `others`, of the same archive, whose name is not taken."""
         added = others.listing.join(self.names(), "file_name", "left_anti")
         return ArchivedFiles(self.listing.unionByName(added), self.content)
 
 
-def write_text_parts(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> None:
-    """Write lines in order as plain text, to `file_name=<name>/first_line=<n>/` in a new folder."""
-    line_no, first_line = F.col("line_no"), F.col("first_line")
-    previous = F.lag(line_no).over(Window.partitionBy("file_name", "first_line").orderBy(line_no))
-    # A line that the source lacks becomes an empty one, so that all others keep their numbers.
-    filler = F.repeat(F.lit("\n"), line_no - F.coalesce(previous + 1, first_line))
-    (
-        lines.withColumn("file_name", F.url_encode("file_name"))
-        .withColumn("first_line", line_no - F.pmod(line_no - 1, lines_per_part))
-        .withColumn("line_text", F.concat(filler, "line_text"))
-        .sortWithinPartitions("file_name", "first_line", "line_no")
-        .drop("line_no")
-        .write.partitionBy("file_name", "first_line")
-        .text(folder)
-    )
-
-
-def read_text_parts(folder: str, names: DataFrame) -> DataFrame:
-    """The lines of the named files, from a folder that `write_text_parts` has filled."""
-    reader = names.sparkSession.read.schema("value string, file_name string, first_line int")
-    parts = reader.text(folder, wholetext=True).withColumn("file_name", F.url_decode("file_name"))
-    return _split_lines(parts.join(names, "file_name", "left_semi"), F.col("file_name"), F.col("first_line"), r"\n")
-
-
-def _split_lines(texts: DataFrame, file_name: Column, first_line: Column, line_end: str) -> DataFrame:
-    """The numbered lines of texts that were read whole; `line_end` is a regular expression."""
-    body = F.regexp_replace("value", rf"(?:{line_end})\z", "")
-    lines = texts.where("value != ''").select(
-        file_name.alias("file_name"), first_line.alias("first_line"), F.posexplode(F.split(body, line_end))
-    )
-    return lines.selectExpr("file_name", "first_line + pos AS line_no", "col AS line_text")
+def _own_name(stored: Column) -> Column:
+    encoded = F.when(stored.startswith(_ESCAPED), F.substr(stored, F.lit(len(_ESCAPED) + 1)))
+    return F.coalesce(F.try_url_decode(encoded), stored)
 
 
-def _number_lines(text: DataFrame, file_name: Column) -> DataFrame:
-    """Number the lines of files that Spark reads in many blocks.
+def _number_lines(text: DataFrame) -> DataFrame:
+    """Number the lines of files, which Spark reads in blocks. Line ends and a byte-order mark are left out.
 
     A line's number is its place in its block plus the lines in the blocks before, so no task has to
     see a whole file. Block borders depend on the size of the cluster, so the scan is written down first.
     """
+    stored = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     scanned = materialize(
         text.select(
-            file_name.alias("file_name"),
+            _own_name(stored).alias("file_name"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("row_id"),
-            F.col("value").alias("line_text"),
+            F.expr(r"IF(endswith(value, '\r'), string(left(binary(value), octet_length(value) - 1)), value) AS line_text"),
         )
     )
     block = ["file_name", "block"]

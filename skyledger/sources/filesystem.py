@@ -1,14 +1,33 @@
 """Small file operations on whatever file system a path names, through Spark's Hadoop client."""
 
-import re
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from skyledger.session import no_rows
 
-def escape_glob(path: str) -> str:
-    """A path that Spark's readers take literally, even if it holds wildcard characters."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The `path` of every file directly in a folder, empty ones too. As everywhere in Spark, '_' and '.' hide a name.
+
+    Spark's file index lists the folder once, and the names stay in the JVM.
+    """
+    files = FileSystem(spark, folder)
+    if not files.exists(folder):
+        return no_rows(spark, "path string")
+    index = spark.read.text(folder, recursiveFileLookup=True)._jdf.inputFiles()
+    listed = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(index)
+    uris = spark._jsparkSession.createDataset(listed, _strings(spark))
+    paths = DataFrame(uris.toDF(), spark).selectExpr("url_decode(replace(value, '+', '%2B')) AS path")
+    return paths.where(F.regexp_extract("path", r"(?s)\A(?:\w+:)?(?://[^/]*)?(.*)/", 1) == files.location(folder))
+
+
+def read_lines(files: DataFrame) -> DataFrame:
+    """The text source over each `path`, split at line feeds. Spark plans any scan from a list of paths."""
+    spark, literal = files.sparkSession, F.regexp_replace("path", r"([\\*?\[\]{}])", r"\\$1")
+    paths = getattr(files.select(literal)._jdf, "as")(_strings(spark)).collect()
+    return DataFrame(spark._jsparkSession.read().option("lineSep", "\n").text(paths), spark)
 
 
 def require_path(spark: SparkSession, path: str, what: str) -> None:
@@ -33,13 +52,21 @@ class FileSystem:
         """Whether there is a file, not a folder, at the path."""
         return self._client.isFile(self._path(path))
 
+    def size(self, path: str) -> int:
+        """The bytes of a file."""
+        return self._client.getFileStatus(self._path(path)).getLen()
+
     def names(self, folder: str) -> list[str]:
         """The names in a folder; none if it does not exist."""
         return [entry.getPath().getName() for entry in self._entries(folder)]
 
-    def file_sizes(self, folder: str) -> dict[str, int]:
-        """The names of the files in a folder, with their bytes."""
-        return {entry.getPath().getName(): entry.getLen() for entry in self._entries(folder) if entry.isFile()}
+    def absolute(self, path: str) -> str:
+        """A path with its scheme, which means the same on every machine."""
+        return self._client.makeQualified(self._path(path)).toString()
+
+    def location(self, path: str) -> str:
+        """A path from the root of its file system, without a closing slash."""
+        return self._client.makeQualified(self._path(path)).toUri().getPath().rstrip("/")
 
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
@@ -77,8 +104,9 @@ class FileSystem:
         return folder
 
     def remove_own(self, path: str) -> None:
-        """Remove a file or folder that this very object made, or a folder directly in one. Any other path stays."""
-        if path in self._made or path.rpartition("/")[0] in self._made:
+        """Remove a file or folder that this very object made, or anything within such a folder. Any other path stays."""
+        steps = path.split("/")
+        if any("/".join(steps[: depth + 1]) in self._made for depth in range(len(steps))):
             self._client.delete(self._path(path), True)
 
     def _entries(self, folder: str) -> list:
@@ -86,3 +114,7 @@ class FileSystem:
             return []
         entries = self._client.listStatus(self._path(folder))
         return [entries[index] for index in range(len(entries))]
+
+
+def _strings(spark: SparkSession) -> object:
+    return spark._jvm.org.apache.spark.sql.Encoders.STRING()

@@ -1,6 +1,6 @@
 """A table in a relational database, for dashboards that cannot read Parquet."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,7 @@ class JdbcTable:
     """A table behind a JDBC URL; the database's JDBC library has to be on the class path.
 
     `properties` (user, password and so on) go to Spark's JDBC source unchanged. No more than
-    `connections` tasks write at a time.
+    `connections` tasks read or write at a time.
     """
 
     spark: SparkSession
@@ -20,9 +20,10 @@ class JdbcTable:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 16
 
-    def read(self, slices: Sequence[str]) -> DataFrame:
-        """The rows that meet one of some disjoint SQL conditions; each is read by a task of its own."""
-        return self.spark.read.jdbc(self.url, self.name, predicates=list(slices), properties=dict(self.properties))
+    def read(self, serial: str) -> DataFrame:
+        """The rows, dealt over the connections by an integer column. Spark hands filters on to the database."""
+        slices = [f"ABS(MOD({serial}, {self.connections})) = {number}" for number in range(self.connections)]
+        return self.spark.read.jdbc(self.url, self.name, predicates=slices, properties=dict(self.properties))
 
     def append(self, rows: DataFrame) -> None:
         """Insert rows, creating the table if it is missing."""

@@ -17,6 +17,8 @@ MESSAGE_SCHEMA = (
 class Topic(Protocol):
     """A partitioned log of messages with the columns of `MESSAGE_SCHEMA`."""
 
+    spark: SparkSession
+
     def read(self) -> DataFrame:
         """All messages that the topic still holds."""
 

@@ -1,15 +1,24 @@
 """Working folders in the storage that all executors share."""
 
 import atexit
+import io
 import shutil
 import tempfile
 import uuid
+import zipfile
 from functools import cache
+from pathlib import Path
+from weakref import WeakSet
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.sources.filesystem import FileSystem
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_equipped: WeakSet[SparkContext] = WeakSet()
+
 
 def work_folder(spark: SparkSession, label: str) -> str:
     """A path that nothing has used yet, under the session's `spark.checkpoint.dir`.
@@ -18,7 +27,7 @@ def work_folder(spark: SparkSession, label: str) -> str:
     """
     root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if spark.sparkContext.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach.")
         root = _local_root()
     return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex}"
@@ -35,6 +44,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors once, so that tasks can run its Python code without it being installed."""
+    package = Path(__file__).parents[1]
+    if spark.sparkContext in _equipped or not package.is_dir():
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
+        for source in package.rglob("*.py"):
+            archive.write(source, source.relative_to(package.parent))
+    path = f"{work_folder(spark, package.name)}.zip"
+    FileSystem(spark, path).create_bytes(path, content.getvalue())
+    spark.sparkContext.addPyFile(path)
+    _equipped.add(spark.sparkContext)
+
+
 @cache
 def _local_root() -> str:
     folder = tempfile.mkdtemp(prefix="skyledger-")

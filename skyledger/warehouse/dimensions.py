@@ -59,7 +59,7 @@ def build_dim_governorate(
     """
     if full_refresh or not table.exists:
         stamp = next_stamp(table.marks.get("updated_at"))
-        table.overwrite(_members(_governorates(silver), regions, 0, stamp), {"updated_at": stamp})
+        table.overwrite(_members(_governorates(silver), regions, 0, stamp), {"built_at": stamp, "updated_at": stamp})
 
 
 def extend_dim_governorate(table: Table, silver: Iterable[DataFrame], regions: DataFrame) -> None:

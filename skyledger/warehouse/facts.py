@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.keys import observation_key
 from skyledger.functions.times import DAY, next_stamp, wall_clock
+from skyledger.operators.reshape import union_all
 from skyledger.operators.upsert import upsert
 from skyledger.warehouse.datasets import Dataset
 from skyledger.warehouse.layout import Warehouse
@@ -56,15 +57,15 @@ def load_fact(warehouse: Warehouse, dataset: Dataset, *, full_refresh: bool = Fa
     """Upsert the facts of the silver rows that changed since the last run, or rebuild with `full_refresh`.
 
     Rows that were left out for want of a governorate follow in the first run after it was added.
+    If the dimension was rebuilt, the facts first get their new keys.
     """
     silver, fact, dimension = warehouse.silver[dataset], warehouse.facts[dataset], warehouse.dim_governorate
     governorates, dates = dimension.read(), warehouse.dim_date.read()
+    dimension_marks = {f"dimension_{name}": stamp for name, stamp in dimension.marks.items()}
+    marks = {"silver_version": silver.version, "transformed_at": silver.marks["transformed_at"], **dimension_marks}
+    if fact.exists and not full_refresh and fact.marks.get("dimension_built_at") != marks.get("dimension_built_at"):
+        fact.overwrite(_mended_facts(warehouse, dataset), {**fact.marks, **dimension_marks})
     seen = fact.marks
-    marks = {
-        "silver_version": silver.version,
-        "transformed_at": silver.marks["transformed_at"],
-        "dimension_updated_at": dimension.marks["updated_at"],
-    }
     if full_refresh or not fact.exists:
         fact.overwrite(fact_rows(silver.read(), dataset, governorates, dates), marks)
     elif seen != marks:
@@ -76,3 +77,19 @@ def load_fact(warehouse: Warehouse, dataset: Dataset, *, full_refresh: bool = Fa
             due = due.union(waiting)
         upsert(fact, fact_rows(due, dataset, governorates, dates), [dataset.fact_key], marks=marks)
     log.info("Fact %s holds the silver rows transformed up to %s.", dataset.name, marks["transformed_at"])
+
+
+def _mended_facts(warehouse: Warehouse, dataset: Dataset) -> DataFrame:
+    """The facts under the rebuilt dimension's keys, and the facts of the governorates that they did not know."""
+    fact, governorates = warehouse.facts[dataset], warehouse.dim_governorate.read()
+    known = governorates.limit(0)
+    if warehouse.retired_keys.exists:
+        known = warehouse.retired_keys.read().where(
+            (F.col("built_at") == fact.marks.get("dimension_built_at", ""))
+            & (F.col("updated_at") <= wall_clock(fact.marks["dimension_updated_at"]))
+        )
+    moves = known.join(governorates.selectExpr("governorate_name", "governorate_key AS new_key"), "governorate_name")
+    moved = fact.read().join(moves.select("governorate_key", "new_key"), "governorate_key")
+    skipped = warehouse.silver[dataset].read().join(known, F.expr("governorate = governorate_name"), "left_anti")
+    added = fact_rows(skipped, dataset, governorates, warehouse.dim_date.read())
+    return union_all([added, moved.drop("governorate_key").withColumnRenamed("new_key", "governorate_key")])

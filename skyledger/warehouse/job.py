@@ -6,9 +6,11 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from skyledger.operators.upsert import insert_new
 from skyledger.session import concurrently
-from skyledger.sources.csv_files import Files
+from skyledger.sources.csv_files import Files, Inbox
 from skyledger.warehouse.bronze import load_bronze
 from skyledger.warehouse.datasets import DATASETS, Dataset
 from skyledger.warehouse.dimensions import build_dim_date, build_dim_governorate, extend_dim_governorate
@@ -35,7 +37,7 @@ class Lookups:
 
 def run_batch(
     warehouse: Warehouse,
-    inbox: Files,
+    inbox: Inbox,
     lake: Lake,
     lookups: Lookups,
     *,
@@ -96,5 +98,19 @@ def transform(
     _side_by_side(warehouse, bronze, partial(load_fact, warehouse, full_refresh=full_refresh))
 
 
+def rebuild_dimensions(warehouse: Warehouse, regions: DataFrame) -> None:
+    """Build both dimensions anew from silver, and mend the facts. Bronze and silver stay as they are.
+
+    The keys so far are put aside first, so after a stop any later run can still move the facts' keys, once.
+    """
+    dimension = warehouse.dim_governorate
+    retiring = dimension.read().withColumn("built_at", F.lit(dimension.marks.get("built_at", "")))
+    insert_new(warehouse.retired_keys, retiring, ["built_at", "governorate_key"])
+    datasets = [dataset for dataset, table in warehouse.silver.items() if table.exists]
+    build_dim_governorate(dimension, (warehouse.silver[each].read() for each in datasets), regions, full_refresh=True)
+    build_dim_date(warehouse.dim_date, full_refresh=True)
+    _side_by_side(warehouse, datasets, partial(load_fact, warehouse))
+
+
 def _side_by_side(warehouse: Warehouse, datasets: Iterable[Dataset], step: Callable[[Dataset], object]) -> None:
     concurrently(warehouse.spark, *(partial(step, dataset) for dataset in datasets))

@@ -1,13 +1,13 @@
 """The lake of CSV files from which bronze is loaded. Files are added to it but never changed."""
 
 import logging
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators.reshape import rows_per_label, union_all
-from skyledger.sources.csv_files import LINE_SCHEMA, Files, FolderFiles, is_csv, read_text_parts, write_text_parts
+from skyledger.sources.csv_files import Files, FolderFiles, Inbox, is_csv
+from skyledger.sources.file_tasks import fingerprints
 from skyledger.sources.table import Table
 from skyledger.sources.workspace import materialize
 from skyledger.warehouse.datasets import DATASETS
@@ -16,42 +16,29 @@ log = logging.getLogger(__name__)
 
 
 class Lake:
-    """The files that lie in `folder` (or those given as `existing`), and all that were uploaded since.
+    """The plain files in `folder`, and those of an `archive` of older ones.
 
-    An upload writes plain text to `_uploads/<id>/file_name=<name>/first_line=<n>/`. With `packed` it
-    writes the numbered lines of all its files as Parquet instead, so that its cost depends on the
-    bytes and not on the number of files. Either kind counts only once it is entered in the index,
-    so a stopped upload leaves no half files to load.
+    An upload stores each file byte for byte under its own name. Its files count only once all of them
+    are there, so that they are loaded together even if the upload was stopped and repeated.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, existing: Files | None = None, packed: bool = False):
-        self._spark = spark
-        self._uploads = f"{folder}/_uploads"
-        self._existing = existing or FolderFiles(spark, folder)
-        self._packed = packed
-        self._index = Table(spark, f"{folder}/_upload_index")
+    def __init__(self, spark: SparkSession, folder: str, archive: Files | None = None):
+        self._folder = folder
+        self._files = FolderFiles(spark, folder)
+        self._parts = [self._files, archive] if archive else [self._files]
+        self._last_upload = Table(spark, f"{folder}/_last_upload")
 
     def names(self) -> DataFrame:
         """One `file_name` per file in the lake."""
-        names = self._existing.names()
-        return names.union(self._index.read().select("file_name")).distinct() if self._index.exists else names
+        names = union_all(part.names() for part in self._parts)
+        unfinished = self._last_upload.marks.get("state") == "begun"
+        return names.join(self._last_upload.read(), "file_name", "left_anti") if unfinished else names
 
     def lines(self, names: DataFrame) -> DataFrame:
-        """The lines of the named files. Uploads that hold none of them are not opened."""
-        if not self._index.exists:
-            return self._existing.lines(names)
-        index = self._index.read()
-        lines = [self._existing.lines(names.join(index, "file_name", "left_anti"))]
-        wanted = index.where("line_count > 0").join(names, "file_name", "left_semi")
-        for upload_id, packed in wanted.select("upload_id", "packed").distinct().collect():
-            folder = f"{self._uploads}/{upload_id}"
-            if packed:
-                lines.append(self._spark.read.schema(LINE_SCHEMA).parquet(folder).join(names, "file_name", "left_semi"))
-            else:
-                lines.append(read_text_parts(folder, names))
-        return union_all(lines)
-
-    def upload(self, inbox: Files) -> DataFrame:
+        """The lines of the named files. No other file is opened."""
+        return union_all(part.lines(names) for part in self._parts)
+
+    def upload(self, inbox: Inbox) -> DataFrame:
         """Copy the inbox's CSV files whose name the lake lacks.
 
         Returns each inbox `file_name` with its `outcome`: 'uploaded', 'skipped' (the lake has the
@@ -70,21 +57,30 @@ class Lake:
 
     def line_counts(self, names: DataFrame) -> DataFrame:
         """The `line_count` that the lake holds under each name, header and empty lines included."""
-        if not self._index.exists:
-            return _line_counts(self._existing, names)
-        index = self._index.read().select("file_name", "line_count")
-        others = _line_counts(self._existing, names.join(index, "file_name", "left_anti"))
-        return others.union(index.join(names, "file_name", "left_semi"))
-
-    def _add(self, inbox: Files, names: DataFrame) -> None:
-        upload_id = uuid.uuid4().hex
-        lines, folder = inbox.lines(names), f"{self._uploads}/{upload_id}"
-        if self._packed:
-            lines.sortWithinPartitions("file_name", "line_no").write.parquet(folder)
-        else:
-            write_text_parts(lines, folder)
-        upload = {"upload_id": F.lit(upload_id), "packed": F.lit(self._packed)}
-        self._index.append(_line_counts(inbox, names).withColumns(upload))
+        lines = union_all([names, self.lines(names).select("file_name", "line_no")])
+        return lines.groupBy("file_name").agg(F.count("line_no").alias("line_count"))
+
+    def manifest(self, inbox: FolderFiles, outcomes: DataFrame) -> DataFrame:
+        """The size and checksum of each CSV file in the folder, after the upload that gave these `outcomes`.
+
+        `inbox_differs` says whether a skipped file has other bytes than the lake's; it is null for all others.
+        """
+        skipped = inbox.listing.join(outcomes.where("outcome = 'skipped'"), "file_name", "left_semi")
+        offered = fingerprints(skipped).selectExpr("file_name", "struct(byte_count, content_md5) AS offered")
+        held = fingerprints(self._files.listing.where(is_csv())).join(outcomes, "file_name", "left")
+        return held.join(offered, "file_name", "left").selectExpr(
+            "file_name",
+            "outcome <=> 'uploaded' AS uploaded",
+            "byte_count",
+            "content_md5",
+            "offered != struct(byte_count, content_md5) AS inbox_differs",
+        )
+
+    def _add(self, inbox: Inbox, names: DataFrame) -> None:
+        self._last_upload.overwrite(names, {"state": "begun"})
+        inbox.copy_to(self._folder, names)
+        self._last_upload.mark({"state": "finished"})
+        self._files.note_added(names)
 
 
 def inventory(names: DataFrame) -> DataFrame:
@@ -101,8 +97,3 @@ def inventory(names: DataFrame) -> DataFrame:
     counts = files.agg(F.count("*").alias("total_files"), *(F.count_if(file_class == c).alias(c) for c in classes))
     per_class = rows_per_label("file_class", {name: [F.col(name).alias("file_count")] for name in classes})
     return counts.select(per_class, "total_files")
-
-
-def _line_counts(files: Files, names: DataFrame) -> DataFrame:
-    lines = union_all([names, files.lines(names).select("file_name", "line_no")])
-    return lines.groupBy("file_name").agg(F.count("line_no").alias("line_count"))

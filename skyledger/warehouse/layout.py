@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators.reshape import union_all
-from skyledger.sources.table import Table
+from skyledger.sources.table import ROWS_PER_FILE, Table
 from skyledger.warehouse.datasets import DATASETS, Dataset
 
 PERIODS = ("year", "quarter", "month", "week")
@@ -18,28 +18,29 @@ _BY_LOAD = "translate(string(load_timestamp), ' -:', 'T')"
 class Warehouse:
     """All tables under one root, in the namespaces `bronze`, `silver`, `gold` and `audit`.
 
-    Bronze is partitioned by load, silver and facts by the `period` of the observation. A period is
-    written by as many tasks as its size calls for, but it is the most that one revised row makes an
-    upsert rewrite, so a large warehouse takes a short one. It is fixed once the tables exist.
+    Bronze is partitioned by load, silver and facts by the `period` of the observation. It is fixed
+    once the tables exist. A period's rows lie sorted by key in files of at most `rows_per_file` rows, and an
+    upsert rewrites only the files that hold a revised key.
     """
 
-    def __init__(self, spark: SparkSession, root: str, period: str = "year"):
+    def __init__(self, spark: SparkSession, root: str, period: str = "year", rows_per_file: int = ROWS_PER_FILE):
         if period not in PERIODS:
             raise ValueError(f"The period has to be one of {PERIODS}, not {period!r}.")
 
-        def by_period(dataset: Dataset) -> str:
-            return f"trunc({dataset.time_column}, '{period}')"
+        def by_period(name: str, dataset: Dataset, place: str) -> Table:
+            path, time = f"{root}/{name}_{dataset.name}", dataset.time_column
+            return Table(spark, path, f"trunc({time}, '{period}')", (place, time), "period", rows_per_file)
 
         self.spark = spark
         self.bronze = {d: Table(spark, f"{root}/bronze/bronze_{d.name}", _BY_LOAD) for d in DATASETS}
         self.quarantine = {d: Table(spark, f"{root}/bronze/quarantine_{d.name}", _BY_LOAD) for d in DATASETS}
         self.load_history = {d: Table(spark, f"{root}/bronze/load_history_{d.name}") for d in DATASETS}
-        self.silver = {d: Table(spark, f"{root}/silver/silver_{d.name}", by_period(d), d.key) for d in DATASETS}
+        self.silver = {d: by_period("silver/silver", d, "governorate") for d in DATASETS}
         self.rejects = {d: Table(spark, f"{root}/silver/rejects_{d.name}") for d in DATASETS}
         self.dim_date = Table(spark, f"{root}/gold/dim_date")
         self.dim_governorate = Table(spark, f"{root}/gold/dim_governorate")
-        # Facts are made from silver file by file, so they inherit its layout without a shuffle.
-        self.facts = {d: Table(spark, f"{root}/gold/fact_{d.name}", by_period(d)) for d in DATASETS}
+        self.retired_keys = Table(spark, f"{root}/gold/retired_governorate_keys")
+        self.facts = {d: by_period("gold/fact", d, "governorate_key") for d in DATASETS}
         self.test_failures = Table(spark, f"{root}/audit/test_failures")
         self.orphans = Table(spark, f"{root}/audit/orphans")
 
@@ -52,7 +53,7 @@ class Warehouse:
         """Every table that has been written, by name."""
         groups = (self.bronze, self.quarantine, self.load_history, self.silver, self.rejects, self.facts)
         tables = [table for group in groups for table in group.values()]
-        tables += [self.dim_date, self.dim_governorate, self.test_failures, self.orphans]
+        tables += [self.dim_date, self.dim_governorate, self.retired_keys, self.test_failures, self.orphans]
         return {table.name: table for table in tables if table.exists}
 
 

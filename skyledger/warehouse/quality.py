@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from skyledger.operators.rules import Rule, failing_rows, not_null, relationship, rule_results, unique
+from skyledger.operators.rules import RULE_COLUMNS, Rule, failing_rows, not_null, relationship, rule_results, unique
 from skyledger.warehouse.datasets import DATASETS, Dataset
 from skyledger.warehouse.layout import Warehouse
 
@@ -35,9 +35,29 @@ GOLD_RULES = (
     not_null("dim_date", "season"),
     *(rule for dataset in DATASETS for rule in _fact_rules(dataset)),
 )
+# The columns that lead from a failure to its row.
+_TRACES = {
+    "dim_governorate": ["string(governorate_key) AS row_key"],
+    "dim_date": ["string(date_key) AS row_key"],
+    **{
+        f"fact_{dataset.name}": [
+            f"{dataset.fact_key} AS row_key",
+            "governorate_key",
+            f"CAST({dataset.time_column} AS timestamp_ntz) AS obs_time",
+        ]
+        for dataset in DATASETS
+    },
+}
 
 
 def check_gold(warehouse: Warehouse) -> DataFrame:
     """Evaluate all `GOLD_RULES`, store the failing rows, and return one result per rule."""
-    warehouse.test_failures.overwrite(failing_rows(warehouse.gold(), GOLD_RULES))
+    warehouse.test_failures.overwrite(failing_rows(warehouse.gold(), GOLD_RULES, _TRACES))
     return rule_results(warehouse.test_failures.read(), GOLD_RULES)
+
+
+def stored_failures(warehouse: Warehouse) -> DataFrame:
+    """The failures of the last check, each with the key of its row; a repeated value is its own key."""
+    row_key = "IF(rule_name = 'unique', failing_value, row_key) AS row_key"
+    details = ("failing_value", "occurrences", "governorate_key", "obs_time")
+    return warehouse.test_failures.read().selectExpr(*RULE_COLUMNS, row_key, *details)

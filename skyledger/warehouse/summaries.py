@@ -50,11 +50,12 @@ def run_report(warehouse: Warehouse, test_results: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Snapshot:
-    """The silver and fact tables at one moment, to be compared with those after a later run."""
+    """Silver, facts and the governorate dimension at one moment, to be compared with those after a later run."""
 
     silver: Mapping[Dataset, DataFrame]
     facts: Mapping[Dataset, DataFrame]
     transformed_at: Mapping[Dataset, str]
+    governorates: DataFrame
 
     @classmethod
     def of(cls, warehouse: Warehouse) -> "Snapshot":
@@ -63,9 +64,34 @@ class Snapshot:
             {dataset: table.read() for dataset, table in warehouse.silver.items()},
             {dataset: table.read() for dataset, table in warehouse.facts.items()},
             {dataset: table.marks["transformed_at"] for dataset, table in warehouse.silver.items()},
+            warehouse.dim_governorate.read(),
         )
 
 
+def key_changes_between(before: Snapshot, after: Snapshot) -> DataFrame:
+    """Per data set and governorate: its old and new key, and the facts that kept theirs, got another or are new."""
+    earlier, later = F.col("earlier_key"), F.col("new_key")
+
+    def rows_of(dataset: Dataset) -> DataFrame:
+        old = before.facts[dataset].selectExpr(dataset.fact_key, "governorate_key AS earlier_key")
+        new = after.facts[dataset].selectExpr(dataset.fact_key, "governorate_key AS new_key")
+        return new.join(old, dataset.fact_key, "left").groupBy("new_key").agg(
+            F.count_if(earlier == later).alias("facts_kept"),
+            F.count_if(earlier != later).alias("facts_rekeyed"),
+            F.count_if(earlier.isNull()).alias("facts_added"),
+            F.count("*").alias("facts_after"),
+        )
+
+    def keys(snapshot: Snapshot, name: str) -> DataFrame:
+        return snapshot.governorates.selectExpr("governorate_name AS governorate", f"governorate_key AS {name}")
+
+    named = over_datasets(rows_of).join(keys(after, "new_key"), "new_key")
+    leading = ("dataset", "governorate", "old_key")
+    return named.join(keys(before, "old_key"), "governorate", "left").selectExpr(
+        *leading, f"* EXCEPT ({', '.join(leading)})"
+    )
+
+
 def changes_between(before: Snapshot, after: Snapshot) -> DataFrame:
     """Per data set: what the regular runs between two snapshots inserted, updated and kept out of the facts."""
 

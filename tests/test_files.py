@@ -1,42 +1,60 @@
 """Folders of CSV files, the lake and the place list."""
 
 import json
+from hashlib import md5
+from unittest.mock import patch
 
 import pytest
 
-from skyledger.sources.csv_files import LINE_SCHEMA, ArchivedFiles, FolderFiles, read_text_parts, write_text_parts
+from skyledger.sources import csv_files
+from skyledger.sources.csv_files import ArchivedFiles, FolderFiles
 from skyledger.sources.place_list import read_place_list
 from skyledger.streaming.producer import check_places
 from skyledger.warehouse.lake import Lake, inventory
-from tests.support import dying_at_commit_of, frame, tuples, write_files
+from tests.support import Stopped, frame, tuples, write_files
 
 
 def all_lines(files):
     return tuples(files.lines(files.names()))
 
 
-@pytest.mark.parametrize("whole_file_bytes", [10**6, 0])
-def test_lines_are_numbered_whether_or_not_a_file_is_split(spark, configure, tmp_path, whole_file_bytes):
-    configure("spark.sql.files.maxPartitionBytes", "1000")
+@pytest.mark.parametrize("block_bytes", ["1000", "1m"])
+def test_lines_are_numbered_whether_or_not_a_file_is_split(spark, configure, tmp_path, block_bytes):
+    configure("spark.sql.files.maxPartitionBytes", block_bytes)
+    write_files(tmp_path / "year=2024", {"nested.csv": "x"})
     texts = {
         "long.csv": "".join(f"line {number}\n" for number in range(500)),
         "odd name [1]+100%.csv": "head\r\n\r\nÉcluse",
         "blank.csv": "\n\n",
         "empty.csv": "",
     }
-    files = FolderFiles(spark, write_files(tmp_path, texts | {"_hidden.csv": "x"}), whole_file_bytes)
+    files = FolderFiles(spark, write_files(tmp_path, texts | {"_hidden.csv": "x"}))
     assert tuples(files.names()) == sorted((name,) for name in texts)
     assert all_lines(files) == sorted(
         (name, number, line) for name, text in texts.items() for number, line in enumerate(text.splitlines(), 1)
     )
 
 
-@pytest.mark.parametrize("packed", [False, True])
-def test_an_upload_adds_new_csv_files_and_overwrites_none(spark, tmp_path, packed):
+@pytest.mark.parametrize("more_lines", [0, 200_000])
+def test_bytes_and_text_of_a_file_are_the_same_at_every_size(spark, tmp_path, more_lines):
+    # The invalid byte is made up for this test.
+    content = b"\xef\xbb\xbfhead\r\n\xe9cluse\r\n" + (b"x" * 99 + b"\n") * more_lines + b"no line end"
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "weather 1.csv").write_bytes(content)
+    inbox, lake = FolderFiles(spark, f"{tmp_path}/in"), Lake(spark, f"{tmp_path}/lake")
+    manifest = lake.manifest(inbox, lake.upload(inbox))
+    assert (tmp_path / "lake" / "weather 1.csv").read_bytes() == content
+    assert tuples(manifest) == [("weather 1.csv", True, len(content), md5(content).hexdigest(), None)]
+    first_lines = lake.lines(lake.names()).where("line_no < 3").selectExpr("line_no", "binary(line_text)")
+    assert tuples(first_lines) == [(1, b"head"), (2, b"\xe9cluse")]
+    assert spark.read.text(f"{tmp_path}/lake/*.csv").count() == more_lines + 3
+
+
+def test_an_upload_adds_new_csv_files_and_overwrites_none(spark, tmp_path):
     folder = write_files(tmp_path / "lake", {"old.csv": "kept\n"})
     texts = {"old.csv": "other\ncontent\n", "new +1.csv": "a\n\n\nd\n\n", "none.csv": "", "notes.CSV": "x\n"}
     inbox = FolderFiles(spark, write_files(tmp_path / "inbox", texts))
-    outcomes = dict(tuples(Lake(spark, folder, packed=packed).upload(inbox)))
+    outcomes = dict(tuples(Lake(spark, folder).upload(inbox)))
     assert outcomes == {"old.csv": "skipped", "new +1.csv": "uploaded", "none.csv": "uploaded", "notes.CSV": "ignored"}
 
     lake = Lake(spark, folder)
@@ -46,31 +64,28 @@ def test_an_upload_adds_new_csv_files_and_overwrites_none(spark, tmp_path, packe
     assert dict(tuples(lake.line_counts(lake.names()))) == {"old.csv": 1, "new +1.csv": 5, "none.csv": 0}
 
 
-def test_a_long_file_is_written_in_ordered_parts(spark, tmp_path):
-    rows = [("long.csv", number, line) for number, line in enumerate(["a", "", "", "d", ""], 1)]
-    lines = frame(spark, LINE_SCHEMA, reversed(rows))
-    write_text_parts(lines, f"{tmp_path}/out", lines_per_part=2)
-    parts = sorted(tmp_path.glob("out/file_name=long.csv/*/part-*"))
-    assert [part.read_text() for part in parts] == ["a\n\n", "\nd\n", "\n"]
-    assert tuples(read_text_parts(f"{tmp_path}/out", lines.select("file_name"))) == rows
+def test_archived_files_keep_their_order_and_any_name(spark, tmp_path):
+    names = ["Écluse/2024=%.csv", "../above.csv", "_hidden.csv", "%%a.csv", "12:30.csv"]
+    listing = frame(spark, "file_id bigint, file_name string", enumerate(names))
+    lines = [(file_id, number, f"line {number}") for file_id in range(len(names)) for number in (3, 1, 2)]
+    inbox = ArchivedFiles(listing, frame(spark, "landing_lines", lines))
+    Lake(spark, f"{tmp_path}/lake").upload(inbox)
+    assert all_lines(Lake(spark, f"{tmp_path}/lake")) == all_lines(inbox)
+    assert [path.name for path in tmp_path.iterdir()] == ["lake"]
 
 
-def test_uploaded_lines_keep_their_numbers_and_names(spark, tmp_path):
-    listing = frame(spark, "file_id bigint, file_name string", [(1, "Écluse/2024=%.csv")])
-    inbox = ArchivedFiles(listing, frame(spark, "landing_lines", [(1, 4, "fourth"), (1, 2, "second")]))
-    lake = Lake(spark, str(tmp_path))
-    lake.upload(inbox)
-    assert [row for row in all_lines(lake) if row[2]] == all_lines(inbox)
-
+def test_the_files_of_a_stopped_upload_count_only_when_all_are_there(spark, tmp_path):
+    def copy_one_and_stop(files, copy_files=csv_files.copy_files):
+        copy_files(files.where("file_name = 'a.csv'"))
+        raise Stopped
 
-def test_a_stopped_upload_leaves_no_file_behind(spark, tmp_path):
-    inbox = FolderFiles(spark, write_files(tmp_path / "inbox", {"new.csv": "a\n"}))
+    inbox = FolderFiles(spark, write_files(tmp_path / "inbox", {"a.csv": "a\n", "b.csv": "b\n"}))
+    with patch.object(csv_files, "copy_files", copy_one_and_stop), pytest.raises(Stopped):
+        Lake(spark, f"{tmp_path}/lake").upload(inbox)
     lake = Lake(spark, f"{tmp_path}/lake")
-    with dying_at_commit_of("_upload_index"):
-        lake.upload(inbox)
     assert lake.names().isEmpty()
     lake.upload(inbox)
-    assert all_lines(lake) == [("new.csv", 1, "a")]
+    assert all_lines(lake) == [("a.csv", 1, "a"), ("b.csv", 1, "b")]
 
 
 def test_the_inventory_takes_the_first_word_in_any_case(spark):

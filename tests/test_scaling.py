@@ -109,3 +109,34 @@ def test_an_update_neither_reads_nor_rewrites_untouched_years(spark, tmp_path, m
     transform(warehouse, bronze(2, 2024), lookups)
     assert all(before) and old_chunks() == before
     assert opened and all("part=2024-01-01" in path for path in opened)
+
+
+def history(spark, load_month, places, days):
+    loaded = datetime(2025, load_month, 1)
+    rows = [{"city": f"P{place:02}", "obs_date": day, "load_timestamp": loaded} for place in places for day in days]
+    return {WEATHER: frame(spark, "bronze_weather", rows)}
+
+
+def files_of(warehouse):
+    return [set(tables[WEATHER].read().inputFiles()) for tables in (warehouse.silver, warehouse.facts)]
+
+
+def test_one_revised_key_rewrites_one_of_a_years_many_files(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), rows_per_file=24)
+    lookups = Lookups(frame(spark, "city_aliases"), frame(spark, "governorate_regions"))
+    transform(warehouse, history(spark, 1, range(20), [date(2024, month, 1) for month in range(1, 13)]), lookups)
+    before = files_of(warehouse)
+    transform(warehouse, history(spark, 2, [7], [date(2024, 5, 1)]), lookups)
+    for old, new in zip(before, files_of(warehouse)):
+        assert (len(old), len(old - new), len(new - old)) == (10, 1, 1)
+
+
+def test_files_do_not_multiply_with_the_shuffle_partitions(spark, tmp_path, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    configure("spark.sql.shuffle.partitions", "32")
+    warehouse, days = Warehouse(spark, str(tmp_path)), [date(year, 1, 1) for year in (2022, 2023, 2024)]
+    lookups = Lookups(frame(spark, "city_aliases"), frame(spark, "governorate_regions"))
+    for load_month, places in ((1, range(60)), (2, range(0, 60, 2))):
+        transform(warehouse, history(spark, load_month, places, days), lookups)
+        assert list(map(len, files_of(warehouse))) == [3, 3]

@@ -40,6 +40,19 @@ def test_an_upsert_rewrites_only_chunks_with_replaced_rows(spark, tmp_path, tabl
         assert set(untouched) < set(table.chunks(["1"]))
 
 
+def test_an_upsert_leaves_the_other_files_of_a_chunk_in_use(spark, tmp_path, monkeypatch):
+    table = Table(spark, f"{tmp_path}/things", "id DIV 10", ["id"], rows_per_file=2)
+    table.append(frame(spark, SCHEMA, [(number, "old") for number in range(8)]))
+    files = set(table.read().inputFiles())
+    upsert(table, frame(spark, SCHEMA, [(2, "new")]), ["id"])
+    (replaced,) = files - set(table.read().inputFiles())
+    assert [path for path in table.unused_paths() if "/data/" in path] == [replaced.removeprefix("file://")]
+    monkeypatch.setattr("skyledger.sources.table.READER_GRACE", timedelta(0))
+    upsert(table, frame(spark, SCHEMA, [(7, "new")]), ["id"])
+    assert tuples(table.read()) == [(number, "new" if number in (2, 7) else "old") for number in range(8)]
+    assert (len(files & set(table.read().inputFiles())), table.unused_paths(), table.partitions) == (2, [], ["0"])
+
+
 def test_a_reader_keeps_the_rows_it_started_with(spark, table):
     before = table.read()
     table.overwrite(frame(spark, SCHEMA, [(5, "z")]))

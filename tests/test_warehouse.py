@@ -8,7 +8,7 @@ from skyledger.sources.csv_files import FolderFiles
 from skyledger.warehouse.bronze import load_bronze
 from skyledger.warehouse.datasets import AIR, SOLAR, WEATHER
 from skyledger.warehouse.dimensions import calendar
-from skyledger.warehouse.job import Lookups, transform
+from skyledger.warehouse.job import Lookups, rebuild_dimensions, transform
 from skyledger.warehouse.layout import Warehouse
 from skyledger.warehouse.silver import current_rows, load_silver
 from tests.support import dying_at_commit_of, frame, records, tuples, write_files
@@ -51,7 +51,7 @@ def test_each_file_is_loaded_once_even_after_a_stop(spark, tmp_path, warehouse,
         "weather_3.csv": "",
         "other.csv": "x\ny",
     }
-    write_files(tmp_path / "in", later)
+    files = FolderFiles(spark, write_files(tmp_path / "in", later))
     with dying_at_commit_of(stop_at):
         load_bronze(warehouse, WEATHER, files)
     assert [load_bronze(warehouse, WEATHER, files) for _ in range(2)] == [2, 0]
@@ -145,6 +145,23 @@ def test_new_governorates_wait_for_the_dimension(spark, warehouse, lookups):
     assert star() == [(1, "ABER", "North", 2)]
 
 
+@pytest.mark.parametrize("stop_at", ["dim_governorate", "fact_weather"])
+def test_a_rebuild_of_the_dimensions_moves_no_key_twice(spark, warehouse, lookups, stop_at):
+    early, late = [("Dune", MAY_1, 1, JANUARY), ("Fell", MAY_1, 2, JANUARY)], ("Aber", MAY_1, 3, FEBRUARY)
+    for rows in (early, [*early, late]):
+        transform(warehouse, {WEATHER: weather(spark, *rows)}, lookups)
+    silver_version = warehouse.silver[WEATHER].version
+    hashed_keys = tuples(warehouse.facts[WEATHER].read(), "weather_key")
+    with dying_at_commit_of(stop_at):
+        rebuild_dimensions(warehouse, lookups.regions)
+    for _ in range(2):
+        rebuild_dimensions(warehouse, lookups.regions)
+        facts = warehouse.facts[WEATHER].read()
+        assert tuples(facts, "governorate_key", "temperature_2m_mean") == [(1, 3), (2, 1), (3, 2)]
+    assert tuples(facts.where("governorate_key > 1"), "weather_key") == hashed_keys
+    assert warehouse.silver[WEATHER].version == silver_version
+
+
 def test_the_calendar_agrees_with_python(spark):
     days = [date(1981, 1, 1) + timedelta(number) for number in range(18_262)]
     seasons = ["Winter"] * 2 + ["Spring"] * 3 + ["Summer"] * 3 + ["Autumn"] * 3 + ["Winter"]
