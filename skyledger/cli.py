@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 from skyledger import commands
 from skyledger.plans.inputs import NOW
 from skyledger.session import build_session
+from skyledger.streaming.consumer import STARTS
 from skyledger.streaming.runner import TRIGGER_INTERVAL
 from skyledger.streaming.store import RETENTION
 from skyledger.warehouse.layout import PERIODS
@@ -36,10 +37,13 @@ def build_parser() -> argparse.ArgumentParser:
     option("--warehouse", required=True, help="root folder of the warehouse")
     option("--aliases", required=True, help="CSV or Parquet with dataset, raw_name, governorate")
     option("--regions", required=True, help="CSV or Parquet with governorate, region_name")
-    option("--pack", action="store_true", help="upload the files packed into Parquet; for many small files")
     option("--full-refresh", action="store_true", help="rebuild silver, dimensions and facts from all of bronze")
     option("--extend-dimension", action="store_true", help="add new governorates to the existing dimension")
 
+    option = command(commands.rebuild, _period_option)
+    option("--warehouse", required=True, help="root folder of the warehouse")
+    option("--regions", required=True, help="CSV or Parquet with governorate, region_name")
+
     option = command(commands.check, _period_option, _output_options)
     option("--warehouse", required=True, help="root folder of the warehouse")
 
@@ -53,8 +57,9 @@ def build_parser() -> argparse.ArgumentParser:
     option("--answers", required=True, help="Parquet with the saved answers")
 
     login = " and ".join(f"${variable}" for variable in commands.JDBC_LOGIN.values())
-    option = command(commands.ingest, _topic_options, _live_option)
-    option("--checkpoint", required=True, help="shared folder in which the stream keeps its progress")
+    option = command(commands.ingest, _topic_options, _live_option, _checkpoint_option, _retention_option)
+    option("--start", choices=STARTS, default="earliest", help="offsets of the first start; default: %(default)s")
+    option("--maintain", action="store_true", help="refresh the rollups and expire old readings every hour")
     option("--batch-size", type=int, help="most messages (Kafka) or files per batch; default: no limit")
     option("--trigger", default=TRIGGER_INTERVAL, help="time between batches; default: %(default)s")
     option("--once", action="store_true", help="work off what is there and stop")
@@ -62,8 +67,9 @@ def build_parser() -> argparse.ArgumentParser:
     option("--jdbc-url", help=f"also copy readings to this database, logging in with {login}")
     option("--jdbc-table", default="weather_readings", help="default: %(default)s")
 
-    option = command(commands.maintain, _live_option, _now_option)
-    option("--retention-days", type=int, default=RETENTION.days, help="default: %(default)s")
+    command(commands.lag, _topic_options, _checkpoint_option, _output_options)
+
+    command(commands.maintain, _live_option, _now_option, _retention_option)
 
     command(commands.monitor, _topic_options, _live_option, _now_option)
 
@@ -111,6 +117,14 @@ def _live_option(options: argparse.ArgumentParser) -> None:
     options.add_argument("--live", required=True, help="root folder of the store and the tables around it")
 
 
+def _checkpoint_option(options: argparse.ArgumentParser) -> None:
+    options.add_argument("--checkpoint", required=True, help="shared folder in which the stream keeps its progress")
+
+
+def _retention_option(options: argparse.ArgumentParser) -> None:
+    options.add_argument("--retention-days", type=int, default=RETENTION.days, help="default: %(default)s")
+
+
 def _partitions_option(options: argparse.ArgumentParser) -> None:
     options.add_argument("--partitions", required=True, help="CSV or Parquet with place_name, kafka_partition")
 

@@ -9,6 +9,7 @@ from datetime import timedelta
 from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skyledger.analytics import air, climate, forecasts, profiles, solar
 from skyledger.plans import audits, live, loads, panels, reports
@@ -21,12 +22,13 @@ from skyledger.sources.table import Table
 from skyledger.sources.topics import FileTopic, KafkaTopic, Topic
 from skyledger.sources.workspace import materialize
 from skyledger.streaming import producer
+from skyledger.streaming.consumer import Consumer
 from skyledger.streaming.followers import DatabaseCopy
 from skyledger.streaming.ingest import Ingest
 from skyledger.streaming.layout import LiveTables
 from skyledger.streaming.runner import StreamRun, run_until_terminated
 from skyledger.warehouse.datasets import AIR, SOLAR, WEATHER
-from skyledger.warehouse.job import Lookups, run_batch
+from skyledger.warehouse.job import Lookups, rebuild_dimensions, run_batch
 from skyledger.warehouse.lake import Lake
 from skyledger.warehouse.layout import Warehouse
 from skyledger.warehouse.quality import check_gold
@@ -54,7 +56,7 @@ def batch(spark: SparkSession, args: argparse.Namespace) -> int:
     outcome = run_batch(
         Warehouse(spark, args.warehouse, args.period),
         FolderFiles(spark, args.inbox),
-        Lake(spark, args.lake, packed=args.pack),
+        Lake(spark, args.lake),
         Lookups(_read(spark, args.aliases, "city_aliases"), _read(spark, args.regions, "governorate_regions")),
         full_refresh=args.full_refresh,
         extend_dimension=args.extend_dimension,
@@ -64,6 +66,11 @@ def batch(spark: SparkSession, args: argparse.Namespace) -> int:
     return 0 if outcome.where("failed_tests > 0").isEmpty() else 1
 
 
+def rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rebuild only the dimensions, move the facts to their new keys and add the facts that waited."""
+    rebuild_dimensions(Warehouse(spark, args.warehouse, args.period), _read(spark, args.regions, "governorate_regions"))
+
+
 def check(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run only the tests of the star schema. Exits with 1 if one fails."""
     results = check_gold(Warehouse(spark, args.warehouse, args.period))
@@ -101,21 +108,30 @@ def publish(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stream the topic into the store, until terminated or with --once until it is worked off."""
-    tables, topic = LiveTables(spark, args.live), _topic(spark, args, args.batch_size)
+    tables, topic = LiveTables(spark, args.live), _topic(spark, args, args.batch_size, args.start)
     followers = [tables.followers[name] for name in args.follow]
     if args.jdbc_url:
         login = {name: os.environ[variable] for name, variable in JDBC_LOGIN.items() if variable in os.environ}
         followers.append(DatabaseCopy(JdbcTable(spark, args.jdbc_url, args.jdbc_table, login)))
-    job = Ingest(tables.store, tables.dead_letters, followers)
+    upkeep = tables.hourly_upkeep(timedelta(days=args.retention_days)) if args.maintain else None
+    job = Ingest(tables.store, tables.dead_letters, followers, between_batches=upkeep)
     if args.once:
-        job.drain(topic, args.checkpoint)
+        job.drain(topic, args.checkpoint, args.start)
     else:
-        run_until_terminated(job.start(topic, StreamRun(args.checkpoint, args.trigger)))
+        run_until_terminated(job.start(topic, StreamRun(args.checkpoint, args.trigger), args.start))
+
+
+def lag(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show how far the ingest stream is behind the topic in each partition, and what its first start skipped."""
+    _deliver(Consumer(_topic(spark, args), args.checkpoint).lag().orderBy("kafka_partition"), args)
 
 
 def maintain(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Refresh the hourly and daily rollups and expire old readings."""
-    LiveTables(spark, args.live).maintain(args.now, timedelta(days=args.retention_days))
+    """Refresh the rollups and expire old readings while no ingest runs, and name what the store leaves on disk."""
+    tables = LiveTables(spark, args.live)
+    tables.maintain(args.now, timedelta(days=args.retention_days))
+    for path in tables.store.table.unused_paths():
+        print(f"Left on disk: {path}")
 
 
 def monitor(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -128,14 +144,17 @@ def monitor(spark: SparkSession, args: argparse.Namespace) -> None:
 def panel(spark: SparkSession, args: argparse.Namespace) -> None:
     """Compute a dashboard panel from the store."""
     selection = dashboard.Selection(args.now, timedelta(hours=args.hours), args.governorates, args.only_partitions)
-    _deliver(PANELS[args.name](LiveTables(spark, args.live).store.read(), selection), args)
+    function = PANELS[args.name]
+    reach = dashboard.EVENT_TIME_REACH.get(function)
+    rows = function(LiveTables(spark, args.live).store.read(since=reach and args.now - reach), selection)
+    _deliver(rows.orderBy(*(F.desc(name[1:]) if name[0] == "-" else name for name in dashboard.ORDER[function])), args)
 
 
 def sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run Spark SQL on the tables of a warehouse and of the live path."""
     tables = _tables(spark, args)
     for name, table in tables.items():
-        table.read().createOrReplaceTempView(name)
+        table.view().createOrReplaceTempView(name)
     if "weather_readings" in tables:
         views.register_views(spark.table("weather_readings"))
     _deliver(spark.sql(args.query), args)
@@ -164,9 +183,11 @@ def _read(spark: SparkSession, path: str, table: str) -> DataFrame:
     return reader.csv(path, header=True, mode="FAILFAST") if path.endswith(".csv") else reader.parquet(path)
 
 
-def _topic(spark: SparkSession, args: argparse.Namespace, batch_size: int | None = None) -> Topic:
+def _topic(
+    spark: SparkSession, args: argparse.Namespace, batch_size: int | None = None, start: str = "earliest"
+) -> Topic:
     if args.kafka:
-        return KafkaTopic(spark, args.kafka, args.topic, batch_size)
+        return KafkaTopic(spark, args.kafka, args.topic, batch_size, start)
     return FileTopic(spark, args.topic, batch_size)
 
 

@@ -5,6 +5,7 @@ Live readings carry instants (`timestamp`); the warehouse uses wall-clock times
 
 from datetime import UTC, datetime, timedelta
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,6 +14,8 @@ MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+# An instant is 64 bits of microseconds, so it lies at most this many seconds before or after 1970.
+LAST_SECOND = (2**63 - 1) // 10**6
 
 # Meteorological seasons of the northern hemisphere, the first starting in December.
 SEASONS = ("Winter", "Spring", "Summer", "Autumn")
@@ -24,9 +27,9 @@ def wall_clock(moment: datetime | str) -> Column:
 
 
 def bucket_start(instant: Column | str, width: timedelta) -> Column:
-    """The start of the UTC minute, hour or day in which an instant lies."""
+    """The start of the UTC minute, hour or day in which an instant lies; null if that is before all instants."""
     micros = F.unix_micros(instant)
-    return F.timestamp_micros(micros - F.pmod(micros, width // MICROSECOND))
+    return F.timestamp_micros(F.try_subtract(micros, F.pmod(micros, width // MICROSECOND)))
 
 
 def bucket_end(instant: Column | str, width: timedelta) -> Column:
@@ -40,6 +43,11 @@ def floor_instant(instant: datetime, width: timedelta) -> datetime:
     return EPOCH + (instant - EPOCH) // width * width
 
 
+def day_number(day: datetime | str) -> int:
+    """The days from 1970 to an instant's UTC day, or to a date as Spark writes it, whatever its year."""
+    return (day - EPOCH) // DAY if isinstance(day, datetime) else int(np.datetime64(day, "D").astype(np.int64))
+
+
 def wall_clock_at(epoch_seconds: Column) -> Column:
     """What a UTC clock shows so many seconds after the start of 1970."""
     return F.timestamp_add("SECOND", epoch_seconds, wall_clock("1970-01-01"))

@@ -5,12 +5,13 @@ with a trigger interval, as `python -m skyledger ingest` does.
 """
 
 from collections.abc import Collection
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import floor_instant
+from skyledger.operators.ranking import number_distinct
 from skyledger.plans.inputs import NOW, Inputs
 from skyledger.sources.table import Table
 from skyledger.sources.topics import FileTopic, Topic
@@ -23,12 +24,20 @@ from skyledger.streaming.rollups import DAILY, HOURLY, Rollup
 from skyledger.streaming.runner import StreamRun
 from skyledger.streaming.store import ReadingStore
 
+# The range that `store_range_read` answers unless it is given another.
+RANGE_START, RANGE_END = datetime(2025, 10, 1, 6, tzinfo=UTC), datetime(2025, 11, 1, 6, tzinfo=UTC)
+
 
 def partition_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """The places assigned to each topic partition, with totals."""
     return producer.members_by_partition(Inputs(spark, data_dir).table("place_partitions"))
 
 
+def partition_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each place with its position in its topic partition, and the totals; for lists of any length."""
+    return producer.places_by_partition(Inputs(spark, data_dir).table("place_partitions"))
+
+
 def poll_cycle_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Successes, failures by kind and duration of every polling cycle."""
     inputs = Inputs(spark, data_dir)
@@ -99,7 +108,8 @@ def stream_latest_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep daily statistics from the stream of stored readings, up to three days late; the final table."""
-    readings, table = Inputs(spark, data_dir).stream("weather_readings"), _new_table(spark, DAILY)
+    readings = Inputs(spark, data_dir).stream("weather_readings")
+    table = DAILY.table_by_day(spark, work_folder(spark, "totals"))
     running.keep_running_totals(readings, DAILY, table, _until_done(spark)).awaitTermination()
     return DAILY.finish(table.read())
 
@@ -147,6 +157,19 @@ def readings_retention(spark: SparkSession, data_dir: str, now: datetime = NOW)
     return accounting.retention_summary(readings, store.read())
 
 
+def store_range_read(
+    spark: SparkSession, data_dir: str, start: datetime = RANGE_START, end: datetime = RANGE_END
+) -> DataFrame:
+    """Copy the readings into a store and read a range from only its days; the numbered series in time order."""
+    store = _new_store(spark)
+    store.import_readings(Inputs(spark, data_dir).table("weather_readings"))
+    measures = ("main_temp", "main_humidity", "main_pressure", "wind_speed", "weather_main")
+    readings = store.read(start, end).where(F.col("event_time").between(start, end))
+    series = number_distinct(readings.select("event_time", "governorate", "reading_id", *measures), "series_position")
+    shown = series.select("series_position", "reading_id", "event_time", "governorate", *measures)
+    return shown.orderBy("series_position")
+
+
 def late_readings_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day and partition: the readings that were stored too late for the hourly and the daily refresh."""
     return accounting.late_readings(Inputs(spark, data_dir).table("weather_readings"))

@@ -23,6 +23,7 @@ CHARTED = {
     "main_pressure": "pressure",
     "wind_speed": "wind_speed",
 }
+SUMMARY_AGE = 30 * MINUTE
 # What makes one reading newer than another on a dashboard.
 _RECORDING_ORDER = ("recorded_at", "reading_id")
 
@@ -185,7 +186,7 @@ def instant_metrics(readings: DataFrame, selection: Selection, lookback: timedel
     return recent.where(F.coalesce(*CHARTED).isNotNull()).groupBy("governorate").agg(*newest)
 
 
-def recent_summary(readings: DataFrame, selection: Selection, age: timedelta = 30 * MINUTE) -> DataFrame:
+def recent_summary(readings: DataFrame, selection: Selection, age: timedelta = SUMMARY_AGE) -> DataFrame:
     """All readings younger than `age`, renamed for display."""
     measures = (f"{measure} AS {name}" for measure, name in CHARTED.items())
     return selection.younger_than(readings, age).selectExpr(
@@ -228,3 +229,26 @@ def processing_latency(readings: DataFrame, selection: Selection) -> DataFrame:
     latency = seconds_between("recorded_at", "processed_at").alias("latency_seconds")
     shown = selection.in_range(readings).select("reading_id", "governorate", "recorded_at", latency)
     return shown.withColumn("colour", band(F.col("latency_seconds"), colours.LATENCY))
+
+
+# How far back in `event_time` a panel looks. The others select by a clock that says nothing certain about the day.
+EVENT_TIME_REACH = {instant_metrics: HOUR, recent_summary: SUMMARY_AGE, recent_wind: HOUR}
+# The order in which each panel's rows are shown; '-' marks a falling column.
+ORDER = {
+    filter_options: ("filter_name", "option_no"),
+    temperature_map: ("governorate",),
+    condition_tiles: ("metric",),
+    gauge_levels: ("governorate",),
+    statistics_table: ("governorate",),
+    newest_alerts: ("-recorded_at", "-reading_id"),
+    condition_distribution: ("-reading_count", "weather_main"),
+    metric_series: (*_RECORDING_ORDER, "metric"),
+    temperature_trend: _RECORDING_ORDER,
+    legend_summary: ("governorate", "metric"),
+    instant_metrics: ("governorate",),
+    recent_summary: ("-event_time", "governorate"),
+    recent_wind: ("event_time", "governorate"),
+    partition_throughput: ("bucket", "kafka_partition"),
+    partition_load: ("kafka_partition",),
+    processing_latency: _RECORDING_ORDER,
+}

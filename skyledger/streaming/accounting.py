@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.times import seconds_between, utc_date
+from skyledger.functions.times import DAY, bucket_start, seconds_between, utc_date
+from skyledger.operators.ranking import number_distinct
 from skyledger.streaming.messages import decode, readings_of
-from skyledger.streaming.rollups import DAILY, HOURLY
+from skyledger.streaming.rollups import DAILY, GROUP, HOURLY
 from skyledger.streaming.store import KEY
 
 
@@ -65,3 +66,18 @@ def late_readings(readings: DataFrame) -> DataFrame:
         F.count_if(~DAILY.in_time("processed_at")).alias("missed_daily"),
         F.max(seconds_between("event_time", "processed_at")).alias("max_delay_seconds"),
     )
+
+
+def arrival_order(stored: DataFrame) -> DataFrame:
+    """Each reading's id, its place among all ids, and whether it is the last stored one of its governorate."""
+    ranked = number_distinct(stored.select("reading_id", *KEY, "arrived_at"), "id_rank")
+    last = stored.groupBy("governorate").agg(F.max("reading_id").alias("reading_id")).select("reading_id")
+    flagged = ranked.join(last.withColumn("last", F.lit(True)), "reading_id", "left")
+    return flagged.selectExpr(*KEY, "arrived_at", "reading_id", "id_rank", "last IS NOT NULL AS is_last_stored")
+
+
+def days_in_store_and_rollup(stored: DataFrame, daily: DataFrame) -> DataFrame:
+    """Per day and governorate: the `stored_rows` beside the daily statistics, which outlive them."""
+    counts = stored.groupBy(bucket_start("event_time", DAY).alias("bucket"), "governorate").count()
+    both = counts.join(daily, list(GROUP), "full")
+    return both.selectExpr(*GROUP, "coalesce(count, 0) AS stored_rows", *DAILY.statistics)

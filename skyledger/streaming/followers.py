@@ -1,18 +1,19 @@
 """Tables that the ingest stream keeps in step with the store.
 
-After each batch a follower is handed the stored readings of the hours that the batch touched. The
+After each batch a follower is handed the batch's keys and the stored readings of their hours. The
 store holds each key once, so resent messages and repeated batches cannot count twice. Hours that the
 store has expired are not handed over, so a follower keeps what it has for them.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from skyledger.functions.times import EPOCH, HOUR, utc_date_sql
-from skyledger.operators.upsert import replace_where
+from skyledger.functions.times import HOUR, bucket_start, utc_date_sql
+from skyledger.operators.upsert import merge_small_writes, synchronise
 from skyledger.sources.jdbc import JdbcTable
 from skyledger.sources.table import Table
 from skyledger.streaming.alerts import alerts_of
@@ -23,22 +24,27 @@ from skyledger.streaming.store import KEY, Hours
 class Follower(Protocol):
     """Something that is kept in step with the store."""
 
-    def follow(self, readings: DataFrame, hours: Hours) -> None:
-        """Take over all stored `readings` of some hours. The same call may come twice."""
+    def follow(self, keys: DataFrame, readings: DataFrame, hours: Hours) -> None:
+        """Catch up on some `keys`, given all stored `readings` of their hours. The same call may come twice."""
 
 
 @dataclass(frozen=True)
 class DerivedTable:
-    """A table, partitioned by day, whose rows for an hour of `time_column` follow from that hour's readings."""
+    """A table, partitioned by day, in which a row follows from the readings that agree in its `group` columns.
+
+    Only the groups of a batch are derived again, and only files with a row that has changed are rewritten.
+    """
 
     table: Table
-    time_column: str
+    group: Mapping[str, Column]
     derive: Callable[[DataFrame], DataFrame]
 
-    def follow(self, readings: DataFrame, hours: Hours) -> None:
-        rows = self.derive(readings)
+    def follow(self, keys: DataFrame, readings: DataFrame, hours: Hours) -> None:
+        groups = keys.withColumns(self.group).select(*self.group).distinct()
+        rows = self.derive(readings.withColumns(self.group).join(groups, groups.columns, "left_semi"))
         if hours:
-            replace_where(self.table, hours.days, hours.cover(self.time_column), rows)
+            synchronise(self.table, hours.days_in(self.table), groups, rows)
+            merge_small_writes(self.table)
         else:
             self.table.declare(rows.schema)
 
@@ -49,15 +55,12 @@ class DatabaseCopy:
 
     target: JdbcTable
 
-    def follow(self, readings: DataFrame, hours: Hours) -> None:
-        rows = readings.drop("topic_position", "appended_at")
+    def follow(self, keys: DataFrame, readings: DataFrame, hours: Hours) -> None:
+        rows = readings.join(keys, list(KEY), "left_semi").drop("topic_position", "appended_at", "arrived_at")
         self.target.append(rows.limit(0))
         if hours:
-            slices = [
-                f"event_time >= '{EPOCH + start * HOUR}' AND event_time < '{EPOCH + end * HOUR}'"
-                for start, end in hours.spans()
-            ]
-            self.target.append(rows.join(self.target.read(slices), list(KEY), "left_anti"))
+            copied = self.target.read("reading_id").where(hours.cover("event_time"))
+            self.target.append(rows.join(copied, list(KEY), "left_anti"))
 
 
 def hourly_statistics(spark: SparkSession, path: str) -> DerivedTable:
@@ -66,9 +69,11 @@ def hourly_statistics(spark: SparkSession, path: str) -> DerivedTable:
     def derive(readings: DataFrame) -> DataFrame:
         return HOURLY.summarise(readings.where(HOURLY.in_time("appended_at")))
 
-    return DerivedTable(HOURLY.table(spark, path), "bucket", derive)
+    group = {"bucket": bucket_start("event_time", HOUR), "governorate": F.col("governorate")}
+    return DerivedTable(HOURLY.table(spark, path), group, derive)
 
 
 def extreme_alerts(spark: SparkSession, path: str) -> DerivedTable:
     """One alert per extreme reading, however late it came."""
-    return DerivedTable(Table(spark, path, utc_date_sql("event_time")), "event_time", alerts_of)
+    table = Table(spark, path, utc_date_sql("event_time"), ("event_time", "governorate"), "event_date")
+    return DerivedTable(table, {name: F.col(name) for name in KEY}, alerts_of)

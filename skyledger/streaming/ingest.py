@@ -1,7 +1,7 @@
 """The ingest stream: from the topic into the store, and on into the tables that follow the store."""
 
 import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,17 +14,18 @@ from skyledger.operators.upsert import insert_new, merge_small_writes
 from skyledger.session import cached, concurrently, no_rows
 from skyledger.sources.table import Table
 from skyledger.sources.topics import MESSAGE_SCHEMA, Topic
+from skyledger.streaming.consumer import Consumer
 from skyledger.streaming.followers import Follower
 from skyledger.streaming.messages import PAYLOAD, POSITION, dead_letters_of, decode, readings_of
 from skyledger.streaming.runner import StreamRun
-from skyledger.streaming.store import Hours, ReadingStore
+from skyledger.streaming.store import KEY, Hours, ReadingStore
 
 log = logging.getLogger(__name__)
 
 
 def dead_letter_table(spark: SparkSession, path: str) -> Table:
     """A table for invalid messages, in one partition per day of arrival."""
-    return Table(spark, path, utc_date_sql("appended_at"), POSITION)
+    return Table(spark, path, utc_date_sql("appended_at"), POSITION, "appended_date")
 
 
 @dataclass(frozen=True)
@@ -32,38 +33,50 @@ class Ingest:
     """Sends each valid message to the `store` and each invalid one to `dead_letters`, exactly once.
 
     Either target may be left out. `fields` are the payload fields to decode and store; a store that
-    only backs its `followers` can do with those they use.
+    only backs its `followers` can do with those they use. `between_batches` runs after each batch, in
+    the stream's own thread, and so may change the same tables.
     """
 
     store: ReadingStore | None = None
     dead_letters: Table | None = None
     followers: Sequence[Follower] = ()
     fields: Collection[str] = tuple(PAYLOAD)
+    between_batches: Callable[[], object] | None = None
 
-    def start(self, topic: Topic, run: StreamRun) -> StreamingQuery:
-        """Start the stream, or resume it from the run's checkpoint."""
-        return run.start(topic.stream(), self.handle)
+    def start(self, topic: Topic, run: StreamRun, first_position: str = "earliest") -> StreamingQuery:
+        """Start the stream at the 'earliest' or the 'latest' offsets, or resume it from the run's checkpoint."""
+        consumer = Consumer(topic, run.checkpoint)
 
-    def drain(self, topic: Topic, checkpoint: str) -> None:
+        def consume(messages: DataFrame, batch_id: int) -> None:
+            consumer.commit(self.handle(messages, batch_id))
+            if self.between_batches:
+                self.between_batches()
+
+        return run.start(consumer.stream(first_position), consume)
+
+    def drain(self, topic: Topic, checkpoint: str, first_position: str = "earliest") -> None:
         """Work off what the topic holds and stop. All tables exist afterwards, if only empty."""
-        stream = topic.stream()
-        query = StreamRun(checkpoint, interval=None).start(stream, self.handle)
+        query = self.start(topic, StreamRun(checkpoint, interval=None), first_position)
         query.awaitTermination()
         if not any(progress.numInputRows for progress in query.recentProgress):
-            self.handle(no_rows(stream.sparkSession, MESSAGE_SCHEMA), batch_id=-1)
+            self.handle(no_rows(topic.spark, MESSAGE_SCHEMA), batch_id=-1)
+
+    def handle(self, messages: DataFrame, batch_id: int) -> dict[int, int]:
+        """Process one micro-batch, parsing each message once, and return each partition's last offset.
 
-    def handle(self, messages: DataFrame, batch_id: int) -> None:
-        """Process one micro-batch, parsing each message once. Handling a batch again changes nothing."""
+        Handling a batch again changes nothing.
+        """
         decoded = decode(spread(messages, *POSITION), self.fields)
         with cached(decoded.withColumn("msg_value", F.expr("nvl2(reason, msg_value, NULL)"))) as batch:
-            hour = F.expr("IF(reason IS NULL, floor(epoch_seconds / 3600), NULL)")
-            per_hour = dict(batch.groupBy(hour).count().collect())
-            invalid = per_hour.pop(None, 0)
-            concurrently(
-                batch.sparkSession, lambda: self._store(batch, Hours(per_hour)), lambda: self._set_aside(batch, invalid)
-            )
-        if per_hour or invalid:
-            log.info("Batch %d: %d valid and %d invalid messages.", batch_id, sum(per_hour.values()), invalid)
+            hour = F.expr("IF(reason IS NULL, floor(epoch_seconds / 3600), NULL) AS hour")
+            figures = F.count("*").alias("size"), F.max("kafka_offset").alias("last")
+            groups = sorted(batch.groupBy(hour, "kafka_partition").agg(*figures).collect(), key=lambda row: row.last)
+            hours = Hours({row.hour for row in groups} - {None})
+            invalid = sum(row.size for row in groups if row.hour is None)
+            concurrently(batch.sparkSession, lambda: self._store(batch, hours), lambda: self._set_aside(batch, invalid))
+        if groups:
+            log.info("Batch %d: %d messages, %d of them invalid.", batch_id, sum(row.size for row in groups), invalid)
+        return {row.kafka_partition: row.last for row in groups}
 
     def _store(self, batch: DataFrame, hours: Hours) -> None:
         if self.store is None:
@@ -71,7 +84,8 @@ class Ingest:
         self.store.add(readings_of(batch), hours)
         whole_hours = self.store.retained(hours)
         for follower in self.followers:
-            follower.follow(self.store.read_hours(whole_hours), whole_hours)
+            keys = readings_of(batch).select(*KEY).where(whole_hours.cover("event_time"))
+            follower.follow(keys, self.store.read_hours(whole_hours), whole_hours)
 
     def _set_aside(self, batch: DataFrame, invalid: int) -> None:
         if self.dead_letters is None:

@@ -1,16 +1,21 @@
 """The tables of the live path, where they lie, and their hourly upkeep."""
 
-from datetime import datetime, timedelta
+from collections.abc import Callable, Sequence
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import SparkSession
 
+from skyledger.functions.times import HOUR, floor_instant
 from skyledger.sources.table import Table
+from skyledger.sources.topics import Topic
 from skyledger.streaming import followers
-from skyledger.streaming.ingest import dead_letter_table
+from skyledger.streaming.ingest import Ingest, dead_letter_table
 from skyledger.streaming.producer import failed_answer_table
-from skyledger.streaming.rollups import DAILY, HOURLY
+from skyledger.streaming.rollups import DAILY, HOURLY, Rollup
 from skyledger.streaming.store import RETENTION, ReadingStore
 
+ROLLUPS = (HOURLY, DAILY)
+
 
 class LiveTables:
     """The store and everything around it, under one root."""
@@ -26,15 +31,33 @@ class LiveTables:
             "hourly": followers.hourly_statistics(spark, f"{root}/live_hourly"),
         }
 
-    def maintain(self, now: datetime, retention: timedelta = RETENTION) -> None:
-        """Refresh the recent buckets of both rollups, then expire old readings. Meant to run every hour.
+    def maintain(self, now: datetime, retention: timedelta = RETENTION, rollups: Sequence[Rollup] = ROLLUPS) -> None:
+        """Refresh the recent buckets of the rollups, then expire old readings. No ingest may run meanwhile.
 
         The rollups outlive the readings: expired days keep their buckets.
         """
         for rollup, table in ((HOURLY, self.hourly), (DAILY, self.daily)):
-            rollup.refresh(table, self.store.read(since=rollup.refresh_start(table, now)), now)
+            if rollup in rollups:
+                rollup.refresh(table, self.store.read(rollup.refresh_start(table, now), now), now)
         self.store.expire(now, retention)
 
+    def hourly_upkeep(self, retention: timedelta = RETENTION) -> Callable[[], None]:
+        """A step for `Ingest.between_batches` that calls `maintain` once in every hour of the clock."""
+        done_for = None
+
+        def maintain_if_due() -> None:
+            nonlocal done_for
+            if (hour := floor_instant(datetime.now(UTC), HOUR)) != done_for:
+                self.maintain(hour, retention)
+                done_for = hour
+
+        return maintain_if_due
+
+    def catch_up(self, topic: Topic, checkpoint: str, now: datetime, rollups: Sequence[Rollup] = ROLLUPS) -> None:
+        """Ingest what the topic holds, and then `maintain`. After a stop at any step, call it again."""
+        Ingest(self.store, self.dead_letters).drain(topic, checkpoint)
+        self.maintain(now, rollups=rollups)
+
     def tables(self) -> dict[str, Table]:
         """Every table that has been written, by name."""
         tables = [self.store.table, self.failed_answers, self.dead_letters, self.hourly, self.daily]

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.json_text import field_sql, is_whole_object, parse_object
-from skyledger.functions.times import wall_clock_at
+from skyledger.functions.times import LAST_SECOND, wall_clock_at
 from skyledger.operators.reshape import with_column_once
 
 # The fields of a message's `data` object, in order, with their types.
@@ -49,8 +49,6 @@ PAYLOAD_COLUMNS = {COLUMN_NAMES.get(name, name): kind for name, kind in PAYLOAD.
 ROUNDED = ("main_temp", "main_feels_like", "main_temp_min", "main_temp_max", "wind_speed")
 # The columns that identify a message. Of two messages with the same reading, the lower one counts.
 POSITION = ("kafka_partition", "kafka_offset")
-# Epoch seconds of the years 1 to 9999. Other numbers are no time and must not stop the stream.
-_EPOCH_RANGE = (-62_135_596_800, 253_402_300_799)
 
 
 def encode(governorate: Column, epoch_seconds: Column, partition: Column, payload: Column) -> Column:
@@ -90,7 +88,7 @@ def decode(messages: DataFrame, fields: Collection[str] = PAYLOAD) -> DataFrame:
     reason = (
         F.when(~is_whole_object("msg_value", "parsed"), unreadable)
         .when(F.col("governorate").isNull(), "no_governorate")
-        .when(F.col("epoch_seconds").between(*_EPOCH_RANGE), None)
+        .when(F.col("epoch_seconds").between(-LAST_SECOND, LAST_SECOND), None)
         .otherwise("no_timestamp")
     )
     return flat.withColumn("reason", reason).drop("parsed")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.json_text import Layout, field_sql, is_whole_object, parse_object, variant_field_sql
 from skyledger.functions.times import seconds_between, utc_date_sql, wall_clock_at
+from skyledger.operators.ranking import number_distinct
 from skyledger.operators.reshape import spread, with_column_once
 from skyledger.operators.upsert import insert_new
 from skyledger.session import cached
@@ -98,7 +99,7 @@ def check_places(places: DataFrame, assignments: DataFrame) -> DataFrame:
 def members_by_partition(assignments: DataFrame) -> DataFrame:
     """Each partition with its sorted `places`, their number, and the totals over all partitions.
 
-    One row holds all of a partition's names, so this is for people to read. Jobs join `assignments`.
+    One row holds all of a partition's names, so this is for short lists; `places_by_partition` has no limit.
     """
     totals = assignments.agg(
         F.struct(F.count_distinct("kafka_partition").alias("total_partitions"), F.count("*").alias("total_places"))
@@ -109,6 +110,15 @@ def members_by_partition(assignments: DataFrame) -> DataFrame:
     return members.withColumn("totals", totals.scalar()).select(*members.columns, "totals.*")
 
 
+def places_by_partition(assignments: DataFrame) -> DataFrame:
+    """One row per place, with its `place_no` among its partition's sorted names, their number, and the totals."""
+    counts = assignments.groupBy("kafka_partition").agg(F.count("*").alias("place_count"))
+    totals = counts.agg(F.struct(F.count("*").alias("total_partitions"), F.sum("place_count").alias("total_places")))
+    numbered = number_distinct(assignments.select("kafka_partition", "place_name"), "place_no", ["kafka_partition"])
+    places = numbered.join(counts, "kafka_partition")
+    return places.withColumn("totals", totals.scalar()).select(*places.columns, "totals.*")
+
+
 def _with_outcome(responses: DataFrame, assignments: DataFrame, layout: Layout) -> DataFrame:
     """Add the parsed `answer`, the `kafka_partition` and the first of the `OUTCOMES` that applies."""
     status = F.col("http_status")

@@ -40,9 +40,14 @@ class Rollup:
         return [column for _, column in self.statistics.values() if column != "*"]
 
     def table(self, spark: SparkSession, path: str) -> Table:
-        """A table for this rollup: buckets shorter than a day are partitioned by day, others by month."""
-        day = utc_date_sql("bucket")
-        return Table(spark, path, day if self.width < DAY else f"trunc({day}, 'month')", GROUP)
+        """A table to `refresh`: buckets shorter than a day are partitioned by day, others by month."""
+        if self.width < DAY:
+            return self.table_by_day(spark, path)
+        return Table(spark, path, f"trunc({utc_date_sql('bucket')}, 'month')", GROUP, "bucket_month")
+
+    def table_by_day(self, spark: SparkSession, path: str) -> Table:
+        """A table for a stream to keep up, in which a batch concerns only its own days."""
+        return Table(spark, path, utc_date_sql("bucket"), GROUP, "bucket_date")
 
     def summarise(self, readings: DataFrame) -> DataFrame:
         """One row per bucket and governorate that has readings."""
@@ -50,8 +55,8 @@ class Rollup:
 
     def in_time(self, arrival: str) -> Column:
         """Whether a reading's `arrival` column lies within reach of a refresh of its bucket."""
-        delay = F.unix_micros(arrival) - F.unix_micros(bucket_start("event_time", self.width))
-        return delay <= self.reach * self.width // MICROSECOND
+        happened, width = F.unix_micros("event_time"), self.width // MICROSECOND
+        return F.unix_micros(arrival) - self.reach * width + F.pmod(happened, width) <= happened
 
     def refresh_start(self, table: Table, now: datetime) -> datetime | None:
         """The first bucket that a refresh at `now` recomputes; None for a new table, which gets all.

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skyledger.operators.upsert import insert_new, upsert
+from skyledger.operators.upsert import insert_new, merge_small_writes, upsert
 from skyledger.operators.winners import least_per_key
 from skyledger.session import cached
 from skyledger.sources.table import Table
@@ -62,7 +62,7 @@ def keep_running_totals(readings: DataFrame, rollup: Rollup, table: Table, run:
     """Add each batch of readings to a table of `rollup.totals`; read it with `rollup.finish`.
 
     Whether a reading is too late depends on its own `processed_at`, not on a watermark, so the order
-    of arrival does not matter. The table is the only state, and a batch rewrites only its partitions.
+    of arrival does not matter. The table is the only state, and a batch changes only its own buckets.
     The batch number is committed with the rows, so that a repeated batch is not counted twice.
     """
     timely = readings.where(rollup.in_time("processed_at")).select("governorate", "event_time", *rollup.measures)
@@ -78,8 +78,9 @@ def keep_running_totals(readings: DataFrame, rollup: Rollup, table: Table, run:
             table.append(added, marks)
             return
         with cached(added):
-            touched = table.partition_sizes(added)
-            table.replace(table.chunks(touched), rollup.add_up(added.unionByName(table.read(touched))), marks=marks)
+            so_far = table.read(table.partition_sizes(added)).join(added, list(GROUP), "left_semi")
+            upsert(table, rollup.add_up(added.unionByName(so_far)), GROUP, marks=marks)
+        merge_small_writes(table)
 
     table.declare(rollup.totals(timely).schema)
     return run.start(timely, add)

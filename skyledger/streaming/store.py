@@ -1,25 +1,27 @@
 """The store of live readings: one row per governorate and event time, in one partition per UTC day."""
 
 import logging
-from collections.abc import Collection
+from collections import Counter
+from collections.abc import Collection, Sequence
 from datetime import datetime, timedelta
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.times import DAY, EPOCH, HOUR, floor_instant, utc_date_sql
-from skyledger.operators.upsert import merge_small_writes, upsert
-from skyledger.operators.winners import least_per_key
+from skyledger.functions.times import day_number, utc_date_sql
+from skyledger.operators.upsert import merge_small_writes, rewrite_files
+from skyledger.session import cached
 from skyledger.sources.table import Table
 
 log = logging.getLogger(__name__)
 
 KEY = ("governorate", "event_time")
 RETENTION = timedelta(days=90)
-# A reading's id holds its message's partition in this many low bits, and its offset above them.
-PARTITION_BITS = 16
-# More separate spans of hours than this are searched as one long span.
-MAX_SPANS = 64
+# Spark's rising row ids hold the number of the task above this many bits for the row.
+_ROW_BITS = 33
+# Borders over 100,000 years away are compared as numbers, since handing them to a scan as instants can overflow.
+_FAR_HOURS = 10**9
 
 
 class Hours:
@@ -27,50 +29,58 @@ class Hours:
 
     def __init__(self, numbers: Collection[int]):
         self.numbers = sorted(numbers)
-        self.days = {_day_of(EPOCH + number * HOUR) for number in numbers}
 
     def __bool__(self) -> bool:
         return bool(self.numbers)
 
+    def days_in(self, table: Table) -> set[str]:
+        """The partitions of a table by day in which these hours lie."""
+        days = {number // 24 for number in self.numbers}
+        return {day for day in table.partitions if day_number(day) in days}
+
     def spans(self) -> list[tuple[int, int]]:
-        """Ranges of whole hours, each without its end, that cover all these hours."""
+        """The ranges of consecutive hours, each without its end."""
         present = set(self.numbers)
         starts = [number for number in self.numbers if number - 1 not in present]
         ends = [number + 1 for number in self.numbers if number + 1 not in present]
-        return list(zip(starts, ends)) if len(starts) <= MAX_SPANS else [(starts[0], ends[-1])]
+        return list(zip(starts, ends))
 
     def cover(self, instant: str) -> Column:
-        """Whether a column lies in one of the `spans`, in a form that reaches a Parquet scan."""
-        tests = (
-            f"{instant} >= timestamp_seconds({start * 3600}) AND {instant} < timestamp_seconds({end * 3600})"
-            for start, end in self.spans()
-        )
-        return F.expr(" OR ".join(tests) or "false")
+        """Whether a column lies in one of these hours, in a form that reaches a Parquet or JDBC scan."""
+
+        def border(test: str, hour: int) -> str:
+            if abs(hour) < _FAR_HOURS:
+                return f"{instant} {test} timestamp_seconds({hour * 3600})"
+            return f"unix_seconds({instant}) {test} {hour * 3600}"
+
+        tests = [f"{border('>=', start)} AND {border('<', end)}" for start, end in self.spans()]
+        return F.expr(_any_of(tests or ["false"]))
 
 
 class ReadingStore:
     """The table of readings with the rules that keep its key unique and its size bounded."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = Table(spark, path, utc_date_sql("event_time"), ("event_time", "governorate"))
+        self.table = Table(spark, path, utc_date_sql("event_time"), ("event_time", "governorate"), "event_date")
 
-    def read(self, since: datetime | None = None) -> DataFrame:
-        """All readings, or those from the start of the day of `since`; earlier days are not even listed.
+    def read(self, since: datetime | None = None, until: datetime | None = None) -> DataFrame:
+        """The readings of the days from that of `since` to that of `until`; other days are not even listed.
 
         Raises `FileNotFoundError` if there is no store.
         """
         if not self.table.exists:
             raise FileNotFoundError(f"The store does not exist: {self.table.path}")
-        return self.table.read({day for day in self.table.partitions if not since or day >= _day_of(since)})
+        days = (day for day in self.table.partitions if not since or day_number(day) >= day_number(since))
+        return self.table.read({day for day in days if not until or day_number(day) <= day_number(until)})
 
     def read_hours(self, hours: Hours) -> DataFrame:
         """The readings of some hours."""
-        return self.table.read(hours.days).where(hours.cover("event_time"))
+        return self.table.read(hours.days_in(self.table)).where(hours.cover("event_time"))
 
     def retained(self, hours: Hours) -> Hours:
         """Those of some hours whose readings have not been expired, so that the store holds all of them."""
-        kept_from = self.table.marks.get("kept_from", "")
-        return Hours([number for number in hours.numbers if _day_of(EPOCH + number * HOUR) >= kept_from])
+        first_day = self.table.marks.get("first_kept_day")
+        return Hours([number for number in hours.numbers if first_day is None or number // 24 >= first_day])
 
     def import_readings(self, readings: DataFrame) -> None:
         """Start a new store from the readings of another. No message will ever replace them."""
@@ -78,46 +88,65 @@ class ReadingStore:
             raise FileExistsError(f"The store at {self.table.path} already holds readings.")
         last_id = readings.agg(F.max("reading_id")).first()[0] or 0
         position = F.lit(None).cast("struct<kafka_partition: int, kafka_offset: bigint>")
-        self.table.append(readings.withColumn("topic_position", position), {"last_imported_id": last_id})
+        self.table.append(readings.withColumn("topic_position", position), {"last_id": max(last_id, 0)})
 
     def add(self, readings: DataFrame, hours: Hours) -> None:
         """Store readings of some hours from the topic; per key, the one with the lowest `topic_position` counts.
 
         Keys are checked against the table, not against stream state. So no watermark limits how
         late a copy may come, and the outcome does not depend on batches, restarts or replays.
+        New keys get the next ids in their order of arrival; a key keeps its id and `arrived_at` for good.
         """
-        rows = self._rows_for(readings)
+        rows = _one_per_key(readings)
+        self.table.declare(_stored_form(rows, F.lit(0)).schema)
         if not hours:
-            self.table.declare(rows.schema)
             return
-        if self.table.chunks(hours.days):
-            stored = self.read_hours(hours).selectExpr(
-                "governorate AS place", "event_time AS time", "topic_position AS held"
-            )
-            outranks = "governorate = place AND event_time = time AND (held IS NULL OR held <= topic_position)"
-            upsert(self.table, rows.join(stored, F.expr(outranks), "left_anti"), KEY, within=hours.cover("event_time"))
-        else:
-            self.table.append(rows)
+        stored = self.table.read_chunks(self.table.chunks(hours.days_in(self.table))).where(hours.cover("event_time"))
+        held = stored.select(*KEY, F.struct("reading_id", "arrived_at", "topic_position", "file").alias("held"))
+        due = rows.join(held, list(KEY), "left").where("held IS NULL OR topic_position < held.topic_position")
+        # Sorted rows are numbered within each task, and the sizes of the tasks before it are added.
+        with cached(due.orderBy("arrival").withColumn("row_id", F.monotonically_increasing_id())) as changes:
+            task, sizes, files = F.shiftright("row_id", _ROW_BITS).cast("int"), Counter(), set()
+            for number, file, size in changes.groupBy(task, "held.file").count().collect():
+                sizes[number] += size
+                files.add(file)
+            if sizes:
+                last_id = self.table.marks.get("last_id", 0)
+                taken = list(accumulate((sizes[number] for number in range(max(sizes) + 1)), initial=last_id))
+                next_id = F.lit(taken)[task] + F.col("row_id") % 2**_ROW_BITS + 1
+                changed = _stored_form(changes, next_id).withColumns(
+                    {name: F.coalesce(f"held.{name}", name) for name in ("reading_id", "arrived_at")}
+                )
+                marks = {"last_id": taken[-1]}
+                rewrite_files(self.table, files - {None}, changes.select(*KEY), changed.drop("held", "row_id"), marks)
         merge_small_writes(self.table)
 
     def expire(self, now: datetime, retention: timedelta = RETENTION) -> list[str]:
         """Drop the days that ended `retention` ago or earlier, and return them. No other day is touched."""
-        first_kept = _day_of(now - retention)
-        expired = [day for day in self.table.partitions if day < first_kept]
-        self.table.drop(set(expired), {"kept_from": max(first_kept, self.table.marks.get("kept_from", ""))})
-        log.info("Dropped %d days before %s from the store.", len(expired), first_kept)
+        first_kept = day_number(now - retention)
+        expired = [day for day in self.table.partitions if day_number(day) < first_kept]
+        marks = {"first_kept_day": max(first_kept, self.table.marks.get("first_kept_day", first_kept))}
+        self.table.drop(set(expired), marks)
+        log.info("Dropped %d days from the store.", len(expired))
         return expired
 
-    def _rows_for(self, readings: DataFrame) -> DataFrame:
-        """One row per key, with the time of processing and an id that rises within each topic partition."""
-        serial = f"shiftleft(topic_position.kafka_offset, {PARTITION_BITS}) | topic_position.kafka_partition"
-        first_id = self.table.marks.get("last_imported_id", 0) + 1
-        return least_per_key(readings, KEY, ["topic_position"]).selectExpr(
-            f"try_add({serial}, try_cast({first_id} AS bigint)) AS reading_id",
-            "*",
-            "current_timestamp() AS processed_at",
-        )
+
+def _one_per_key(readings: DataFrame) -> DataFrame:
+    """Each key's reading with the lowest position, and the `arrival` of the key's first message."""
+    others = [name for name in readings.columns if name not in (*KEY, "topic_position")]
+    picked = readings.groupBy(*KEY).agg(
+        F.min(F.struct("topic_position", *others)).alias("winner"),
+        F.min(F.struct("appended_at", "topic_position")).alias("arrival"),
+    )
+    return picked.selectExpr(*(name if name in KEY else f"winner.`{name}`" for name in readings.columns), "arrival")
+
+
+def _stored_form(rows: DataFrame, reading_id: Column) -> DataFrame:
+    times = F.col("arrival.appended_at").alias("arrived_at"), F.current_timestamp().alias("processed_at")
+    return rows.select(reading_id.cast("bigint").alias("reading_id"), "*", *times).drop("arrival")
 
 
-def _day_of(instant: datetime) -> str:
-    return str(floor_instant(instant, DAY).date())
+def _any_of(tests: Sequence[str]) -> str:
+    """A balanced disjunction, which stays shallow however many tests there are."""
+    middle = len(tests) // 2
+    return f"({_any_of(tests[:middle])} OR {_any_of(tests[middle:])})" if middle else tests[0]

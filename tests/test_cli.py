@@ -2,10 +2,13 @@
 
 import json
 import logging
+from datetime import timedelta
 
 import pytest
 
 from skyledger.cli import main
+from skyledger.commands import PANELS
+from skyledger.streaming.layout import LiveTables
 from tests.support import data_dir, frame, tuples, utc, write_files
 
 
@@ -53,6 +56,7 @@ def test_batch_runs_pick_up_new_files_and_report_failed_tests(tmp_path, batch, q
     ((rule, evidence),) = query("SELECT rule_name, failing_row FROM test_failures", warehouse)
     assert (rule, json.loads(evidence)["obs_date"]) == ("not_null", "2031-01-01")
 
+    assert main(["rebuild", warehouse, f"--regions={tmp_path}/regions.csv"]) == 0
     assert main(["check", warehouse]) == 1
     capsys.readouterr()
     assert main(["report", "regional_comparison", warehouse]) == 0
@@ -78,6 +82,7 @@ def test_the_live_commands_work_together(spark, tmp_path, query, capsys, caplog)
             ["places", partitions, f"--list={tmp_path}/places.json"],
             ["publish", topic, live, partitions, f"--answers={tmp_path}/answers"],
             ["ingest", topic, live, f"--checkpoint={tmp_path}/progress", "--once", "--follow", "alerts"],
+            ["lag", topic, f"--checkpoint={tmp_path}/progress"],
             ["maintain", live, now],
             ["monitor", topic, live, now],
             ["panel", "temperature_map", live, now, "--governorates=A.*"],
@@ -93,6 +98,44 @@ def test_the_live_commands_work_together(spark, tmp_path, query, capsys, caplog)
     ]
 
 
+@pytest.fixture
+def ninety_days(spark, tmp_path):
+    """The options for a store with one reading a day, and one a minute just before now."""
+    now = utc("2025-11-15 12:00")
+    times = [*(now - timedelta(days) for days in range(1, 90)), *(now - timedelta(minutes=n) for n in range(12))]
+    readings = [
+        {"reading_id": number, "governorate": f"P{number % 5}", "event_time": at, "recorded_at": at}
+        for number, at in enumerate(times)
+    ]
+    LiveTables(spark, f"{tmp_path}/live").store.import_readings(frame(spark, "weather_readings", readings))
+    return f"--live={tmp_path}/live", f"--now={now.isoformat()}"
+
+
+def test_recent_panels_and_day_filters_open_no_other_day(spark, tmp_path, query, ninety_days):
+    # The other days' files are deliberately corrupted for this test.
+    for file in tmp_path.glob("live/weather_readings/data/*/*/*.parquet"):
+        if file.parent.name != "part=2025-11-15":
+            file.write_bytes(b"unreadable")
+    assert main(["panel", "recent_summary", *ninety_days, f"--output={tmp_path}/summary"]) == 0
+    assert spark.read.parquet(f"{tmp_path}/summary").count() == 12
+    assert query("SELECT count(*) FROM weather_readings WHERE event_date >= DATE '2025-11-15'", ninety_days[0]) == [(12,)]
+
+
+def test_every_panel_is_printed_and_series_come_in_order(capsys, ninety_days):
+    for name in PANELS:
+        assert main(["panel", name, *ninety_days]) == 0
+        printed = capsys.readouterr().out
+        if name in ("temperature_trend", "recent_wind", "processing_latency"):
+            times = [cell for cell in printed.split("|") if cell.startswith("2025-")]
+            assert len(times) == 12 and times == sorted(times)
+
+
+def test_maintain_names_the_expired_days_that_it_leaves_on_disk(capsys, ninety_days):
+    assert main(["maintain", *ninety_days, "--retention-days=87"]) == 0
+    left = [line.rpartition("part=")[2] for line in capsys.readouterr().out.splitlines() if "part=" in line]
+    assert left == ["2025-08-18", "2025-08-19"]
+
+
 def test_a_plan_runs_by_name(spark, capsys):
     assert main(["plan", "store_metrics", data_dir("sf0.001")]) == 0
     assert "unique_governorates" in capsys.readouterr().out

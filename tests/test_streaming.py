@@ -7,21 +7,24 @@ from decimal import ROUND_HALF_UP, Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from skyledger.functions.times import LAST_SECOND
 from skyledger.plans import live
 from skyledger.plans.inputs import SCHEMAS, Inputs
 from skyledger.plans.sql import statement
+from skyledger.serving.dashboard import Selection, temperature_map
 from skyledger.sources.table import Table
 from skyledger.sources.topics import FileTopic, KafkaTopic, from_kafka, stream_parquet, to_kafka
 from skyledger.streaming import producer, running
 from skyledger.streaming.accounting import message_fates
 from skyledger.streaming.alerts import ALERT_MEASURES
+from skyledger.streaming.consumer import Consumer
 from skyledger.streaming.followers import DatabaseCopy
 from skyledger.streaming.ingest import Ingest
 from skyledger.streaming.layout import LiveTables
 from skyledger.streaming.messages import COLUMN_NAMES, PAYLOAD, PAYLOAD_COLUMNS, decode, readings_of
 from skyledger.streaming.rollups import DAILY, HOURLY
 from skyledger.streaming.runner import StreamRun
-from skyledger.streaming.store import MAX_SPANS, Hours
+from skyledger.streaming.store import Hours
 from tests.support import assert_matches_sql, data_dir, dying_at_commit_of, frame, records, run_sql, tuples, utc
 
 NOON = utc("2025-11-15 12:00")
@@ -74,6 +77,9 @@ def test_invalid_messages_get_the_first_reason_that_applies(spark):
         "no_timestamp": [text(seconds=value) for value in (None, "1700000000", 1700000000.0, 10**15, 10**30, {})],
         None: [whole, f" {whole}\n", text(place=""), text(place="5"), text(seconds=-1), without_data],
     }
+    by_reason["malformed"] += ['{"x":1}],"elements":[' + without_data, without_data + ',{"end_of_text":true}']
+    by_reason["no_timestamp"] += [text(seconds=LAST_SECOND + 1), text(seconds=-LAST_SECOND - 1)]
+    by_reason[None] += [text(seconds=value) for value in (1_763_208_000_000, LAST_SECOND, -LAST_SECOND)]
     expected = {value: reason for reason, values in by_reason.items() for value in values}
     for fields in (PAYLOAD, ()):
         assert dict(tuples(decode(messages(spark, *expected), fields), "msg_value", "reason")) == expected
@@ -234,7 +240,7 @@ def test_a_timed_stream_takes_limited_batches_until_it_is_stopped(spark, tmp_pat
         query.processAllAvailable()
     finally:
         query.stop()
-    assert (tables.store.table.version, tables.store.read().count()) == (2, 2)
+    assert (len(tables.store.table.chunks()), tables.store.read().count()) == (2, 2)
 
 
 def test_latest_weather_does_not_depend_on_batches_order_or_stops(spark, tmp_path, run):
@@ -323,17 +329,104 @@ def test_a_message_for_an_expired_day_leaves_its_alerts_alone(spark, tables):
     assert tuples(alerts.table.read(), "governorate") == [("Aber",)]
 
 
-def test_hours_are_merged_into_few_spans():
+def test_hours_are_covered_exactly_however_scattered(spark):
     assert Hours([5, -1, 0, 4, 9]).spans() == [(-1, 1), (4, 6), (9, 10)]
-    assert Hours(range(0, 4 * MAX_SPANS, 2)).spans() == [(0, 4 * MAX_SPANS - 1)]
+    instants = spark.range(1000).selectExpr("id", "timestamp_seconds(id * 3600) AS at")
+    assert tuples(instants.where(Hours(range(0, 1000, 2)).cover("at")), "id") == [(n,) for n in range(0, 1000, 2)]
+
+
+def test_any_instant_is_stored_followed_and_expired_in_its_turn(spark, tables):
+    seconds = [-LAST_SECOND, -70_000_000_000, NOON_SECONDS, 1_763_208_000_000, LAST_SECOND]
+    ingest = Ingest(tables.store, followers=list(tables.followers.values()))
+    for partition in (1, 0):
+        ingest.handle(messages(spark, *(text(seconds=at, main_temp=45) for at in seconds), partition=partition), 0)
+
+    def times(rows):
+        return [at for (at,) in tuples(rows.select(F.unix_seconds("event_time")))]
+
+    assert times(tables.store.read()) == times(tables.followers["alerts"].table.view()) == seconds
+    tables.store.expire(NOON)
+    assert times(tables.store.read()) == times(tables.store.table.view().where("event_date > '2025-01-01'")) == seconds[2:]
+
+
+def test_ids_rise_across_partitions_and_survive_replays(spark, tables):
+    def batch(partition, offset, degrees):
+        value = text(seconds=NOON_SECONDS + degrees, main_temp=degrees, recorded_at="2025-11-15 12:00:00")
+        return frame(spark, "topic_messages", [(offset, partition, None, value, NOON)])
+
+    for sent in (batch(1, 900, 10), batch(0, 5, 30), batch(0, 5, 30), batch(0, 6, 10)):
+        Ingest(tables.store).handle(sent, 0)
+    assert tuples(tables.store.read(), "reading_id", "main_temp") == [(1, 10), (2, 30)]
+    assert tuples(temperature_map(tables.store.read(), Selection(NOON)), "temperature") == [(30,)]
+
+
+def test_ids_follow_arrival_when_many_tasks_number_them(spark, tables, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    sent = [(n, n % 3, None, text(f"P{n}"), NOON - timedelta(seconds=n)) for n in range(300)]
+    Ingest(tables.store, fields=()).handle(frame(spark, "topic_messages", sent), 0)
+    assert tuples(tables.store.read(), "reading_id", "governorate") == [(n, f"P{300 - n}") for n in range(1, 301)]
+
+
+def test_a_batch_of_one_row_rewrites_no_other_day_and_no_old_alert(spark, tables):
+    def files():
+        return {name: set(follower.table.read().inputFiles()) for name, follower in tables.followers.items()}
+
+    ingest = Ingest(tables.store, followers=list(tables.followers.values()))
+    ingest.handle(messages(spark, *(text(seconds=NOON_SECONDS + day * 86400, main_temp=45) for day in range(3))), 0)
+    before = files()
+    for _ in range(2):
+        ingest.handle(messages(spark, text(seconds=NOON_SECONDS + 1, main_temp=46), partition=1), 1)
+    after = files()
+    assert before["alerts"] < after["alerts"] and len(after["alerts"]) == 4
+    (rewritten,) = before["hourly"] - after["hourly"]
+    assert "2025-11-15" in rewritten and tables.followers["hourly"].table.version == 2
+
+
+def test_running_totals_of_one_row_rewrite_only_its_day(spark, tmp_path, run):
+    source, table, files = f"{tmp_path}/source", DAILY.table_by_day(spark, f"{tmp_path}/daily"), []
+    for days in (range(5), [2]):
+        batch = [reading(day, NOON - timedelta(day)) | {"processed_at": NOON - timedelta(day)} for day in days]
+        frame(spark, "weather_readings", batch).write.mode("append").parquet(source)
+        readings = stream_parquet(spark, source, SCHEMAS["weather_readings"])
+        running.keep_running_totals(readings, DAILY, table, run).awaitTermination()
+        files.append(set(table.read().inputFiles()))
+    (rewritten,) = files[0] - files[1]
+    assert "2025-11-13" in rewritten
+
+
+def test_a_first_start_at_the_latest_offsets_skips_the_backlog(spark, tmp_path, tables, run):
+    def publish(*positions):
+        rows = [(offset, partition, None, text(seconds=offset), NOON) for partition, offset in positions]
+        topic.publish(frame(spark, "topic_messages", rows))
+
+    topic, ingest = FileTopic(spark, f"{tmp_path}/topic"), Ingest(tables.store, fields=())
+    for positions in ([(0, 3), (0, 5)], [(0, 4), (0, 9), (1, 20)]):
+        publish(*positions)
+        ingest.drain(topic, run.checkpoint, "latest")
+    publish((0, 14), (2, 7))
+    assert tables.store.read().count() == 2
+    assert tuples(Consumer(topic, run.checkpoint).lag()) == [
+        (0, 6, 10, 15, 3, 1, 1, 5, NOON),
+        (1, 20, 21, 21, 0, 1, 0, 0, None),
+        (2, 7, 7, 8, 0, 0, 1, 1, NOON),
+    ]
+
+
+def test_upkeep_between_batches_expires_old_days_and_loses_no_new_reading(spark, tmp_path, tables, run):
+    tables.store.import_readings(frame(spark, "weather_readings", [reading(1, NOON - timedelta(days=100))]))
+    topic = FileTopic(spark, f"{tmp_path}/topic", batch_size=1)
+    for partition, place in enumerate(("Dune", "Fell")):
+        topic.publish(messages(spark, text(place), partition=partition))
+    Ingest(tables.store, between_batches=lambda: tables.maintain(NOON)).drain(topic, run.checkpoint)
+    assert tuples(tables.store.read(), "governorate") == [("Dune",), ("Fell",)]
 
 
 def test_the_database_copy_inserts_no_key_twice(spark, tmp_path, tables):
     class ParquetForDatabase:
         folder = f"{tmp_path}/database"
 
-        def read(self, slices):
-            return spark.read.parquet(self.folder).where(" OR ".join(slices))
+        def read(self, serial):
+            return spark.read.parquet(self.folder)
 
         def append(self, rows):
             rows.write.mode("append").parquet(self.folder)
@@ -342,7 +435,7 @@ def test_the_database_copy_inserts_no_key_twice(spark, tmp_path, tables):
     ingest = Ingest(tables.store, followers=[DatabaseCopy(database)])
     for places in (["Aber"], ["Aber", "Dune"]):
         ingest.handle(messages(spark, *map(text, places)), 0)
-    assert tuples(database.read(["true"]), "governorate", "event_time") == [("Aber", NOON), ("Dune", NOON)]
+    assert tuples(database.read("reading_id"), "governorate", "event_time") == [("Aber", NOON), ("Dune", NOON)]
 
 
 def test_kafka_records_and_options(spark):
