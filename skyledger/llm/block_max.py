@@ -59,7 +59,8 @@ class BlockMaxIndex:
         active = np.arange(len(queries))
         for blocks in np.argsort(-bounds, axis=1, kind="stable").T:
             bound, worst = bounds[active, blocks[active]], products[active, -1]
-            active = active[(bound > worst) | ((bound == worst) & (blocks[active] * BLOCK_SIZE < neighbours[active, -1]))]
+            wins_ties = blocks[active] * BLOCK_SIZE < neighbours[active, -1]
+            active = active[(bound > worst) | ((bound == worst) & wins_ties)]
             if not len(active):
                 break
             met = np.hstack([neighbours[active], blocks[active, None] * BLOCK_SIZE + np.arange(BLOCK_SIZE)])

@@ -1,6 +1,7 @@
 """Connected components of a table of links, by alternating star contractions."""
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,10 +24,9 @@ def connected_components(links: DataFrame, links_at_once: int = LINKS_AT_ONCE) -
     """
     scratch = Scratch(links.sparkSession, "components")
     edges = links.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("root"))
-    earlier = []
+    contract, earlier = partial(_contract, links_at_once=links_at_once), []
     while True:
-        edges = edges.hint("rebalance", "node")
-        stars = scratch.write(map_partitions(edges, lambda rows: _contract(rows, links_at_once), "node long, root long"))
+        stars = scratch.write(map_partitions(edges.hint("rebalance", "node"), contract, "node long, root long"))
         scratch.drop(*earlier)
         if _are_disjoint(stars):
             components = scratch.write(stars.distinct().withColumnRenamed("root", "component"))

@@ -138,7 +138,7 @@ class LanguageIdentifier:
         sample = labelled.join(broadcast_if_small(drawn), ["label", "key"], "left_semi").distinct()
         schema = "label string, key long, excerpt int, columns array<int>, values array<float>"
         lessons = map_slices(sample, _lessons, schema).join(F.broadcast(sides), "label")
-        trained = map_cells(lessons, ["machine"], _train, "machine int, weights binary, slope double, intercept double")
+        trained = map_cells(lessons, "machine", _train, "machine int, weights binary, slope double, intercept double")
         machines = iter(
             (np.frombuffer(row.weights, np.float32), Sigmoid(row.slope, row.intercept))
             for row in sorted(trained.collect())

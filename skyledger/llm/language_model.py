@@ -42,6 +42,7 @@ class LanguageModel:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "LanguageModel":
         """The model that `train` wrote."""
+        folder = FileSystem(spark, folder).absolute(folder)
         layout = json.loads(FileSystem(spark, folder).read_text(f"{folder}/model.json"))
         vocabulary = spark.read.parquet(f"{folder}/vocabulary")
         hot_pairs = np.array(layout["hot_pairs"], np.int64).reshape(-1, 3)
@@ -71,6 +72,7 @@ def train(
     A shard gets about `shard_tokens` tokens, and building it takes some 200 bytes of memory for each.
     """
     spark, scratch = docs.sparkSession, Scratch(docs.sparkSession, "training")
+    folder = FileSystem(spark, folder).absolute(folder)
     blocks = word_blocks(docs, training, scratch)
     count_words(blocks, scratch).write.parquet(f"{folder}/vocabulary")
     vocabulary = spark.read.parquet(f"{folder}/vocabulary")
@@ -131,8 +133,11 @@ def _hot_pairs(parts: DataFrame, n_tokens: int, n_shards: int) -> np.ndarray:
     if not len(hot):
         return hot
     named = HashIndex(combine(hot[:, 0], hot[:, 1]))
-    recount = map_partitions(payloads, lambda rows: (tally(_training_trigrams(row), named) for row in _rows(rows)), schema)
-    return totals(recount, 0)
+
+    def recount(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        return (tally(trigrams, named) for trigrams in map(_training_trigrams, _rows(batches)))
+
+    return totals(map_partitions(payloads, recount, schema), 0)
 
 
 def _parcels(part: int, payloads: dict[int, bytes]) -> Columns:

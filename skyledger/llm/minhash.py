@@ -65,7 +65,7 @@ def find_near_duplicates(
 
     groups = connected_components(map_slices(_star_edges(members, texts), measure.confirm_pairs, _LINKS))
     cells = _cells_of_split_buckets(members, groups, tile_shingles).join(texts, "doc_id")
-    further = map_cells(cells.withColumn("cell", F.explode("cells")).drop("cells"), ["cell"], measure.link_cell, _LINKS)
+    further = map_cells(cells.withColumn("cell", F.explode("cells")).drop("cells"), "cell", measure.link_cell, _LINKS)
     links = further.union(groups).union(copies.select("doc_id", "hub"))
     components = connected_components(links).withColumnRenamed("node", "doc_id")
     scratch.drop(copies, members, involved, texts)

@@ -135,7 +135,7 @@ def _from_leaves(points: DataFrame, depth: int, descent: Descent, scratch: Scrat
     members = members.join(broadcast_if_small(scratch.write(parts.where("parts > 1"))), "leaf", "left")
     cell = F.xxhash64("leaf", F.pmod(F.xxhash64("node", "leaf"), "parts"))
     members = members.select("node", "vector", cell.alias("cell"), F.lit(0).alias("tile"), F.lit(0).alias("n_links"))
-    return map_cells(members, ["cell"], partial(_local_join, descent=descent), _EDGES)
+    return map_cells(members, "cell", partial(_local_join, descent=descent), _EDGES)
 
 
 def _descend(graph: DataFrame, points: DataFrame, descent: Descent, scratch: Scratch) -> DataFrame:
@@ -170,7 +170,7 @@ def _from_neighbours(graph: DataFrame, lists: DataFrame, points: DataFrame, desc
         .withColumn("cell", F.xxhash64("pivot", F.least(tile, other), F.greatest(tile, other)))
         .select("node", "vector", "cell", "tile", F.coalesce("n_links", F.lit(0)).alias("n_links"))
     )
-    return map_cells(cells, ["cell"], partial(_local_join, descent=descent), _EDGES)
+    return map_cells(cells, "cell", partial(_local_join, descent=descent), _EDGES)
 
 
 def _local_join(cell: pa.RecordBatch, descent: Descent) -> Columns:

@@ -32,7 +32,7 @@ def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
 
 
 def held_out(folds: int) -> Column:
-    """Whether a document belongs to the one of `folds` folds that models do not learn from, so as to be tested on it."""
+    """Whether a document is in the one of `folds` folds that models are tested on and do not learn from."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(2).alias("held_out")
 
 
@@ -44,7 +44,7 @@ def secrets_of_sources(docs: DataFrame) -> DataFrame:
 def license_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licenses that each document quotes, with the span and the coverage of each match."""
     licenses = F.array_sort(F.array_distinct("matches.license"))
-    spans = F.transform("matches", lambda match: F.concat_ws(":", *(match[name] for name in ("license", "start", "end"))))
+    spans = F.transform("matches", lambda match: F.concat_ws(":", match["license"], match["start"], match["end"]))
     return scan_licenses(read_table(spark, data_dir, "documents")).select(
         "doc_id",
         F.size("matches").cast("long").alias("n_matches"),

@@ -2,16 +2,19 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from skyledger.operators.reshape import MAX_FAN_OUT
 from skyledger.sources.filesystem import FileSystem
 from skyledger.sources.workspace import work_folder
 
 BROADCAST_BYTES = 32 << 20
 # What a row of a few numbers takes in the hash table of a join.
 KEY_ROW_BYTES = 48
+_SMALL_TABLE_BYTES = 128 << 20
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -21,10 +24,13 @@ def texts_of(docs: DataFrame, *more: Column | str) -> DataFrame:
 
 
 def on_all_cores(rows: DataFrame) -> DataFrame:
-    """Deal out by `doc_id` a table that lies in a single file, which may be one unsplittable row group."""
-    if len(rows.inputFiles()) != 1:
-        return rows
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, "doc_id")
+    """Deal out by `doc_id` a small table of few files, which Spark may be unable to split. Others stay in place."""
+    spark, files = rows.sparkSession, rows._jdf.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    sizes = (FileSystem(spark, path).size(path) for path in map(unquote, files))
+    if 0 < len(files) < cores and sum(sizes) <= _SMALL_TABLE_BYTES:
+        return rows.repartition(min(cores, MAX_FAN_OUT * len(files)), "doc_id")
+    return rows
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -1,18 +1,13 @@
 """Running array code inside Spark tasks, on pieces of bounded size."""
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby
 from operator import itemgetter
-from pathlib import Path
 from typing import TypeVar
-from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -20,8 +15,7 @@ from pyspark.sql.types import StructType
 
 from skyledger.llm.arrays import offsets_of
 from skyledger.llm.tables import shuffle_partitions
-from skyledger.sources.filesystem import FileSystem
-from skyledger.sources.workspace import work_folder
+from skyledger.sources.workspace import ship_package
 
 # Pieces of this size keep numpy's temporary arrays in the processor's cache.
 SLICE_BYTES = 1 << 19
@@ -30,8 +24,6 @@ SLICE_ROWS = 4096
 Item = TypeVar("Item")
 Columns = dict[str, object]
 
-_equipped: WeakSet[SparkContext] = WeakSet()
-
 
 def map_partitions(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
@@ -48,7 +40,7 @@ def map_slices(
     return map_partitions(rows, lambda batches: map(function, slices(batches, max_bytes)), schema)
 
 
-def map_cells(rows: DataFrame, keys: list[str], function: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
+def map_cells(rows: DataFrame, key: str, function: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
     """Apply a function to each group of rows as a whole. The caller bounds the size of the groups."""
     arrow_schema = _prepare(rows.sparkSession, schema)
 
@@ -56,7 +48,7 @@ def map_cells(rows: DataFrame, keys: list[str], function: Callable[[pa.RecordBat
         return pa.Table.from_batches([_batch(function(cell.combine_chunks().to_batches()[0]), arrow_schema)])
 
     # Cells cost far more than their bytes suggest, so adaptive execution must not pack them into few tasks.
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys).groupBy(*keys).applyInArrow(apply, schema)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), key).groupBy(key).applyInArrow(apply, schema)
 
 
 def map_parcels(
@@ -115,20 +107,5 @@ def _batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
 
 
 def _prepare(spark: SparkSession, schema: str) -> pa.Schema:
-    _ship_package(spark)
+    ship_package(spark)
     return to_arrow_schema(StructType.fromDDL(schema))
-
-
-def _ship_package(spark: SparkSession) -> None:
-    """Send this package to the executors once, so that it need not be installed there."""
-    package = Path(__file__).parents[1]
-    if spark.sparkContext in _equipped or not package.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
-        for source in package.rglob("*.py"):
-            archive.write(source, source.relative_to(package.parent))
-    path = f"{work_folder(spark, package.name)}.zip"
-    FileSystem(spark, path).create_bytes(path, content.getvalue())
-    spark.sparkContext.addPyFile(path)
-    _equipped.add(spark.sparkContext)

@@ -11,17 +11,16 @@ m(u v) / (c(u v) + m(u v)), which is charged one token early. Hence a trigram is
 of its last two words, under the path w, v, u, and a text's score is a plain sum over the shards.
 """
 
-import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
-from pyarrow import fs
 
 from skyledger.llm.arrays import HashIndex, combine, offsets_of, row_sums, run_offsets
 from skyledger.llm.elias_fano import MISSING, Level, encode_level, join_levels, open_levels
 from skyledger.llm.vocabulary import UNKNOWN, Unigrams
+from skyledger.sources.file_tasks import create_file, open_store
 
 PRIOR_SCALE, PRIOR_EXPONENT = 4.0, 0.75
 # The trie holds the absolute log10 of each factor as one byte, in steps of 1/16.
@@ -103,11 +102,13 @@ class TrigramShards:
             encode_level(len(words), word_nodes, pair_previous, pair_codes),
             encode_level(len(pair_word), pairs, before[whole], _quantise(lifts)),
         ]
-        return len(pair_word) + len(pairs), self._write(shard, join_levels(levels))
+        content = join_levels(levels)
+        create_file(self._path(shard), [content])
+        return len(pair_word) + len(pairs), len(content)
 
     def open(self, shard: int) -> list[Level]:
         """A shard's trie: memory-mapped on a mounted file system, and read into memory from any other store."""
-        store, path = self._file(shard)
+        store, path = open_store(self._path(shard))
         with store.open_input_file(path) as file:
             return open_levels(np.frombuffer(file.read_buffer(), np.uint8))
 
@@ -148,18 +149,8 @@ class TrigramShards:
         firsts = order[offsets[:-1]]
         return [word[firsts], previous[firsts], before[firsts], row_sums(counts[order], offsets)]
 
-    def _file(self, shard: int) -> tuple[fs.FileSystem, str]:
-        store, folder = fs.FileSystem.from_uri(self.folder.replace("s3a://", "s3://", 1))
-        return fs.LocalFileSystem(use_mmap=True) if store.type_name == "local" else store, f"{folder}/{shard}.trie"
-
-    def _write(self, shard: int, content: bytes) -> int:
-        """All attempts of a task write the same bytes, and a file appears whole or not at all."""
-        store, path = self._file(shard)
-        draft = f"{path}.{uuid.uuid4().hex}.draft"
-        with store.open_output_stream(draft) as file:
-            file.write(content)
-        store.move(draft, path)
-        return len(content)
+    def _path(self, shard: int) -> str:
+        return f"{self.folder}/{shard}.trie"
 
 
 def _prior_mass(expected_counts: np.ndarray) -> np.ndarray:

@@ -65,7 +65,7 @@ class Unigrams:
 
 
 def word_blocks(docs: DataFrame, training: Column, scratch: Scratch) -> DataFrame:
-    """The written blocks of a corpus: a row per block and word with its training count, and a row per layout."""
+    """The written blocks of a corpus: a row of words and training counts per block, and a row per layout."""
     rows = on_all_cores(texts_of(docs, F.coalesce(training, F.lit(False)).alias("training")))
     schema = "block long, words array<long>, counts array<long>, doc_ids array<long>, payload binary"
     return scratch.write(map_partitions(rows, _cut, schema))

@@ -52,7 +52,8 @@ def test_each_template_is_told_from_its_relatives_and_located(spark):
     found = records(scan_licenses(documents(spark, rows)))
     assert Counter(row["doc_id"] for row in found) == Counter(key for key, _ in rows)
     matches = {row["doc_id"]: row["matches"] for row in found if row["matches"]}
-    assert [(match["start"], match["end"]) for match in matches.pop(len(texts))] == [(0, 19), (len(twice) - 20, len(twice))]
+    spans = [(match["start"], match["end"]) for match in matches.pop(len(texts))]
+    assert spans == [(0, 19), (len(twice) - 20, len(twice))]
     assert set(matches) == set(range(len(texts)))
     for number, (name, text) in enumerate(TEMPLATES):
         (match,) = matches[number]
@@ -66,5 +67,6 @@ def test_an_empty_table(spark):
 
 def test_notices_in_the_sample_documents(spark):
     found = by_id(plans.license_matches(spark, data_dir("sf0.01")))
-    quoted = [(row["doc_id"], name) for row in sample_rows("documents") for name, text in TEMPLATES if text in row["text"]]
+    rows = sample_rows("documents")
+    quoted = [(row["doc_id"], name) for row in rows for name, text in TEMPLATES if text in row["text"]]
     assert quoted and all(name in found[key]["licenses"] for key, name in quoted)

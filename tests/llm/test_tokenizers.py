@@ -76,8 +76,8 @@ def test_counts_match_the_library(spark):
     rows = with_odd_rows([prose(1, 100_000), prose(2, 900).replace(" ", ""), *(" " * n + "a" for n in range(40))])
     expected = [(key, len((text or "").encode()), n := len(library.encode(text or "")), n > 3) for key, text in rows]
     assert Counter(tuples(count_tokens(documents(spark, rows), str(PIECES), limit=3))) == Counter(expected)
-    texts = jumbles(5000)
-    assert PieceModel.parse(PIECES.read_bytes()).count(pa.array(texts)).tolist() == list(map(len, library.encode(texts)))
+    texts, model = jumbles(5000), PieceModel.parse(PIECES.read_bytes())
+    assert model.count(pa.array(texts)).tolist() == list(map(len, library.encode(texts)))
 
 
 def test_counts_of_the_sample_documents(spark):
