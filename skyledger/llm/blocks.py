@@ -17,9 +17,8 @@ from pyspark import TaskContext
 from skyledger.llm.arrays import offsets_of, run_offsets
 from skyledger.llm.tasks import bundles, slices
 
-# Larger blocks repeat fewer words. They are handed on in parts, to bound the size of a row.
+# Larger blocks repeat fewer words, and take more memory.
 BLOCK_BYTES = 40 << 20
-PART_BYTES = 8 << 20
 # A prime above any task's number of blocks, so that block numbers spread evenly under any modulus.
 _BLOCKS_PER_TASK = 1_000_003
 
@@ -45,10 +44,15 @@ class Block:
     layouts: list[Layout]
 
 
-def cut_blocks(batches: Iterator[pa.RecordBatch], split: Splitter, block_bytes: int = BLOCK_BYTES) -> Iterator[Block]:
-    """The blocks of one task's documents, under numbers that no other task uses."""
+def cut_blocks(
+    batches: Iterator[pa.RecordBatch], split: Splitter, layout_bytes: int, block_bytes: int = BLOCK_BYTES
+) -> Iterator[Block]:
+    """The blocks of one task's documents, under numbers that no other task uses. Sizes are in bytes of text."""
     for serial, bundle in enumerate(bundles(slices(batches), lambda batch: batch.nbytes, block_bytes)):
-        yield _block(TaskContext.get().partitionId() * _BLOCKS_PER_TASK + serial, bundle, split)
+        block = _block(TaskContext.get().partitionId() * _BLOCKS_PER_TASK + serial, bundle, split, layout_bytes)
+        # Spark reuses its Python processes, which would otherwise keep this step's peak of memory for good.
+        pa.default_memory_pool().release_unused()
+        yield block
 
 
 def as_one_list(values: pa.Array) -> pa.Array:
@@ -64,12 +68,12 @@ def by_shard(shards: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         yield int(shards[order[start]]), order[start:end]
 
 
-def _block(number: int, batches: list[pa.RecordBatch], split: Splitter) -> Block:
+def _block(number: int, batches: list[pa.RecordBatch], split: Splitter, layout_bytes: int) -> Block:
     words, codes, lengths = _dictionary(batches, split)
     by_frequency = np.argsort(-np.bincount(codes, minlength=len(words)), kind="stable")
     slot_of_code = np.argsort(by_frequency).astype(np.int32)
     layouts, offsets, first = [], offsets_of(lengths), 0
-    for part in bundles(batches, lambda batch: batch.nbytes, PART_BYTES):
+    for part in bundles(batches, lambda batch: batch.nbytes, layout_bytes):
         rows = pa.concat_batches([batch.drop_columns("text") for batch in part])
         end = first + rows.num_rows
         layouts.append(Layout(rows, lengths[first:end], slot_of_code[codes[offsets[first] : offsets[end]]]))

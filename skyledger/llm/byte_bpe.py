@@ -35,7 +35,9 @@ from skyledger.sources.filesystem import FileSystem
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ID_TYPE = np.dtype("<u4")
 # A shard works off its requests in bundles of this many compressed bytes.
-_REQUEST_BYTES = 2 << 20
+_REQUEST_BYTES = 1 << 19
+# A layout covers this much text, which is reassembled at a time.
+_LAYOUT_BYTES = 1 << 20
 # A row with a shard carries words or their ids; one without is a layout.
 _PARCELS = "block long, shard int, doc_ids array<long>, payload binary"
 
@@ -82,13 +84,14 @@ def encode(
     training loaders read them) for every input row, repeated rows and null ids included. A null text is empty
     and has no tokens. Texts of any length are encoded whole. An empty table gives an empty result.
     """
-    spark = docs.sparkSession
+    spark, scratch = docs.sparkSession, Scratch(docs.sparkSession, "bpe")
     explode = partial(_explode, pattern=pattern, shards=shuffle_partitions(spark), block_bytes=block_bytes)
-    parcels = Scratch(spark, "bpe").write(map_partitions(on_all_cores(texts_of(docs)), explode, _PARCELS))
-    encode_shard = partial(_encode_shard, vocabulary=spark.sparkContext.broadcast(vocabulary))
     is_layout = F.col("shard").isNull()
-    answers = map_parcels(parcels.where(~is_layout), ["shard"], encode_shard, _PARCELS)
-    blocks = answers.unionByName(parcels.where(is_layout)).withColumn("is_layout", is_layout)
+    layouts, requests = scratch.split(map_partitions(on_all_cores(texts_of(docs)), explode, _PARCELS), is_layout)
+    encode_shard = partial(_encode_shard, vocabulary=spark.sparkContext.broadcast(vocabulary))
+    answers = scratch.write(map_parcels(requests, ["shard"], encode_shard, _PARCELS))
+    scratch.drop(requests)
+    blocks = answers.unionByName(layouts).withColumn("is_layout", is_layout)
     return map_parcels(blocks, ["block", "is_layout"], _reassemble, "doc_id long, n_tokens long, token_ids binary")
 
 
@@ -126,7 +129,7 @@ def _explode(batches: Iterator[pa.RecordBatch], pattern: str, shards: int, block
         matches = [find_all(text or "") for text in texts.to_pylist()]
         return pa.array(list(chain.from_iterable(matches)), pa.string()), np.array(list(map(len, matches)))
 
-    for block in cut_blocks(batches, split, block_bytes):
+    for block in cut_blocks(batches, split, _LAYOUT_BYTES, block_bytes):
         data, offsets = text_bytes(block.words)
         starts, lengths = offsets[:-1], np.diff(offsets)
         requests = {

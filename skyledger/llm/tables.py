@@ -69,17 +69,25 @@ class Scratch:
         self._files = FileSystem(spark, self.root)
         self._folders: dict[DataFrame, str] = {}
 
-    def write(self, rows: DataFrame) -> DataFrame:
+    def write(self, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Write rows, free the shuffle files that led to them, and read them back."""
         folder = self._files.new_folder(f"{self.root}/rows-")
         with _setting(self._spark, _SHUFFLE_CLEANUP, "true"):
-            rows.write.parquet(folder)
+            rows.write.partitionBy(*partition_by).parquet(folder)
         table = self._spark.read.schema(rows.schema).parquet(folder)
         self._folders[table] = folder
         return table
 
+    def split(self, rows: DataFrame, test: Column) -> list[DataFrame]:
+        """Write, in one pass, the rows that meet a test and those that do not, as two tables."""
+        both = self.write(rows.withColumn("side", test.cast("int")), "side")
+        folder = self._folders.pop(both)
+        sides = {both.where(F.col("side") == side).drop("side"): f"{folder}/side={side}" for side in (1, 0)}
+        self._folders |= sides
+        return list(sides)
+
     def drop(self, *tables: DataFrame) -> None:
-        """Free tables that `write` returned."""
+        """Free tables that were written here."""
         for table in tables:
             self._files.remove_own(self._folders.pop(table))
 

@@ -22,6 +22,8 @@ from skyledger.operators.ranking import number_distinct
 UNKNOWN = 0
 # Words are known by 64-bit hashes. This one, the hash of the empty word, stands for the end of a text.
 END_HASH = 0
+# The corpus is handed on in parts of this much text.
+PART_BYTES = 8 << 20
 # A prime above any block's number of parts.
 _PARTS_PER_BLOCK = 1009
 
@@ -97,7 +99,7 @@ def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    for block in cut_blocks(batches, _split):
+    for block in cut_blocks(batches, _split, PART_BYTES):
         counts = np.zeros(len(block.words), np.int64)
         for layout in block.layouts:
             training = layout.rows["training"].to_numpy(zero_copy_only=False)
