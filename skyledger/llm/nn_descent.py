@@ -9,7 +9,9 @@
 4. When a step finds no new link, the recall is audited against an exact search for a sample of the nodes. If it
    is too low, finer trees add neighbours and the descent goes on.
 
-The graph holds every link between different vectors, so m different near copies cost m^2 rows.
+Lists would grow with the square of a large group of near copies. But all vectors within half the threshold's
+angle of one of them are linked with each other. Such a *clique* is only named, and its inner links are counted
+without being listed. Groups that are too loose for that still cost a row per link.
 """
 
 import logging
@@ -36,16 +38,18 @@ class Descent:
     """The parameters of a search.
 
     A list holds `neighbours` entries and grows by the factor `growth` whenever it is saturated. A leaf has about
-    `leaf_size` vectors and a tile `tile_size`. The audit searches for `audit_size` nodes among all. After
-    `max_passes` sets of trees the search ends even if the audited recall is below `recall`, and logs a warning.
+    `leaf_size` vectors and a tile `tile_size`. Groups of `clique_size` near copies or more become cliques. The
+    audit searches for `audit_size` nodes among all. After `max_passes` sets of trees the search ends even if the
+    audited recall is below `recall`, and logs a warning.
     """
 
     threshold: float = 0.9
     neighbours: int = 16
     growth: int = 16
     leaf_size: int = 256
-    tile_size: int = 1024
-    recall: float = 0.99
+    tile_size: int = 512
+    clique_size: int = 128
+    recall: float = 0.999
     audit_size: int = 1000
     max_passes: int = 3
 
@@ -54,6 +58,11 @@ class Descent:
         """The lowest cosine that lists hold. Vectors further apart have no linked neighbour in common."""
         return math.cos(min(2 * math.acos(self.threshold), math.pi))
 
+    @property
+    def tight(self) -> float:
+        """The cosine of just under half the threshold's angle."""
+        return math.cos(math.acos(self.threshold) / 2) + 1e-9
+
     def trees_for(self, depth: int) -> int:
         """How many trees put a pair right at the threshold into one leaf with probability `recall`."""
         together = (1 - math.acos(self.threshold) / math.pi) ** depth
@@ -62,10 +71,14 @@ class Descent:
 
 @dataclass(frozen=True)
 class NearDuplicates:
-    """`groups` has a row per vector; `links` has (`node`, `other`, `cosine`) both ways for different vectors,
-    each under the smallest id that has it; `recall` is the audited share of a node's links that were found."""
+    """`groups` has a row per vector, and `recall` is the audited share of a node's links that were found.
+
+    A node is the smallest id of a vector. Nodes of one `clique` in `cliques` are all linked. `links` has the
+    other links, both ways, as `node`, `other` and `cosine`.
+    """
 
     groups: DataFrame
+    cliques: DataFrame
     links: DataFrame
     recall: float
 
@@ -83,20 +96,24 @@ def find_similar_vectors(vectors: DataFrame, descent: Descent = Descent()) -> Ne
     usable = F.when(_is_usable(F.col("embedding")) & F.col("vec_id").isNotNull(), F.col("embedding"))
     rows = vectors.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.max(usable).alias("vector"))
     points = rows.dropna().groupBy("vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
-    points = scratch.write(points)
+    points = scratch.write(points.withColumn("clique", F.col("node")))
 
     depth = math.ceil(math.log2(max(points.count() / descent.leaf_size, 1)))
     true_degrees = _exact_degrees(points, descent)
+    seeds = scratch.write(_from_leaves(points, depth, descent, scratch))
+    points, proposals = _form_cliques(points, seeds, descent, scratch)
     graph = None
     for number in range(descent.max_passes):
-        proposals = _from_leaves(points, depth + 2 * number, descent, scratch)
+        if number:
+            proposals = _from_leaves(points, depth + 2 * number, descent, scratch)
         graph = _descend(_merge(graph, proposals, descent, scratch), points, descent, scratch)
         links = graph.where(F.col("cosine") >= descent.threshold).select("node", "other", "cosine")
-        if (recall := _audit(links, true_degrees)) >= descent.recall:
+        if (recall := _audit(points, links, true_degrees)) >= descent.recall:
             break
     else:
-        LOG.warning("The neighbour graph reached a recall of only %.3f.", recall)
-    return NearDuplicates(_groups(rows, points, links), links, recall)
+        LOG.warning("The neighbour graph reached a recall of only %.4f.", recall)
+    scratch.drop(seeds)
+    return NearDuplicates(_groups(rows, points, links), points.select("node", "clique"), links, recall)
 
 
 def _is_usable(vector: Column) -> Column:
@@ -127,17 +144,44 @@ def _from_leaves(points: DataFrame, depth: int, descent: Descent, scratch: Scrat
             sides = (units @ draw.standard_normal((length, trees * depth)) > 0).reshape(len(rows), trees, depth)
             leaves[rows] = combine(sides @ (1 << np.arange(depth)), draw.integers(1 << 62, size=trees))
         lists = list_array(leaves.view(np.int64).ravel(), trees * np.arange(batch.num_rows + 1))
-        return {"node": batch["node"], "vector": batch["vector"], "leaves": lists}
+        return {"node": batch["node"], "clique": batch["clique"], "vector": batch["vector"], "leaves": lists}
 
-    schema = f"node long, vector {points.schema['vector'].dataType.simpleString()}, leaves array<long>"
-    members = map_slices(points, find_leaves, schema).select("node", "vector", F.explode("leaves").alias("leaf"))
+    schema = f"node long, clique long, vector {points.schema['vector'].dataType.simpleString()}, leaves array<long>"
+    members = map_slices(points, find_leaves, schema).withColumn("leaf", F.explode("leaves")).drop("leaves")
     parts = members.groupBy("leaf").agg(F.ceil(F.count("*") / descent.tile_size).alias("parts"))
     members = members.join(broadcast_if_small(scratch.write(parts.where("parts > 1"))), "leaf", "left")
     cell = F.xxhash64("leaf", F.pmod(F.xxhash64("node", "leaf"), "parts"))
-    members = members.select("node", "vector", cell.alias("cell"), F.lit(0).alias("tile"), F.lit(0).alias("n_links"))
+    members = members.withColumns({"cell": cell, "tile": F.lit(0), "n_links": F.lit(0)}).drop("leaf", "parts")
     return map_cells(members, "cell", partial(_local_join, descent=descent), _EDGES)
 
 
+def _form_cliques(
+    points: DataFrame, seeds: DataFrame, descent: Descent, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """The points with their cliques, and the seed edges that lie within none.
+
+    Tight edges connect a group, and those of its nodes that lie tightly around its smallest form the clique.
+    """
+    groups = connected_components(seeds.where(F.col("cosine") >= descent.tight))
+    large = groups.groupBy("component").count().where(F.col("count") + 1 >= descent.clique_size)
+    if large.isEmpty():
+        return points, seeds
+    centres = points.selectExpr("node AS component", "vector AS centre").join(large, "component", "left_semi")
+
+    def around_centre(batch: pa.RecordBatch) -> Columns:
+        inside, centre = np.zeros(batch.num_rows, bool), _unit_vectors(batch["centre"])
+        for length, (rows, units) in _unit_vectors(batch["vector"]).items():
+            inside[rows] = (units * centre[length][1]).sum(axis=1) >= descent.tight
+        return {"node": batch["node"].filter(inside), "around": batch["component"].filter(inside)}
+
+    candidates = groups.join(centres, "component").join(points, "node")
+    members = broadcast_if_small(scratch.write(map_slices(candidates, around_centre, "node long, around long")))
+    placed = points.join(members, "node", "left").withColumn("clique", F.coalesce("around", "node")).drop("around")
+    ends = seeds.join(members, "node", "left").join(members.toDF("other", "other_around"), "other", "left")
+    between = ends.where("coalesce(around, node) != coalesce(other_around, other)")
+    return scratch.write(placed), between.select(*seeds.columns)
+
+
 def _descend(graph: DataFrame, points: DataFrame, descent: Descent, scratch: Scratch) -> DataFrame:
     """Take steps until one finds no new link. Links are never dropped, so this ends."""
     is_link = F.col("cosine") >= descent.threshold
@@ -168,7 +212,7 @@ def _from_neighbours(graph: DataFrame, lists: DataFrame, points: DataFrame, desc
         .withColumn("tile", F.pmod(F.xxhash64("node"), "tiles"))
         .withColumn("other_tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
         .withColumn("cell", F.xxhash64("pivot", F.least(tile, other), F.greatest(tile, other)))
-        .select("node", "vector", "cell", "tile", F.coalesce("n_links", F.lit(0)).alias("n_links"))
+        .select("node", "clique", "vector", "cell", "tile", F.coalesce("n_links", F.lit(0)).alias("n_links"))
     )
     return map_cells(cells, "cell", partial(_local_join, descent=descent), _EDGES)
 
@@ -176,11 +220,11 @@ def _from_neighbours(graph: DataFrame, lists: DataFrame, points: DataFrame, desc
 def _local_join(cell: pa.RecordBatch, descent: Descent) -> Columns:
     """For each node of a cell, the best partners that its list has room for. Two tiles are joined crosswise."""
     cell = cell.sort_by("node")
-    nodes, tiles, n_links = (cell[name].to_numpy() for name in ("node", "tile", "n_links"))
+    nodes, cliques, tiles, n_links = (cell[name].to_numpy() for name in ("node", "clique", "tile", "n_links"))
     ((_, units),) = _unit_vectors(cell["vector"]).values()
     cosines = units @ units.T
     sides = nodes if (tiles == tiles[0]).all() else tiles
-    rows, columns = np.nonzero((cosines >= descent.horizon) & (sides[:, None] != sides))
+    rows, columns = np.nonzero((cosines >= descent.horizon) & (sides[:, None] != sides) & (cliques[:, None] != cliques))
     columns = columns[np.lexsort((-cosines[rows, columns], rows))]
     values = cosines[rows, columns]
     places = np.arange(len(rows)) - offsets_of(np.bincount(rows))[rows]
@@ -226,24 +270,32 @@ def _exact_degrees(points: DataFrame, descent: Descent) -> dict[int, int]:
     return dict(map_slices(points, count_links, "node long, degree long").groupBy("node").sum("degree").collect())
 
 
-def _audit(links: DataFrame, true_degrees: dict[int, int]) -> float:
+def _audit(points: DataFrame, links: DataFrame, true_degrees: dict[int, int]) -> float:
     """The mean over the audited nodes, so that one dense cluster cannot hide the loss of many pairs."""
     if not true_degrees:
         return 1.0
-    found = dict(links.where(F.col("node").isin(list(true_degrees))).groupBy("node").count().collect())
-    return float(np.mean([min(found.get(node, 0) / degree, 1) for node, degree in true_degrees.items()]))
+    audited = F.col("node").isin(list(true_degrees))
+    found = dict(_degrees(points.withColumn("copies", F.lit(1)), links.where(audited)).where(audited).collect())
+    return float(np.mean([min(found[node] / degree, 1) for node, degree in true_degrees.items()]))
 
 
-def _groups(rows: DataFrame, points: DataFrame, links: DataFrame) -> DataFrame:
+def _degrees(points: DataFrame, links: DataFrame) -> DataFrame:
+    """For each node, the vectors of its clique and of the nodes that it is linked with, less one for itself."""
     weights = broadcast_if_small(points.select(F.col("node").alias("other"), "copies"))
-    linked = links.join(weights, "other").groupBy("node").agg(F.sum("copies").alias("linked"))
-    components = connected_components(links.where("node > other"))
-    nodes = points.join(linked, "node", "left").join(components, "node", "left")
+    listed = links.join(weights, "other").groupBy("node").agg(F.sum("copies").alias("listed"))
+    implied = points.groupBy("clique").agg(F.sum("copies").alias("implied"))
+    both = points.select("node", "clique").join(implied, "clique").join(listed, "node", "left")
+    return both.selectExpr("node", "implied + coalesce(listed, 0) - 1 AS degree")
+
+
+def _groups(rows: DataFrame, points: DataFrame, links: DataFrame) -> DataFrame:
+    edges = links.select("node", "other").union(points.select("node", "clique")).where("node > other")
+    nodes = points.join(_degrees(points, links), "node").join(connected_components(edges), "node", "left")
     component = F.coalesce("component", "node", "vec_id")
     placed = rows.dropna().join(nodes, "vector").unionByName(rows.where("vector IS NULL"), allowMissingColumns=True)
     return placed.select(
         "vec_id",
-        (F.coalesce("linked", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).alias("n_links"),
+        F.coalesce("degree", F.lit(0)).alias("n_links"),
         component.alias("component_id"),
         component.eqNullSafe(F.col("vec_id")).alias("kept"),
     )

@@ -113,6 +113,16 @@ def test_the_descent_fills_saturated_lists_and_finds_lone_pairs(spark):
     assert tuples(found.groups) == vectors_by_brute_force(matrix) and found.recall == 1
 
 
+def test_a_large_group_of_near_copies_is_counted_without_listing_its_pairs(spark):
+    draw = np.random.default_rng(5)
+    lone = draw.standard_normal((2000, 32))
+    spreads = np.append(np.full(1000, 0.05), np.linspace(0.2, 0.7, 12))[:, None]
+    matrix = np.vstack([lone, lone[0] + spreads * draw.standard_normal((len(spreads), 32)), lone[[0] * 5]])
+    found = find_similar_vectors(frame(spark, VECTORS, enumerate(matrix.tolist())))
+    assert tuples(found.groups) == vectors_by_brute_force(matrix) and found.recall == 1
+    assert found.links.count() < 2 * 12 * 1012
+
+
 def test_the_audit_reports_the_true_recall_of_pairs_at_the_threshold(spark):
     draw = np.random.default_rng(4)
     firsts = draw.standard_normal((400, 64))
