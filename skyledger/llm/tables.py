@@ -14,6 +14,7 @@ from skyledger.sources.workspace import work_folder
 BROADCAST_BYTES = 32 << 20
 # What a row of a few numbers takes in the hash table of a join.
 KEY_ROW_BYTES = 48
+_LOTS = 256
 _SMALL_TABLE_BYTES = 128 << 20
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -45,16 +46,18 @@ def broadcast_if_small(rows: DataFrame, row_bytes: Column | int = KEY_ROW_BYTES)
 
 
 def sample_per_label(rows: DataFrame, bound: int) -> DataFrame:
-    """At most `bound` pseudo-random rows per `label` of a table of distinct (`label`, `key`).
+    """Close to but at most `bound` pseudo-random rows per `label` of a table of distinct (`label`, `key`).
 
-    `population` is the label's number of rows. A filter thins each label to about twice the bound
-    first, so no task ranks a whole label.
+    `population` is the label's number of rows. Rows are dealt by hash into small lots, and a label keeps as many
+    lots as fit. So only the sizes of a few hundred lots meet in one task, however large a label is.
     """
     populations = rows.groupBy("label").agg(F.count("*").alias("population"))
-    draw = F.xxhash64("key") / 2.0**64 + 0.5
-    thinned = rows.join(populations, "label").where(draw * F.col("population") <= 2 * bound + 32)
-    place = F.row_number().over(Window.partitionBy("label").orderBy(draw, "key"))
-    return thinned.withColumn("place", place).where(F.col("place") <= bound).drop("place")
+    expected_place = (F.xxhash64("key") / 2.0**64 + 0.5) * F.col("population")
+    dealt = rows.join(populations, "label").withColumn("lot", F.floor(expected_place * _LOTS / (2 * bound + 32)))
+    dealt = dealt.where(F.col("lot") < _LOTS)
+    so_far = F.sum(F.count("*")).over(Window.partitionBy("label").orderBy("lot"))
+    lots = dealt.groupBy("label", "lot").agg(so_far.alias("so_far")).where(F.col("so_far") <= bound)
+    return dealt.join(lots, ["label", "lot"], "left_semi").drop("lot")
 
 
 class Scratch:
