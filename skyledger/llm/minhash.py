@@ -28,8 +28,8 @@ BINS = 1 << BIN_BITS
 # Bands are as long as they can be if a pair right at the threshold may share no bucket with this probability.
 MISS_PROBABILITY = 1e-4
 # A cell holds two tiles of about this many shingles; a document counts as some more than it has.
-TILE_SHINGLES = 500_000
-_DOCUMENT_OVERHEAD = 100
+TILE_SHINGLES = 400_000
+_DOCUMENT_OVERHEAD = 1000
 # Row i holds the bin that each bin tries in its i-th attempt to borrow.
 _DONORS = np.argsort(mix(np.arange(1, BINS * BINS + 1)).reshape(BINS, BINS), axis=0)
 _LINKS = "node long, other long"

@@ -81,7 +81,7 @@ def test_signatures_agree_as_often_as_sets_overlap(n_words):
     assert abs(np.mean(errors)) < 0.02 and np.std(errors) < 0.05
 
 
-@pytest.mark.parametrize(("percent", "tile_shingles"), [(80, 500_000), (85, 4000)])
+@pytest.mark.parametrize(("percent", "tile_shingles"), [(80, 500_000), (85, 16_000)])
 def test_groups_match_brute_force_where_stars_alone_would_lose_links(spark, percent, tile_shingles):
     draw, base, chain = random.Random(2), prose("base", 200), [prose("chain", 150)]
     for _ in range(30):
