@@ -9,8 +9,8 @@ from skyledger.llm.arrays import HashIndex, offsets_of, row_sums
 
 _NO_RULE = np.iinfo(np.int32).max
 _GONE = -1
-# A sequence needs as many rounds as it has merges. For longer ones a heap makes the same merges in n log n.
-_LONGEST_IN_ROUNDS = 1024
+# A sequence needs as many steps as it has merges. For longer ones a heap makes the same merges in n log n.
+_LONGEST_IN_STEP = 1024
 
 
 class MergeRules:
@@ -26,9 +26,9 @@ class MergeRules:
     def apply(self, symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Merge each row of a ragged array, lowest rank first and leftmost among equals, until no rule fits."""
         result, lengths = symbols.astype(np.int32), np.diff(offsets)
-        short = (lengths > 1) & (lengths <= _LONGEST_IN_ROUNDS)
-        self._merge_in_rounds(result, np.flatnonzero(np.repeat(short, lengths)), lengths[short])
-        for row in np.flatnonzero(lengths > _LONGEST_IN_ROUNDS):
+        short = (lengths > 1) & (lengths <= _LONGEST_IN_STEP)
+        self._merge_in_step(result, np.flatnonzero(np.repeat(short, lengths)), lengths[short])
+        for row in np.flatnonzero(lengths > _LONGEST_IN_STEP):
             self._merge_by_heap(result[offsets[row] : offsets[row + 1]])
         survives = result != _GONE
         return result[survives], offsets_of(row_sums(survives, offsets, np.int64))
@@ -36,8 +36,8 @@ class MergeRules:
     def _rules_for(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         return self._pairs.find(left.astype(np.int64) << 32 | right)
 
-    def _merge_in_rounds(self, symbols: np.ndarray, live: np.ndarray, lengths: np.ndarray) -> None:
-        """In each round, every unfinished sequence merges its best pair. `live` holds their symbols' places."""
+    def _merge_in_step(self, symbols: np.ndarray, live: np.ndarray, lengths: np.ndarray) -> None:
+        """In each step, every unfinished sequence merges its best pair. `live` holds their symbols' places."""
         rules = self._rules_for(symbols[live], symbols[np.roll(live, -1)])
         rules[np.cumsum(lengths) - 1] = -1
         positions = np.arange(len(live))
