@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 
 from skyledger.llm.arrays import offsets_of, run_offsets
-from skyledger.llm.tasks import bundles, slices
+from skyledger.llm.tasks import bundles, release_memory, slices
 
 # Larger blocks repeat fewer words, and take more memory.
 BLOCK_BYTES = 40 << 20
@@ -50,8 +50,7 @@ def cut_blocks(
     """The blocks of one task's documents, under numbers that no other task uses. Sizes are in bytes of text."""
     for serial, bundle in enumerate(bundles(slices(batches), lambda batch: batch.nbytes, block_bytes)):
         block = _block(TaskContext.get().partitionId() * _BLOCKS_PER_TASK + serial, bundle, split, layout_bytes)
-        # Spark reuses its Python processes, which would otherwise keep this step's peak of memory for good.
-        pa.default_memory_pool().release_unused()
+        release_memory()
         yield block
 
 

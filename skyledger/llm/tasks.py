@@ -1,7 +1,9 @@
 """Running array code inside Spark tasks, on pieces of bounded size."""
 
+import ctypes
+import platform
 from collections.abc import Callable, Iterable, Iterator
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 from typing import TypeVar
 
@@ -13,13 +15,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from skyledger.llm.arrays import offsets_of
+from skyledger.llm.arrays import offsets_of, run_offsets
 from skyledger.llm.tables import shuffle_partitions
 from skyledger.sources.workspace import ship_package
 
 # Pieces of this size keep numpy's temporary arrays in the processor's cache.
 SLICE_BYTES = 1 << 19
 SLICE_ROWS = 4096
+# Spark's default of 64 MB is held several times over, by the JVM outside its heap and by Python.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
 
 Item = TypeVar("Item")
 Columns = dict[str, object]
@@ -30,7 +34,12 @@ def map_partitions(
 ) -> DataFrame:
     """`mapInArrow` for a function that yields columns by name; those that it leaves out are null."""
     arrow_schema = _prepare(rows.sparkSession, schema)
-    return rows.mapInArrow(lambda batches: (_batch(columns, arrow_schema) for columns in function(batches)), schema)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from (_batch(columns, arrow_schema) for columns in function(batches))
+        release_memory()
+
+    return rows.mapInArrow(apply, schema)
 
 
 def map_slices(
@@ -42,13 +51,18 @@ def map_slices(
 
 def map_cells(rows: DataFrame, key: str, function: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
     """Apply a function to each group of rows as a whole. The caller bounds the size of the groups."""
-    arrow_schema = _prepare(rows.sparkSession, schema)
 
-    def apply(cell: pa.Table) -> pa.Table:
-        return pa.Table.from_batches([_batch(function(cell.combine_chunks().to_batches()[0]), arrow_schema)])
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from (batch[start:end] for start, end in pairwise(run_offsets(batch[key].to_numpy())))
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for _, cell in groupby(pieces(batches), lambda piece: piece[key][0].as_py()):
+            yield function(pa.concat_batches(list(cell)))
 
     # Cells cost far more than their bytes suggest, so adaptive execution must not pack them into few tasks.
-    return rows.repartition(shuffle_partitions(rows.sparkSession), key).groupBy(key).applyInArrow(apply, schema)
+    dealt = rows.repartition(shuffle_partitions(rows.sparkSession), key)
+    return map_partitions(dealt.sortWithinPartitions(key), apply, schema)
 
 
 def map_parcels(
@@ -97,6 +111,13 @@ def bundles(items: Iterable[Item], size: Callable[[Item], int], target: int) ->
         yield bundle
 
 
+def release_memory() -> None:
+    """Return freed memory to the system. Spark keeps its Python processes, and each would keep its peak for good."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def _batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     length = len(next(iter(columns.values())))
     arrays = []
@@ -107,5 +128,8 @@ def _batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
 
 
 def _prepare(spark: SparkSession, schema: str) -> pa.Schema:
+    """Equip a session for Python tasks. A batch size that its owner has chosen stays."""
     ship_package(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     return to_arrow_schema(StructType.fromDDL(schema))
