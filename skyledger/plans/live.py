@@ -4,6 +4,7 @@ The streams here work off their input and stop. The same code runs without end w
 with a trigger interval, as `python -m skyledger ingest` does.
 """
 
+import logging
 from collections.abc import Collection
 from datetime import UTC, datetime
 
@@ -24,6 +25,8 @@ from skyledger.streaming.rollups import DAILY, HOURLY, Rollup
 from skyledger.streaming.runner import StreamRun
 from skyledger.streaming.store import ReadingStore
 
+log = logging.getLogger(__name__)
+
 # The range that `store_range_read` answers unless it is given another.
 RANGE_START, RANGE_END = datetime(2025, 10, 1, 6, tzinfo=UTC), datetime(2025, 11, 1, 6, tzinfo=UTC)
 
@@ -117,7 +120,9 @@ def stream_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_closed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each hour's statistics once, when a three-hour watermark has closed it; the closed hours."""
     readings, table = Inputs(spark, data_dir).stream("weather_readings"), _new_table(spark, HOURLY)
-    running.keep_closed_buckets(readings, HOURLY, table, _until_done(spark)).awaitTermination()
+    query = running.keep_closed_buckets(readings, HOURLY, table, _until_done(spark))
+    query.awaitTermination()
+    log.info("Readings came for a closed hour %d times.", running.dropped_as_late(query))
     return table.read()
 
 

@@ -153,9 +153,10 @@ def warehouse_dimension_rebuild(spark: SparkSession, data_dir: str, split: datet
     return key_changes_between(before, Snapshot.of(warehouse))
 
 
-def warehouse_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild silver and gold from all of bronze; the size and newest observation of every table."""
+def warehouse_full_refresh(spark: SparkSession, data_dir: str, split: datetime = FIRST_RUN_BEFORE) -> DataFrame:
+    """Overwrite a warehouse of the loads before `split` from all of bronze; each table's size and newest time."""
     inputs, warehouse = Inputs(spark, data_dir), _new_warehouse(spark)
+    transform(warehouse, inputs.all_bronze(split), inputs.lookups())
     bronze = inputs.all_bronze()
     transform(warehouse, bronze, inputs.lookups(), full_refresh=True)
     return layer_summary(warehouse, bronze)

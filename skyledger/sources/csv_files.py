@@ -121,12 +121,13 @@ def _number_lines(text: DataFrame) -> DataFrame:
     see a whole file. Block borders depend on the size of the cluster, so the scan is written down first.
     """
     stored = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    without_last_byte = F.expr("string(left(binary(value), octet_length(value) - 1))")
     scanned = materialize(
         text.select(
             _own_name(stored).alias("file_name"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("row_id"),
-            F.expr(r"IF(endswith(value, '\r'), string(left(binary(value), octet_length(value) - 1)), value) AS line_text"),
+            F.when(F.col("value").endswith("\r"), without_last_byte).otherwise(F.col("value")).alias("line_text"),
         )
     )
     block = ["file_name", "block"]

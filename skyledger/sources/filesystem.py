@@ -104,7 +104,7 @@ class FileSystem:
         return folder
 
     def remove_own(self, path: str) -> None:
-        """Remove a file or folder that this very object made, or anything within such a folder. Any other path stays."""
+        """Remove a file or folder that this very object made, or anything within one. Any other path stays."""
         steps = path.split("/")
         if any("/".join(steps[: depth + 1]) in self._made for depth in range(len(steps))):
             self._client.delete(self._path(path), True)

@@ -89,11 +89,15 @@ def keep_running_totals(readings: DataFrame, rollup: Rollup, table: Table, run:
 def keep_closed_buckets(readings: DataFrame, rollup: Rollup, table: Table, run: StreamRun) -> StreamingQuery:
     """Write each bucket once, when it is final: once the newest reading is `rollup.reach` buckets past its end.
 
-    Readings that come after that are dropped. This suits consumers that cannot take a correction.
+    Readings that come after that are dropped, which `dropped_as_late` reports. This suits consumers that
+    cannot take a correction. A reading dated over a bucket after it was stored is left out, or it would
+    close every bucket up to its time.
     """
     seconds = int(rollup.width.total_seconds())
+    ahead = F.unix_seconds("event_time") - F.unix_seconds("processed_at")
     closed = (
-        readings.select("governorate", "event_time", *rollup.measures)
+        readings.where(F.coalesce(ahead <= seconds, F.lit(True)))
+        .select("governorate", "event_time", *rollup.measures)
         .withWatermark("event_time", f"{rollup.reach * seconds} seconds")
         .groupBy(F.window("event_time", f"{seconds} seconds"), "governorate")
         .agg(*aggregates(rollup.statistics))
@@ -107,3 +111,8 @@ def keep_closed_buckets(readings: DataFrame, rollup: Rollup, table: Table, run:
 
     table.declare(closed.schema)
     return run.start(closed, add)
+
+
+def dropped_as_late(query: StreamingQuery) -> int:
+    """How often the stream's recent batches brought readings for a bucket and governorate that was closed."""
+    return sum(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators)

@@ -118,7 +118,8 @@ def test_recent_panels_and_day_filters_open_no_other_day(spark, tmp_path, query,
             file.write_bytes(b"unreadable")
     assert main(["panel", "recent_summary", *ninety_days, f"--output={tmp_path}/summary"]) == 0
     assert spark.read.parquet(f"{tmp_path}/summary").count() == 12
-    assert query("SELECT count(*) FROM weather_readings WHERE event_date >= DATE '2025-11-15'", ninety_days[0]) == [(12,)]
+    today = "SELECT count(*) FROM weather_readings WHERE event_date >= DATE '2025-11-15'"
+    assert query(today, ninety_days[0]) == [(12,)]
 
 
 def test_every_panel_is_printed_and_series_come_in_order(capsys, ninety_days):

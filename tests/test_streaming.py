@@ -292,11 +292,13 @@ def test_closed_hours_take_late_readings_until_the_watermark_passes(spark, tmp_p
     seen = []
     for minutes in ([10, 200], [20, 240], [30]):
         batch = [reading(minute, NOON + timedelta(minutes=minute)) for minute in minutes]
+        batch.append(reading(0, NOON + timedelta(days=365)) | {"processed_at": NOON})
         frame(spark, "weather_readings", batch).write.mode("append").parquet(source)
         readings = stream_parquet(spark, source, SCHEMAS["weather_readings"])
-        running.keep_closed_buckets(readings, HOURLY, table, run).awaitTermination()
-        seen.append(tuples(table.read(), "bucket", "reading_count"))
-    assert seen == [[], [(NOON, 2)], [(NOON, 2)]]
+        query = running.keep_closed_buckets(readings, HOURLY, table, run)
+        query.awaitTermination()
+        seen.append((tuples(table.read(), "bucket", "reading_count"), running.dropped_as_late(query)))
+    assert seen == [([], 0), ([(NOON, 2)], 0), ([(NOON, 2)], 1)]
 
 
 def test_upkeep_refreshes_recent_buckets_and_expires_whole_days(spark, tables):
@@ -346,7 +348,8 @@ def test_any_instant_is_stored_followed_and_expired_in_its_turn(spark, tables):
 
     assert times(tables.store.read()) == times(tables.followers["alerts"].table.view()) == seconds
     tables.store.expire(NOON)
-    assert times(tables.store.read()) == times(tables.store.table.view().where("event_date > '2025-01-01'")) == seconds[2:]
+    assert times(tables.store.read()) == seconds[2:]
+    assert times(tables.store.table.view().where("event_date > '2026-01-01'")) == seconds[3:]
 
 
 def test_ids_rise_across_partitions_and_survive_replays(spark, tables):
