@@ -19,9 +19,9 @@ _OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "co
 _MAYBE_NO_TEXT = r'\A(?:[\[{]|(?:true|false|-?\d[\d.eE+-]*+|"-?Infinity")\z)'
 _VARIANT_TYPES = {"string": "STRING", "int": "BIGINT", "bigint": "BIGINT"}
 _BLANKS = " \t\n\r"
-_NO_BRACE = r'[^{}"]++|"(?:[^"\\]++|\\.)*+"'
+_STRING, _BETWEEN = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"', r'[^{}"]*+'
 # Braces that close at the end of the text, with up to two more levels within.
-_CLOSES_LAST = reduce(lambda inner, _: rf"\{{(?:{_NO_BRACE}|{inner})*+\}}", range(3), "(?!)")
+_CLOSES_LAST = reduce(lambda inner, _: rf"\{{{_BETWEEN}(?:(?:{_STRING}|{inner}){_BETWEEN})*+\}}", range(3), "(?!)")
 
 
 def parse_object(text: Column, layout: Layout) -> Column:
@@ -40,10 +40,10 @@ def is_whole_object(text: str, parsed: str) -> Column:
     def starts_with_object(candidate: Column) -> Column:
         return parse_object(candidate, {})["flawed"].isNull()
 
-    trimmed = F.btrim(F.col(text), F.lit(_BLANKS))
-    intact = F.col(f"{parsed}.flawed").isNull() | starts_with_object(trimmed)
-    ends_there = trimmed.rlike(rf"\A{_CLOSES_LAST}\z") | ~starts_with_object(F.left(trimmed, F.length(trimmed) - 1))
-    return F.when(trimmed.startswith("{") & intact, ends_there).otherwise(False)
+    whole, trimmed = F.col(text), F.btrim(text, F.lit(_BLANKS))
+    intact = F.col(f"{parsed}.flawed").isNull() | starts_with_object(whole)
+    ends_last = trimmed.startswith("{") & ~starts_with_object(F.left(trimmed, F.length(trimmed) - 1))
+    return whole.isNotNull() & (whole.rlike(rf"\A{_CLOSES_LAST}\z") | ends_last) & intact
 
 
 def field_sql(text: str, parsed: str, path: str, spark_type: str) -> str:
