@@ -192,29 +192,45 @@ def _descend(graph: DataFrame, points: DataFrame, descent: Descent, scratch: Scr
             F.bool_or("fresh").alias("changed"),
         )
         lists = scratch.write(lists)
-        graph = _merge(graph, _from_neighbours(graph, broadcast_if_small(lists), points, descent), descent, scratch)
+        known = broadcast_if_small(lists)
+        cells = _pivot_cells(graph, known, descent.tile_size).union(_clique_cells(graph, points, descent.tile_size))
+        cells = cells.join(known.select("node", "n_links"), "node", "left").fillna(0).join(points, "node")
+        graph = _merge(graph, map_cells(cells, "cell", partial(_local_join, descent=descent), _EDGES), descent, scratch)
         scratch.drop(lists)
         if graph.where(F.col("fresh") & is_link).isEmpty():
             return graph
 
 
-def _from_neighbours(graph: DataFrame, lists: DataFrame, points: DataFrame, descent: Descent) -> DataFrame:
-    """Join the neighbours of each pivot's neighbours, wherever the last step changed the list of one of them."""
+def _pivot_cells(graph: DataFrame, lists: DataFrame, tile_size: int) -> DataFrame:
+    """Cells for the neighbours of each pivot's neighbours, if the last step changed the list of one of them."""
     gathered = graph.join(lists, "node").select("pivot", F.explode(F.array("node", "other")).alias("node")).distinct()
-    members = gathered.join(lists.drop("pivot"), "node", "left")
-    joins = members.groupBy("pivot").agg(
-        F.ceil(F.count("*") / descent.tile_size).alias("tiles"), F.bool_or("changed").alias("due")
-    )
+    members = gathered.join(lists.select("node", "changed"), "node", "left")
+    joins = members.groupBy("pivot").agg(F.ceil(F.count("*") / tile_size).alias("tiles"), F.max("changed").alias("due"))
     tile, other = F.col("tile"), F.col("other_tile")
-    cells = (
-        members.join(joins.where("due"), "pivot")
-        .join(points, "node")
+    return (
+        gathered.join(joins.where("due"), "pivot")
         .withColumn("tile", F.pmod(F.xxhash64("node"), "tiles"))
         .withColumn("other_tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-        .withColumn("cell", F.xxhash64("pivot", F.least(tile, other), F.greatest(tile, other)))
-        .select("node", "clique", "vector", "cell", "tile", F.coalesce("n_links", F.lit(0)).alias("n_links"))
+        .select("node", "tile", F.xxhash64("pivot", F.least(tile, other), F.greatest(tile, other)).alias("cell"))
+    )
+
+
+def _clique_cells(graph: DataFrame, points: DataFrame, tile_size: int) -> DataFrame:
+    """Cells in which the visitors of a clique, who have a member in their list, meet that member's fellows."""
+    sizes = points.where("node != clique").groupBy("clique").agg(F.ceil(F.count("*") / tile_size).alias("inner"))
+    members = points.select("clique", "node").join(sizes, "clique", "left_semi")
+    visits = graph.join(members.toDF("clique", "other"), "other")
+    visitors = visits.groupBy("clique", "node").agg(F.max("fresh").alias("fresh"))
+    due = visitors.groupBy("clique").agg(F.ceil(F.count("*") / tile_size).alias("outer"), F.max("fresh").alias("due"))
+    sides = members.withColumn("tile", F.lit(0)).union(visitors.select("clique", "node", F.lit(1)))
+    is_member, draw, other = F.col("tile") == 0, F.xxhash64("node"), F.col("other_tile")
+    partners = F.when(is_member, F.col("outer")).otherwise(F.col("inner"))
+    tiles = F.when(is_member, F.array(F.pmod(draw, "inner"), other)).otherwise(F.array(other, F.pmod(draw, "outer")))
+    return (
+        sides.join(sizes.join(due.where("due"), "clique"), "clique")
+        .withColumn("other_tile", F.explode(F.sequence(F.lit(0), partners - 1)))
+        .select("node", "tile", F.xxhash64(F.lit("clique"), "clique", tiles).alias("cell"))
     )
-    return map_cells(cells, "cell", partial(_local_join, descent=descent), _EDGES)
 
 
 def _local_join(cell: pa.RecordBatch, descent: Descent) -> Columns:

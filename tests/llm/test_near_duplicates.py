@@ -118,7 +118,7 @@ def test_a_large_group_of_near_copies_is_counted_without_listing_its_pairs(spark
     lone = draw.standard_normal((2000, 32))
     spreads = np.append(np.full(1000, 0.05), np.linspace(0.2, 0.7, 12))[:, None]
     matrix = np.vstack([lone, lone[0] + spreads * draw.standard_normal((len(spreads), 32)), lone[[0] * 5]])
-    found = find_similar_vectors(frame(spark, VECTORS, enumerate(matrix.tolist())))
+    found = find_similar_vectors(frame(spark, VECTORS, enumerate(matrix.tolist())), Descent(tile_size=64, max_passes=1))
     assert tuples(found.groups) == vectors_by_brute_force(matrix) and found.recall == 1
     assert found.links.count() < 2 * 12 * 1012
 
