@@ -9,12 +9,13 @@ must be written to a table before their lists and layouts part ways.
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 
-from skyledger.llm.arrays import offsets_of, run_offsets
+from skyledger.llm.arrays import run_offsets
 from skyledger.llm.tasks import bundles, release_memory, slices
 
 # Larger blocks repeat fewer words, and take more memory.
@@ -44,12 +45,30 @@ class Block:
     layouts: list[Layout]
 
 
+@dataclass(frozen=True)
+class _Slice:
+    """A few documents with a dictionary of their own, which is all that is kept of their texts."""
+
+    rows: pa.RecordBatch
+    text_bytes: int
+    words: pa.DictionaryArray
+    lengths: np.ndarray
+
+
 def cut_blocks(
     batches: Iterator[pa.RecordBatch], split: Splitter, layout_bytes: int, block_bytes: int = BLOCK_BYTES
 ) -> Iterator[Block]:
     """The blocks of one task's documents, under numbers that no other task uses. Sizes are in bytes of text."""
-    for serial, bundle in enumerate(bundles(slices(batches), lambda batch: batch.nbytes, block_bytes)):
-        block = _block(TaskContext.get().partitionId() * _BLOCKS_PER_TASK + serial, bundle, split, layout_bytes)
+
+    def condense(batch: pa.RecordBatch) -> _Slice:
+        words, lengths = split(batch["text"])
+        # Taking the rows copies them, and so lets go of the buffer that they share with the texts.
+        rows = batch.drop_columns("text").take(np.arange(len(batch)))
+        return _Slice(rows, batch.nbytes, words.dictionary_encode(), lengths)
+
+    for serial, bundle in enumerate(bundles(map(condense, slices(batches)), attrgetter("text_bytes"), block_bytes)):
+        block = _block(TaskContext.get().partitionId() * _BLOCKS_PER_TASK + serial, bundle, layout_bytes)
+        bundle.clear()
         release_memory()
         yield block
 
@@ -67,20 +86,16 @@ def by_shard(shards: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         yield int(shards[order[start]]), order[start:end]
 
 
-def _block(number: int, batches: list[pa.RecordBatch], split: Splitter, layout_bytes: int) -> Block:
-    words, codes, lengths = _dictionary(batches, split)
-    by_frequency = np.argsort(-np.bincount(codes, minlength=len(words)), kind="stable")
-    slot_of_code = np.argsort(by_frequency).astype(np.int32)
-    layouts, offsets, first = [], offsets_of(lengths), 0
-    for part in bundles(batches, lambda batch: batch.nbytes, layout_bytes):
-        rows = pa.concat_batches([batch.drop_columns("text") for batch in part])
-        end = first + rows.num_rows
-        layouts.append(Layout(rows, lengths[first:end], slot_of_code[codes[offsets[first] : offsets[end]]]))
-        first = end
-    return Block(number, words.take(by_frequency), layouts)
-
-
-def _dictionary(batches: list[pa.RecordBatch], split: Splitter) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    words, lengths = zip(*(split(batch["text"]) for batch in batches))
-    coded = pa.chunked_array(words).dictionary_encode().combine_chunks()
-    return coded.dictionary, coded.indices.to_numpy(), np.concatenate(lengths)
+def _block(number: int, pieces: list[_Slice], layout_bytes: int) -> Block:
+    coded = pa.chunked_array([piece.words.dictionary for piece in pieces]).dictionary_encode().combine_chunks()
+    codes = np.split(coded.indices.to_numpy(), np.cumsum([len(piece.words.dictionary) for piece in pieces]))
+    counts = np.zeros(len(coded.dictionary), np.int64)
+    for piece, own in zip(pieces, codes):
+        counts[own] += np.bincount(piece.words.indices)
+    by_frequency = np.argsort(-counts, kind="stable")
+    slot_of_code, layouts = np.argsort(by_frequency).astype(np.int32), []
+    for part in bundles(zip(pieces, codes), lambda pair: pair[0].text_bytes, layout_bytes):
+        rows = pa.concat_batches([piece.rows for piece, _ in part])
+        slots = [slot_of_code[own][piece.words.indices.to_numpy()] for piece, own in part]
+        layouts.append(Layout(rows, np.concatenate([piece.lengths for piece, _ in part]), np.concatenate(slots)))
+    return Block(number, coded.dictionary.take(by_frequency), layouts)

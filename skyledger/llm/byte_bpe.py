@@ -40,6 +40,9 @@ _REQUEST_BYTES = 1 << 19
 _LAYOUT_BYTES = 1 << 20
 # A row with a shard carries words or their ids; one without is a layout.
 _PARCELS = "block long, shard int, doc_ids array<long>, payload binary"
+_BY_BLOCK = ["block", "is_layout"]
+_ENCODED = "doc_id long, n_tokens long, token_ids binary"
+_DECODED = f"{_ENCODED}, decoded binary"
 
 
 @dataclass(frozen=True)
@@ -84,15 +87,7 @@ def encode(
     training loaders read them) for every input row, repeated rows and null ids included. A null text is empty
     and has no tokens. Texts of any length are encoded whole. An empty table gives an empty result.
     """
-    spark, scratch = docs.sparkSession, Scratch(docs.sparkSession, "bpe")
-    explode = partial(_explode, pattern=pattern, shards=shuffle_partitions(spark), block_bytes=block_bytes)
-    is_layout = F.col("shard").isNull()
-    layouts, requests = scratch.split(map_partitions(on_all_cores(texts_of(docs)), explode, _PARCELS), is_layout)
-    encode_shard = partial(_encode_shard, vocabulary=spark.sparkContext.broadcast(vocabulary))
-    answers = scratch.write(map_parcels(requests, ["shard"], encode_shard, _PARCELS))
-    scratch.drop(requests)
-    blocks = answers.unionByName(layouts).withColumn("is_layout", is_layout)
-    return map_parcels(blocks, ["block", "is_layout"], _reassemble, "doc_id long, n_tokens long, token_ids binary")
+    return map_parcels(_answered_blocks(docs, vocabulary, pattern, block_bytes), _BY_BLOCK, _reassemble, _ENCODED)
 
 
 def decode(encoded: DataFrame, vocabulary: ByteVocabulary) -> DataFrame:
@@ -103,23 +98,47 @@ def decode(encoded: DataFrame, vocabulary: ByteVocabulary) -> DataFrame:
     `decoded` is null if an id is unknown or cut off.
     """
     tokens = encoded.sparkSession.sparkContext.broadcast(vocabulary.tokens)
+    rows = encoded.select(F.col("doc_id").cast("long"), "token_ids")
+    return map_slices(rows, lambda batch: _join_bytes(batch, tokens.value), _DECODED, 2 * _LAYOUT_BYTES)
 
-    def join_bytes(batch: pa.RecordBatch) -> Columns:
-        packed = batch["token_ids"].fill_null(b"")
-        whole = pc.binary_length(packed).to_numpy() % ID_TYPE.itemsize == 0
-        data, offsets = text_bytes(pc.if_else(whole, packed, b""))
-        ids, offsets = data.view(ID_TYPE), offsets // ID_TYPE.itemsize
-        pieces = tokens.value.take(pa.array(ids, mask=ids >= len(tokens.value)))
-        decoded = pc.binary_join(pa.LargeListArray.from_arrays(offsets, pieces), b"")
-        return {
-            "doc_id": batch["doc_id"],
-            "n_tokens": np.diff(offsets),
-            "token_ids": batch["token_ids"],
-            "decoded": pc.if_else(whole, decoded, None),
-        }
 
-    rows = encoded.select(F.col("doc_id").cast("long"), "token_ids")
-    return map_slices(rows, join_bytes, "doc_id long, n_tokens long, token_ids binary, decoded binary", 2 << 20)
+def round_trip(docs: DataFrame, vocabulary: ByteVocabulary, pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """What `decode` gives for the result of `encode`, with one Python process per task instead of two."""
+    tokens = docs.sparkSession.sparkContext.broadcast(vocabulary.tokens)
+
+    def reassemble_and_decode(block: int, parcels: Iterator[dict]) -> Iterator[Columns]:
+        return (_join_bytes(encoded, tokens.value) for encoded in _reassemble(block, parcels))
+
+    return map_parcels(_answered_blocks(docs, vocabulary, pattern), _BY_BLOCK, reassemble_and_decode, _DECODED)
+
+
+def _answered_blocks(
+    docs: DataFrame, vocabulary: ByteVocabulary, pattern: str, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
+    """The layouts of all blocks, and the ids of their words."""
+    spark, scratch = docs.sparkSession, Scratch(docs.sparkSession, "bpe")
+    explode = partial(_explode, pattern=pattern, shards=shuffle_partitions(spark), block_bytes=block_bytes)
+    is_layout = F.col("shard").isNull()
+    layouts, requests = scratch.split(map_partitions(on_all_cores(texts_of(docs)), explode, _PARCELS), is_layout)
+    shared = spark.sparkContext.broadcast(vocabulary)
+    answers = scratch.write(map_parcels(requests, ["shard"], partial(_encode_shard, vocabulary=shared), _PARCELS))
+    scratch.drop(requests)
+    return answers.unionByName(layouts).withColumn("is_layout", is_layout)
+
+
+def _join_bytes(encoded: Columns | pa.RecordBatch, tokens: pa.Array) -> Columns:
+    packed = encoded["token_ids"].fill_null(b"")
+    whole = pc.binary_length(packed).to_numpy() % ID_TYPE.itemsize == 0
+    data, offsets = text_bytes(pc.if_else(whole, packed, b""))
+    ids, offsets = data.view(ID_TYPE), offsets // ID_TYPE.itemsize
+    pieces = tokens.take(pa.array(ids, mask=ids >= len(tokens)))
+    decoded = pc.binary_join(pa.LargeListArray.from_arrays(offsets, pieces), b"")
+    return {
+        "doc_id": encoded["doc_id"],
+        "n_tokens": np.diff(offsets),
+        "token_ids": encoded["token_ids"],
+        "decoded": pc.if_else(whole, decoded, None),
+    }
 
 
 def _explode(batches: Iterator[pa.RecordBatch], pattern: str, shards: int, block_bytes: int) -> Iterator[Columns]:

@@ -131,8 +131,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode each document, and give the digests of its ids and of the decoded bytes."""
     vocabulary = byte_bpe.ByteVocabulary.read(spark, tokenizer_file(BYTE_RANKS, tokenizer_dir))
-    encoded = byte_bpe.encode(read_table(spark, data_dir, "documents"), vocabulary)
-    return byte_bpe.decode(encoded, vocabulary).select(
+    return byte_bpe.round_trip(read_table(spark, data_dir, "documents"), vocabulary).select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),

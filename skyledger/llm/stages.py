@@ -55,7 +55,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """`doc_id`, `n_tokens`, `token_ids` and the `text` that these decode to, for every row; a null text is empty."""
     vocabulary = byte_bpe.ByteVocabulary.read(spark, tokenizer_file(BYTE_RANKS))
-    decoded = byte_bpe.decode(byte_bpe.encode(docs, vocabulary), vocabulary)
+    decoded = byte_bpe.round_trip(docs, vocabulary)
     return decoded.select("doc_id", "n_tokens", "token_ids", F.col("decoded").cast("string").alias("text"))
 
 
