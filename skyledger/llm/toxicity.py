@@ -26,6 +26,7 @@ MIN_LIFT, MIN_G = 20, 15.1
 # A neighbour's vote is its squared cosine over its cosine distance, to which this is added.
 DISTANCE_FLOOR = 0.1
 _BATCH_BYTES = 2 << 20
+_EXAMPLE_FILES = 16
 _EVIDENCE = "array<struct<doc_id long, cosine double, toxic boolean>>"
 
 
@@ -158,11 +159,9 @@ def _draw_examples(docs: DataFrame, labels: DataFrame, bound: int, scratch: Scra
     labelled = labels.groupBy("doc_id").agg(F.max("toxic")).join(docs.select("doc_id"), "doc_id", "left_semi")
     drawn = sample_per_label(labelled.toDF("key", "label"), bound).select("key", "label", "population")
     drawn = scratch.write(drawn.toDF("doc_id", "toxic", "population"))
-    texts = docs.join(broadcast_if_small(drawn), "doc_id")
-    examples = texts.repartition(docs.sparkSession.sparkContext.defaultParallelism, "text").groupBy("text").agg(
-        F.min("doc_id").alias("doc_id"), F.max(F.struct("toxic", "population")).alias("label")
-    )
-    examples = scratch.write(examples.select("doc_id", "text", "label.*"))
+    by_text = docs.join(broadcast_if_small(drawn), "doc_id").groupBy("text")
+    examples = by_text.agg(F.min("doc_id").alias("doc_id"), F.max(F.struct("toxic", "population")).alias("label"))
+    examples = scratch.write(examples.select("doc_id", "text", "label.*").repartition(_EXAMPLE_FILES, "doc_id"))
     scratch.drop(drawn)
     return examples
 
