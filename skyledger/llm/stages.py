@@ -19,11 +19,9 @@ from skyledger.llm.toxicity import ToxicityModel
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that score as toxic by the examples in `labels`.
 
-    Null and empty texts are scored like any text without a telling word. Rows that share an id, or lack one,
-    all go if one of them is toxic.
+    Null and empty texts are scored like any text without a telling word. Each row is judged by itself.
     """
-    scores = ToxicityModel.fit(docs, read_table(spark, data_dir, "labels")).score(docs)
-    return _by_id(docs, _listed(scores.where(F.col("score") >= TOXIC_FROM)), "left_anti")
+    return ToxicityModel.fit(docs, read_table(spark, data_dir, "labels")).keep_below(docs, TOXIC_FROM)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """Toxicity scores from the votes of the nearest labelled examples.
 
 Texts are TF-IDF vectors over the words and stems that the labels tie to toxicity; over all words, neighbours
-would share a topic rather than a tone. The neighbours by cosine are found exactly, in a block-max index of the
-examples. The index has a bounded size and is broadcast, so scoring is one narrow pass over whole texts.
+would share a topic rather than a tone. One more term stands for any word, so that a telling word weighs less in a
+long text. The neighbours by cosine are found exactly, in a block-max index of the examples. The index has a
+bounded size and is broadcast, so scoring is one narrow pass over whole texts.
 """
 
 from dataclasses import dataclass, replace
@@ -13,35 +14,40 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.arrays import HashIndex, list_array, offsets_of, ragged, row_numbers, row_sums
+from skyledger.llm.arrays import HashIndex, combine, list_array, offsets_of, ragged, row_numbers, row_sums
 from skyledger.llm.block_max import NO_NEIGHBOUR, BlockMaxIndex, SparseVectors
 from skyledger.llm.calibration import Sigmoid
 from skyledger.llm.tables import Scratch, broadcast_if_small, on_all_cores, sample_per_label, texts_of
 from skyledger.llm.tasks import Columns, map_slices
 from skyledger.llm.words import BY_PUNCTUATION, Words, hash_spans
 
-STEM_BYTES = 5
+STEM_BYTES = (5, 7)
+# When terms are chosen, a text counts for a stem once per different word that has it, up to this many times.
+WORDS_PER_STEM = 3
 # A term is kept if it is this many times as common in toxic texts, with a G statistic that has p < 0.0001.
-MIN_LIFT, MIN_G = 20, 15.1
+MIN_LIFT, MIN_G = 12, 15.1
 # A neighbour's vote is its squared cosine over its cosine distance, to which this is added.
 DISTANCE_FLOOR = 0.1
-_BATCH_BYTES = 2 << 20
+_BATCH_BYTES = 1 << 20
 _EXAMPLE_FILES = 16
 _EVIDENCE = "array<struct<doc_id long, cosine double, toxic boolean>>"
 
 
 @dataclass(frozen=True)
 class TermSpace:
-    """The chosen terms and their inverse document frequencies."""
+    """The chosen terms and their inverse document frequencies. The last one is that of the term for any word."""
 
     terms: HashIndex
     idf: np.ndarray
 
     def counts(self, texts: pa.Array) -> SparseVectors:
-        """How often each text has each chosen term."""
-        rows, hashes = _terms(texts)
+        """How often each text has each term. A text without a chosen term has none at all."""
+        words = _words(texts)
+        owners, (sources, hashes) = row_numbers(words.offsets), _terms(words, np.arange(len(words.hashes)))
         numbers = self.terms.find(hashes)
-        keys, counts = np.unique(rows[numbers >= 0] << 32 | numbers[numbers >= 0], return_counts=True)
+        rows = owners[sources[numbers >= 0]]
+        any_word = owners[np.isin(owners, rows)] << 32 | len(self.terms)
+        keys, counts = np.unique(np.append(rows << 32 | numbers[numbers >= 0], any_word), return_counts=True)
         return SparseVectors(keys & 0xFFFFFFFF, counts, offsets_of(np.bincount(keys >> 32, minlength=len(texts))))
 
     def vectors(self, texts: pa.Array) -> SparseVectors:
@@ -88,7 +94,7 @@ class ToxicityModel:
         for label, drawn, population in sizes:
             shares[int(label)] = population / drawn
         shares /= shares.min()
-        index = BlockMaxIndex(vectors, len(space.terms))
+        index = BlockMaxIndex(vectors, len(space.idf))
         model = cls(space, index, doc_ids, toxic, shares[toxic.astype(int)], neighbours)
         if any(label for label, _, _ in sizes):
             votes, truth = model._votes_of_others(examples)
@@ -107,7 +113,7 @@ class ToxicityModel:
 
         def score_batch(batch: pa.RecordBatch) -> Columns:
             model = shared.value
-            examples, cosines = model.index.search(model.space.vectors(batch["text"]), model.neighbours)
+            examples, cosines = model._nearest(batch["text"])
             found = examples != NO_NEIGHBOUR
             evidence = pa.StructArray.from_arrays(
                 [model.doc_ids[examples[found]], cosines[found], model.toxic[examples[found]]],
@@ -122,6 +128,19 @@ class ToxicityModel:
         schema = f"doc_id long, score double, evidence {_EVIDENCE}"
         return map_slices(on_all_cores(texts_of(docs)), score_batch, schema, _BATCH_BYTES)
 
+    def keep_below(self, docs: DataFrame, threshold: float) -> DataFrame:
+        """The rows of `docs`, with all their columns, whose `score` is below the threshold. Nothing is shuffled."""
+        shared = docs.sparkSession.sparkContext.broadcast(self)
+
+        def keep(batch: pa.RecordBatch) -> Columns:
+            scores = shared.value.calibration(shared.value._vote(*shared.value._nearest(batch["text"])))
+            return dict(zip(batch.column_names, batch.filter(scores < threshold).columns))
+
+        return map_slices(on_all_cores(docs), keep, docs.schema.toDDL(), _BATCH_BYTES)
+
+    def _nearest(self, texts: pa.Array, more: int = 0) -> tuple[np.ndarray, np.ndarray]:
+        return self.index.search(self.space.vectors(texts), self.neighbours + more)
+
     def _vote(self, examples: np.ndarray, cosines: np.ndarray) -> np.ndarray:
         """The toxic share of the votes. One standing vote for harmless outweighs neighbours that are all far."""
         if not len(self.toxic):
@@ -135,7 +154,7 @@ class ToxicityModel:
 
         def leave_out(batch: pa.RecordBatch) -> Columns:
             model = shared.value
-            found, cosines = model.index.search(model.space.vectors(batch["text"]), model.neighbours + 1)
+            found, cosines = model._nearest(batch["text"], more=1)
             itself = (cosines > 0) & (np.append(model.doc_ids, 0)[found] == batch["doc_id"].to_numpy()[:, None])
             itself[:, -1] |= ~itself.any(axis=1)
             return {"vote": model._vote(found, cosines * ~itself), "toxic": batch["toxic"]}
@@ -145,12 +164,17 @@ class ToxicityModel:
         return votes["vote"].to_numpy(), votes["toxic"].to_numpy()
 
 
-def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The row and the hash of every word in lower case, and of the stem of every word that is long enough."""
-    words = Words.of(pc.utf8_lower(texts), BY_PUNCTUATION)
-    rows, long = row_numbers(words.offsets), np.flatnonzero(words.ends - words.starts >= STEM_BYTES)
-    stems = ~hash_spans(words.data, words.starts[long], np.full(len(long), STEM_BYTES))
-    return np.append(rows, rows[long]), np.append(words.hashes, stems)
+def _words(texts: pa.Array) -> Words:
+    return Words.of(pc.utf8_lower(texts.cast(pa.string())), BY_PUNCTUATION)
+
+
+def _terms(words: Words, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The terms of some words, each with the number of its word: the word itself, and the stems that fit into it."""
+    sources, hashes = [wanted], [words.hashes[wanted]]
+    for size in STEM_BYTES:
+        sources.append(long := wanted[words.ends[wanted] - words.starts[wanted] >= size])
+        hashes.append(~hash_spans(words.data, words.starts[long], np.full(len(long), size)))
+    return np.concatenate(sources), np.concatenate(hashes)
 
 
 def _draw_examples(docs: DataFrame, labels: DataFrame, bound: int, scratch: Scratch) -> DataFrame:
@@ -168,18 +192,21 @@ def _draw_examples(docs: DataFrame, labels: DataFrame, bound: int, scratch: Scra
 
 def _choose_terms(examples: DataFrame, sizes: dict[bool, int], max_terms: int) -> np.ndarray:
     def count_texts(batch: pa.RecordBatch) -> Columns:
-        rows, hashes = _terms(batch["text"])
+        words = _words(batch["text"])
+        owners = row_numbers(words.offsets)
+        sources, hashes = _terms(words, np.unique(combine(owners, words.hashes), return_index=True)[1])
         terms = pa.array(hashes.view(np.int64)).dictionary_encode()
-        keys, _ = np.unique(rows << 32 | terms.indices.to_numpy(), return_counts=True)
-        labels = batch["toxic"].to_numpy(zero_copy_only=False)[keys >> 32]
-        counts = np.bincount(2 * (keys & 0xFFFFFFFF) + labels, minlength=2 * len(terms.dictionary))
+        keys, uses = np.unique(owners[sources] << 32 | terms.indices.to_numpy(), return_counts=True)
+        cells = 2 * (keys & 0xFFFFFFFF) + batch["toxic"].to_numpy(zero_copy_only=False)[keys >> 32]
+        counts = np.bincount(cells, np.minimum(uses, WORDS_PER_STEM), 2 * len(terms.dictionary)).astype(np.int64)
         return {"term": terms.dictionary, "clean": counts[0::2], "toxic": counts[1::2]}
 
     def mass(*counts: Column | int) -> Column:
         return sum(F.lit(count) * F.log(F.greatest(F.lit(count), F.lit(1))) for count in counts)
 
-    counts = map_slices(examples, count_texts, "term long, clean long, toxic long", 2 * _BATCH_BYTES)
-    toxic, clean, n_toxic, n_clean = F.sum("toxic"), F.sum("clean"), sizes.get(True, 0), sizes.get(False, 0)
+    counts = map_slices(examples, count_texts, "term long, clean long, toxic long", _BATCH_BYTES)
+    toxic, clean = F.sum("toxic"), F.sum("clean")
+    n_toxic, n_clean = (WORDS_PER_STEM * sizes.get(label, 0) for label in (True, False))
     cells = mass(toxic, clean, n_toxic - toxic, n_clean - clean, n_toxic + n_clean)
     margins = mass(toxic + clean, n_toxic + n_clean - toxic - clean, n_toxic, n_clean)
     lifted = toxic * n_clean >= MIN_LIFT * clean * n_toxic
@@ -189,17 +216,17 @@ def _choose_terms(examples: DataFrame, sizes: dict[bool, int], max_terms: int) -
 
 
 def _term_space(docs: DataFrame, terms: np.ndarray) -> TermSpace:
-    unweighted = TermSpace(HashIndex(terms), np.ones(len(terms)))
+    unweighted = TermSpace(HashIndex(terms), np.ones(len(terms) + 1))
 
     def count_texts(batch: pa.RecordBatch) -> Columns:
         numbers, counts = np.unique(unweighted.counts(batch["text"]).terms, return_counts=True)
         return {"term": numbers, "texts": counts}
 
     counted = map_slices(on_all_cores(docs), count_texts, "term int, texts long").groupBy("term").sum("texts")
-    frequencies = np.zeros(len(terms))
-    for term, texts in counted.collect():
+    frequencies = np.full(len(terms) + 1, n_docs := docs.count())
+    for term, texts in counted.where(F.col("term") < len(terms)).collect():
         frequencies[term] = texts
-    return replace(unweighted, idf=1 + np.log((1 + docs.count()) / (1 + frequencies)))
+    return replace(unweighted, idf=1 + np.log((1 + n_docs) / (1 + frequencies)))
 
 
 def _example_vectors(examples: DataFrame, space: TermSpace) -> tuple[SparseVectors, np.ndarray, np.ndarray]:
