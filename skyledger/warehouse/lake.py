@@ -31,8 +31,7 @@ class Lake:
     def names(self) -> DataFrame:
         """One `file_name` per file in the lake."""
         names = union_all(part.names() for part in self._parts)
-        unfinished = self._last_upload.marks.get("state") == "begun"
-        return names.join(self._last_upload.read(), "file_name", "left_anti") if unfinished else names
+        return names.join(self._last_upload.read(), "file_name", "left_anti") if self._was_stopped() else names
 
     def lines(self, names: DataFrame) -> DataFrame:
         """The lines of the named files. No other file is opened."""
@@ -50,7 +49,7 @@ class Lake:
         outcomes = materialize(compared.select("file_name", outcome.alias("outcome")))
         counts = dict(outcomes.groupBy("outcome").count().collect())
         uploaded, skipped = counts.get("uploaded", 0), counts.get("skipped", 0)
-        if uploaded:
+        if uploaded or self._was_stopped():
             self._add(inbox, outcomes.where("outcome = 'uploaded'").select("file_name"))
         log.info("Found %d CSV files in the inbox: %d uploaded, %d skipped.", uploaded + skipped, uploaded, skipped)
         return outcomes
@@ -76,6 +75,9 @@ class Lake:
             "offered != struct(byte_count, content_md5) AS inbox_differs",
         )
 
+    def _was_stopped(self) -> bool:
+        return self._last_upload.marks.get("state") == "begun"
+
     def _add(self, inbox: Inbox, names: DataFrame) -> None:
         self._last_upload.overwrite(names, {"state": "begun"})
         inbox.copy_to(self._folder, names)

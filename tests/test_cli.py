@@ -2,7 +2,7 @@
 
 import json
 import logging
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 import pytest
 
@@ -137,6 +137,16 @@ def test_maintain_names_the_expired_days_that_it_leaves_on_disk(capsys, ninety_d
     assert left == ["2025-08-18", "2025-08-19"]
 
 
+def test_ingest_can_maintain_the_store_itself(spark, tmp_path, query, ninety_days):
+    now = datetime.now(UTC)
+    value = json.dumps({"governorate": "New", "timestamp": int(now.timestamp())})
+    frame(spark, "topic_messages", [(0, 0, None, value, now)]).write.parquet(f"{tmp_path}/topic")
+    folders = f"--topic={tmp_path}/topic", f"--checkpoint={tmp_path}/progress", ninety_days[0]
+    assert main(["ingest", *folders, "--once", "--maintain", "--retention-days=1"]) == 0
+    assert query("SELECT governorate FROM weather_readings", ninety_days[0]) == [("New",)]
+    assert query("SELECT sum(reading_count) FROM weather_daily", ninety_days[0]) == [(101,)]
+
+
 def test_a_plan_runs_by_name(spark, capsys):
     assert main(["plan", "store_metrics", data_dir("sf0.001")]) == 0
     assert "unique_governorates" in capsys.readouterr().out
