@@ -48,15 +48,18 @@ class EliasFano:
     def successors(self, targets: np.ndarray) -> np.ndarray:
         """The index of the first value that is at least each target; the length if there is none."""
         buckets = np.minimum(targets >> self._low_bits, len(self._bucket_starts) - 2)
-        first, end = self._bucket_starts[buckets].astype(np.int64), self._bucket_starts[buckets + 1]
-        lows = targets & (1 << self._low_bits) - 1
-        unsure = np.flatnonzero(first < end)
+        found, ends = self._bucket_starts[buckets].astype(np.int64), self._bucket_starts[buckets + 1]
+        unsure = np.flatnonzero(found < ends)
+        first, end, lows = found[unsure], ends[unsure], targets[unsure] & (1 << self._low_bits) - 1
+        # A binary search in each target's bucket. Arithmetic stands in for branches, which would be unpredictable.
         while len(unsure):
-            middle = first[unsure] + end[unsure] >> 1
-            below = self._low(middle) < lows[unsure]
-            first[unsure[below]], end[unsure[~below]] = middle[below] + 1, middle[~below]
-            unsure = unsure[first[unsure] < end[unsure]]
-        return first
+            middle = first + end >> 1
+            below = self._low(middle) < lows
+            first, end = first + below * (middle + 1 - first), middle + below * (end - middle)
+            found[unsure] = first
+            going_on = np.flatnonzero(first < end)
+            unsure, first, end, lows = unsure[going_on], first[going_on], end[going_on], lows[going_on]
+        return found
 
     def _low(self, indices: np.ndarray) -> np.ndarray:
         bits = indices * self._low_bits

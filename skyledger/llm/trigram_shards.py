@@ -114,11 +114,7 @@ class TrigramShards:
 
     def log_probabilities(self, trie: list[Level], trigrams: Trigrams) -> np.ndarray:
         """What each token adds to its text's log10 probability, in `UNITS_PER_DECADE`."""
-        context_counts = self.unigrams.count(trigrams.previous)
-        mass = _prior_mass(context_counts)
-        backed_off = np.log10(mass / (context_counts + mass) * self.unigrams.probability(trigrams.word))
-        scores = np.rint(backed_off * UNITS_PER_DECADE).astype(np.int64)
-
+        scores = np.zeros(len(trigrams.word), np.int64)
         rows, nodes, reached = np.arange(len(scores)), np.zeros(len(scores), np.int64), []
         for level, word_ids in zip(trie, trigrams.columns()):
             nodes = level.children(nodes, word_ids[rows])
@@ -129,6 +125,12 @@ class TrigramShards:
             continued = trigrams.word[pairs] != self.unigrams.end_id
             scores[pairs] = -pair_codes[:, _PROBABILITY] - continued * pair_codes[:, _BACKOFF]
         scores[triples] += lifts.ravel()
+
+        unseen = np.delete(np.arange(len(scores)), pairs)
+        context_counts = self.unigrams.count(trigrams.previous[unseen])
+        mass = _prior_mass(context_counts)
+        backed_off = mass / (context_counts + mass) * self.unigrams.probability(trigrams.word[unseen])
+        scores[unseen] = np.rint(np.log10(backed_off) * UNITS_PER_DECADE)
         return scores
 
     @cached_property
