@@ -14,7 +14,7 @@ import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
-from skyledger.llm.arrays import HashIndex, offsets_of, ranges, run_offsets
+from skyledger.llm.arrays import HashIndex, ranges, run_offsets
 from skyledger.llm.license_texts import TEMPLATES
 from skyledger.llm.tables import on_all_cores, texts_of
 from skyledger.llm.tasks import map_slices

@@ -29,7 +29,7 @@ _FIRST_PIECE = sys.maxunicode + 1
 # The first code points that take one, two, three and four bytes in UTF-8.
 _UTF8_STEPS = (0, 0x80, 0x800, 0x10000)
 # Comes out differently under other normalisations, spacing rules and model types.
-_PROBE = "  Unquestionably  the \ufb01rst \uff21\u00a0tokenisations,\t<s>antidisestablishment 2048\n\U0001f9ff\U00013000 "
+_PROBE = "  Unquestionably  the \ufb01rst \uff21\u00a0tokenisations,\t<s>disestablishment 2048\n\U0001f9ff\U00013000 "
 
 
 @dataclass(frozen=True)
