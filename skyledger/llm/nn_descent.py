@@ -63,6 +63,10 @@ class Descent:
         """The cosine of just under half the threshold's angle."""
         return math.cos(math.acos(self.threshold) / 2) + 1e-9
 
+    def tiles(self, nodes: Column) -> Column:
+        """How many tiles so many nodes fill."""
+        return F.ceil(nodes / self.tile_size)
+
     def trees_for(self, depth: int) -> int:
         """How many trees put a pair right at the threshold into one leaf with probability `recall`."""
         together = (1 - math.acos(self.threshold) / math.pi) ** depth
@@ -96,7 +100,7 @@ def find_similar_vectors(vectors: DataFrame, descent: Descent = Descent()) -> Ne
     usable = F.when(_is_usable(F.col("embedding")) & F.col("vec_id").isNotNull(), F.col("embedding"))
     rows = vectors.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.max(usable).alias("vector"))
     points = rows.dropna().groupBy("vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
-    points = scratch.write(points.withColumn("clique", F.col("node")))
+    points = scratch.write(points.selectExpr("*", "node AS clique", "1L AS clique_nodes", "copies AS clique_copies"))
 
     depth = math.ceil(math.log2(max(points.count() / descent.leaf_size, 1)))
     true_degrees = _exact_degrees(points, descent)
@@ -148,7 +152,7 @@ def _from_leaves(points: DataFrame, depth: int, descent: Descent, scratch: Scrat
 
     schema = f"node long, clique long, vector {points.schema['vector'].dataType.simpleString()}, leaves array<long>"
     members = map_slices(points, find_leaves, schema).withColumn("leaf", F.explode("leaves")).drop("leaves")
-    parts = members.groupBy("leaf").agg(F.ceil(F.count("*") / descent.tile_size).alias("parts"))
+    parts = members.groupBy("leaf").agg(descent.tiles(F.count("*")).alias("parts"))
     members = members.join(broadcast_if_small(scratch.write(parts.where("parts > 1"))), "leaf", "left")
     cell = F.xxhash64("leaf", F.pmod(F.xxhash64("node", "leaf"), "parts"))
     members = members.withColumns({"cell": cell, "tile": F.lit(0), "n_links": F.lit(0)}).drop("leaf", "parts")
@@ -176,7 +180,11 @@ def _form_cliques(
 
     candidates = groups.join(centres, "component").join(points, "node")
     members = broadcast_if_small(scratch.write(map_slices(candidates, around_centre, "node long, around long")))
-    placed = points.join(members, "node", "left").withColumn("clique", F.coalesce("around", "node")).drop("around")
+    placed = points.join(members, "node", "left").selectExpr("node", "vector", "copies", "nvl(around, node) AS clique")
+    totals = placed.groupBy("clique").agg(F.count("*").alias("nodes"), F.sum("copies").alias("total"))
+    placed = placed.join(broadcast_if_small(scratch.write(totals.where("nodes > 1"))), "clique", "left").selectExpr(
+        *placed.columns, "nvl(nodes, 1) AS clique_nodes", "nvl(total, copies) AS clique_copies"
+    )
     ends = seeds.join(members, "node", "left").join(members.toDF("other", "other_around"), "other", "left")
     between = ends.where("coalesce(around, node) != coalesce(other_around, other)")
     return scratch.write(placed), between.select(*seeds.columns)
@@ -193,7 +201,7 @@ def _descend(graph: DataFrame, points: DataFrame, descent: Descent, scratch: Scr
         )
         lists = scratch.write(lists)
         known = broadcast_if_small(lists)
-        cells = _pivot_cells(graph, known, descent.tile_size).union(_clique_cells(graph, points, descent.tile_size))
+        cells = _pivot_cells(graph, known, descent).union(_clique_cells(graph, points, descent, scratch))
         cells = cells.join(known.select("node", "n_links"), "node", "left").fillna(0).join(points, "node")
         graph = _merge(graph, map_cells(cells, "cell", partial(_local_join, descent=descent), _EDGES), descent, scratch)
         scratch.drop(lists)
@@ -201,11 +209,11 @@ def _descend(graph: DataFrame, points: DataFrame, descent: Descent, scratch: Scr
             return graph
 
 
-def _pivot_cells(graph: DataFrame, lists: DataFrame, tile_size: int) -> DataFrame:
+def _pivot_cells(graph: DataFrame, lists: DataFrame, descent: Descent) -> DataFrame:
     """Cells for the neighbours of each pivot's neighbours, if the last step changed the list of one of them."""
     gathered = graph.join(lists, "node").select("pivot", F.explode(F.array("node", "other")).alias("node")).distinct()
     members = gathered.join(lists.select("node", "changed"), "node", "left")
-    joins = members.groupBy("pivot").agg(F.ceil(F.count("*") / tile_size).alias("tiles"), F.max("changed").alias("due"))
+    joins = members.groupBy("pivot").agg(descent.tiles(F.count("*")).alias("tiles"), F.max("changed").alias("due"))
     tile, other = F.col("tile"), F.col("other_tile")
     return (
         gathered.join(joins.where("due"), "pivot")
@@ -215,19 +223,18 @@ def _pivot_cells(graph: DataFrame, lists: DataFrame, tile_size: int) -> DataFram
     )
 
 
-def _clique_cells(graph: DataFrame, points: DataFrame, tile_size: int) -> DataFrame:
+def _clique_cells(graph: DataFrame, points: DataFrame, descent: Descent, scratch: Scratch) -> DataFrame:
     """Cells in which the visitors of a clique, who have a member in their list, meet that member's fellows."""
-    sizes = points.where("node != clique").groupBy("clique").agg(F.ceil(F.count("*") / tile_size).alias("inner"))
-    members = points.select("clique", "node").join(sizes, "clique", "left_semi")
-    visits = graph.join(members.toDF("clique", "other"), "other")
-    visitors = visits.groupBy("clique", "node").agg(F.max("fresh").alias("fresh"))
-    due = visitors.groupBy("clique").agg(F.ceil(F.count("*") / tile_size).alias("outer"), F.max("fresh").alias("due"))
-    sides = members.withColumn("tile", F.lit(0)).union(visitors.select("clique", "node", F.lit(1)))
+    members = points.where("clique_nodes > 1").select("clique", descent.tiles(F.col("clique_nodes")), "node")
+    visits = graph.join(members.toDF("clique", "inner", "other"), "other")
+    visitors = scratch.write(visits.groupBy("clique", "inner", "node").agg(F.max("fresh").alias("fresh")))
+    due = visitors.groupBy("clique").agg(descent.tiles(F.count("*")).alias("outer"), F.max("fresh").alias("due"))
+    sides = visitors.drop("fresh").withColumn("tile", F.lit(1)).union(members.withColumn("tile", F.lit(0)))
     is_member, draw, other = F.col("tile") == 0, F.xxhash64("node"), F.col("other_tile")
     partners = F.when(is_member, F.col("outer")).otherwise(F.col("inner"))
     tiles = F.when(is_member, F.array(F.pmod(draw, "inner"), other)).otherwise(F.array(other, F.pmod(draw, "outer")))
     return (
-        sides.join(sizes.join(due.where("due"), "clique"), "clique")
+        sides.join(broadcast_if_small(scratch.write(due.where("due"))), "clique")
         .withColumn("other_tile", F.explode(F.sequence(F.lit(0), partners - 1)))
         .select("node", "tile", F.xxhash64(F.lit("clique"), "clique", tiles).alias("cell"))
     )
@@ -291,22 +298,21 @@ def _audit(points: DataFrame, links: DataFrame, true_degrees: dict[int, int]) ->
     if not true_degrees:
         return 1.0
     audited = F.col("node").isin(list(true_degrees))
-    found = dict(_degrees(points.withColumn("copies", F.lit(1)), links.where(audited)).where(audited).collect())
+    once_each = points.withColumns({"copies": F.lit(1), "clique_copies": F.col("clique_nodes")})
+    found = dict(_degrees(once_each, links.where(audited)).where(audited).select("node", "degree").collect())
     return float(np.mean([min(found[node] / degree, 1) for node, degree in true_degrees.items()]))
 
 
 def _degrees(points: DataFrame, links: DataFrame) -> DataFrame:
-    """For each node, the vectors of its clique and of the nodes that it is linked with, less one for itself."""
+    """Add each node's `degree`: the vectors of its clique and of the nodes in its list, less one for itself."""
     weights = broadcast_if_small(points.select(F.col("node").alias("other"), "copies"))
     listed = links.join(weights, "other").groupBy("node").agg(F.sum("copies").alias("listed"))
-    implied = points.groupBy("clique").agg(F.sum("copies").alias("implied"))
-    both = points.select("node", "clique").join(implied, "clique").join(listed, "node", "left")
-    return both.selectExpr("node", "implied + coalesce(listed, 0) - 1 AS degree")
+    return points.join(listed, "node", "left").selectExpr("*", "clique_copies + nvl(listed, 0) - 1 AS degree")
 
 
 def _groups(rows: DataFrame, points: DataFrame, links: DataFrame) -> DataFrame:
     edges = links.select("node", "other").union(points.select("node", "clique")).where("node > other")
-    nodes = points.join(_degrees(points, links), "node").join(connected_components(edges), "node", "left")
+    nodes = _degrees(points, links).join(connected_components(edges), "node", "left")
     component = F.coalesce("component", "node", "vec_id")
     placed = rows.dropna().join(nodes, "vector").unionByName(rows.where("vector IS NULL"), allowMissingColumns=True)
     return placed.select(
