@@ -4,6 +4,9 @@ Each item is cut into windows, and a window is the set of its shingles with thei
 contain `needed` of a window's `n` shingles, it contains one of any `n - needed + 1` of them. So only that many,
 the rarest in the corpus, are joined with the documents. A match fixes where the window would have to lie.
 Matches for which it would not fit into the document are dropped, and the rest are verified word by word.
+
+The corpus stays in place under a large benchmark too: Bloom filters of a fixed size screen its shingles, and
+only those that pass are counted or shuffled.
 """
 
 import operator
@@ -13,6 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.llm.bloom import BloomFilter
 from skyledger.llm.tables import BROADCAST_BYTES, KEY_ROW_BYTES, Scratch, on_all_cores, texts_of
 
 # Every ASCII character but the letters and digits ends a word.
@@ -39,8 +43,8 @@ def find_contamination(
 
     A window is `window` consecutive words of an item; a shorter item with any word is one window. It occurs
     wherever as many words of a document hold the share `containment` of its shingles in their places: with 1.0,
-    word for word. A benchmark whose index measures at most `broadcast_bytes` is broadcast, and no text is
-    shuffled. A larger one is joined by shuffle, with the same result.
+    word for word. The prefixes that occur in the corpus are broadcast if they measure at most `broadcast_bytes`.
+    Otherwise the words around each likely match are shuffled to them, with the same result.
 
     Returns per document `doc_id`, `n_words`, `n_hit` (words inside an occurrence), `spans` (runs of such words,
     counted from 0, end exclusive), `item_ids` (sorted as strings) and `contaminated`. A null text has no words,
@@ -52,25 +56,30 @@ def find_contamination(
         raise ValueError("Shingles must fit into the window, and containment must be above 0 and at most 1.")
     scratch = Scratch(docs.sparkSession, "contamination")
     windows = scratch.write(_windows(items, window, shingle, containment))
-    index_bytes, widths = windows.agg(F.sum(_index_bytes()), F.collect_set("width")).first()
-    small = (index_bytes or 0) <= broadcast_bytes
-    index_side = F.broadcast if small else lambda table: table
-    probes = _probes(on_all_cores(texts_of(docs)), widths or [shingle], window, _EXCERPT_WORDS if small else 1)
+    widths = windows.agg(F.collect_set("width")).first()[0] or [shingle]
+    probes = _probes(on_all_cores(texts_of(docs)), widths, window)
 
     members = windows.withColumn("offset", F.explode(F.sequence(F.lit(0), F.col("n_shingles") - 1)))
     members = members.withColumn("shingle", _shingle(F.col("window"), F.col("offset"), shingle))
-    seen = probes.select("shingle").join(index_side(members.select("shingle").distinct()), "shingle", "left_semi")
-    prefixes = scratch.write(_prefixes(members, seen.groupBy("shingle").count()))
-    scratch.drop(windows)
+    known = BloomFilter.of(members, "shingle", scratch)
+    frequencies = known.screen(probes.select("shingle"), "shingle").groupBy("shingle").count()
+    prefixes = scratch.write(_prefixes(members, frequencies))
+    scratch.drop(windows, known.table)
+
+    # Every document's first position is let through the join, so clean documents need no further pass.
+    is_first = F.col("position") == 0
+    if (prefixes.agg(F.sum(_prefix_bytes())).first()[0] or 0) <= broadcast_bytes:
+        prefixes = F.broadcast(prefixes)
+    else:
+        probes = _narrowed(BloomFilter.of(prefixes, "prefix", scratch).screen(probes, "shingle", is_first), window)
 
     start = F.col("position") - F.col("offset")
     end = start + F.size("window")
     fits = (start >= 0) & (end <= F.col("n_words"))
     contained = _shared_shingles(start - F.col("excerpt_start"), window - shingle + 1) >= F.col("needed")
     matches = (F.col("shingle") == F.col("prefix")) & F.when(fits, contained).otherwise(False)
-    # The outer join lets every document's first position through, so clean documents need no further pass.
     occurs = F.col("window").isNotNull()
-    hits = probes.join(index_side(prefixes), matches, "left").where(occurs | (F.col("position") == 0))
+    hits = probes.join(prefixes, matches, "left").where(occurs | is_first)
     per_document = hits.groupBy("doc_id", "text_key", "n_words").agg(
         F.collect_set(F.when(occurs, F.struct(start.alias("start"), end.alias("end")))).alias("occurrences"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
@@ -93,18 +102,17 @@ def _windows(items: DataFrame, window: int, shingle: int, containment: float) ->
     )
 
 
-def _index_bytes() -> Column:
-    """An upper bound on what a window adds to the set of all shingles and to the table of prefixes."""
+def _prefix_bytes() -> Column:
+    """An upper bound on what a prefix takes in the hash table of a join."""
     strings = F.concat("window", "item_ids")
-    prefix_row = 2 * KEY_ROW_BYTES + 16 * F.size(strings) + F.octet_length(F.array_join(strings, ""))
-    return F.greatest(KEY_ROW_BYTES * F.col("n_shingles"), prefix_row * (F.col("n_shingles") - F.col("needed") + 1))
+    return 2 * KEY_ROW_BYTES + 16 * F.size(strings) + F.octet_length(F.array_join(strings, ""))
 
 
 def _shingle(words: Column, first: Column, width: int) -> Column:
     return F.xxhash64(*(F.get(words, first + step) for step in range(width)))
 
 
-def _probes(docs: DataFrame, widths: list[int], window: int, stride: int) -> DataFrame:
+def _probes(docs: DataFrame, widths: list[int], window: int, stride: int = _EXCERPT_WORDS) -> DataFrame:
     """A row per position and shingle width, with an excerpt that holds every window around the position."""
     words = docs.select("doc_id", F.xxhash64("text").alias("text_key"), words_of(F.col("text")).alias("words"))
     last = F.greatest(F.col("n_words") - 1, F.lit(0))
@@ -120,13 +128,23 @@ def _probes(docs: DataFrame, widths: list[int], window: int, stride: int) -> Dat
     )
 
 
+def _narrowed(probes: DataFrame, window: int) -> DataFrame:
+    """The probes with only those words of their excerpts that a window around the position can reach."""
+    first = F.greatest(F.col("position") - window + 1, F.lit(0))
+    excerpt = F.slice("excerpt", first - F.col("excerpt_start") + 1, 2 * window - 1)
+    return probes.withColumns({"excerpt": excerpt, "excerpt_start": first})
+
+
 def _prefixes(members: DataFrame, frequencies: DataFrame) -> DataFrame:
-    """The rarest shingles of each window, as many as it takes for every occurrence to hold one."""
+    """The rarest shingles of each window, as many as it takes for every occurrence to hold one.
+
+    Those that the corpus lacks can match nothing and are left out, which settles most windows at once.
+    """
     rarity = Window.partitionBy("window").orderBy(F.col("count").asc_nulls_first(), "shingle", "offset")
     return (
         members.join(frequencies, "shingle", "left")
         .withColumn("rank", F.row_number().over(rarity))
-        .where(F.col("rank") <= F.col("n_shingles") - F.col("needed") + 1)
+        .where((F.col("rank") <= F.col("n_shingles") - F.col("needed") + 1) & F.col("count").isNotNull())
         .select(F.col("shingle").alias("prefix"), "offset", "window", "item_ids", "width", "n_shingles", "needed")
     )
 

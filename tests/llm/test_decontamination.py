@@ -5,9 +5,12 @@ import re
 from hashlib import sha256
 
 import pytest
+from pyspark.sql import functions as F
 
 from skyledger.llm import plans
+from skyledger.llm.bloom import BloomFilter
 from skyledger.llm.decontamination import find_contamination
+from skyledger.llm.tables import Scratch
 from tests.llm.corpora import SCHEMAS, by_id, documents, prose, runs_python, sample_rows, with_odd_rows
 from tests.support import data_dir, frame, records, tuples
 
@@ -57,7 +60,18 @@ def test_hits_match_brute_force_with_and_without_a_broadcast(spark, broadcast_by
         assert (row["n_hit"], row["contaminated"]) == (len(hit), bool(hit))
 
 
-def test_lower_containment_finds_a_window_whichever_words_were_changed(spark):
+@pytest.mark.parametrize(("n_blocks", "most_strangers"), [(300, 300), (1, 100_000)])
+def test_a_bloom_filter_keeps_its_size_and_loses_no_member_however_full(spark, n_blocks, most_strangers):
+    rows, is_member = spark.range(110_000).withColumn("hash", F.xxhash64("id")), F.col("id") < 10_000
+    bloom = BloomFilter.of(rows.where(is_member), "hash", Scratch(spark, "test"), n_blocks)
+    passed = bloom.screen(rows, "hash")
+    assert bloom.table.count() == n_blocks and passed.columns == rows.columns
+    assert passed.where(is_member).count() == 10_000 and passed.where(~is_member).count() <= most_strangers
+    assert bloom.screen(rows, "hash", exempt=~is_member).count() == 110_000
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_lower_containment_finds_a_window_whichever_words_were_changed(spark, broadcast_bytes):
     item = prose("item", 10).split()
     changes = [{first, second, third} for first in range(10) for second in range(first + 1) for third in (first, 9)]
     rows = [
@@ -65,7 +79,8 @@ def test_lower_containment_finds_a_window_whichever_words_were_changed(spark):
         for number, changed in enumerate(changes)
     ]
     items = frame(spark, SCHEMAS["benchmark"], [(1, " ".join(item))])
-    found = by_id(find_contamination(documents(spark, rows), items, shingle=1, containment=0.8))
+    docs = documents(spark, rows)
+    found = by_id(find_contamination(docs, items, shingle=1, containment=0.8, broadcast_bytes=broadcast_bytes))
     for number, changed in enumerate(changes):
         assert found[number]["n_hit"] == (10 if 10 - len(changed) >= math.ceil(0.8 * 10) else 0)
 
