@@ -59,11 +59,10 @@ def find_contamination(
     widths = windows.agg(F.collect_set("width")).first()[0] or [shingle]
     probes = _probes(on_all_cores(texts_of(docs)), widths, window)
 
-    members = windows.withColumn("offset", F.explode(F.sequence(F.lit(0), F.col("n_shingles") - 1)))
-    members = members.withColumn("shingle", _shingle(F.col("window"), F.col("offset"), shingle))
+    members = _members(windows, shingle)
     known = BloomFilter.of(members, "shingle", scratch)
     frequencies = known.screen(probes.select("shingle"), "shingle").groupBy("shingle").count()
-    prefixes = scratch.write(_prefixes(members, frequencies))
+    prefixes = scratch.write(_prefixes(members, frequencies).join(windows, "window_id").drop("window_id"))
     scratch.drop(windows, known.table)
 
     # Every document's first position is let through the join, so clean documents need no further pass.
@@ -72,6 +71,8 @@ def find_contamination(
         prefixes = F.broadcast(prefixes)
     else:
         probes = _narrowed(BloomFilter.of(prefixes, "prefix", scratch).screen(probes, "shingle", is_first), window)
+        # Spark would go by the size of the compressed file, and broadcast what was just measured as too large.
+        prefixes = prefixes.hint("merge")
 
     start = F.col("position") - F.col("offset")
     end = start + F.size("window")
@@ -88,7 +89,10 @@ def find_contamination(
 
 
 def _windows(items: DataFrame, window: int, shingle: int, containment: float) -> DataFrame:
-    """The distinct windows with their items, the words per shingle, and how many shingles must be found."""
+    """The distinct windows with their items, the words per shingle, and how many shingles must be found.
+
+    Their ids hold only once they are written.
+    """
     words = items.select(F.col("item_id").cast("string").alias("item_id"), words_of(F.col("text")).alias("words"))
     firsts = F.explode(F.sequence(F.lit(1), F.greatest(F.size("words") - window + 1, F.lit(1))))
     return (
@@ -96,12 +100,23 @@ def _windows(items: DataFrame, window: int, shingle: int, containment: float) ->
         .withColumn("first", firsts)
         .groupBy(F.slice("words", F.col("first"), window).alias("window"))
         .agg(F.collect_set("item_id").alias("item_ids"))
+        .withColumn("window_id", F.monotonically_increasing_id())
         .withColumn("width", F.least(F.size("window"), F.lit(shingle)))
         .withColumn("n_shingles", F.size("window") - F.col("width") + 1)
         .withColumn("needed", F.ceil(F.round(F.col("n_shingles") * containment, 9)))
     )
 
 
+def _members(windows: DataFrame, shingle: int) -> DataFrame:
+    """A few numbers for each shingle of each window; the words stay behind until the prefixes are chosen."""
+    return windows.withColumn("offset", F.explode(F.sequence(F.lit(0), F.col("n_shingles") - 1))).select(
+        "window_id",
+        "offset",
+        _shingle(F.col("window"), F.col("offset"), shingle).alias("shingle"),
+        (F.col("n_shingles") - F.col("needed") + 1).alias("prefix_length"),
+    )
+
+
 def _prefix_bytes() -> Column:
     """An upper bound on what a prefix takes in the hash table of a join."""
     strings = F.concat("window", "item_ids")
@@ -140,12 +155,12 @@ def _prefixes(members: DataFrame, frequencies: DataFrame) -> DataFrame:
 
     Those that the corpus lacks can match nothing and are left out, which settles most windows at once.
     """
-    rarity = Window.partitionBy("window").orderBy(F.col("count").asc_nulls_first(), "shingle", "offset")
+    rarity = Window.partitionBy("window_id").orderBy(F.col("count").asc_nulls_first(), "shingle", "offset")
     return (
         members.join(frequencies, "shingle", "left")
         .withColumn("rank", F.row_number().over(rarity))
-        .where((F.col("rank") <= F.col("n_shingles") - F.col("needed") + 1) & F.col("count").isNotNull())
-        .select(F.col("shingle").alias("prefix"), "offset", "window", "item_ids", "width", "n_shingles", "needed")
+        .where((F.col("rank") <= F.col("prefix_length")) & F.col("count").isNotNull())
+        .select("window_id", F.col("shingle").alias("prefix"), "offset")
     )
 
 
