@@ -10,8 +10,8 @@
    is too low, finer trees add neighbours and the descent goes on.
 
 Lists would grow with the square of a large group of near copies. But all vectors within half the threshold's
-angle of one of them are linked with each other. Such a *clique* is only named, and its inner links are counted
-without being listed. Groups that are too loose for that still cost a row per link.
+angle of the group's mean direction are linked with each other. Such a *clique* is only named, and its inner links
+are counted without being listed. Vectors further out still cost a row per link.
 """
 
 import logging
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import combine, list_array, offsets_of, ragged
 from skyledger.llm.components import connected_components
-from skyledger.llm.tables import Scratch, broadcast_if_small
+from skyledger.llm.tables import KEY_ROW_BYTES, Scratch, broadcast_if_small
 from skyledger.llm.tasks import Columns, map_cells, map_slices
 
 LOG = logging.getLogger(__name__)
@@ -164,22 +164,24 @@ def _form_cliques(
 ) -> tuple[DataFrame, DataFrame]:
     """The points with their cliques, and the seed edges that lie within none.
 
-    Tight edges connect a group, and those of its nodes that lie tightly around its smallest form the clique.
+    Groups are first connected by edges as long as those between two vectors on a clique's rim tend to be. These
+    may chain several clusters around a mean that suits none, so tight edges alone then group what is left.
     """
-    groups = connected_components(seeds.where(F.col("cosine") >= descent.tight))
-    large = groups.groupBy("component").count().where(F.col("count") + 1 >= descent.clique_size)
-    if large.isEmpty():
+    members, free = None, seeds
+    for least in (descent.tight**2, descent.tight):
+        groups = connected_components(free.where(F.col("cosine") >= least))
+        large = groups.groupBy("component").count().where(F.col("count") + 1 >= descent.clique_size)
+        if large.isEmpty():
+            break
+        roots = large.select("component", F.col("component").alias("node"))
+        grouped = groups.join(large, "component", "left_semi").unionByName(roots).join(points, "node")
+        found = _around_means(grouped.select("component", "node", "vector"), descent, scratch)
+        members = found if members is None else members.union(found)
+        for end in ("node", "other"):
+            free = free.join(found.select(F.col("node").alias(end)), end, "left_anti")
+    if members is None:
         return points, seeds
-    centres = points.selectExpr("node AS component", "vector AS centre").join(large, "component", "left_semi")
-
-    def around_centre(batch: pa.RecordBatch) -> Columns:
-        inside, centre = np.zeros(batch.num_rows, bool), _unit_vectors(batch["centre"])
-        for length, (rows, units) in _unit_vectors(batch["vector"]).items():
-            inside[rows] = (units * centre[length][1]).sum(axis=1) >= descent.tight
-        return {"node": batch["node"].filter(inside), "around": batch["component"].filter(inside)}
-
-    candidates = groups.join(centres, "component").join(points, "node")
-    members = broadcast_if_small(scratch.write(map_slices(candidates, around_centre, "node long, around long")))
+    members = broadcast_if_small(members)
     placed = points.join(members, "node", "left").selectExpr("node", "vector", "copies", "nvl(around, node) AS clique")
     totals = placed.groupBy("clique").agg(F.count("*").alias("nodes"), F.sum("copies").alias("total"))
     placed = placed.join(broadcast_if_small(scratch.write(totals.where("nodes > 1"))), "clique", "left").selectExpr(
@@ -190,6 +192,38 @@ def _form_cliques(
     return scratch.write(placed), between.select(*seeds.columns)
 
 
+def _around_means(grouped: DataFrame, descent: Descent, scratch: Scratch) -> DataFrame:
+    """Each `node` that lies tightly around the mean direction of its component, and the smallest one `around` it."""
+
+    def sum_directions(batch: pa.RecordBatch) -> Columns:
+        tables = []
+        for length, (rows, units) in _unit_vectors(batch["vector"]).items():
+            components, owners = np.unique(batch["component"].to_numpy()[rows], return_inverse=True)
+            sums = np.zeros((len(components), length))
+            np.add.at(sums, owners, units)
+            tables.append((np.repeat(components, length), np.tile(np.arange(length), len(components)), sums.ravel()))
+        return dict(zip(("component", "axis", "total"), map(np.concatenate, zip(*tables))))
+
+    def near_centre(batch: pa.RecordBatch) -> Columns:
+        inside, centre = np.zeros(batch.num_rows, bool), _unit_vectors(batch["centre"])
+        for length, (rows, units) in _unit_vectors(batch["vector"]).items():
+            inside[rows] = (units * centre[length][1]).sum(axis=1) >= descent.tight
+        return {name: batch[name].filter(inside) for name in ("node", "component")}
+
+    grouped = scratch.write(grouped)
+    axes = map_slices(grouped, sum_directions, "component long, axis int, total double")
+    axes = axes.groupBy("component", "axis").agg(F.sum("total").alias("total"))
+    centre = F.sort_array(F.collect_list(F.struct("axis", "total")))["total"]
+    # Sums depend on the order of their terms. Once written, a centre is the same for all its candidates.
+    centres = scratch.write(axes.groupBy("component").agg(centre.alias("centre")).where(_is_usable(F.col("centre"))))
+    candidates = grouped.join(broadcast_if_small(centres, KEY_ROW_BYTES + 9 * F.size("centre")), "component")
+    inside = scratch.write(map_slices(candidates, near_centre, "node long, component long"))
+    names = scratch.write(inside.groupBy("component").agg(F.min("node").alias("around")))
+    members = scratch.write(inside.join(broadcast_if_small(names), "component").select("node", "around"))
+    scratch.drop(grouped, centres, inside, names)
+    return members
+
+
 def _descend(graph: DataFrame, points: DataFrame, descent: Descent, scratch: Scratch) -> DataFrame:
     """Take steps until one finds no new link. Links are never dropped, so this ends."""
     is_link = F.col("cosine") >= descent.threshold

@@ -123,6 +123,18 @@ def test_a_large_group_of_near_copies_is_counted_without_listing_its_pairs(spark
     assert found.links.count() < 2 * 12 * 1012
 
 
+def test_loose_groups_and_chains_of_tight_ones_become_cliques(spark):
+    draw, axes = np.random.default_rng(6), np.eye(64)
+    loose = axes[0] + 0.021 * draw.standard_normal((600, 64))
+    # Neighbouring clusters have a cosine of 0.96, so only the middle one lies around the mean of the three.
+    centres = [np.cos(angle) * axes[1] + np.sin(angle) * axes[2] for angle in (0, 0.28, 0.56)]
+    matrix = np.vstack([loose, *(centre + 0.001 * draw.standard_normal((12, 64)) for centre in centres)])
+    found = find_similar_vectors(frame(spark, VECTORS, enumerate(matrix.tolist())), Descent(clique_size=10))
+    assert tuples(found.groups) == vectors_by_brute_force(matrix) and found.recall == 1
+    assert Counter(tuples(found.cliques, "clique")) == {(0,): 600, (600,): 12, (612,): 12, (624,): 12}
+    assert found.links.count() == 4 * 12 * 12
+
+
 def test_the_audit_reports_the_true_recall_of_pairs_at_the_threshold(spark):
     draw = np.random.default_rng(4)
     firsts = draw.standard_normal((400, 64))
