@@ -1,13 +1,16 @@
 """Exact nearest neighbours of sparse non-negative vectors, from a block-max inverted index."""
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
-from skyledger.llm.arrays import offsets_of, ranges, row_numbers
+from skyledger.llm.arrays import offsets_of, ranges, row_numbers, run_offsets
 
 BLOCK_SIZE = 64
 NO_NEIGHBOUR = -1
+# Each term of a query can meet a whole block, so queries are searched in groups of about this many terms.
+_TERMS_AT_ONCE = 1 << 14
 
 
 @dataclass(frozen=True)
@@ -33,28 +36,44 @@ class BlockMaxIndex:
 
     The maxima bound a query's product with every vector of a block. A query visits blocks by falling bound, and
     stops when the next one cannot hold a better neighbour than those it has. Similar vectors should be adjacent.
+    Only the pairs of a block and a term that occur are stored, so the size follows the number of postings.
     """
 
     def __init__(self, vectors: SparseVectors, n_terms: int):
-        self._n_blocks = -(-len(vectors) // BLOCK_SIZE)
+        self._n_terms, self._n_blocks = n_terms, -(-len(vectors) // BLOCK_SIZE)
         blocks, places = np.divmod(row_numbers(vectors.offsets), BLOCK_SIZE)
-        lists = vectors.terms * self._n_blocks + blocks
+        lists = blocks * n_terms + vectors.terms
         order = np.argsort(lists, kind="stable")
         self._places, self._weights = places[order].astype(np.uint8), vectors.weights[order]
-        self._starts = offsets_of(np.bincount(lists, minlength=n_terms * self._n_blocks)).astype(np.int32)
-        self._maxima = np.zeros((self._n_blocks, n_terms))
-        np.maximum.at(self._maxima, (blocks, vectors.terms), vectors.weights)
+        self._starts = run_offsets(lists[order])
+        self._lists = lists[order[self._starts[:-1]]]
+        self._maxima = np.maximum.reduceat(self._weights, self._starts[:-1])
+        self._block_starts = np.searchsorted(self._lists, n_terms * np.arange(self._n_blocks + 1))
 
     def search(self, queries: SparseVectors, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Each query's `k` vectors with the greatest positive products, and these products, best first.
 
         Of equal products the earlier vector wins. Missing neighbours are `NO_NEIGHBOUR`, with product 0.
         """
+        neighbours, products = np.full((len(queries), k), NO_NEIGHBOUR), np.zeros((len(queries), k))
+        for start, end in pairwise(run_offsets(queries.offsets[:-1] // _TERMS_AT_ONCE)):
+            neighbours[start:end], products[start:end] = self._search_group(queries.take(np.arange(start, end)), k)
+        return neighbours, products
+
+    def _bounds(self, queries: SparseVectors) -> np.ndarray:
+        """The most that each query's product with a vector of each block can be."""
         owners = row_numbers(queries.offsets)
-        # Bounds and products are summed in the same order, so rounding cannot lift a product above its bound.
-        bounds = np.zeros((len(queries), self._n_blocks))
-        for block, maxima in enumerate(self._maxima):
+        bounds, maxima = np.zeros((len(queries), self._n_blocks)), np.zeros(self._n_terms)
+        for block, (start, end) in enumerate(pairwise(self._block_starts)):
+            terms = self._lists[start:end] - block * self._n_terms
+            maxima[terms] = self._maxima[start:end]
+            # Bounds and products are summed in the same order, so rounding cannot lift a product above its bound.
             bounds[:, block] = np.bincount(owners, queries.weights * maxima[queries.terms], len(queries))
+            maxima[terms] = 0
+        return bounds
+
+    def _search_group(self, queries: SparseVectors, k: int) -> tuple[np.ndarray, np.ndarray]:
+        bounds = self._bounds(queries)
         neighbours, products = np.full((len(queries), k), NO_NEIGHBOUR), np.zeros((len(queries), k))
         active = np.arange(len(queries))
         for blocks in np.argsort(-bounds, axis=1, kind="stable").T:
@@ -72,8 +91,9 @@ class BlockMaxIndex:
     def _score_blocks(self, queries: SparseVectors, blocks: np.ndarray) -> np.ndarray:
         """Each query's products with the vectors of one block."""
         owners = row_numbers(queries.offsets)
-        lists = queries.terms * self._n_blocks + blocks[owners]
-        lengths = self._starts[lists + 1] - self._starts[lists]
+        wanted = blocks[owners] * self._n_terms + queries.terms
+        lists = np.minimum(np.searchsorted(self._lists, wanted), len(self._lists) - 1)
+        lengths = np.where(self._lists[lists] == wanted, self._starts[lists + 1] - self._starts[lists], 0)
         postings = ranges(self._starts[lists], lengths)
         cells = np.repeat(owners * BLOCK_SIZE, lengths) + self._places[postings]
         parts = np.repeat(queries.weights, lengths) * self._weights[postings]

@@ -2,8 +2,8 @@
 
 Texts are TF-IDF vectors over the words and stems that the labels tie to toxicity; over all words, neighbours
 would share a topic rather than a tone. One more term stands for any word, so that a telling word weighs less in a
-long text. The neighbours by cosine are found exactly, in a block-max index of the examples. The index has a
-bounded size and is broadcast, so scoring is one narrow pass over whole texts.
+long text. The neighbours by cosine are found exactly, in a block-max index of the examples. The index grows
+with the sampled examples only and is broadcast, so scoring is one narrow pass over whole texts.
 """
 
 from dataclasses import dataclass, replace
@@ -76,19 +76,18 @@ class ToxicityModel:
         docs: DataFrame,
         labels: DataFrame,
         examples_per_label: int = 20_000,
-        max_terms: int = 2048,
         neighbours: int = 15,
     ) -> "ToxicityModel":
         """Learn from at most `examples_per_label` documents of each value of `toxic` in `labels`, drawn at random.
 
-        The `max_terms` most significant terms are chosen on these examples, and their document frequencies are
+        All terms that these examples tie to toxicity are indexed, and their document frequencies are
         counted over all of `docs`. Null labels and labels of absent documents are ignored. Equal texts are one
         example, which is toxic if any of its labels says so. Without a toxic example every score is 0.
         """
         scratch, docs = Scratch(docs.sparkSession, "toxicity"), texts_of(docs)
         examples = _draw_examples(docs, labels, examples_per_label, scratch)
         sizes = examples.groupBy("toxic").agg(F.count("*"), F.max("population")).collect()
-        space = _term_space(docs, _choose_terms(examples, {toxic: drawn for toxic, drawn, _ in sizes}, max_terms))
+        space = _term_space(docs, _choose_terms(examples, {toxic: drawn for toxic, drawn, _ in sizes}))
         vectors, doc_ids, toxic = _example_vectors(examples, space)
         shares = np.ones(2)
         for label, drawn, population in sizes:
@@ -190,7 +189,7 @@ def _draw_examples(docs: DataFrame, labels: DataFrame, bound: int, scratch: Scra
     return examples
 
 
-def _choose_terms(examples: DataFrame, sizes: dict[bool, int], max_terms: int) -> np.ndarray:
+def _choose_terms(examples: DataFrame, sizes: dict[bool, int]) -> np.ndarray:
     def count_texts(batch: pa.RecordBatch) -> Columns:
         words = _words(batch["text"])
         owners = row_numbers(words.offsets)
@@ -211,8 +210,8 @@ def _choose_terms(examples: DataFrame, sizes: dict[bool, int], max_terms: int) -
     margins = mass(toxic + clean, n_toxic + n_clean - toxic - clean, n_toxic, n_clean)
     lifted = toxic * n_clean >= MIN_LIFT * clean * n_toxic
     tested = counts.groupBy("term").agg((2 * (cells - margins)).alias("g"), lifted.alias("lifted"))
-    chosen = tested.where(F.col("lifted") & (F.col("g") >= MIN_G)).orderBy(F.desc("g"), "term").limit(max_terms)
-    return np.array([row.term for row in chosen.collect()], np.int64)
+    chosen = tested.where(F.col("lifted") & (F.col("g") >= MIN_G)).toArrow()
+    return chosen.sort_by([("g", "descending"), ("term", "ascending")])["term"].to_numpy()
 
 
 def _term_space(docs: DataFrame, terms: np.ndarray) -> TermSpace:

@@ -93,6 +93,20 @@ def test_toxic_texts_are_found_with_their_evidence(spark):
         assert all(example["toxic"] and example["doc_id"] % 5 == 0 for example in row["evidence"])
 
 
+def test_near_copies_of_a_long_toxic_text_push_out_no_other_term(spark):
+    # Made-up texts: each word of the copied one is more significant than any insult.
+    copied = prose("copied", 1200)
+    examples = [(key, prose(key, 50) + f" {INSULTS[key % 4]}!" * (key % 5 == 0)) for key in range(600)]
+    examples += [(key, f"{copied} copy{key}") for key in range(600, 900)]
+    labels = [(key, int(key % 5 == 0 or key >= 600)) for key, _ in examples]
+    model = ToxicityModel.fit(documents(spark, examples), frame(spark, SCHEMAS["labels"], labels))
+    toxic = [*(f"{prose(insult, 50)} {insult}" for insult in INSULTS), f"{copied} once more"]
+    clean = [prose("new", 99), f"{prose('other', 99)} {prose('copied', 5)}"]
+    kept = model.keep_below(documents(spark, enumerate(toxic + clean)), plans.TOXIC_FROM)
+    assert tuples(kept, "doc_id") == [(5,), (6,)]
+    assert len(model.space.terms) > 2048
+
+
 @pytest.mark.parametrize(("rows", "labels"), [([], []), ([(1, "a")], []), ([(1, "a")], [(1, 0)])])
 def test_without_toxic_examples_nothing_is_toxic(spark, rows, labels):
     docs = documents(spark, rows)
