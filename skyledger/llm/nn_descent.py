@@ -1,13 +1,13 @@
 """Near-duplicate embeddings from a neighbour graph that NN-descent refines (Dong, Charikar and Li 2011).
 
 1. Equal vectors are folded into one node. The first neighbour lists come from the leaves of random hyperplane
-   trees, as many trees as the wanted recall calls for.
+   trees, as many trees as the wanted recall calls for. A crowded leaf is joined whole, tile by tile.
 2. In each step a node hands its list to its pivot, the smallest node among itself and its links. So a pivot
    gathers the neighbours of its neighbours, and these are joined with each other. Linked nodes share a pivot,
    which saves a dense cluster from being joined once per member. Large joins are cut into tiles.
 3. A list that links fill up is saturated: there may be more. It is enlarged for the next step.
 4. When a step finds no new link, the recall is audited against an exact search for a sample of the nodes. If it
-   is too low, finer trees add neighbours and the descent goes on.
+   is too low, finer trees add neighbours and the descent goes on. The last resort is to compare all pairs.
 
 Lists would grow with the square of a large group of near copies. But all vectors within half the threshold's
 angle of the group's mean direction are linked with each other. Such a *clique* is only named, and its inner links
@@ -39,8 +39,8 @@ class Descent:
 
     A list holds `neighbours` entries and grows by the factor `growth` whenever it is saturated. A leaf has about
     `leaf_size` vectors and a tile `tile_size`. Groups of `clique_size` near copies or more become cliques. The
-    audit searches for `audit_size` nodes among all. After `max_passes` sets of trees the search ends even if the
-    audited recall is below `recall`, and logs a warning.
+    audit searches for `audit_size` nodes among all. If the audited recall is still below `recall` after
+    `max_passes` sets of trees, all pairs are compared.
     """
 
     threshold: float = 0.9
@@ -104,19 +104,25 @@ def find_similar_vectors(vectors: DataFrame, descent: Descent = Descent()) -> Ne
 
     depth = math.ceil(math.log2(max(points.count() / descent.leaf_size, 1)))
     true_degrees = _exact_degrees(points, descent)
-    seeds = scratch.write(_from_leaves(points, depth, descent, scratch))
+    leaves = _leaves(points, depth, descent)
+    crowded = scratch.write(leaves.groupBy("leaf").agg(descent.tiles(F.count("*")).alias("parts")).where("parts > 1"))
+    seeds = scratch.write(_seeds(leaves, crowded, descent))
     points, proposals = _form_cliques(points, seeds, descent, scratch)
+    crowds = _leaves(points, depth, descent).join(broadcast_if_small(crowded), "leaf", "left_semi")
+    if not crowded.isEmpty():
+        proposals = proposals.unionByName(_join_leaves(crowds, descent, scratch))
     graph = None
-    for number in range(descent.max_passes):
-        if number:
-            proposals = _from_leaves(points, depth + 2 * number, descent, scratch)
+    for number in range(descent.max_passes + 1):
+        if number == descent.max_passes:
+            LOG.warning("The trees did not reach a recall of %s; comparing all pairs.", descent.recall)
+            proposals = _join_leaves(_leaves(points, 0, descent), descent, scratch)
+        elif number:
+            proposals = _join_leaves(_leaves(points, depth + 2 * number, descent), descent, scratch)
         graph = _descend(_merge(graph, proposals, descent, scratch), points, descent, scratch)
         links = graph.where(F.col("cosine") >= descent.threshold).select("node", "other", "cosine")
         if (recall := _audit(points, links, true_degrees)) >= descent.recall:
             break
-    else:
-        LOG.warning("The neighbour graph reached a recall of only %.4f.", recall)
-    scratch.drop(seeds)
+    scratch.drop(seeds, crowded)
     return NearDuplicates(_groups(rows, points, links), points.select("node", "clique"), links, recall)
 
 
@@ -137,8 +143,8 @@ def _unit_vectors(vectors: pa.Array) -> dict[int, tuple[np.ndarray, np.ndarray]]
     return by_length
 
 
-def _from_leaves(points: DataFrame, depth: int, descent: Descent, scratch: Scratch) -> DataFrame:
-    """Neighbours within the leaves of trees of one depth. A crowded leaf is split at random."""
+def _leaves(points: DataFrame, depth: int, descent: Descent) -> DataFrame:
+    """Each node with its `leaf` in each tree of one depth. At depth 0, all vectors of a length share one leaf."""
     trees = descent.trees_for(depth)
 
     def find_leaves(batch: pa.RecordBatch) -> Columns:
@@ -151,14 +157,45 @@ def _from_leaves(points: DataFrame, depth: int, descent: Descent, scratch: Scrat
         return {"node": batch["node"], "clique": batch["clique"], "vector": batch["vector"], "leaves": lists}
 
     schema = f"node long, clique long, vector {points.schema['vector'].dataType.simpleString()}, leaves array<long>"
-    members = map_slices(points, find_leaves, schema).withColumn("leaf", F.explode("leaves")).drop("leaves")
-    parts = members.groupBy("leaf").agg(descent.tiles(F.count("*")).alias("parts"))
-    members = members.join(broadcast_if_small(scratch.write(parts.where("parts > 1"))), "leaf", "left")
+    return map_slices(points, find_leaves, schema).withColumn("leaf", F.explode("leaves")).drop("leaves")
+
+
+def _seeds(leaves: DataFrame, crowded: DataFrame, descent: Descent) -> DataFrame:
+    """Neighbours within leaves. Random parts of a crowded leaf reveal its cliques before it is joined whole."""
+    members = leaves.join(broadcast_if_small(crowded), "leaf", "left")
     cell = F.xxhash64("leaf", F.pmod(F.xxhash64("node", "leaf"), "parts"))
     members = members.withColumns({"cell": cell, "tile": F.lit(0), "n_links": F.lit(0)}).drop("leaf", "parts")
     return map_cells(members, "cell", partial(_local_join, descent=descent), _EDGES)
 
 
+def _join_leaves(leaves: DataFrame, descent: Descent, scratch: Scratch) -> DataFrame:
+    """All links within whole leaves, and the nearest other neighbours. Every two tiles of a leaf form a cell.
+
+    The largest clique in a crowded leaf, its core, fills the last tiles, and these need not meet each other.
+    """
+    # Without the nodes that name a clique, which lone nodes do too, a leaf has only a few groups to count.
+    clique = F.nullif("clique", "node")
+    sizes = leaves.groupBy("leaf", clique.alias("core")).count()
+    largest = F.max(F.when(F.col("core").isNotNull(), F.struct("count", "core")))
+    sizes = sizes.groupBy("leaf").agg(F.sum("count").alias("size"), largest.alias("largest"))
+    size, inside = F.col("size"), F.coalesce("largest.count", F.lit(0))
+    layouts = sizes.where(size > descent.tile_size).select(
+        "leaf", "largest.core", descent.tiles(inside).alias("inner"), descent.tiles(size - inside).alias("outer")
+    )
+    inner, outer, tile, other = map(F.col, ("inner", "outer", "tile", "other_tile"))
+    in_core, draw = clique == F.col("core"), F.xxhash64("node", "leaf")
+    cells = (
+        leaves.join(broadcast_if_small(scratch.write(layouts)), "leaf", "left")
+        .fillna({"inner": 0, "outer": 1})
+        .where(outer > 0)
+        .withColumn("tile", F.when(in_core, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer)))
+        .withColumn("other_tile", F.explode(F.sequence(F.lit(0), outer + F.when(in_core, 0).otherwise(inner) - 1)))
+        .withColumn("cell", F.xxhash64("leaf", F.least(tile, other), F.greatest(tile, other)))
+        .select("node", "clique", "vector", "tile", "cell", F.lit(0).alias("n_links"))
+    )
+    return map_cells(cells, "cell", partial(_local_join, descent=descent, all_links=True), _EDGES)
+
+
 def _form_cliques(
     points: DataFrame, seeds: DataFrame, descent: Descent, scratch: Scratch
 ) -> tuple[DataFrame, DataFrame]:
@@ -274,8 +311,11 @@ def _clique_cells(graph: DataFrame, points: DataFrame, descent: Descent, scratch
     )
 
 
-def _local_join(cell: pa.RecordBatch, descent: Descent) -> Columns:
-    """For each node of a cell, the best partners that its list has room for. Two tiles are joined crosswise."""
+def _local_join(cell: pa.RecordBatch, descent: Descent, all_links: bool = False) -> Columns:
+    """For each node of a cell, the best partners that its list has room for. Two tiles are joined crosswise.
+
+    With `all_links`, links need no room.
+    """
     cell = cell.sort_by("node")
     nodes, cliques, tiles, n_links = (cell[name].to_numpy() for name in ("node", "clique", "tile", "n_links"))
     ((_, units),) = _unit_vectors(cell["vector"]).values()
@@ -285,7 +325,7 @@ def _local_join(cell: pa.RecordBatch, descent: Descent) -> Columns:
     columns = columns[np.lexsort((-cosines[rows, columns], rows))]
     values = cosines[rows, columns]
     places = np.arange(len(rows)) - offsets_of(np.bincount(rows))[rows]
-    room = np.full(len(nodes), descent.neighbours)
+    room = np.full(len(nodes), len(nodes) if all_links else descent.neighbours)
     while (saturated := n_links >= room).any():
         room[saturated] *= descent.growth
     taken = places < np.where(values >= descent.threshold, room[rows], descent.neighbours)

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from skyledger.llm import plans
+from skyledger.llm import nn_descent, plans
 from skyledger.llm.components import connected_components
 from skyledger.llm.minhash import Resemblance, find_near_duplicates, signatures
 from skyledger.llm.nn_descent import Descent, find_similar_vectors
@@ -56,6 +56,17 @@ def vectors_by_brute_force(matrix):
     return [(key, int(linked[key].sum()), group, group == key) for key, group in groups.items()]
 
 
+def topic_with_pairs(n_vectors, n_pairs):
+    """Vectors at a cosine of about 0.8 to each other, of which the first have a partner at 0.905."""
+    draw = np.random.default_rng(7)
+    topic = np.eye(256)[0] + draw.standard_normal((n_vectors, 256)) / 32
+    topic /= np.linalg.norm(topic, axis=1, keepdims=True)
+    firsts, aside = topic[:n_pairs], draw.standard_normal((n_pairs, 256))
+    aside -= (aside * firsts).sum(axis=1, keepdims=True) * firsts
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    return np.vstack([topic, 0.905 * firsts + np.sqrt(1 - 0.905**2) * aside])
+
+
 def edited(text, edits, draw):
     words = text.split()
     for _ in range(edits):
@@ -146,6 +157,25 @@ def test_the_audit_reports_the_true_recall_of_pairs_at_the_threshold(spark):
     assert found.recall >= 0.99
 
 
+def test_the_trees_alone_find_the_pairs_in_crowded_leaves(spark, monkeypatch, caplog):
+    # In a table this small, the descent would make up for what the leaves lose.
+    monkeypatch.setattr(nn_descent, "_descend", lambda graph, *_: graph)
+    matrix = topic_with_pairs(300, 100)
+    found = find_similar_vectors(frame(spark, VECTORS, enumerate(matrix.tolist())), Descent(tile_size=32, max_passes=1))
+    assert found.links.count() == 200 and "all pairs" not in caplog.text
+    assert tuples(found.groups) == vectors_by_brute_force(matrix) and found.recall == 1
+
+
+def test_the_search_goes_on_when_the_trees_miss_the_recall(spark, monkeypatch):
+    monkeypatch.setattr(Descent, "trees_for", lambda self, depth: 1)
+    draw = np.random.default_rng(8)
+    firsts = draw.standard_normal((150, 64))
+    matrix = np.vstack([firsts, firsts + 0.35 * draw.standard_normal((150, 64))])
+    descent = Descent(leaf_size=8, tile_size=64, max_passes=1)
+    found = find_similar_vectors(frame(spark, VECTORS, enumerate(matrix.tolist())), descent)
+    assert found.recall == 1 and tuples(found.groups) == vectors_by_brute_force(matrix)
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [float("inf"), 1.0]]
     rows = [*enumerate(unusable), (10, [1.0, 0.0]), (10, [1.0, 0.0]), (10, None), (11, [1e300, 1e299])]
