@@ -6,8 +6,9 @@
    gathers the neighbours of its neighbours, and these are joined with each other. Linked nodes share a pivot,
    which saves a dense cluster from being joined once per member. Large joins are cut into tiles.
 3. A list that links fill up is saturated: there may be more. It is enlarged for the next step.
-4. When a step finds no new link, the recall is audited against an exact search for a sample of the nodes. If it
-   is too low, finer trees add neighbours and the descent goes on. The last resort is to compare all pairs.
+4. When a step finds no new link, the recall is audited against an exact search for a share of the nodes. If it is
+   too low or cannot be told, finer trees add neighbours and the descent goes on. If it stays too low, all pairs
+   are compared.
 
 Lists would grow with the square of a large group of near copies. But all vectors within half the threshold's
 angle of the group's mean direction are linked with each other. Such a *clique* is only named, and its inner links
@@ -31,6 +32,8 @@ from skyledger.llm.tasks import Columns, map_cells, map_slices
 
 LOG = logging.getLogger(__name__)
 _EDGES = "node long, other long, cosine double"
+# The audit only counts links, so each side of its cells can hold this many tiles.
+_AUDIT_TILES = 8
 
 
 @dataclass(frozen=True)
@@ -39,8 +42,10 @@ class Descent:
 
     A list holds `neighbours` entries and grows by the factor `growth` whenever it is saturated. A leaf has about
     `leaf_size` vectors and a tile `tile_size`. Groups of `clique_size` near copies or more become cliques. The
-    audit searches for `audit_size` nodes among all. If the audited recall is still below `recall` after
-    `max_passes` sets of trees, all pairs are compared.
+    audit searches among all nodes for every vector whose id is divisible by `audit_every`, about one member per
+    tile of each crowded leaf, and `audit_size` nodes drawn at random. Unless that is every node, `audit_linked` of
+    them must have links for the recall to count as measured; otherwise all `max_passes` sets of trees are used.
+    If the audited nodes then still have less than `recall` of their links, all pairs are compared.
     """
 
     threshold: float = 0.9
@@ -52,6 +57,8 @@ class Descent:
     recall: float = 0.999
     audit_size: int = 1000
     max_passes: int = 3
+    audit_every: int = 50
+    audit_linked: int = 100
 
     @property
     def horizon(self) -> float:
@@ -78,13 +85,13 @@ class NearDuplicates:
     """`groups` has a row per vector, and `recall` is the audited share of a node's links that were found.
 
     A node is the smallest id of a vector. Nodes of one `clique` in `cliques` are all linked. `links` has the
-    other links, both ways, as `node`, `other` and `cosine`.
+    other links, both ways, as `node`, `other` and `cosine`. `recall` is None if the audit met too few links.
     """
 
     groups: DataFrame
     cliques: DataFrame
     links: DataFrame
-    recall: float
+    recall: float | None
 
 
 def find_similar_vectors(vectors: DataFrame, descent: Descent = Descent()) -> NearDuplicates:
@@ -99,18 +106,25 @@ def find_similar_vectors(vectors: DataFrame, descent: Descent = Descent()) -> Ne
     scratch = Scratch(vectors.sparkSession, "descent")
     usable = F.when(_is_usable(F.col("embedding")) & F.col("vec_id").isNotNull(), F.col("embedding"))
     rows = vectors.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.max(usable).alias("vector"))
-    points = rows.dropna().groupBy("vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
+    audited = F.bool_or(F.col("vec_id") % descent.audit_every == 0).alias("audited")
+    points = rows.dropna().groupBy("vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"), audited)
     points = scratch.write(points.selectExpr("*", "node AS clique", "1L AS clique_nodes", "copies AS clique_copies"))
 
-    depth = math.ceil(math.log2(max(points.count() / descent.leaf_size, 1)))
-    true_degrees = _exact_degrees(points, descent)
+    n_nodes = points.count()
+    depth = math.ceil(math.log2(max(n_nodes / descent.leaf_size, 1)))
+    drawn = points.select("node").orderBy(F.xxhash64("node")).limit(descent.audit_size)
+    asked = points.where("audited").select("node").union(drawn)
     leaves = _leaves(points, depth, descent)
     crowded = scratch.write(leaves.groupBy("leaf").agg(descent.tiles(F.count("*")).alias("parts")).where("parts > 1"))
     seeds = scratch.write(_seeds(leaves, crowded, descent))
     points, proposals = _form_cliques(points, seeds, descent, scratch)
-    crowds = _leaves(points, depth, descent).join(broadcast_if_small(crowded), "leaf", "left_semi")
     if not crowded.isEmpty():
+        crowds = _leaves(points, depth, descent).join(broadcast_if_small(crowded), "leaf", "left_semi")
         proposals = proposals.unionByName(_join_leaves(crowds, descent, scratch))
+        asked = asked.union(crowds.where(F.xxhash64("leaf", "node") % descent.tile_size == 0).select("node"))
+    queries = scratch.write(points.select("node", "vector").join(asked, "node", "left_semi"))
+    true_degrees = scratch.write(_exact_degrees(queries, points, descent))
+    measured = queries.count() == n_nodes or true_degrees.count() >= descent.audit_linked
     graph = None
     for number in range(descent.max_passes + 1):
         if number == descent.max_passes:
@@ -120,9 +134,11 @@ def find_similar_vectors(vectors: DataFrame, descent: Descent = Descent()) -> Ne
             proposals = _join_leaves(_leaves(points, depth + 2 * number, descent), descent, scratch)
         graph = _descend(_merge(graph, proposals, descent, scratch), points, descent, scratch)
         links = graph.where(F.col("cosine") >= descent.threshold).select("node", "other", "cosine")
-        if (recall := _audit(points, links, true_degrees)) >= descent.recall:
+        recall = 1 - _missed_share(points, links, true_degrees)
+        if recall >= descent.recall and (measured or number + 1 >= descent.max_passes):
             break
-    scratch.drop(seeds, crowded)
+    scratch.drop(seeds, crowded, queries, true_degrees)
+    recall = recall if measured else None
     return NearDuplicates(_groups(rows, points, links), points.select("node", "clique"), links, recall)
 
 
@@ -349,32 +365,37 @@ def _merge(graph: DataFrame | None, proposals: DataFrame, descent: Descent, scra
     return merged
 
 
-def _exact_degrees(points: DataFrame, descent: Descent) -> dict[int, int]:
-    """For the audited nodes that have links, how many they have. The sample meets all nodes, slice by slice."""
-    sample = points.orderBy(F.xxhash64("node")).limit(descent.audit_size).toArrow()
-    queries = points.sparkSession.sparkContext.broadcast((sample["node"].to_numpy(), _unit_vectors(sample["vector"])))
+def _exact_degrees(queries: DataFrame, points: DataFrame, descent: Descent) -> DataFrame:
+    """The `true_degree` of each queried `node` that has links. Each block of queries meets each block of nodes."""
 
-    def count_links(batch: pa.RecordBatch) -> Columns:
-        nodes, by_length = queries.value
+    def count_links(cell: pa.RecordBatch) -> Columns:
+        nodes, asks = cell["node"].to_numpy(), cell["asks"].to_numpy(zero_copy_only=False)
         counts = np.zeros(len(nodes), np.int64)
-        for length, (rows, units) in _unit_vectors(batch["vector"]).items():
-            if length in by_length:
-                asked, directions = by_length[length]
-                others = nodes[asked, None] != batch["node"].to_numpy()[rows]
-                counts[asked] += (others & (directions @ units.T >= descent.threshold)).sum(axis=1)
+        for rows, units in _unit_vectors(cell["vector"]).values():
+            asking, others, directions = np.flatnonzero(asks[rows]), nodes[rows[~asks[rows]]], units[~asks[rows]]
+            for tile in np.split(asking, range(descent.tile_size, len(asking), descent.tile_size)):
+                linked = (units[tile] @ directions.T >= descent.threshold) & (nodes[rows[tile], None] != others)
+                counts[rows[tile]] = linked.sum(axis=1)
         return {"node": nodes[counts > 0], "degree": counts[counts > 0]}
 
-    return dict(map_slices(points, count_links, "node long, degree long").groupBy("node").sum("degree").collect())
+    def side(rows: DataFrame, asks: bool, blocks: int, partners: int) -> DataFrame:
+        rows = rows.select("node", "vector", F.explode(F.sequence(F.lit(0), F.lit(partners - 1))).alias("partner"))
+        own, other = F.pmod(F.xxhash64("node"), F.lit(blocks)), F.col("partner").cast("long")
+        cell = own * partners + other if asks else other * blocks + own
+        return rows.select("node", "vector", F.lit(asks).alias("asks"), cell.alias("cell"))
+
+    across, down = (rows.count() // (_AUDIT_TILES * descent.tile_size) + 1 for rows in (queries, points))
+    cells = side(queries, True, across, down).union(side(points, False, down, across))
+    counts = map_cells(cells, "cell", count_links, "node long, degree long")
+    return counts.groupBy("node").agg(F.sum("degree").alias("true_degree"))
 
 
-def _audit(points: DataFrame, links: DataFrame, true_degrees: dict[int, int]) -> float:
+def _missed_share(points: DataFrame, links: DataFrame, true_degrees: DataFrame) -> float:
     """The mean over the audited nodes, so that one dense cluster cannot hide the loss of many pairs."""
-    if not true_degrees:
-        return 1.0
-    audited = F.col("node").isin(list(true_degrees))
     once_each = points.withColumns({"copies": F.lit(1), "clique_copies": F.col("clique_nodes")})
-    found = dict(_degrees(once_each, links.where(audited)).where(audited).select("node", "degree").collect())
-    return float(np.mean([min(found[node] / degree, 1) for node, degree in true_degrees.items()]))
+    audited = broadcast_if_small(true_degrees)
+    found = _degrees(once_each, links.join(audited, "node", "left_semi")).join(audited, "node")
+    return found.agg(F.avg(F.greatest(1 - F.col("degree") / F.col("true_degree"), F.lit(0)))).first()[0] or 0.0
 
 
 def _degrees(points: DataFrame, links: DataFrame) -> DataFrame:

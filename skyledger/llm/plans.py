@@ -90,9 +90,9 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each vector's links at a cosine of 0.9 and its group, with the recall that the audit measured."""
+    """Each vector's links at a cosine of 0.9 and its group, with the audited recall, or null if unmeasured."""
     found = find_similar_vectors(read_table(spark, data_dir, "embeddings"), Descent(threshold=0.9))
-    return found.groups.withColumn("audited_recall", F.lit(found.recall))
+    return found.groups.withColumn("audited_recall", F.lit(found.recall).cast("double"))
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

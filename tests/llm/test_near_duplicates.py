@@ -176,6 +176,22 @@ def test_the_search_goes_on_when_the_trees_miss_the_recall(spark, monkeypatch):
     assert found.recall == 1 and tuples(found.groups) == vectors_by_brute_force(matrix)
 
 
+def test_an_audit_that_meets_no_link_reports_no_recall(spark):
+    matrix = np.random.default_rng(9).standard_normal((200, 64))
+    matrix[7] = 2 * matrix[3]
+    found = find_similar_vectors(frame(spark, VECTORS, enumerate(matrix.tolist())), Descent(audit_size=5, max_passes=2))
+    assert found.recall is None and tuples(found.groups) == vectors_by_brute_force(matrix)
+
+
+def test_the_audit_covers_every_fiftieth_id_beyond_its_random_draw(spark, monkeypatch):
+    monkeypatch.setattr(Descent, "trees_for", lambda self, depth: 1)
+    draw = np.random.default_rng(10)
+    matrix = draw.standard_normal((5000, 64))
+    matrix[1::50] = matrix[::50] + 0.3 * draw.standard_normal((100, 64))
+    found = find_similar_vectors(frame(spark, VECTORS, enumerate(matrix.tolist())), Descent(audit_size=1, max_passes=1))
+    assert found.recall == 1 and found.links.count() == 200
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [float("inf"), 1.0]]
     rows = [*enumerate(unusable), (10, [1.0, 0.0]), (10, [1.0, 0.0]), (10, None), (11, [1e300, 1e299])]
