@@ -48,6 +48,9 @@ _ISC = """Permission to use, copy, modify, and/or distribute this software for a
 _MOZILLA = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the
     MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""
 
+# The words of short notices that name neither a license nor its version.
+FRAMING_WORDS = "this work software is and licensed released under into the a version"
+
 # Pairs of a license and one wording of it.
 TEMPLATES = (
     ("MIT", "Released under the MIT License."),

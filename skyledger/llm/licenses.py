@@ -3,19 +3,21 @@
 The fingerprints of a template are the smallest hash in every run of `WINNOW` word triples (Schleimer, Wilkerson
 and Aiken 2003), so any six words in a row of it hold one. An inverted index leads from a triple of a document to
 templates and the place where each would begin. Only there is the template aligned with the text, within a band.
+A short notice may have no triple left intact, so its fingerprint is the longest of the words that name its license.
 The index has the size of the templates and is broadcast; the scan is one narrow pass without a shuffle.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
-from skyledger.llm.arrays import HashIndex, ranges, run_offsets
-from skyledger.llm.license_texts import TEMPLATES
+from skyledger.llm.arrays import HashIndex, ranges, row_numbers, run_offsets
+from skyledger.llm.license_texts import FRAMING_WORDS, TEMPLATES
 from skyledger.llm.tables import on_all_cores, texts_of
 from skyledger.llm.tasks import map_slices
 from skyledger.llm.words import BY_PUNCTUATION, Words
@@ -23,8 +25,8 @@ from skyledger.llm.words import BY_PUNCTUATION, Words
 GRAM_WORDS = 3
 WINNOW = 4
 MATCH, MISMATCH, GAP = 2, -1, -1
-# In a notice of a few words one word names the license, so nearly all of them must be there.
-SHORT_WORDS, SHORT_COVERAGE = 20, 0.95
+# In a notice of fewer words than this, one word tells licenses apart, so all that name the license must be there.
+SHORT_WORDS = 20
 # A cell of the alignment is one integer of three fields: score, matched words, and the word at which it began.
 _FIELD_BITS = 20
 _FIELD = (1 << _FIELD_BITS) - 1
@@ -53,13 +55,22 @@ class LicenseIndex:
         self._templates = np.split(words.hashes, words.offsets[1:-1])
         if not all(GRAM_WORDS <= len(template) < _FIELD - 2 * band for template in self._templates):
             raise ValueError(f"There must be templates, each of {GRAM_WORDS} to a million words.")
-        grams, offsets = words.shingles(GRAM_WORDS)
-        chosen = np.concatenate([start + winnow(grams[start:end]) for start, end in zip(offsets, offsets[1:])])
-        chosen = chosen[np.argsort(grams[chosen], kind="stable")]
-        self._lists = run_offsets(grams[chosen])
-        self._fingerprints = HashIndex(grams[chosen[self._lists[:-1]]])
-        self._owners = np.searchsorted(offsets, chosen, "right") - 1
-        self._positions = chosen - offsets[self._owners]
+        short = (np.diff(words.offsets) < SHORT_WORDS)[row_numbers(words.offsets)]
+        naming = short & ~np.isin(words.hashes, Words.of(pa.array([FRAMING_WORDS]), BY_PUNCTUATION).hashes)
+        self._naming = np.split(naming, words.offsets[1:-1])
+        (grams, offsets), postings = words.shingles(GRAM_WORDS), []
+        for number, (start, end) in enumerate(pairwise(words.offsets)):
+            if naming[start:end].any():
+                keys = self._templates[number]
+                chosen = (naming[start:end] * (words.ends[start:end] - words.starts[start:end])).argmax(keepdims=True)
+            else:
+                chosen = winnow(keys := grams[offsets[number] : offsets[number + 1]])
+            postings.append((keys[chosen], np.full(len(chosen), number), chosen))
+        keys, owners, positions = map(np.concatenate, zip(*postings))
+        order = np.argsort(keys, kind="stable")
+        self._lists = run_offsets(keys[order])
+        self._fingerprints = HashIndex(keys[order[self._lists[:-1]]])
+        self._owners, self._positions = owners[order], positions[order]
 
     def scan(self, texts: pa.Array) -> list[list[dict]]:
         """The matches of each text, in the order of the text."""
@@ -77,14 +88,17 @@ class LicenseIndex:
 
     def _candidates(self, words: Words) -> np.ndarray:
         """The distinct (template, text, word at which the template would begin)."""
-        grams, offsets = words.shingles(GRAM_WORDS)
+        probes = (words.hashes, words.offsets), words.shingles(GRAM_WORDS)
+        return np.unique(np.hstack([self._look_up(words, *probe) for probe in probes]), axis=1)
+
+    def _look_up(self, words: Words, grams: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         lists = self._fingerprints.find(grams)
         hits = np.flatnonzero(lists >= 0)
         lengths = np.diff(self._lists)[lists[hits]]
         postings, hits = ranges(self._lists[lists[hits]], lengths), np.repeat(hits, lengths)
         rows = np.searchsorted(offsets, hits, "right") - 1
         origins = words.offsets[rows] + hits - offsets[rows] - self._positions[postings]
-        return np.unique([self._owners[postings], rows, origins], axis=1)
+        return np.array([self._owners[postings], rows, origins])
 
     def _align(self, number: int, words: Words, rows: np.ndarray, origins: np.ndarray) -> list[_Alignment]:
         """Smith-Waterman alignment of one template with all its candidates at once, a template word per step."""
@@ -93,21 +107,23 @@ class LicenseIndex:
         lowest, beyond = words.offsets[rows, None], words.offsets[rows + 1, None]
         cells = np.zeros((len(rows), len(lanes)), np.int64)
         best, ends = np.zeros((2, len(rows)), np.int64)
+        # A naming word counts for more than all words together, so a match that lacks one has a negative coverage.
+        bonuses = SHORT_WORDS * self._naming[number]
         for step, word in enumerate(template):
             places = left[:, None] + step + lanes
             same = (words.hashes.take(places, mode="clip") == word) & (places >= lowest) & (places < beyond)
             diagonal = np.where(cells >= _POINT, cells, step + lanes)
-            diagonal += np.where(same, MATCH * _POINT + _MATCHED, MISMATCH * _POINT)
+            diagonal += np.where(same, MATCH * _POINT + (1 + bonuses[step]) * _MATCHED, MISMATCH * _POINT)
             diagonal[:, :-1] = np.maximum(diagonal[:, :-1], cells[:, 1:] + GAP * _POINT)
             cells = np.maximum.accumulate(diagonal - GAP * _POINT * lanes, axis=1) + GAP * _POINT * lanes
             better = (peaks := cells.max(axis=1)) > best
             best[better], ends[better] = peaks[better], step + cells[better].argmax(axis=1) + 1
-        coverage = (best >> _FIELD_BITS & _FIELD) / len(template)
-        needed = max(self._min_coverage, SHORT_COVERAGE) if len(template) < SHORT_WORDS else self._min_coverage
+        coverage = ((best >> _FIELD_BITS & _FIELD) - bonuses.sum()) / len(template)
+        enough = coverage >= self._min_coverage
         found = (-(best // _POINT), 1 - coverage, rows, left + (best & _FIELD), left + ends)
         return [
             _Alignment(cost, missing, number, row, first, end)
-            for cost, missing, row, first, end in zip(*(column[coverage >= needed].tolist() for column in found))
+            for cost, missing, row, first, end in zip(*(column[enough].tolist() for column in found))
         ]
 
     def _describe(self, alignments: list[_Alignment], words: Words) -> list[dict]:
@@ -137,9 +153,10 @@ def scan_licenses(
     """`doc_id` and `matches` for every row of (`doc_id`, `text`): `license`, `start`, `end` and `coverage` of each.
 
     Case and ASCII punctuation are ignored, and the text may run up to `band` words ahead of or behind the
-    template. `coverage` is the share of the template's words that were matched, at least `min_coverage`; a
-    template of under 20 words must be there in full. Spans are in code points, end exclusive. Of overlapping
-    matches the best alignment stays, and on a tie the earlier template. Null and empty texts have no matches.
+    template. `coverage` is the share of the template's words that were matched, at least `min_coverage`. Of a
+    template of under 20 words, every word that names the license or its version must be among them: all but
+    the `FRAMING_WORDS`. Spans are in code points, end exclusive. Of overlapping matches the best alignment
+    stays, and on a tie the earlier template. Null and empty texts have no matches.
     Texts of any length are scanned whole, repeated rows and null ids are kept, and an empty table gives no rows.
     """
     index = docs.sparkSession.sparkContext.broadcast(LicenseIndex(templates, band, min_coverage))

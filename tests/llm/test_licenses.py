@@ -61,6 +61,28 @@ def test_each_template_is_told_from_its_relatives_and_located(spark):
         assert texts[number][match["start"] : match["end"]] == text.upper().rstrip("./")
 
 
+# Made-up notices, reworded for the test.
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        ("This article is licensed under a Creative Commons Attribution 4.0 International License", ["CC-BY-4.0"]),
+        ("Distributed under the MIT License", ["MIT"]),
+        ("Released under an MIT License", ["MIT"]),
+        ("Available under CC BY-NC-SA 3.0", ["CC-BY-NC-SA-3.0"]),
+        ("This code is licensed under the GNU Lesser General Public License, version 3", ["LGPL-3.0"]),
+        ("Distributed under the Zlib License", []),
+        ("Released under the MIT dome", []),
+        ("Licensed under the Apache License, Version 1.0", []),
+        ("This work is licensed under a Creative Commons Attribution 2.0 License", []),
+        ("Which MIT license?", []),
+        ("Some rights reserved", []),
+    ],
+)
+def test_a_short_notice_may_differ_in_all_but_the_name_of_its_license(text, expected):
+    (matches,) = LicenseIndex(TEMPLATES, band=16, min_coverage=0.7).scan(pa.array([text]))
+    assert [match["license"] for match in matches] == expected
+
+
 def test_an_empty_table(spark):
     assert scan_licenses(documents(spark, [])).count() == 0
 
