@@ -109,11 +109,19 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each document holds credentials, and how many of them look live or are widely copied examples."""
+    """Where each document holds credentials, and how many of them look live or are widely copied examples.
+
+    The span of a base kind is its whole match, so that of an assignment begins at the name.
+    """
     docs = read_table(spark, data_dir, "documents")
 
+    def extent(span: Column) -> Column:
+        start = F.when(span["kind"].isin(*BASE_KINDS), span["match_start"]).otherwise(span["start"])
+        return F.struct(start.alias("start"), *(span[name].alias(name) for name in ("kind_order", "end", "kind")))
+
     def listed(spans: Column) -> Column:
-        texts = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        extents = F.sort_array(F.transform(spans, extent))
+        texts = F.transform(extents, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
         return F.array_join(texts, ",")
 
     def number_with(field: str, value: str) -> Column:
