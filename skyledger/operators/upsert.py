@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.reshape import union_all
-from skyledger.session import cached
+from skyledger.session import MAX_BROADCAST_BYTES, cached
 from skyledger.sources.table import Marks, Table
 
 log = logging.getLogger(__name__)
@@ -19,12 +19,19 @@ log = logging.getLogger(__name__)
 # A stream's small writes are merged once there are this many.
 WRITES_PER_MERGE = 64
 
+# Replaced rows are listed per block of a file: two bytes a row, and the file's name once a block.
+_BLOCK_ROWS = 4096
+_BLOCK_BYTES = 256
+_BLOCK = f"file_row DIV {_BLOCK_ROWS}"
+_ROW_IN_BLOCK = f"smallint(file_row % {_BLOCK_ROWS})"
+
 
 def upsert(table: Table, batch: DataFrame, keys: Sequence[str], *, marks: Marks | None = None) -> None:
     """Insert the batch's new keys and replace the stored rows of the others.
 
     Only key columns are searched, and only files that hold a replaced row are rewritten; a batch
-    of new keys is a plain append.
+    of new keys is a plain append. Replaced rows are taken out by their position, so the other rows
+    of those files are not shuffled by key.
     """
     if not table.chunks():
         table.append(batch, marks)
@@ -33,10 +40,14 @@ def upsert(table: Table, batch: DataFrame, keys: Sequence[str], *, marks: Marks
         sizes = table.partition_sizes(batch)
         if not sizes and not marks:
             return
-        matched = table.read_chunks(table.chunks(sizes)).join(batch.select(*keys), list(keys), "left_semi")
-        replaced = dict(matched.groupBy("file").count().collect())
-        rewrite_files(table, replaced, batch.select(*keys), batch, marks)
-    updated = sum(replaced.values())
+        matched = table.read_numbered(table.chunks(sizes)).join(batch.select(*keys), list(keys), "left_semi")
+        blocks = matched.groupBy(F.col("file").alias("hit_file"), F.expr(_BLOCK).alias("hit_block"))
+        with cached(blocks.agg(F.collect_list(F.expr(_ROW_IN_BLOCK)).alias("hit_rows"))) as hits:
+            counts = hits.groupBy("hit_file").agg(F.count("*"), F.sum(F.size("hit_rows"))).collect()
+            files, updated = [file for file, _, _ in counts], sum(rows for _, _, rows in counts)
+            size = _BLOCK_BYTES * sum(listed for _, listed, _ in counts) + 2 * updated
+            kept = [_rows_not_hit(table, files, hits, size)] if files else []
+            table.replace(files, union_all([batch, *kept]), marks)
     log.info("%s: %d rows inserted, %d updated.", table.path, sum(sizes.values()) - updated, updated)
 
 
@@ -89,3 +100,9 @@ def merge_small_writes(table: Table, every: int = WRITES_PER_MERGE) -> None:
     if table.version - merged >= every:
         small = table.chunks(after_version=merged)
         table.replace(small, table.read_chunks(small).drop("file"), marks={"merged_through": table.version + 1})
+
+
+def _rows_not_hit(table: Table, files: Collection[str], hits: DataFrame, hits_bytes: int) -> DataFrame:
+    is_hit = F.expr(f"file = hit_file AND {_BLOCK} = hit_block AND array_contains(hit_rows, {_ROW_IN_BLOCK})")
+    hits = F.broadcast(hits) if hits_bytes <= MAX_BROADCAST_BYTES else hits
+    return table.read_numbered(files).join(hits, is_hit, "left_anti").drop("file", "file_row")

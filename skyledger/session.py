@@ -33,6 +33,10 @@ SMALL_DATA_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
 }
+# A side of a join whose size has been measured is broadcast up to this size.
+MAX_BROADCAST_BYTES = 32 << 20
+
+_SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
 
 
 def build_session(name: str = "skyledger", settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -61,6 +65,21 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def sortable_splits(spark: SparkSession) -> Iterator[None]:
+    """Scan in splits that a task can sort in memory, unless the session has chosen a split size.
+
+    Rows take some ten times their Parquet size in a sort, so a split of Spark's default size would spill.
+    """
+    chosen = spark.conf.get(_SPLIT_SIZE, None)
+    spark.conf.set(_SPLIT_SIZE, chosen or "16m")
+    try:
+        yield
+    finally:
+        if not chosen:
+            spark.conf.unset(_SPLIT_SIZE)
+
+
 def text_table(spark: SparkSession, **columns: Sequence[str]) -> DataFrame:
     """A table of literal text columns, held in the plan so that reading it starts no Python worker."""
     arrays = {name: pa.array(values, pa.string()) for name, values in columns.items()}

@@ -9,11 +9,16 @@ from skyledger.functions.keys import observation_key
 from skyledger.functions.times import DAY, next_stamp, wall_clock
 from skyledger.operators.reshape import union_all
 from skyledger.operators.upsert import upsert
+from skyledger.session import MAX_BROADCAST_BYTES
+from skyledger.sources.table import Marks
 from skyledger.warehouse.datasets import Dataset
 from skyledger.warehouse.layout import Warehouse
 
 log = logging.getLogger(__name__)
 
+# What a governorate takes in the hash table of a join, besides its name.
+_MEMBER_BYTES = 64
+
 
 def with_dimension_keys(
     silver: DataFrame, dataset: Dataset, dim_governorate: DataFrame, dim_date: DataFrame
@@ -58,16 +63,21 @@ def load_fact(warehouse: Warehouse, dataset: Dataset, *, full_refresh: bool = Fa
 
     Rows that were left out for want of a governorate follow in the first run after it was added.
     If the dimension was rebuilt, the facts first get their new keys.
+
+    Facts are laid out like silver, so a build or a change of keys shuffles no rows while the dimension fits a
+    broadcast.
     """
     silver, fact, dimension = warehouse.silver[dataset], warehouse.facts[dataset], warehouse.dim_governorate
     governorates, dates = dimension.read(), warehouse.dim_date.read()
     dimension_marks = {f"dimension_{name}": stamp for name, stamp in dimension.marks.items()}
     marks = {"silver_version": silver.version, "transformed_at": silver.marks["transformed_at"], **dimension_marks}
     if fact.exists and not full_refresh and fact.marks.get("dimension_built_at") != marks.get("dimension_built_at"):
-        fact.overwrite(_mended_facts(warehouse, dataset), {**fact.marks, **dimension_marks})
+        _mend_facts(warehouse, dataset, {**fact.marks, **dimension_marks})
     seen = fact.marks
     if full_refresh or not fact.exists:
-        fact.overwrite(fact_rows(silver.read(), dataset, governorates, dates), marks)
+        small = _fits_broadcast(governorates)
+        rows = fact_rows(silver.read(), dataset, F.broadcast(governorates) if small else governorates, dates)
+        fact.overwrite(rows, marks, gathered=small)
     elif seen != marks:
         is_new = F.col("transform_timestamp") > wall_clock(seen["transformed_at"])
         due = silver.read(after_version=seen["silver_version"]).where(is_new)
@@ -79,8 +89,8 @@ def load_fact(warehouse: Warehouse, dataset: Dataset, *, full_refresh: bool = Fa
     log.info("Fact %s holds the silver rows transformed up to %s.", dataset.name, marks["transformed_at"])
 
 
-def _mended_facts(warehouse: Warehouse, dataset: Dataset) -> DataFrame:
-    """The facts under the rebuilt dimension's keys, and the facts of the governorates that they did not know."""
+def _mend_facts(warehouse: Warehouse, dataset: Dataset, marks: Marks) -> None:
+    """Give the facts the rebuilt dimension's keys, and add those of the governorates that they did not know."""
     fact, governorates = warehouse.facts[dataset], warehouse.dim_governorate.read()
     known = governorates.limit(0)
     if warehouse.retired_keys.exists:
@@ -88,8 +98,17 @@ def _mended_facts(warehouse: Warehouse, dataset: Dataset) -> DataFrame:
             (F.col("built_at") == fact.marks.get("dimension_built_at", ""))
             & (F.col("updated_at") <= wall_clock(fact.marks["dimension_updated_at"]))
         )
-    moves = known.join(governorates.selectExpr("governorate_name", "governorate_key AS new_key"), "governorate_name")
-    moved = fact.read().join(moves.select("governorate_key", "new_key"), "governorate_key")
+    if small := _fits_broadcast(union_all([known, governorates])):
+        known, governorates = F.broadcast(known), F.broadcast(governorates)
+    new_keys = governorates.selectExpr("governorate_name", "governorate_key AS new_key")
+    moves = known.join(new_keys, "governorate_name").select("governorate_key", "new_key")
+    moved = fact.read().join(F.broadcast(moves) if small else moves, "governorate_key")
     skipped = warehouse.silver[dataset].read().join(known, F.expr("governorate = governorate_name"), "left_anti")
     added = fact_rows(skipped, dataset, governorates, warehouse.dim_date.read())
-    return union_all([added, moved.drop("governorate_key").withColumnRenamed("new_key", "governorate_key")])
+    rows = union_all([added, moved.drop("governorate_key").withColumnRenamed("new_key", "governorate_key")])
+    fact.overwrite(rows, marks, gathered=small)
+
+
+def _fits_broadcast(members: DataFrame) -> bool:
+    size = members.agg(F.sum(F.octet_length("governorate_name") + _MEMBER_BYTES)).first()[0] or 0
+    return size <= MAX_BROADCAST_BYTES

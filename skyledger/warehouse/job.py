@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.upsert import insert_new
-from skyledger.session import concurrently
+from skyledger.session import concurrently, sortable_splits
 from skyledger.sources.csv_files import Files, Inbox
 from skyledger.warehouse.bronze import load_bronze
 from skyledger.warehouse.datasets import DATASETS, Dataset
@@ -92,10 +92,11 @@ def transform(
         else:
             build_dim_governorate(warehouse.dim_governorate, silver, lookups.regions, full_refresh=full_refresh)
 
-    _side_by_side(warehouse, bronze, update_silver)
-    update_dates = partial(build_dim_date, warehouse.dim_date, full_refresh=full_refresh)
-    concurrently(warehouse.spark, update_governorates, update_dates)
-    _side_by_side(warehouse, bronze, partial(load_fact, warehouse, full_refresh=full_refresh))
+    with sortable_splits(warehouse.spark):
+        _side_by_side(warehouse, bronze, update_silver)
+        update_dates = partial(build_dim_date, warehouse.dim_date, full_refresh=full_refresh)
+        concurrently(warehouse.spark, update_governorates, update_dates)
+        _side_by_side(warehouse, bronze, partial(load_fact, warehouse, full_refresh=full_refresh))
 
 
 def rebuild_dimensions(warehouse: Warehouse, regions: DataFrame) -> None:
@@ -109,7 +110,8 @@ def rebuild_dimensions(warehouse: Warehouse, regions: DataFrame) -> None:
     datasets = [dataset for dataset, table in warehouse.silver.items() if table.exists]
     build_dim_governorate(dimension, (warehouse.silver[each].read() for each in datasets), regions, full_refresh=True)
     build_dim_date(warehouse.dim_date, full_refresh=True)
-    _side_by_side(warehouse, datasets, partial(load_fact, warehouse))
+    with sortable_splits(warehouse.spark):
+        _side_by_side(warehouse, datasets, partial(load_fact, warehouse))
 
 
 def _side_by_side(warehouse: Warehouse, datasets: Iterable[Dataset], step: Callable[[Dataset], object]) -> None:

@@ -13,6 +13,8 @@ PERIODS = ("year", "quarter", "month", "week")
 
 # A load's time in ISO's compact form, such as 20250131T235959.5.
 _BY_LOAD = "translate(string(load_timestamp), ' -:', 'T')"
+# Unlike Snappy, it halves the hexadecimal keys that make up much of a fact table.
+_CODEC = "zstd"
 
 
 class Warehouse:
@@ -29,7 +31,7 @@ class Warehouse:
 
         def by_period(name: str, dataset: Dataset, place: str) -> Table:
             path, time = f"{root}/{name}_{dataset.name}", dataset.time_column
-            return Table(spark, path, f"trunc({time}, '{period}')", (place, time), "period", rows_per_file)
+            return Table(spark, path, f"trunc({time}, '{period}')", (place, time), "period", rows_per_file, _CODEC)
 
         self.spark = spark
         self.bronze = {d: Table(spark, f"{root}/bronze/bronze_{d.name}", _BY_LOAD) for d in DATASETS}

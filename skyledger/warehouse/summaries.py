@@ -3,12 +3,13 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import wall_clock
 from skyledger.operators.reshape import union_all
 from skyledger.session import text_table
+from skyledger.sources.workspace import materialize
 from skyledger.warehouse.datasets import DATASETS, Dataset
 from skyledger.warehouse.layout import Warehouse, over_datasets
 
@@ -69,23 +70,40 @@ class Snapshot:
 
 
 def key_changes_between(before: Snapshot, after: Snapshot) -> DataFrame:
-    """Per data set and governorate: its old and new key, and the facts that kept theirs, got another or are new."""
-    earlier, later = F.col("earlier_key"), F.col("new_key")
+    """Per data set and governorate: its old and new key, and the facts that kept theirs, got another or are new.
 
-    def rows_of(dataset: Dataset) -> DataFrame:
-        old = before.facts[dataset].selectExpr(dataset.fact_key, "governorate_key AS earlier_key")
-        new = after.facts[dataset].selectExpr(dataset.fact_key, "governorate_key AS new_key")
-        return new.join(old, dataset.fact_key, "left").groupBy("new_key").agg(
-            F.count_if(earlier == later).alias("facts_kept"),
-            F.count_if(earlier != later).alias("facts_rekeyed"),
-            F.count_if(earlier.isNull()).alias("facts_added"),
-            F.count("*").alias("facts_after"),
-        )
+    Facts are matched by their hashed key. A governorate whose hashed keys have the same number and checksum in
+    both snapshots is matched as a whole; all other facts are shuffled and matched one by one.
+    """
+    earlier, later = F.col("old_key"), F.col("new_key")
 
     def keys(snapshot: Snapshot, name: str) -> DataFrame:
         return snapshot.governorates.selectExpr("governorate_name AS governorate", f"governorate_key AS {name}")
 
-    named = over_datasets(rows_of).join(keys(after, "new_key"), "new_key")
+    def facts(snapshot: Snapshot, name: str) -> DataFrame:
+        key = f"governorate_key AS {name}"
+        return over_datasets(lambda dataset: snapshot.facts[dataset].selectExpr(f"{dataset.fact_key} AS fact_key", key))
+
+    def checksums(snapshot: Snapshot, name: str) -> DataFrame:
+        checksum = F.sum(F.xxhash64("fact_key").cast("decimal(20)")).alias("checksum")
+        totals = facts(snapshot, name).groupBy("dataset", name).agg(F.count("*").alias("facts"), checksum)
+        return totals.join(keys(snapshot, name), name)
+
+    def number_where(test: Column) -> Column:
+        return F.sum(F.when(test, F.col("facts")).otherwise(0))
+
+    compared = ["dataset", "governorate", "facts", "checksum"]
+    whole = materialize(checksums(after, "new_key").join(checksums(before, "old_key"), compared))
+    old = facts(before, "old_key").join(whole, ["dataset", "old_key"], "left_anti").distinct()
+    new = facts(after, "new_key").join(whole, ["dataset", "new_key"], "left_anti")
+    single = new.join(old, ["dataset", "fact_key"], "left").withColumn("facts", F.lit(1))
+    counted = union_all([whole, single]).groupBy("dataset", "new_key").agg(
+        number_where(earlier == later).alias("facts_kept"),
+        number_where(earlier != later).alias("facts_rekeyed"),
+        number_where(earlier.isNull()).alias("facts_added"),
+        F.sum("facts").alias("facts_after"),
+    )
+    named = counted.join(keys(after, "new_key"), "new_key")
     leading = ("dataset", "governorate", "old_key")
     return named.join(keys(before, "old_key"), "governorate", "left").selectExpr(
         *leading, f"* EXCEPT ({', '.join(leading)})"

@@ -6,15 +6,18 @@ from datetime import date, datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from skyledger.operators.upsert import upsert
 from skyledger.operators.winners import greatest_per_key
 from skyledger.plans import audits, panels, reports
+from skyledger.session import sortable_splits
+from skyledger.sources.table import Table
 from skyledger.streaming.store import Hours, ReadingStore
 from skyledger.warehouse import facts
 from skyledger.warehouse.datasets import WEATHER
-from skyledger.warehouse.job import Lookups, transform
+from skyledger.warehouse.job import Lookups, rebuild_dimensions, transform
 from skyledger.warehouse.layout import Warehouse
 from skyledger.warehouse.silver import with_governorate
-from tests.support import data_dir, frame, utc
+from tests.support import data_dir, frame, tuples, utc
 
 
 @pytest.fixture
@@ -140,3 +143,58 @@ def test_files_do_not_multiply_with_the_shuffle_partitions(spark, tmp_path, conf
     for load_month, places in ((1, range(60)), (2, range(0, 60, 2))):
         transform(warehouse, history(spark, load_month, places, days), lookups)
         assert list(map(len, files_of(warehouse))) == [3, 3]
+
+
+@pytest.fixture
+def written_plans(spark, monkeypatch, plan_of):
+    """Collects the path and the physical plan of every Parquet write."""
+    writer, plans = type(spark.range(0).write), []
+
+    def watched_parquet(self, path, parquet=writer.parquet, **options):
+        plans.append((path, plan_of(self._df)))
+        parquet(self, path, **options)
+
+    monkeypatch.setattr(writer, "parquet", watched_parquet)
+    return plans
+
+
+@pytest.mark.parametrize("fits", [True, False])
+def test_facts_are_shuffled_only_for_a_dimension_too_large_to_broadcast(
+    spark, tmp_path, configure, monkeypatch, written_plans, fits
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    if not fits:
+        monkeypatch.setattr(facts, "MAX_BROADCAST_BYTES", 0)
+    warehouse, days = Warehouse(spark, str(tmp_path)), [date(2024, 1, 1)]
+    lookups = Lookups(frame(spark, "city_aliases"), frame(spark, "governorate_regions"))
+    for load_month, places in ((1, range(1, 20)), (2, [0])):
+        transform(warehouse, history(spark, load_month, places, days), lookups)
+    rebuild_dimensions(warehouse, lookups.regions)
+    built, _, mended = (plan for path, plan in written_plans if "/fact_weather/" in path)
+    assert ["Exchange hashpartitioning" not in plan for plan in (built, mended)] == [fits, fits]
+    assert tuples(warehouse.facts[WEATHER].read(), "governorate_key") == [(key,) for key in range(1, 21)]
+    assert len(files_of(warehouse)[1]) == (2 if fits else 1)
+
+
+@pytest.mark.parametrize("fits", [True, False])
+def test_an_upsert_takes_replaced_rows_out_by_position(spark, tmp_path, configure, monkeypatch, written_plans, fits):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    if not fits:
+        monkeypatch.setattr("skyledger.operators.upsert.MAX_BROADCAST_BYTES", 0)
+    table = Table(spark, f"{tmp_path}/things", "id DIV 20000", ["id"], rows_per_file=10_000)
+    table.append(spark.range(30_000).selectExpr("id", "false AS revised"))
+    upsert(table, spark.range(0, 30_000, 7).selectExpr("id", "true AS revised"), ["id"])
+    assert bool(re.search("BroadcastHashJoin .*LeftAnti", written_plans[-1][1])) == fits
+    assert tuples(table.read()) == [(number, number % 7 == 0) for number in range(30_000)]
+
+
+def test_small_splits_last_for_one_step_and_yield_to_a_chosen_size(spark):
+    session, setting = spark.newSession(), "spark.sql.files.maxPartitionBytes"
+    with sortable_splits(session):
+        assert session.conf.get(setting) == "16m"
+    assert session.conf.get(setting, None) is None
+    session.conf.set(setting, "1g")
+    with sortable_splits(session):
+        assert session.conf.get(setting) == "1g"
+    assert session.conf.get(setting) == "1g"

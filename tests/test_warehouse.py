@@ -6,11 +6,12 @@ import pytest
 
 from skyledger.sources.csv_files import FolderFiles
 from skyledger.warehouse.bronze import load_bronze
-from skyledger.warehouse.datasets import AIR, SOLAR, WEATHER
+from skyledger.warehouse.datasets import AIR, DATASETS, SOLAR, WEATHER
 from skyledger.warehouse.dimensions import calendar
 from skyledger.warehouse.job import Lookups, rebuild_dimensions, transform
 from skyledger.warehouse.layout import Warehouse
 from skyledger.warehouse.silver import current_rows, load_silver
+from skyledger.warehouse.summaries import Snapshot, key_changes_between
 from tests.support import dying_at_commit_of, frame, records, tuples, write_files
 
 JANUARY, FEBRUARY = datetime(2025, 1, 1), datetime(2025, 2, 1)
@@ -162,6 +163,19 @@ def test_a_rebuild_of_the_dimensions_moves_no_key_twice(spark, warehouse, lookup
     assert warehouse.silver[WEATHER].version == silver_version
 
 
+def test_key_changes_tell_swapped_and_misplaced_facts_from_kept_ones(spark):
+    def snapshot(names, rows):
+        facts = {each: frame(spark, f"{each.fact_key} string, governorate_key long", rows) for each in DATASETS}
+        return Snapshot({}, facts, {}, frame(spark, "governorate_key long, governorate_name string", names))
+
+    before = snapshot(enumerate(["ABER", "DUNE", "FELL"], 1), [("a", 1), ("b", 1), ("d", 2), ("e", 2), ("f", 3)])
+    after = snapshot(
+        enumerate(["ABER", "COVE", "DUNE", "FELL"], 1), [("a", 1), ("x", 1), ("c", 2), ("f", 2), ("d", 3), ("e", 3)]
+    )
+    counts = [("ABER", 1, 1, 1, 0, 1, 2), ("COVE", None, 2, 0, 1, 1, 2), ("DUNE", 2, 3, 0, 2, 0, 2)]
+    assert tuples(key_changes_between(before, after)) == [(each.name, *row) for each in DATASETS for row in counts]
+
+
 def test_the_calendar_agrees_with_python(spark):
     days = [date(1981, 1, 1) + timedelta(number) for number in range(18_262)]
     seasons = ["Winter"] * 2 + ["Spring"] * 3 + ["Summer"] * 3 + ["Autumn"] * 3 + ["Winter"]
